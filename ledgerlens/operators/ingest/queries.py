@@ -28,7 +28,7 @@ def restored_delivery(spark: SparkSession, folder: str, table: str) -> str:
 
 def _archived_members(spark: SparkSession, folder: str) -> DataFrame:
     parsed = lines.parse_lines(read_table(spark, folder, "pattern_lines"))
-    return reusable(patterns.block_members(parsed))
+    return materialize(patterns.block_members(reusable(parsed)))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,5 +74,5 @@ def link_transfers_to_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def attempt_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed attempt's extent, and how much of it the transfer files confirm."""
-    transfers = lines.accepted(archived_transfers(spark, folder))
+    transfers = lines.accepted(materialize(archived_transfers(spark, folder)))
     return patterns.attempt_profiles(_archived_members(spark, folder), transfers)

@@ -51,9 +51,10 @@ class HeavyGroups:
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
     """Estimate group sizes from a sample of the keys; None when every group fits a task.
 
-    This reads `rows` once more, so pass a scan or a stored table.
+    This reads `rows` once more, so pass a scan or a stored table. A stream isn't sampled: its
+    micro-batches have a bounded size.
     """
-    if has_small_input(rows):
+    if rows.isStreaming or has_small_input(rows):
         return None
     spark = rows.sparkSession
     allowed = max_group_rows(spark)

@@ -125,12 +125,14 @@ class KeyedTable:
     def replace(self, label: str, stale: DataFrame, fresh: DataFrame) -> int:
         """Put `fresh` rows in the place of the stored rows `stale`, writing only the difference."""
         values = [name for name in stale.columns if name not in self._keys]
-        before = stale.select(*self._keys, F.struct(*values).alias("before"))
-        after = fresh.select(*self._keys, F.struct(*values).alias("after"))
+        # Structs compare equal even where a field is null, so null keys find each other.
+        key = F.struct(*self._keys).alias("key")
+        before = stale.select(key, F.struct(*values).alias("before"))
+        after = fresh.select(key, F.struct(*values).alias("after"))
         changes = (
-            before.join(after, self._keys, "full")
+            before.join(after, "key", "full")
             .where(~F.col("before").eqNullSafe(F.col("after")))
-            .select(*self._keys, "after.*", F.col("after").isNull().alias("withdrawn"))
+            .select("key.*", "after.*", F.col("after").isNull().alias("withdrawn"))
         )
         return self._commit(label, changes)
 

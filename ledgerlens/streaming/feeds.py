@@ -48,7 +48,7 @@ class UnusualRateAlerts(Feed):
         self,
         spark: SparkSession,
         folder: str,
-        history: DataFrame,
+        history: Ledger,
         tolerance: float = 0.10,
         min_samples: int = 3,
     ) -> None:
@@ -57,7 +57,7 @@ class UnusualRateAlerts(Feed):
         schema = schema_of(usual_rates(self._no_input()))
         self._rates = BatchTable(spark, f"{folder}/usual_rates", schema)
         if not self._rates.has("history"):
-            self._rates.commit("history", usual_rates(history))
+            self._rates.commit("history", usual_rates(history.transfers))
 
     def alerts(self, transfers: DataFrame) -> DataFrame:
         return (

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.model import HISTORY_END
+from ledgerlens.model import HISTORY_END, Ledger
 from ledgerlens.operators.search import before_day
 from ledgerlens.plans.scratch import fresh_path
 from ledgerlens.sources.tables import open_ledger, open_transfers, read_table
@@ -51,8 +51,9 @@ def stream_auditor_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_unusual_fx(spark: SparkSession, folder: str) -> DataFrame:
     """Exchanges far from the rates that were usual before September 2022."""
     transfers = open_transfers(spark, folder)
-    history = before_day(transfers, HISTORY_END)
-    return backfill(feeds.UnusualRateAlerts(spark, fresh_path(spark, "rate-alerts"), history), transfers)
+    history = Ledger.of(transfers=before_day(transfers, HISTORY_END))
+    job = feeds.UnusualRateAlerts(spark, fresh_path(spark, "rate-alerts"), history)
+    return backfill(job, transfers)
 
 
 def stream_fan_alerts(spark: SparkSession, folder: str) -> DataFrame:
