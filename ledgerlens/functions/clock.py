@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
-END_OF_TIME = 10_000 * 366 * DAY
 
+_END_OF_TIME = 10_000 * 366 * DAY
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _ONE_TICK = "INTERVAL '0.000001' SECOND"
 
@@ -45,6 +45,11 @@ def week_start(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "week")
 
 
-def moment(tick: str = "tick", transaction_id: str = "transaction_id") -> Column:
+def moment() -> Column:
     """A transfer's place in ledger order: by time, and by id among equal times."""
-    return F.struct(F.col(tick).alias("tick"), F.col(transaction_id).alias("transaction_id"))
+    return F.struct("tick", "transaction_id")
+
+
+def mirror(tick: Column, transaction_id: Column) -> tuple[Column, Column]:
+    """A place in ledger order with that order reversed; mirroring twice restores it."""
+    return _END_OF_TIME - tick, F.bitwise_not(transaction_id)

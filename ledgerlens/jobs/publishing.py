@@ -102,7 +102,7 @@ def report_digest(published: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def publish_role_reports(ledger: Ledger, output_folder: str) -> dict[str, DataFrame]:
-    """Register the customer, teller and auditor views, and write each role's report from its own."""
+    """Register the customer, teller and auditor views, and write the report of each."""
     spark = ledger.transfers.sparkSession
     roles = {
         "customer": ("SOURCE_CUSTOMER", role_reports.recent_activity),
@@ -132,24 +132,24 @@ def publish_findings(
     """
     transfers = ledger.transfers
     spark = transfers.sparkSession
-    searches = {f"detect_{name}": partial(policy.findings, name, transfers) for name in risk.DETECTORS}
+    searches = {
+        f"detect_{name}": partial(policy.findings, name, transfers) for name in risk.DETECTORS
+    }
     findings = _write_each(spark, output_folder, searches)
     concerned = {
         name: detector.concerned(findings[f"detect_{name}"])
         for name, detector in risk.DETECTORS.items()
     }
 
-    def strength(rows: DataFrame) -> Column:
-        has_peak = "peak_counterparties" in rows.columns
-        return F.col("peak_counterparties") if has_peak else F.lit(1)
+    def weighed(name: str) -> DataFrame:
+        rows = concerned[name]
+        strength = "peak_counterparties" if "peak_counterparties" in rows.columns else F.lit(1)
+        return rows.select(F.lit(name), "account_id", strength).toDF("detector", "account_id", "n")
 
     strengths = (
-        union_all(
-            rows.select(F.lit(name).alias("detector"), "account_id", strength(rows).alias("strength"))
-            for name, rows in concerned.items()
-        )
+        union_all(map(weighed, concerned))
         .groupBy("detector", "account_id")
-        .agg(F.sum("strength").alias("strength"))
+        .agg(F.sum("n").alias("strength"))
     )
     scoring = partial(risk.score_flags, ledger.bank_accounts, strengths, policy)
     (scores,) = _write_each(spark, output_folder, {"account_risk_score": scoring}).values()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.jobs import loading, publishing, relabelling, screening
 from ledgerlens.model import PRIMARY_KEYS, TRANSFER_VALUES
 from ledgerlens.operators import search
-from ledgerlens.operators.ingest.queries import archived_transfers, restored_delivery
+from ledgerlens.operators.ingest.archive import archived_transfers, restored_delivery
 from ledgerlens.operators.reports.standard import VOLUME_FIRST_DAY, VOLUME_LAST_DAY
 from ledgerlens.operators.views.role_reports import ACTIVITY_ACCOUNTS
 from ledgerlens.plans.frames import concurrently, union_all
@@ -93,7 +93,7 @@ def append_unseen_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop a load before its transfers commit, then finish it; returns table sizes at both points."""
+    """Stop a load before its transfers commit, then finish it; returns table sizes at each."""
     store, files = _store_and_files(spark, folder)
 
     def sizes(stage: str) -> DataFrame:
@@ -187,4 +187,5 @@ def run_detectors(spark: SparkSession, folder: str) -> DataFrame:
 def screen_new_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Screen the transfer files against the ledger; returns the accounts whose score changes."""
     files = restored_delivery(spark, folder, "transfer_lines")
-    return screening.screen_delivery(open_ledger(spark, folder), files, fresh_path(spark, "screening"))
+    output = fresh_path(spark, "screening")
+    return screening.screen_delivery(open_ledger(spark, folder), files, output)

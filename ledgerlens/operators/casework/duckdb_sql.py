@@ -56,3 +56,16 @@ LEFT JOIN bank_accounts USING (account_id)
 LEFT JOIN banks USING (bank_id)
 LEFT JOIN ({RISK_SCORES}) USING (account_id)
 """
+
+COVERAGE_BY_PATTERN = f"""
+SELECT pattern_id, pattern_name, detector, count(DISTINCT account_id) AS accounts,
+       count(DISTINCT account_id) FILTER (flag > 0) AS flagged_accounts,
+       flagged_accounts / accounts AS recall_rate
+FROM (
+    SELECT account_id, unnest({[*FLAG_NAMES, "any"]}) AS detector,
+           unnest([{", ".join(FLAG_NAMES)}, risk_score]) AS flag
+    FROM ({RISK_SCORES})
+)
+JOIN {SIDES} USING (account_id) LEFT JOIN laundering_patterns USING (pattern_id)
+WHERE pattern_id BETWEEN 11 AND 18 GROUP BY 1, 2, 3
+"""

@@ -8,9 +8,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.labels import is_illicit
+from ledgerlens.model import Ledger
 from ledgerlens.operators.detectors import fans
 from ledgerlens.operators.detectors.risk import DETECTORS
-from ledgerlens.operators.flows import implicated_accounts
+from ledgerlens.operators.flows import implicated_accounts, sides
 from ledgerlens.plans.frames import one_row_each, record, union_all
 
 _FAN_DETECTORS = {"fan_out": fans.fan_out, "smurfing": fans.smurfing}
@@ -46,6 +48,28 @@ def backtest(
     )
 
 
+def coverage_by_pattern(ledger: Ledger, scores: DataFrame) -> DataFrame:
+    """The share of each pattern's scored accounts that each detector, or 'any', flags.
+
+    A pattern that no detector covers well is a blind spot, which overall recall would hide.
+    """
+    flags = {name: F.col(name) for name in DETECTORS} | {"any": F.greatest(*DETECTORS)}
+    counts = [
+        record(detector=F.lit(name), accounts=F.count("*"), flagged_accounts=F.sum(flag))
+        for name, flag in flags.items()
+    ]
+    per_pattern = (
+        sides(ledger.transfers.where(is_illicit()))
+        .select("pattern_id", "account_id")
+        .distinct()
+        .join(scores, "account_id")
+        .groupBy("pattern_id")
+        .agg(one_row_each(*counts))
+        .withColumn("recall_rate", F.col("flagged_accounts") / F.col("accounts"))
+    )
+    return ledger.laundering_patterns.join(per_pattern, "pattern_id", "right")
+
+
 def fan_threshold_grid(
     transfers: DataFrame, spans: Sequence[int] = (6, 24, 72), minimums: Sequence[int] = (4, 8, 16)
 ) -> DataFrame:

@@ -24,3 +24,9 @@ def account_case_files(spark: SparkSession, folder: str) -> DataFrame:
     """A case file for every implicated account."""
     ledger = open_ledger(spark, folder)
     return case_files.case_files(ledger, risk_scores(ledger))
+
+
+def detector_coverage_by_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Which detectors catch the accounts of which laundering pattern."""
+    ledger = open_ledger(spark, folder)
+    return evaluation.coverage_by_pattern(ledger, risk_scores(ledger))

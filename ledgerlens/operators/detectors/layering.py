@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import bucket_of, moment, span_of, time_at, week_start
 from ledgerlens.functions.transfers import changes_hands
-from ledgerlens.operators.flows import movements, sides
+from ledgerlens.operators.flows import ACCOUNT_PAIR, movements, sides
 from ledgerlens.plans import overlap
 from ledgerlens.plans.frames import one_row_each, record
 from ledgerlens.plans.scratch import materialize, reusable
 from ledgerlens.plans.skew import lookup, with_group_totals
 
-_PAIR = ("source_account", "dest_account")
-
 
 def bipartite(transfers: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of senders who both paid `min_shared` or more of the same recipients on one day."""
     day = ["txn_date"]
-    payments = movements(transfers).select(F.col("txn_time").cast("date"), *_PAIR)
+    payments = movements(transfers).select(F.col("txn_time").cast("date"), *ACCOUNT_PAIR)
     members = overlap.rank_items(payments.toDF(*day, "owner", "item").distinct(), day, min_shared)
     rare = members.where(F.col("rank") >= min_shared)
     return (
@@ -78,7 +76,7 @@ def similar_senders(
     def needs(share: float, size: str) -> Column:
         return F.ceil(F.col(size) * share - 1e-9)
 
-    payments = transfers.where(changes_hands()).select(*_PAIR).distinct()
+    payments = transfers.where(changes_hands()).select(*ACCOUNT_PAIR).distinct()
     members = overlap.rank_items(payments.toDF("owner", "item"), [], min_recipients)
     # A match shares this much of the smaller set, and `min_similarity` of the larger.
     of_smaller = 2 * min_similarity / (1 + min_similarity)
@@ -108,34 +106,30 @@ def scatter_gather(transfers: DataFrame, hours: float = 72, min_go_betweens: int
     `first_time` is that of the origin's earliest payment that was passed on.
     """
     span = span_of(hours)
-    moves = movements(transfers).select(*_PAIR, "tick", "transaction_id")
-    route = ["origin_account", "go_between", "target_account"]
-    legs = _routes(moves, span, min_go_betweens).select(
-        *route,
-        one_row_each(
-            record(source_account=route[0], dest_account=route[1], is_onward=F.lit(False)),
-            record(source_account=route[1], dest_account=route[2], is_onward=F.lit(True)),
-        ),
+    moves = movements(transfers).select(*ACCOUNT_PAIR, "tick", "transaction_id")
+    routes = materialize(_routes(moves, span, min_go_betweens))
+    inward, onward = ["origin_account", "go_between"], ["go_between", "target_account"]
+    legs = one_row_each(*(record(source_account=a, dest_account=b) for a, b in (inward, onward)))
+    # One row per leg and bucket, so a busy leg costs no more for being on many routes. The set
+    # is bounded by the number of distinct times in a bucket.
+    traffic = materialize(
+        lookup(moves, routes.select(legs).distinct(), ACCOUNT_PAIR, "left_semi")
+        .groupBy(*ACCOUNT_PAIR, bucket_of("tick", span).alias("own"))
+        .agg(F.min(moment()), F.max(moment()), F.collect_set("tick"))
+        .toDF(*ACCOUNT_PAIR, "own", "first", "last", "ticks")
     )
-    steps = lookup(moves, materialize(legs), _PAIR).withColumn("own", bucket_of("tick", span))
-    steps = reusable(steps)
-
-    # A payment is passed on if its bucket's last onward payment follows it, or if the next
-    # bucket's first one comes soon enough.
-    own, bucket = F.col("own"), F.col("bucket")
-    onward = (
-        steps.where("is_onward")
-        .withColumn("bucket", F.explode(F.array(own - 1, own)))
-        .groupBy(*route, "bucket")
-        .agg(
-            F.max(F.when(own == bucket, moment())).alias("last_here"),
-            F.min(F.when(own > bucket, F.col("tick"))).alias("first_next"),
-        )
-    )
-    payments = steps.where(~F.col("is_onward")).withColumnRenamed("own", "bucket")
+    payments = traffic.drop("last").toDF(*inward, "bucket", "first_in", "ticks_in")
+    passed_on = traffic.drop("ticks").toDF(*onward, "own", "first_out", "last_out")
+    own = F.col("own")
+    passed_on = passed_on.withColumn("bucket", F.explode(F.array(own - 1, own)))
+
+    # Within one bucket only the order matters, and across two only the distance.
+    same_bucket = F.when(F.col("first_in") < F.col("last_out"), F.col("first_in.tick"))
+    next_bucket = F.array_min(F.filter("ticks_in", lambda t: t >= F.col("first_out.tick") - span))
     return (
-        lookup(payments, onward, [*route, "bucket"])
-        .where((moment() < F.col("last_here")) | (F.col("first_next") - F.col("tick") <= span))
+        lookup(reusable(lookup(routes, passed_on, onward)), payments, [*inward, "bucket"])
+        .withColumn("tick", F.when(own == F.col("bucket"), same_bucket).otherwise(next_bucket))
+        .where(F.col("tick").isNotNull())
         .groupBy("origin_account", "target_account")
         .agg(
             F.count_distinct("go_between").alias("go_between_count"),
@@ -150,7 +144,9 @@ def _routes(moves: DataFrame, span: int, at_least: int) -> DataFrame:
 
     Go-betweens are what an origin's set of recipients shares with a target's set of senders.
     """
-    links = moves.groupBy(*_PAIR).agg(F.min("tick").alias("first"), F.max("tick").alias("last"))
+    links = moves.groupBy(*ACCOUNT_PAIR).agg(
+        F.min("tick").alias("first"), F.max("tick").alias("last")
+    )
     dealings = sides(links).select(
         F.struct("is_sent", "account_id").alias("owner"),
         F.col("counterparty").alias("item"),

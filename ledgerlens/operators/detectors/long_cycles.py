@@ -11,16 +11,18 @@ time runs the other way. Both directions share one loop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import END_OF_TIME, bucket_of, moment, span_of, time_at
-from ledgerlens.operators.flows import movements
-from ledgerlens.plans.degrees import with_degrees
-from ledgerlens.plans.frames import one_row_each, record, union_all
+from ledgerlens.functions.clock import bucket_of, mirror, moment, span_of, time_at
+from ledgerlens.operators.flows import ACCOUNT_PAIR, in_both_directions, movements
+from ledgerlens.plans.degrees import with_ranks
+from ledgerlens.plans.frames import record, union_all
 from ledgerlens.plans.running import ledger_order, running
-from ledgerlens.plans.scratch import Saved, read_together, reusable
-from ledgerlens.plans.skew import repeated_lookup
+from ledgerlens.plans.scratch import Saved, materialize, read_together, reusable
+from ledgerlens.plans.skew import lookup_each, repeated_lookup
 
 _PLACE = ("mirrored", "account", "bucket")
 
@@ -33,11 +35,11 @@ def long_cycles(transfers: DataFrame, hours: float = 72, max_hops: int = 8) -> D
     """
     span = span_of(hours)
     trails = _trails(transfers, span, max_hops)
-    is_home = F.col("account") == F.col("apex.account")
+    is_home = F.col("account") == F.col("apex")
 
     # Unmirrored, a backward trail runs from an opening transfer to its arrival at the apex.
-    opened, opener = _mirror(F.col("tick"), F.col("transaction_id"))
-    arrival = _mirror(F.col("departure.tick"), F.col("departure.transaction_id"))
+    opened, opener = mirror(F.col("tick"), F.col("transaction_id"))
+    arrival = mirror(F.col("departure.tick"), F.col("departure.transaction_id"))
     climbs = trails.where("mirrored").select("apex", "account", "hops", opener, opened, *arrival)
     climbs = climbs.toDF("apex", "account", "hops", "opener", "opened", "tick", "transaction_id")
     descents = trails.where(~F.col("mirrored") & ~is_home)
@@ -57,68 +59,86 @@ def long_cycles(transfers: DataFrame, hours: float = 72, max_hops: int = 8) -> D
     )
 
 
-def _mirror(tick: Column, transaction_id: Column) -> tuple[Column, Column]:
-    """A place in ledger order with the order reversed; mirroring twice restores it."""
-    return END_OF_TIME - tick, F.bitwise_not(transaction_id)
+def _in_transit(transfers: DataFrame, span: int) -> DataFrame:
+    """The transfers whose two accounts both receive and pay at about that time.
+
+    A chain lies within two adjacent buckets, its frame, so no other transfer can be in one.
+    Accounts are matched by hash: a collision lets a transfer through and changes no result.
+    """
+    moves = movements(transfers).select(*ACCOUNT_PAIR, "tick", "transaction_id")
+    own = bucket_of("tick", span)
+    framed = moves.withColumn("frame", F.explode(F.array(own - 1, own)))
+    framed = framed.withColumns({f"{end}_stay": F.xxhash64(end, "frame") for end in ACCOUNT_PAIR})
+    stays = [f"{end}_stay" for end in ACCOUNT_PAIR]
+    two_way = materialize(
+        framed.select(F.posexplode(F.array(*stays)).alias("end", "stay"))
+        .groupBy("stay")
+        .agg((F.min("end") < F.max("end")).alias("is_two_way"))
+        .where("is_two_way")
+        .select("stay")
+    )
+    kept = lookup_each(framed, [(two_way.toDF(stay), [stay]) for stay in stays], "left_semi")
+    return materialize(kept.select(*moves.columns).distinct())
 
 
 def _steps(transfers: DataFrame, span: int) -> DataFrame:
-    """Every transfer as a step from `account` of rank `here` to rank `there`, and mirrored."""
-    moves = movements(transfers).select("source_account", "dest_account", "tick", "transaction_id")
-    order = F.col("tick"), F.col("transaction_id")
-
-    def step(mirrored: bool, here: str, there: str, tick: Column, transaction_id: Column) -> Column:
-        return record(
-            mirrored=F.lit(mirrored), here=here, there=there, tick=tick, transaction_id=transaction_id
-        )
-
-    both = one_row_each(
-        step(False, "source_rank", "dest_rank", *order),
-        step(True, "dest_rank", "source_rank", *_mirror(*order)),
+    """Every transfer as a step from an `account` to a `next_account`, forward and mirrored."""
+
+    def end(forward: str, backward: str) -> Column:
+        return F.when(F.col("mirrored"), F.col(backward)).otherwise(F.col(forward))
+
+    return in_both_directions(reusable(with_ranks(_in_transit(transfers, span)))).select(
+        "mirrored",
+        "tick",
+        "transaction_id",
+        bucket_of("tick", span).alias("bucket"),
+        end("source_account", "dest_account").alias("account"),
+        end("source_rank", "dest_rank").alias("rank"),
+        end("dest_account", "source_account").alias("next_account"),
+        end("dest_rank", "source_rank").alias("next_rank"),
     )
-    steps = reusable(with_degrees(moves)).select(both)
-    return steps.withColumns({"account": F.col("here.account"), "bucket": bucket_of("tick", span)})
 
 
 def _trails(transfers: DataFrame, span: int, max_hops: int) -> DataFrame:
-    """The chains that leave an apex and stay below it, one row per last step and length.
+    """The chains that leave an apex and never rise above it, one row per last step and length.
 
     A row has the `account` reached, the last step's `tick` and `transaction_id`, and the latest
     `departure` from the apex with which that step can be taken as number `hops`.
     """
     steps = _steps(transfers, span)
-    first_steps = steps.where(F.col("here") > F.col("there")).withColumns(
-        {"apex": F.col("here"), "departure": moment(), "hops": F.lit(1)}
+    first_steps = (
+        steps.where("next_rank <= rank")
+        .withColumnsRenamed({"account": "apex", "rank": "apex_rank"})
+        .withColumns({"departure": moment(), "hops": F.lit(1)})
     )
 
     def arrive(taken: DataFrame) -> Saved:
-        kept = ["mirrored", "apex", "hops", "departure", "tick", "transaction_id"]
-        return Saved(taken.select(*kept, "there.account"))
+        kept = ["mirrored", "apex", "apex_rank", "hops", "departure", "tick", "transaction_id"]
+        return Saved(taken.select(*kept, F.col("next_account").alias("account")))
 
     levels = [arrive(first_steps)]
-    with repeated_lookup(steps.drop("here"), _PLACE) as steps_from:
+    with repeated_lookup(steps.drop("rank"), _PLACE) as steps_from:
         while levels[-1].count and len(levels) < max_hops:
             levels.append(arrive(_extend(levels[-1].rows, steps_from, span)))
     return read_together(levels)
 
 
-def _extend(trails: DataFrame, steps_from, span: int) -> DataFrame:
+def _extend(
+    trails: DataFrame, steps_from: Callable[[DataFrame], DataFrame], span: int
+) -> DataFrame:
     """The steps that lengthen some trail, each with the latest departure that reaches it."""
     tick, deadline = F.col("tick"), F.col("departure.tick") + span
     reach = F.sequence(bucket_of(tick, span), bucket_of(deadline, span))
-    waiting = trails.where(F.col("account") != F.col("apex.account"))
-    waiting = waiting.withColumn("bucket", F.explode(reach))
+    waiting = trails.where("account <> apex").withColumn("bucket", F.explode(reach))
     visit = [*_PLACE, "apex"]
-    visits = waiting.groupBy(*visit, "hops").agg(
+    visits = waiting.groupBy(*visit, "apex_rank", "hops").agg(
         F.min(tick).alias("opens"), F.max(deadline).alias("closes")
     )
-    onward = steps_from(visits).where(
-        (F.col("there") <= F.col("apex")) & tick.between(F.col("opens"), F.col("closes"))
-    )
+    onward = steps_from(visits).where("next_rank <= apex_rank AND tick BETWEEN opens AND closes")
     timeline = union_all([waiting, reusable(onward.drop("opens", "closes"))])
     return (
         running(timeline, visit, ledger_order(), departure=(F.max, F.col("departure")))
-        .where(F.col("there").isNotNull() & (tick <= deadline))
+        .where(F.col("next_account").isNotNull() & (tick <= deadline))
         .withColumn("hops", F.col("hops") + 1)
     )
 
@@ -136,8 +156,9 @@ def _join_at_apex(climbs: DataFrame, descents: DataFrame, span: int, max_hops: i
         name: (F.min, F.when(F.col("hops") == hops, F.col("returned")))
         for name, hops in lengths.items()
     }
+    deadline = F.col("opened") + span
     in_time = [
-        F.when(F.col(name) - F.col("opened") <= span, record(hops=F.col("hops") + hops, returned=name))
+        F.when(F.col(name) <= deadline, record(hops=F.col("hops") + hops, returned=name))
         for name, hops in lengths.items()
     ]
     return (

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import tick_of
+from ledgerlens.functions.clock import mirror, tick_of
 from ledgerlens.functions.labels import IllicitRule, is_illicit
 from ledgerlens.functions.transfers import changes_hands
 
+ACCOUNT_PAIR = ("source_account", "dest_account")
+
 
 def movements(transfers: DataFrame) -> DataFrame:
     """Transfers with a time between two different accounts, with that time as `tick`."""
@@ -16,11 +18,26 @@ def movements(transfers: DataFrame) -> DataFrame:
     return timed.withColumn("tick", tick_of("txn_time"))
 
 
+def in_both_directions(rows: DataFrame) -> DataFrame:
+    """Each row as it is and, with `mirrored` true, in a ledger whose order is reversed.
+
+    A search forward through both searches backward as well, in the same plan.
+    """
+    order = ("tick", "transaction_id")
+    doubled = rows.withColumn("mirrored", F.explode(F.array(F.lit(False), F.lit(True))))
+    return doubled.withColumns(
+        {
+            name: F.when(F.col("mirrored"), mirrored).otherwise(F.col(name))
+            for name, mirrored in zip(order, mirror(*map(F.col, order)))
+        }
+    )
+
+
 def sides(transfers: DataFrame) -> DataFrame:
     """Each transfer as its sender and as its recipient see it; a null account has no side.
 
-    Adds `is_sent`, `account_id` and `counterparty`, and the side's own `amount` and `currency`
-    where the transfers have those columns.
+    Adds `is_sent`, `account_id` and `counterparty`, and the side's own `bank`, `amount` and
+    `currency` where the transfers have those columns.
     """
 
     def own(sent: str, received: str) -> Column:
@@ -29,6 +46,7 @@ def sides(transfers: DataFrame) -> DataFrame:
     sources = {
         "account_id": ("source_account", "dest_account"),
         "counterparty": ("dest_account", "source_account"),
+        "bank": ("source_bank", "dest_bank"),
         "amount": ("amount_sent", "amount_received"),
         "currency": ("currency_sent", "currency_received"),
     }

@@ -73,7 +73,8 @@ def label_at_random(transfers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
 def attempt_profiles(members: DataFrame, transfers: DataFrame) -> DataFrame:
     """The extent of each listed attempt, and how many of its members `transfers` confirm."""
     listed = reusable(members.select(*TRANSFER_VALUES).distinct())
-    found = lookup(transfers.select(*TRANSFER_VALUES).distinct(), listed, TRANSFER_VALUES, "left_semi")
+    delivered = transfers.select(*TRANSFER_VALUES)
+    found = lookup(delivered, listed, TRANSFER_VALUES, "left_semi").distinct()
     confirmed = reusable(found.withColumn("is_confirmed", F.lit(True)))
     ends = [
         record(is_sent=F.lit(end == "source"), account=f"{end}_account", bank=f"{end}_bank")

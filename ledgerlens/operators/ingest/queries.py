@@ -8,27 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.ingest import lines, lookups, patterns
+from ledgerlens.operators.ingest.archive import (
+    archived_members,
+    archived_transfers,
+    restored_delivery,
+)
 from ledgerlens.plans.scratch import fresh_path, materialize, reusable
-from ledgerlens.plans.sizing import across_all_cores
-from ledgerlens.sources.delivery import Delivery, restore_files
+from ledgerlens.sources.delivery import Delivery
 from ledgerlens.sources.ledger_store import LedgerStore
-from ledgerlens.sources.tables import read_table
-
-
-def archived_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived transfer lines, parsed."""
-    archived = across_all_cores(read_table(spark, folder, "transfer_lines"))
-    return lines.parse_for_loading(lines.without_headers(archived))
-
-
-def restored_delivery(spark: SparkSession, folder: str, table: str) -> str:
-    """Write an archived table of lines back as text files, and return their folder."""
-    return restore_files(read_table(spark, folder, table), fresh_path(spark, table))
-
-
-def _archived_members(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = lines.parse_lines(read_table(spark, folder, "pattern_lines"))
-    return materialize(patterns.block_members(reusable(parsed)))
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,11 +55,11 @@ def link_transfers_to_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """The stored links of delivered transfers to the patterns that list them."""
     transfers = reusable(lines.as_transfers(materialize(archived_transfers(spark, folder))))
     links = LedgerStore(spark, fresh_path(spark, "ledger")).transfer_patterns
-    links.commit("links", patterns.link_transfers(transfers, _archived_members(spark, folder)))
+    links.commit("links", patterns.link_transfers(transfers, archived_members(spark, folder)))
     return links.read()
 
 
 def attempt_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed attempt's extent, and how much of it the transfer files confirm."""
     transfers = lines.accepted(materialize(archived_transfers(spark, folder)))
-    return patterns.attempt_profiles(_archived_members(spark, folder), transfers)
+    return patterns.attempt_profiles(archived_members(spark, folder), transfers)

@@ -67,12 +67,8 @@ def risk_weights(scores: DataFrame, transfers: DataFrame, penalty: float = 0.000
     if can_learn:
         weights = _fit_logistic(design, outcome, accounts / accounts.sum(), penalty)
     terms = [
-        record(
-            term=F.lit(term),
-            flagged_accounts=F.lit(int(flagged)).cast("bigint"),
-            odds_ratio=F.lit(float(odds)),
-        )
-        for term, flagged, odds in zip([*DETECTORS, "intercept"], accounts @ design, np.exp(weights))
+        record(term=F.lit(term), flagged_accounts=F.lit(count).cast("long"), odds_ratio=F.lit(odds))
+        for term, count, odds in zip([*DETECTORS, "intercept"], accounts @ design, np.exp(weights))
     ]
     return scores.sparkSession.range(int(can_learn), numPartitions=1).select(one_row_each(*terms))
 
@@ -101,7 +97,9 @@ def _fit_logistic(
     return weights
 
 
-def account_segments(ledger: Ledger, centres_path: str, segments: int = 8, seed: int = 7) -> DataFrame:
+def account_segments(
+    ledger: Ledger, centres_path: str, segments: int = 8, seed: int = 7
+) -> DataFrame:
     """Cluster accounts by k-means on the logarithms of `SEGMENT_COUNTS`, and write the centres.
 
     Most accounts share their counts with many others, so the model is fitted on the distinct
@@ -118,7 +116,8 @@ def account_segments(ledger: Ledger, centres_path: str, segments: int = 8, seed:
     else:
         assigned = accounts.withColumn("segment", F.lit(0))
     centre = [F.avg(log).alias(f"log_{count}") for log, count in zip(logs, SEGMENT_COUNTS)]
-    assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *centre).write.parquet(centres_path)
+    centres = assigned.groupBy("segment").agg(F.count("*").alias("accounts"), *centre)
+    centres.write.parquet(centres_path)
     return assigned
 
 
@@ -139,17 +138,13 @@ def account_anomalies(ledger: Ledger, added_variance: float = 0.01) -> DataFrame
     )
     # A struct equals itself even when its field is null, so untyped accounts find their peers.
     points = points.withColumn("peers", F.struct("account_type"))
-    fitted = points.groupBy("peers").agg(
-        *(F.expr(f"avg(x{i}) AS mean{i}") for i in axes),
-        *(F.expr(f"covar_pop(x{i}, x{j}) + {added_variance * (i == j)}D AS m{i}{j}") for i, j in cells),
-    )
+    means = [f"avg(x{i}) AS mean{i}" for i in axes]
+    matrix = [f"covar_pop(x{i}, x{j}) + {added_variance * (i == j)}D AS m{i}{j}" for i, j in cells]
+    fitted = points.groupBy("peers").agg(*map(F.expr, means + matrix))
     for pivot in axes:
         fitted = fitted.withColumns({f"m{i}{j}": _swept(i, j, pivot) for i, j in cells})
-    distance = -F.expr(
-        " + ".join(
-            f"{1 if i == j else 2} * m{i}{j} * (x{i} - mean{i}) * (x{j} - mean{j})" for i, j in cells
-        )
-    )
+    terms = [f"{1 + (i != j)} * m{i}{j} * (x{i} - mean{i}) * (x{j} - mean{j})" for i, j in cells]
+    distance = -F.expr(" + ".join(terms))
     return lookup(points, reusable(fitted), ["peers"]).select(
         "account_id",
         "account_type",
@@ -158,7 +153,7 @@ def account_anomalies(ledger: Ledger, added_variance: float = 0.01) -> DataFrame
 
 
 def _swept(i: int, j: int, pivot: int) -> Column:
-    """A cell of a symmetric matrix after one sweep; sweeping every pivot gives minus its inverse."""
+    """A cell of a symmetric matrix after one sweep. Sweeping all pivots gives minus its inverse."""
 
     def cell(row: int, column: int) -> str:
         return f"m{min(row, column)}{max(row, column)}"

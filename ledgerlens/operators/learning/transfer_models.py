@@ -21,10 +21,11 @@ from ledgerlens.functions.transfers import changes_hands, switches_currency
 from ledgerlens.model import FIRST_PATTERN_ID, HISTORY_END, NORMAL_PATTERN_ID, PATTERN_IDS, Ledger
 from ledgerlens.operators.flows import sides
 from ledgerlens.operators.search import before_day, since_day
-from ledgerlens.operators.views.roles import with_banks
+from ledgerlens.operators.views.roles import with_banks, with_sender_type
 from ledgerlens.plans.frames import union_all
 from ledgerlens.plans.scratch import materialize, reusable
-from ledgerlens.plans.skew import lookup, per_group
+from ledgerlens.plans.sizing import across_all_cores
+from ledgerlens.plans.skew import lookup_each, per_group
 
 _CONTEXT = ("transaction_id", "txn_time", "pattern_id")
 _COUNTS = [f"{end}_{way}" for end in ("source", "dest") for way in ("sent", "received")]
@@ -34,9 +35,8 @@ _HASHED_FEATURES = 1 << 12
 def illicit_features(ledger: Ledger) -> DataFrame:
     """For each transfer with a time: how it was paid, by whom, and how busy both accounts were."""
     periods = {"days": (-1, 0), "month": (-27, 0)}
-    types = ledger.bank_accounts.select(F.col("account_id").alias("source_account"), "account_type")
-    transfers = lookup(ledger.transfers, types, ["source_account"], "left")
-    transfers = reusable(with_banks(transfers, ledger.banks, "source", "dest"))
+    transfers = with_banks(across_all_cores(ledger.transfers), ledger.banks, "source", "dest")
+    transfers = reusable(with_sender_type(transfers, ledger.bank_accounts))
     amount = F.col("amount_sent")
     described = _with_account_activity(transfers, periods).select(
         *_CONTEXT,
@@ -77,9 +77,8 @@ def pattern_features(transfers: DataFrame) -> DataFrame:
     periods = {"near": (-1, 1), "wide": (-3, 3)}
 
     def outline(period: str, counts: list[str], steps: list[int]) -> Column:
-        grades = [
-            sum((F.col(f"{count}_{period}") >= step).cast("int") for step in steps) for count in counts
-        ]
+        values = [F.col(f"{count}_{period}") for count in counts]
+        grades = [sum((value >= step).cast("int") for step in steps) for value in values]
         return F.concat_ws("-", *grades).alias("_".join([*counts, period]))
 
     parts = [([count], [1, 2, 3, 4, 5, 7]) for count in _COUNTS]
@@ -91,7 +90,7 @@ def pattern_features(transfers: DataFrame) -> DataFrame:
 
 
 def train_pattern_model(features: DataFrame, model_path: str, before: date = HISTORY_END) -> None:
-    """Learn the patterns of the classified transfers among `pattern_features`, and save the model."""
+    """Learn from the classified transfers among `pattern_features`, and save the model."""
     history = before_day(features, before).where(is_illicit())
     label = F.col("pattern_id") - FIRST_PATTERN_ID
     _fit(history, label, classes=len(PATTERN_IDS), penalty=0.01).write().save(model_path)
@@ -104,7 +103,9 @@ def predict_patterns(features: DataFrame, model_path: str, since: date = HISTORY
     return predicted.select("transaction_id", pattern.alias("predicted_pattern_id"))
 
 
-def _with_account_activity(transfers: DataFrame, periods: Mapping[str, tuple[int, int]]) -> DataFrame:
+def _with_account_activity(
+    transfers: DataFrame, periods: Mapping[str, tuple[int, int]]
+) -> DataFrame:
     """Add `<source or dest>_<sent or received>_<period>`, counts over days near the transfer's."""
     dated = transfers.dropna(subset="txn_time").withColumn(
         "day", F.unix_date(F.col("txn_time").cast("date"))
@@ -124,12 +125,12 @@ def _with_account_activity(transfers: DataFrame, periods: Mapping[str, tuple[int
 
     ends = sides(dated).select("account_id", "day", "is_sent")
     activity = materialize(per_group(ends, ["account_id"], count_by_day))
-
-    def add(rows: DataFrame, end: str) -> DataFrame:
-        key = [f"{end}_account", "day"]
-        return lookup(rows, activity.toDF(*key, *(f"{end}_{name}" for name in counts)), key, "left")
-
-    return add(reusable(add(dated, "source")), "dest")
+    keys = {end: [f"{end}_account", "day"] for end in ("source", "dest")}
+    tables = [
+        (activity.toDF(*key, *(f"{end}_{name}" for name in counts)), key)
+        for end, key in keys.items()
+    ]
+    return lookup_each(dated, tables, "left")
 
 
 def _fit(examples: DataFrame, label: Column, classes: int, penalty: float = 0.001) -> PipelineModel:

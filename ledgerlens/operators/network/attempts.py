@@ -9,12 +9,12 @@ from ledgerlens.functions.clock import bucket_of, span_of
 from ledgerlens.functions.labels import is_flagged
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.model import PATTERN_IDS, Ledger
-from ledgerlens.operators.flows import activity, sides
+from ledgerlens.operators.flows import ACCOUNT_PAIR, activity, sides
 from ledgerlens.plans.components import connected_components
 from ledgerlens.plans.scratch import materialize, reusable
 from ledgerlens.plans.skew import lookup, with_group_totals
 
-_SHOWN = ("transaction_id", "txn_time", "source_account", "dest_account", "amount_sent", "currency_sent")
+_SHOWN = ("transaction_id", "txn_time", *ACCOUNT_PAIR, "amount_sent", "currency_sent")
 
 
 def rebuild_attempts(ledger: Ledger, gap_hours: float = 48) -> DataFrame:
@@ -24,7 +24,8 @@ def rebuild_attempts(ledger: Ledger, gap_hours: float = 48) -> DataFrame:
     account at most `gap_hours` apart. `pattern_id` and `pattern_name` are read from who pays
     whom in the attempt. They can differ from `label`, the transfer's stored pattern.
     """
-    flagged = ledger.transfers.where(is_flagged()).select(*_SHOWN, F.col("pattern_id").alias("label"))
+    label = F.col("pattern_id").alias("label")
+    flagged = ledger.transfers.where(is_flagged()).select(*_SHOWN, label)
     groups = connected_components(materialize(_neighbours(flagged, span_of(gap_hours))))
     grouped = flagged.join(groups.toDF("transaction_id", "group"), "transaction_id", "left")
     members = materialize(
@@ -69,7 +70,7 @@ def _neighbours(flagged: DataFrame, gap: int) -> DataFrame:
 def _shapes(members: DataFrame) -> DataFrame:
     """The `pattern_id` that best describes each attempt in which money changes hands."""
     pays, paid_by = F.col("pays"), F.col("paid_by")
-    links = members.where(changes_hands()).select("attempt_id", "source_account", "dest_account")
+    links = members.where(changes_hands()).select("attempt_id", *ACCOUNT_PAIR)
     return (
         sides(links.distinct())
         .groupBy("attempt_id", "account_id")

@@ -24,7 +24,8 @@ WITH RECURSIVE steps AS MATERIALIZED ({RAPID_MOVEMENT}), climbs AS (
     SELECT out_transaction_id AS last_id, in_transaction_id AS first_id, 2 AS hops FROM steps
     WHERE out_transaction_id NOT IN (SELECT in_transaction_id FROM steps)
     UNION ALL
-    SELECT last_id, in_transaction_id, hops + 1 FROM climbs JOIN steps ON out_transaction_id = first_id
+    SELECT last_id, in_transaction_id, hops + 1
+    FROM climbs JOIN steps ON out_transaction_id = first_id
 )
 SELECT last_id, first_id, hops, f.source_account AS origin_account, l.dest_account AS final_account,
        f.txn_time AS start_time, l.txn_time AS end_time

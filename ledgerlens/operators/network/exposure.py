@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.operators.flows import sides
 from ledgerlens.plans.frames import one_row_each, record, union_all
-from ledgerlens.plans.scratch import Saved, materialize, reusable
-from ledgerlens.plans.skew import lookup, repeated_lookup
+from ledgerlens.plans.scratch import Saved, materialize
+from ledgerlens.plans.skew import lookup_each, repeated_lookup
 
 _STEPS_PER_CHECKPOINT = 5
 
-# The node that holds the score about to go back to the implicated accounts. The nodes of
-# accounts have a prefix, so none of them can be taken for it.
-_POOL = ""
-
-
-def _node(account: str) -> Column:
-    return F.concat(F.lit("@"), account)
+# The node that holds the score about to go back to the implicated accounts. Accounts are the
+# nodes from 0 up.
+_POOL = -1
 
 
 def illicit_exposure(transfers: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
@@ -40,15 +36,17 @@ def illicit_exposure(transfers: DataFrame, steps: int = 20, damping: float = 0.8
         .agg(
             F.max("is_illicit").alias("is_implicated"),
             F.sum(F.when(F.col("is_sent"), F.col("count"))).alias("sent"),
-        ),
+        )
+        .withColumn("node", F.monotonically_increasing_id()),
         implicated=F.count_if("is_implicated"),
     )
-    result = accounts.rows.select("account_id", "is_implicated")
+    shown = ["account_id", "is_implicated"]
     if not accounts.metrics["implicated"]:
-        return result.withColumn("exposure", F.lit(0.0))
+        return accounts.rows.select(*shown, F.lit(0.0).alias("exposure"))
 
     # Emptying a full pool yields the start scores, so that is one step more.
-    scores = transfers.sparkSession.range(1).select(F.lit(_POOL).alias("node"), F.lit(1.0).alias("score"))
+    pool = transfers.sparkSession.range(_POOL, 0, numPartitions=1).toDF("node")
+    scores = pool.withColumn("score", F.lit(1.0))
     with repeated_lookup(_transitions(links, accounts, damping), ["node"]) as transitions_of:
         for step in range(steps + 1):
             flows = transitions_of(scores.hint("shuffle_hash"))
@@ -56,9 +54,8 @@ def illicit_exposure(transfers: DataFrame, steps: int = 20, damping: float = 0.8
             scores = flows.groupBy(F.col("target").alias("node")).agg(passed.alias("score"))
             if step == steps or (step and step % _STEPS_PER_CHECKPOINT == 0):
                 scores = materialize(scores)
-    return result.join(scores, _node("account_id") == F.col("node"), "left").select(
-        *result.columns, F.coalesce("score", F.lit(0.0)).alias("exposure")
-    )
+    exposure = F.coalesce("score", F.lit(0.0)).alias("exposure")
+    return accounts.rows.join(scores, "node", "left").select(*shown, exposure)
 
 
 def _transitions(links: DataFrame, accounts: Saved, damping: float) -> DataFrame:
@@ -68,23 +65,21 @@ def _transitions(links: DataFrame, accounts: Saved, damping: float) -> DataFrame
     That makes a step a single join and sum, with no separate total to compute and hand out.
     """
     gives_back = F.when(F.col("sent").isNull(), 1.0).otherwise(1 - damping).alias("gives_back")
-    senders = accounts.rows.select(F.col("account_id").alias("source_account"), "sent")
-    recipient = [F.col("account_id").alias("dest_account"), gives_back]
-    from_accounts = lookup(links, senders, ["source_account"]).select(
-        _node("source_account").alias("node"),
-        "dest_account",
-        (damping * F.col("count") / F.col("sent")).alias("share"),
+    as_target = [F.col("node").alias("target"), gives_back]
+    senders = accounts.rows.select(F.col("account_id").alias("source_account"), "node", "sent")
+    recipients = accounts.rows.select(F.col("account_id").alias("dest_account"), *as_target)
+    ends = [(senders, ["source_account"]), (recipients, ["dest_account"])]
+    from_accounts = lookup_each(links, ends).withColumn(
+        "share", damping * F.col("count") / F.col("sent")
     )
-    from_pool = accounts.rows.where("is_implicated").select(
-        F.lit(_POOL).alias("node"), F.lit(1 / accounts.metrics["implicated"]).alias("share"), *recipient
-    )
-    arrivals = union_all(
-        [lookup(reusable(from_accounts), accounts.rows.select(*recipient), ["dest_account"]), from_pool]
+    from_pool = (
+        accounts.rows.where("is_implicated")
+        .select(as_target)
+        .withColumns({"node": F.lit(_POOL), "share": F.lit(1 / accounts.metrics["implicated"])})
     )
     targets = one_row_each(
-        record(target=_node("dest_account"), share="share"),
+        record(target="target", share="share"),
         record(target=F.lit(_POOL), share=F.col("share") * F.col("gives_back")),
     )
-    return materialize(
-        arrivals.select("node", targets).groupBy("node", "target").agg(F.sum("share").alias("share"))
-    )
+    shares = union_all([from_accounts, from_pool]).select("node", targets)
+    return materialize(shares.groupBy("node", "target").agg(F.sum("share").alias("share")))

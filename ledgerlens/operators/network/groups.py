@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.clock import week_start
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.functions.transfers import changes_hands
-from ledgerlens.operators.flows import movements
+from ledgerlens.operators.flows import ACCOUNT_PAIR, movements
 from ledgerlens.plans import components
 from ledgerlens.plans.frames import record
 from ledgerlens.plans.scratch import Saved, materialize, reusable
-from ledgerlens.plans.skew import lookup, with_group_totals
-
-_PAIR = ("source_account", "dest_account")
+from ledgerlens.plans.skew import lookup_each, with_group_totals
 
 
 def _unordered(first: str, second: str) -> list[Column]:
@@ -24,7 +22,7 @@ def _unordered(first: str, second: str) -> list[Column]:
 def laundering_rings(transfers: DataFrame) -> DataFrame:
     """Accounts that illicit transfers connect, in either direction and at any time."""
     illicit = transfers.where(is_illicit() & changes_hands())
-    ties = materialize(illicit.groupBy(*_unordered(*_PAIR)).count())
+    ties = materialize(illicit.groupBy(*_unordered(*ACCOUNT_PAIR)).count())
     # Every tie is counted at one of its ends, and so once for its ring.
     counted = ties.groupBy(F.col("a").alias("vertex")).agg(F.sum("count").alias("transfers"))
     members = reusable(components.connected_components(ties).join(counted, "vertex", "left"))
@@ -39,8 +37,8 @@ def laundering_rings(transfers: DataFrame) -> DataFrame:
 
 def circular_flow_groups(transfers: DataFrame) -> DataFrame:
     """Per calendar week, the groups of accounts that can all reach each other by its transfers."""
-    edges = movements(transfers).select(week_start("txn_time"), *_PAIR).toDF("scope", "a", "b")
-    members = reusable(components.strong_components(edges.distinct()))
+    edges = movements(transfers).select(week_start("txn_time"), *ACCOUNT_PAIR).distinct()
+    members = reusable(components.strong_components(edges.toDF("scope", "a", "b")))
     totals = {"group_id": F.min("vertex"), "group_size": F.count("*")}
     return (
         with_group_totals(members, ["scope", "component"], **totals)
@@ -57,7 +55,7 @@ def communities(transfers: DataFrame, min_gain: float = 0.05) -> DataFrame:
     clustering (Bateni and others, 2017). A pass that lowers modularity is undone, and one that
     raises it by less than `min_gain` is the last.
     """
-    dealings = transfers.where(changes_hands()).groupBy(*_unordered(*_PAIR))
+    dealings = transfers.where(changes_hands()).groupBy(*_unordered(*ACCOUNT_PAIR))
     ties = materialize(
         dealings.agg(F.count("*").alias("weight"), F.max(is_illicit()).alias("is_illicit"))
     )
@@ -73,7 +71,7 @@ def communities(transfers: DataFrame, min_gain: float = 0.05) -> DataFrame:
         coarser = graph.contracted(merged)
         gain = coarser.modularity - graph.modularity
         if gain > 0:
-            members, graph = components.relabel(reusable(members), "community", merged), coarser
+            members, graph = components.relabel(reusable(members), merged, "community"), coarser
         if gain <= max(min_gain, 0):
             break
     totals = {
@@ -81,7 +79,8 @@ def communities(transfers: DataFrame, min_gain: float = 0.05) -> DataFrame:
         "community_size": F.count("*"),
         "implicated_accounts": F.count_if("is_implicated"),
     }
-    return with_group_totals(reusable(members), ["community"], **totals).select("account_id", *totals)
+    described = with_group_totals(reusable(members), ["community"], **totals)
+    return described.select("account_id", *totals)
 
 
 class _CommunityGraph:
@@ -103,18 +102,16 @@ class _CommunityGraph:
 
     def best_mergers(self) -> DataFrame:
         """For each community `a` that can gain from one, its best partner `b`."""
-        ties = self._ties.where("a <> b")
-        ties = reusable(lookup(ties, self._volumes.toDF("a", "a_volume"), ["a"]))
-        ties = lookup(ties, self._volumes.toDF("b", "b_volume"), ["b"])
+        volumes = [(self._volumes.toDF(end, f"{end}_volume"), [end]) for end in "ab"]
         gain = F.col("weight") - F.col("a_volume") * F.col("b_volume") / self.total_volume
         # Equal gains are ordered by a hash: by id, a regular chain would merge into one.
-        rated = ties.where(gain > 0).select("a", "b", record(gain=gain, lot=F.xxhash64("a", "b")).alias("merit"))
-        return materialize(
-            components.both_ways(rated).groupBy("a").agg(F.max_by("b", "merit").alias("b"))
-        )
+        merit = record(gain=gain, lot=F.xxhash64("a", "b"))
+        rated = lookup_each(self._ties.where("a <> b"), volumes).where(gain > 0)
+        offers = components.both_ways(rated.select("a", "b", merit.alias("merit")))
+        return materialize(offers.groupBy("a").agg(F.max_by("b", "merit").alias("b")))
 
     def contracted(self, labels: DataFrame) -> _CommunityGraph:
         """The graph in which communities with the same label are one."""
-        relabelled = components.contract(self._ties, labels)
+        relabelled = components.relabel(self._ties, labels, "a", "b")
         merged = relabelled.groupBy(*_unordered("a", "b")).agg(F.sum("weight").alias("weight"))
         return _CommunityGraph(materialize(merged))

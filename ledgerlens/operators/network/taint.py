@@ -16,17 +16,18 @@ forward one hop per pass, with a running sum doing the mixing within each purse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import moment
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.operators.exchange import BASE_CURRENCY, conversion_rates
 from ledgerlens.operators.flows import movements, sides
 from ledgerlens.plans.frames import union_all
-from ledgerlens.plans.running import ledger_order, running
-from ledgerlens.plans.scratch import Saved, materialize, read_together, reusable
-from ledgerlens.plans.skew import lookup, with_group_totals
+from ledgerlens.plans.running import ledger_order, running, running_unsplit
+from ledgerlens.plans.scratch import Saved, materialize, read_together
+from ledgerlens.plans.skew import find_heavy_groups, lookup
 
 _PURSE = ("account_id", "currency")
 _ORDER = ("tick", "transaction_id")
@@ -43,7 +44,7 @@ def tainted_balances(
     """Per account and purse: what it received and still holds, and how much of each is tainted.
 
     Only positive amounts that move between two accounts at a known time count. Taint is followed
-    until less than `tolerance` of the illicit money is still moving, so figures err on the low side.
+    until less than `tolerance` of the illicit money is still moving, so figures can be that low.
     """
     entries = materialize(_entries(transfers, base))
     receipts = entries.where(~F.col("is_sent"))
@@ -81,37 +82,50 @@ def tainted_balances(
 
 
 def _entries(transfers: DataFrame, base: str) -> DataFrame:
-    """Each purse's receipts and payments, with the state of the purse just before each.
-
-    An `era` ends when the purse is emptied. Within one, money shrinks by the factor `exp(-d)`
-    while `decay` grows by `d`. `portion` is the share of the purse that each cent of a payment
-    takes, and `remains` the share of a receipt that is still there at the end.
-    """
-    is_sent, cents, balance = F.col("is_sent"), F.col("cents"), F.col("balance")
-    positive = sides(movements(transfers)).where((F.col("amount") > 0) & F.col("currency").isNotNull())
+    """Each purse's receipts and payments in whole `cents`, with the state of the purse."""
+    valid = (F.col("amount") > 0) & F.col("currency").isNotNull()
     rates = materialize(conversion_rates(transfers, base))
     value = F.col("amount").cast("double") * F.coalesce("rate", F.lit(1.0))
-    entries = lookup(positive, rates, ["currency"], "left").select(
+    entries = lookup(sides(movements(transfers)).where(valid), rates, ["currency"], "left").select(
         "account_id",
         F.when(F.col("rate").isNull(), F.col("currency")).otherwise(base).alias("currency"),
         *_ORDER,
-        is_sent,
+        "is_sent",
         is_illicit().alias("is_illicit"),
         F.greatest(F.rint(value * 100), F.lit(1.0)).alias("cents"),
     )
 
-    def accumulate(rows: DataFrame, **accumulators) -> DataFrame:
-        return reusable(running(rows, _PURSE, ledger_order(), **accumulators))
+    def sliced(rows: DataFrame, *arguments, **accumulators) -> DataFrame:
+        return running(materialize(rows), *arguments, **accumulators)
 
-    entries = accumulate(entries, net=(F.sum, F.when(is_sent, -cents).otherwise(cents)))
-    entries = accumulate(entries, overdraft=(F.min, F.least("net", F.lit(0.0))))
-    entries = entries.withColumn("balance", F.col("net") - F.col("overdraft"))
+    # Ordinary purses go through all the running aggregates with a single shuffle.
+    heavy = find_heavy_groups(entries, _PURSE)
+    states = _with_state(entries.where(~heavy.test) if heavy else entries, running_unsplit)
+    return states.union(_with_state(entries.where(heavy.test), sliced)) if heavy else states
+
+
+def _with_state(entries: DataFrame, accumulate: Callable[..., DataFrame]) -> DataFrame:
+    """Describe the purse just before each entry; `accumulate` is a form of `running`.
+
+    An `era` ends when the purse is emptied. Within one, money shrinks by the factor `exp(-d)`
+    while `decay` grows by `d`. `portion` is the share of the purse that each cent of a payment
+    takes, and `remains` the share of a receipt that is still there at the end.
+    """
+    is_sent, cents, balance = F.col("is_sent"), F.col("cents"), F.col("balance")
+    change = F.when(is_sent, -cents).otherwise(cents)
     empties = (is_sent & (balance == 0)).cast("bigint")
     thins = F.when(is_sent & (balance > 0), F.log1p(cents / balance)).otherwise(0.0)
-    entries = accumulate(entries, era=(F.sum, empties), decay=(F.sum, thins))
-    closing = F.max_by(F.struct("era", "decay", "balance"), moment())
-    lasts = F.col("era") == F.col("closing.era")
-    return with_group_totals(entries, _PURSE, closing=closing).select(
+    state = F.struct(*_ORDER, "era", "decay", "balance")
+    order = ledger_order()
+
+    entries = accumulate(entries, _PURSE, order, net=(F.sum, change))
+    entries = accumulate(entries, _PURSE, order, overdraft=(F.min, F.least("net", F.lit(0.0))))
+    entries = entries.withColumn("balance", F.col("net") - F.col("overdraft"))
+    entries = accumulate(entries, _PURSE, order, era=(F.sum, empties), decay=(F.sum, thins))
+    entries = accumulate(entries, _PURSE, order.reversed(), closing=(F.max, state))
+
+    left = F.exp(F.col("decay") - F.col("closing.decay"))
+    return entries.select(
         *_PURSE,
         *_ORDER,
         is_sent,
@@ -120,7 +134,7 @@ def _entries(transfers: DataFrame, base: str) -> DataFrame:
         (F.col("era") - empties).alias("era"),
         (F.col("decay") - thins).alias("decay"),
         (1 / (balance + cents)).alias("portion"),
-        F.when(lasts, F.exp(F.col("decay") - F.col("closing.decay"))).otherwise(0.0).alias("remains"),
+        F.when(F.col("era") == F.col("closing.era"), left).otherwise(0.0).alias("remains"),
         F.col("closing.balance").alias("closing_balance"),
     )
 

@@ -9,7 +9,7 @@ from ledgerlens.functions.clock import bucket_of, moment, span_of, time_at
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.model import Ledger
-from ledgerlens.operators.flows import implicated_accounts, movements, sides
+from ledgerlens.operators.flows import ACCOUNT_PAIR, implicated_accounts, movements, sides
 from ledgerlens.plans.scratch import Saved, read_together, reusable
 from ledgerlens.plans.skew import lookup, repeated_lookup
 
@@ -65,7 +65,7 @@ def trace_illicit_funds(transfers: DataFrame, hours: float = 24) -> DataFrame:
     """
     span = span_of(hours)
     tick, own, bucket = F.col("tick"), bucket_of("tick", span), F.col("bucket")
-    columns = ["transaction_id", "tick", "source_account", "dest_account"]
+    columns = ["transaction_id", "tick", *ACCOUNT_PAIR]
     moves = movements(transfers)
     clean = moves.where(~is_illicit()).select(*columns, own.alias("bucket"))
     frontier = moves.where(is_illicit()).select(*columns, F.lit(0).alias("hops"))
@@ -80,12 +80,14 @@ def trace_illicit_funds(transfers: DataFrame, hours: float = 24) -> DataFrame:
                     F.max(F.when(own < bucket, tick + span)).alias("lasts"),
                 )
             )
-            reached = payments_of(exposed).where((moment() > F.col("opens")) | (tick <= F.col("lasts")))
+            continues = (moment() > F.col("opens")) | (tick <= F.col("lasts"))
+            reached = payments_of(exposed).where(continues)
             if levels:
                 reached = reached.join(read_together(levels), "transaction_id", "left_anti")
             levels.append(Saved(reached.select(*columns, (F.col("hops") + 1).alias("hops"))))
             frontier = levels[-1].rows
-    return read_together(levels).withColumn("tick", time_at(tick)).withColumnRenamed("tick", "txn_time")
+    txn_time = time_at(tick).alias("txn_time")
+    return read_together(levels).select("transaction_id", txn_time, *ACCOUNT_PAIR, "hops")
 
 
 def distance_to_illicit(ledger: Ledger) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.labels import is_illicit
 from ledgerlens.model import NORMAL_PATTERN_ID, PRIMARY_KEYS, TRANSFER_VALUES, Ledger
+from ledgerlens.operators.flows import sides
 from ledgerlens.plans.frames import one_row_each, record, union_all
 from ledgerlens.plans.skew import lookup, with_group_totals
 
@@ -89,6 +91,26 @@ def repeated_transfers(transfers: DataFrame) -> DataFrame:
     )
 
 
+def foreign_bank_use(ledger: Ledger) -> DataFrame:
+    """Accounts that transfers place at a bank other than their home, per such bank.
+
+    Accounts are keyed by id alone. So each row is a mistake in the data, or two customers of
+    different banks whom every report and detector takes for one.
+    """
+    uses = (
+        sides(ledger.transfers)
+        .groupBy("account_id", F.col("bank").alias("used_bank"))
+        .agg(
+            F.count("*").alias("use_count"),
+            F.count_if(is_illicit()).alias("illicit_count"),
+            F.min("txn_time").alias("first_time"),
+            F.max("txn_time").alias("last_time"),
+        )
+    )
+    homes = ledger.bank_accounts.select("account_id", F.col("bank_id").alias("home_bank"))
+    return homes.join(uses, "account_id").where(F.col("used_bank") != F.col("home_bank"))
+
+
 def stale_labels(ledger: Ledger) -> DataFrame:
     """Transfers whose label isn't the smallest known pattern that they are linked to."""
     known = ledger.laundering_patterns.select("pattern_id")

@@ -49,3 +49,12 @@ FROM transfers t JOIN transfer_patterns l USING (transaction_id)
 WHERE l.pattern_id IN (SELECT pattern_id FROM laundering_patterns)
 GROUP BY 1, 2 HAVING old_pattern_id IS DISTINCT FROM new_pattern_id
 """
+
+FOREIGN_BANK_USE = """
+SELECT account_id, bank_id AS home_bank, used_bank, count(*) AS use_count,
+       count(*) FILTER (pattern_id BETWEEN 11 AND 18) AS illicit_count,
+       min(txn_time) AS first_time, max(txn_time) AS last_time
+FROM (SELECT *, unnest([source_account, dest_account]) AS account_id,
+             unnest([source_bank, dest_bank]) AS used_bank FROM transfers)
+JOIN bank_accounts USING (account_id) WHERE used_bank <> bank_id GROUP BY 1, 2, 3
+"""

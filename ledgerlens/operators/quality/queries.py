@@ -16,3 +16,8 @@ def check_ledger_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Transfers that were stored more than once."""
     return checks.repeated_transfers(open_transfers(spark, folder))
+
+
+def find_foreign_bank_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that transfers place at a bank other than their home."""
+    return checks.foreign_bank_use(open_ledger(spark, folder))

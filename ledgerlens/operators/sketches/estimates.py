@@ -32,15 +32,15 @@ def launderer_counts(ledger: Ledger) -> DataFrame:
     ends = sides(ledger.transfers.dropna(subset="txn_time"))
     # The sketch skips empty text, which is a valid id, so it is fed hashes.
     account = F.xxhash64("account_id")
-    counted = {"active_accounts": account, "launderer_accounts": F.when(is_illicit(), account)}
+    ids = {"active_accounts": account, "launderer_accounts": F.when(is_illicit(), account)}
     day = F.col("day").cast("string")
     return (
         lookup(ends, reusable(homes.select("account_id", "country")), ["account_id"])
         .groupBy("country", F.col("txn_time").cast("date").alias("day"))
-        .agg(*(F.hll_sketch_agg(ids, _HLL_LOG_REGISTERS).alias(name) for name, ids in counted.items()))
+        .agg(*(F.hll_sketch_agg(ids[name], _HLL_LOG_REGISTERS).alias(name) for name in ids))
         .withColumn("time_period", F.explode(F.array(day, F.substring(day, 1, 7), F.lit("all"))))
         .groupBy("country", "time_period")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ids))
     )
 
 
@@ -48,14 +48,14 @@ def fx_rate_bands(transfers: DataFrame, low: float = 0.05, high: float = 0.95) -
     """Each currency pair's median rate and the quantiles that enclose its usual rates."""
     quantiles = F.percentile_approx("exchange_rate", [low, 0.5, high], _QUANTILE_ACCURACY)
     names = ("low_rate", "median_rate", "high_rate")
-    return (
-        exchanges(transfers)
-        .groupBy(*CURRENCY_PAIR)
-        .agg(F.count("*").alias("pair_count"), *(quantiles[i].alias(n) for i, n in enumerate(names)))
-    )
+    rates = [quantiles[index].alias(name) for index, name in enumerate(names)]
+    pairs = exchanges(transfers).groupBy(*CURRENCY_PAIR)
+    return pairs.agg(F.count("*").alias("pair_count"), *rates)
 
 
-def large_transfers(transfers: DataFrame, quantile: float = 0.99, min_group: int = 100) -> DataFrame:
+def large_transfers(
+    transfers: DataFrame, quantile: float = 0.99, min_group: int = 100
+) -> DataFrame:
     """Transfers at or above an estimated `quantile` of their currency and form of payment.
 
     The sketch works on doubles, which can't tell the largest amounts apart. The `cutoff` is
@@ -92,7 +92,7 @@ def busiest_accounts(transfers: DataFrame, share: float = 0.001) -> DataFrame:
     """Accounts that send ('out') or receive ('in') `share` of all transfers or more.
 
     None under half that share is listed, and a count is off by at most a quarter of it. These
-    bounds are certain: a frequent-items sketch of `k` counters errs by under 3.5 / `k` of the total.
+    bounds are certain: a frequent-items sketch of k counters errs by under 3.5 / k of the total.
     """
     counters, listed = math.ceil(14 / share), math.ceil(2 / share)
     merged = F.expr(f"approx_top_k_combine(sketch, {counters})")

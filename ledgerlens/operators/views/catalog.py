@@ -31,5 +31,5 @@ def publish(ledger: Ledger, names: Iterable[str] = (*SQL_TABLES, *VIEWS)) -> Non
 
 
 def _with_aliases(frame: DataFrame) -> DataFrame:
-    aliases = [F.col(full).alias(short) for short, full in SQL_ALIASES.items() if full in frame.columns]
-    return frame.select("*", *aliases)
+    present = {short: F.col(full) for short, full in SQL_ALIASES.items() if full in frame.columns}
+    return frame.withColumns(present)

@@ -19,7 +19,7 @@ from ledgerlens.functions.transfers import (
 from ledgerlens.model import PATTERN_IDS, Ledger
 from ledgerlens.operators.exchange import compare_with_usual, usual_rates
 from ledgerlens.operators.flows import sides
-from ledgerlens.plans.skew import lookup
+from ledgerlens.plans.skew import lookup, lookup_each
 
 # Schemes that both split and rejoin money are the hardest to follow. Other patterns rank 1.
 DEFAULT_SEVERITY = {
@@ -37,20 +37,22 @@ _MONEY = ("amount_sent", "currency_sent", "amount_received", "currency_received"
 
 def with_banks(transfers: DataFrame, banks: DataFrame, *ends: str) -> DataFrame:
     """Add `<end>_bank_name` and `<end>_bank_country` for the `source` or `dest` end, or both."""
-    for end in ends:
-        key = f"{end}_bank"
-        named = banks.select("bank_id", "bank_name", "country")
-        transfers = lookup(transfers, named.toDF(key, f"{key}_name", f"{key}_country"), [key], "left")
-    return transfers
+    named = banks.select("bank_id", "bank_name", "country")
+    keys = [f"{end}_bank" for end in ends]
+    tables = [(named.toDF(key, f"{key}_name", f"{key}_country"), [key]) for key in keys]
+    return lookup_each(transfers, tables, "left")
+
+
+def with_sender_type(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the sender's `account_type`."""
+    types = accounts.select(F.col("account_id").alias("source_account"), "account_type")
+    return lookup(transfers, types, ["source_account"], "left")
 
 
 def source_customer(ledger: Ledger) -> DataFrame:
     """The sender's statement: one line per transfer."""
-    account_types = ledger.bank_accounts.select(
-        F.col("account_id").alias("source_account"), "account_type"
-    )
-    typed = lookup(ledger.transfers, account_types, ["source_account"], "left")
-    return with_banks(typed, ledger.banks, "source").select(
+    banked = with_banks(ledger.transfers, ledger.banks, "source")
+    return with_sender_type(banked, ledger.bank_accounts).select(
         "transaction_id",
         "txn_time",
         F.col("source_account").alias("your_account"),

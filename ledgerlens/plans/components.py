@@ -15,7 +15,7 @@ from ledgerlens.plans import graph_tasks
 from ledgerlens.plans.frames import one_row_each, record, union_all
 from ledgerlens.plans.scratch import Saved, materialize, reusable
 from ledgerlens.plans.sizing import max_group_rows
-from ledgerlens.plans.skew import lookup, repeated_lookup, with_group_totals
+from ledgerlens.plans.skew import lookup, lookup_each, repeated_lookup, with_group_totals
 
 # An edge is two ids, so a task can hold several times as many edges as ordinary rows.
 _EDGES_PER_ROW = 4
@@ -27,16 +27,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(one_row_each(record(a="a", b="b"), record(a="b", b="a")), *others)
 
 
-def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace each end by the `component` that `labels` gives that `vertex`, if it gives one."""
-    return relabel(reusable(relabel(edges, "a", labels)), "b", labels)
-
-
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace one column's vertices as `contract` does."""
-    table = labels.select("vertex", "component").toDF(column, "_label")
-    joined = lookup(rows, table, [column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace each vertex in `columns` by the `component` that `labels` gives it, if any."""
+    tables = [(labels.toDF(column, f"_{column}"), [column]) for column in columns]
+    replaced = {column: F.coalesce(f"_{column}", column) for column in columns}
+    return lookup_each(rows, tables, "left").withColumns(replaced).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,8 +56,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("vertex")
             .agg(F.min_by("leader", "priority").alias("component"))
         )
-        labels = leaders if labels is None else materialize(relabel(labels, "component", leaders))
-        remaining = Saved(contract(edges, leaders).where("a <> b").distinct())
+        labels = leaders if labels is None else materialize(relabel(labels, leaders, "component"))
+        remaining = Saved(relabel(edges, leaders, "a", "b").where("a <> b").distinct())
         if not remaining.count:
             return labels
         edges = remaining.rows
@@ -94,14 +89,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
         large = sized.rows.where(~fits).select("scope", "a", "b")
         colours = _first_relatives(large, seed)
         is_closed = F.col("ancestor") == F.col("descendant")
-        found.append(colours.where(is_closed).select("scope", "vertex", F.col("ancestor").alias("component")))
-        pieces = colours.where(~is_closed).select("scope", "vertex", F.xxhash64("ancestor", "descendant"))
-        tails = reusable(lookup(large, pieces.toDF("scope", "a", "piece"), ["scope", "a"]))
-        edges = lookup(tails, pieces.toDF("scope", "b", "piece"), [*piece, "b"], "left_semi")
+        closed = colours.where(is_closed).withColumnRenamed("ancestor", "component")
+        found.append(closed.drop("descendant"))
+        colour = F.xxhash64("ancestor", "descendant")
+        pieces = colours.where(~is_closed).select("scope", "vertex", colour)
+        ends = [(pieces.toDF("scope", end, f"{end}_piece"), ["scope", end]) for end in "ab"]
+        within = lookup_each(large, ends).where("a_piece = b_piece")
+        edges = within.select(*large.columns, F.col("a_piece").alias("piece"))
 
 
 def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Each vertex's first `ancestor` and `descendant`, itself included, in a seeded random order."""
+    """Each vertex's first `ancestor` and `descendant`, itself included, in a random order."""
     graph = ["scope", "backward"]
     node = [*graph, "vertex"]
 
@@ -128,7 +126,7 @@ def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
             improved = (
                 union_all([labels.withColumn("old", F.col("label")), offers])
                 .groupBy(*node)
-                .agg(F.min("label").alias("label"), (F.min("label") < F.min("old")).alias("changed"))
+                .agg(F.min("label").alias("label"), F.expr("min(label) < min(old) AS changed"))
             )
             previous, state = state, Saved(improved, changed=F.count_if("changed"))
             previous.discard()

@@ -9,15 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import MINUTE, bucket_of
+from ledgerlens.functions.clock import MINUTE, bucket_of, moment
 from ledgerlens.plans.skew import find_heavy_groups
 
 SLICE_ROWS = 1 << 16
 
-Accumulator = tuple[Callable[[str], Column], Column]
+Accumulator = tuple[Callable[[Column], Column], Column]
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,21 @@ def line_order() -> Order:
     return Order([F.col("line_no")], bucket_of("line_no", SLICE_ROWS))
 
 
+def _up_to(offset: int, keys: Sequence[str], ordering: Sequence[Column]) -> WindowSpec:
+    window = Window.partitionBy(*keys).orderBy(*ordering)
+    return window.rowsBetween(Window.unboundedPreceding, offset)
+
+
+def running_unsplit(
+    rows: DataFrame, keys: Sequence[str], order: Order, **accumulators: Accumulator
+) -> DataFrame:
+    """`running` as a plain window, for rows that are known to have no heavy group."""
+    so_far = _up_to(0, keys, order.directed(*order.columns))
+    return rows.withColumns(
+        {name: combine(value).over(so_far) for name, (combine, value) in accumulators.items()}
+    )
+
+
 def running(
     rows: DataFrame, keys: Sequence[str], order: Order, **accumulators: Accumulator
 ) -> DataFrame:
@@ -65,31 +80,35 @@ def running(
     A heavy group is cut into the order's slices. Each slice is reduced to one row, the aggregate
     runs over those rows, and every slice then starts from what the slices before it carry in.
     """
-
-    def accumulate(frame: DataFrame, window) -> DataFrame:
-        return frame.withColumns(
-            {name: combine(name).over(window) for name, (combine, _) in accumulators.items()}
-        )
-
-    def up_to(offset: int, partition: Sequence[str], ordering: Sequence[Column]):
-        window = Window.partitionBy(*partition).orderBy(*ordering)
-        return window.rowsBetween(Window.unboundedPreceding, offset)
-
     heavy = find_heavy_groups(rows, keys)
-    rows = rows.withColumns({name: value for name, (_, value) in accumulators.items()})
-    ordering = order.directed(*order.columns)
     if heavy is None:
-        return accumulate(rows, up_to(0, keys, ordering))
+        return running_unsplit(rows, keys, order, **accumulators)
 
-    rows = rows.withColumn("_slice", F.when(heavy.test, order.slice_key))
-    slices = (
+    aggregates = {name: combine(F.col(name)) for name, (combine, _) in accumulators.items()}
+    values = {name: value for name, (_, value) in accumulators.items()}
+    rows = rows.withColumns({**values, "_slice": F.when(heavy.test, order.slice_key)})
+    slices_before = _up_to(-1, keys, order.directed(F.col("_slice")))
+    carried = (
         rows.where(heavy.test)
         .groupBy(*keys, "_slice")
-        .agg(*(combine(name).alias(name) for name, (combine, _) in accumulators.items()))
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .withColumns({name: agg.over(slices_before) for name, agg in aggregates.items()})
     )
-    carried = accumulate(slices, up_to(-1, keys, order.directed(F.col("_slice"))))
-    together = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
+    in_slice = _up_to(0, [*keys, "_slice"], [F.col("_is_row"), *order.directed(*order.columns)])
+    return (
+        rows.withColumn("_is_row", F.lit(True))
+        .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        .withColumns({name: agg.over(in_slice) for name, agg in aggregates.items()})
+        .where("_is_row")
+        .drop("_slice", "_is_row")
+    )
+
+
+def with_next(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `next` to each probe: the moment of the first event with its keys that follows it."""
+    timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        events.select(*keys, "tick", "transaction_id"), allowMissingColumns=True
     )
-    within_slice = up_to(0, [*keys, "_slice"], [F.col("_is_row"), *ordering])
-    return accumulate(together, within_slice).where("_is_row").drop("_slice", "_is_row")
+    event = F.when(F.col("_is_probe").isNull(), moment())
+    matched = running(timeline, keys, ledger_order().reversed(), next=(F.min, event))
+    return matched.where("_is_probe").drop("_is_probe")

@@ -8,6 +8,7 @@ GROUP_ROWS_SETTING = "spark.ledgerlens.maxGroupRows"
 DEFAULT_GROUP_ROWS = 250_000
 
 _STORED_BYTES_PER_ROW = 32
+_MIN_BLOCK_ROWS = 12_000
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -20,11 +21,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def has_small_input(frame: DataFrame) -> bool:
-    """Whether even the largest table behind a DataFrame is about the size of one allowed group."""
-    limit = max_group_rows(frame.sparkSession) * _STORED_BYTES_PER_ROW
+def _input_rows(frame: DataFrame) -> int:
+    """A rough count of the rows in the largest table behind a DataFrame, from its stored size."""
     tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return all(tables.apply(i).stats().sizeInBytes() <= limit for i in range(tables.size()))
+    sizes = [tables.apply(index).stats().sizeInBytes() for index in range(tables.size())]
+    return max(sizes) // _STORED_BYTES_PER_ROW
+
+
+def has_small_input(frame: DataFrame) -> bool:
+    """Whether even the largest table behind a DataFrame is no larger than one allowed group."""
+    return _input_rows(frame) <= max_group_rows(frame.sparkSession)
+
+
+def block_rows(frame: DataFrame) -> int:
+    """A length for blocks of consecutive lines that gives every shuffle partition several."""
+    spark = frame.sparkSession
+    even = _input_rows(frame) // (4 * shuffle_partitions(spark))
+    return min(max(even, _MIN_BLOCK_ROWS), max_group_rows(spark))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

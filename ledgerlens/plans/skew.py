@@ -8,7 +8,7 @@ count as heavy changes where rows are processed and never the result.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -77,18 +77,20 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    plan: Callable[[DataFrame], DataFrame],
+    prune: Callable[[DataFrame], DataFrame] = lambda groups: groups,
 ) -> DataFrame:
     """Run `plan`, whose steps all group by `keys` and more, with as few shuffles as is safe.
 
-    Ordinary groups are partitioned by `keys` once, which every step then reuses. Heavy groups
-    are not, so each step pre-aggregates them and shuffles on its own, finer key.
+    Ordinary groups are partitioned by `keys` once, which every step then reuses; `prune` may
+    first drop those that can't give a result. Heavy groups aren't brought together, so each step
+    pre-aggregates them and shuffles on its own, finer key.
     """
     heavy = find_heavy_groups(rows, keys)
-    if heavy is None:
-        return plan(rows.repartition(*keys))
-    ordinary = plan(rows.where(~heavy.test).repartition(*keys))
-    return ordinary.unionByName(plan(rows.where(heavy.test)))
+    ordinary = plan(prune((rows.where(~heavy.test) if heavy else rows).repartition(*keys)))
+    return ordinary.unionByName(plan(rows.where(heavy.test))) if heavy else ordinary
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -114,12 +116,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     A table that is known to be small is broadcast. Otherwise both sides are shuffled, with the
     heavy keys of `rows` salted.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    heavy = find_heavy_groups(rows, keys)
-    if heavy is None:
-        return rows.join(table, list(keys), how)
-    return heavy.scatter(rows).join(heavy.replicate(table), [*keys, "_salt"], how).drop("_salt")
+    return lookup_each(rows, [(table, keys)], how)
+
+
+def lookup_each(
+    rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "inner"
+) -> DataFrame:
+    """A `lookup` in each of several tables, by keys that `rows` has from the start."""
+    joined = rows
+    for table, keys in tables:
+        if fits_broadcast(table):
+            joined = joined.join(F.broadcast(table), list(keys), how)
+        elif heavy := find_heavy_groups(rows, keys):
+            # Without the hint Spark may take well-compressed `rows` for small and broadcast them.
+            replicated = heavy.replicate(table).hint("merge")
+            joined = heavy.scatter(joined).join(replicated, [*keys, "_salt"], how).drop("_salt")
+        else:
+            joined = joined.join(table, list(keys), how)
+    return joined
 
 
 @contextmanager

@@ -29,11 +29,11 @@ class FanAlerts(RecomputedAlerts):
 
     def entries(self, transfers: DataFrame) -> DataFrame:
         """A side counts for each day on which one of its periods starts."""
-        first_start = F.col("tick") - (DAY - _SLOT)
+        days = F.sequence(bucket_of(F.col("tick") - (DAY - _SLOT), DAY), bucket_of("tick", DAY))
         return sides(movements(transfers)).select(
             "account_id",
             F.when(F.col("is_sent"), "out").otherwise("in").alias("direction"),
-            F.explode(F.sequence(bucket_of(first_start, DAY), bucket_of("tick", DAY))).alias("bucket"),
+            F.explode(days).alias("bucket"),
             bucket_of("tick", _SLOT).alias("slot"),
             "counterparty",
             "transaction_id",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.model import SCHEMAS
-from ledgerlens.plans.scratch import fresh_path
+from ledgerlens.plans.sizing import across_all_cores
 from ledgerlens.sources.folders import Folder
 
 
@@ -16,21 +16,20 @@ def read_inbox(
     spark: SparkSession, folder: str, table: str = "transfers", max_batch_bytes: int = 1 << 38
 ) -> DataFrame:
     """A stream of the files under `folder`, with the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes)
+    return reader.schema(SCHEMAS[table]).parquet(folder)
 
 
-def replay(rows: DataFrame, order: str, waves: int = 3) -> Iterator[str]:
+def replay(rows: DataFrame, order: str, folder: str, waves: int = 3) -> Iterator[str]:
     """Feed a stored table to a new inbox in waves of about equal size, by a numeric column.
 
-    Yields the inbox's folder each time that a wave has arrived. This is how a job is backfilled
-    from history.
+    Yields the inbox's `folder` each time that a wave has arrived. Live files can follow there.
     """
-    root = Folder(rows.sparkSession, fresh_path(rows.sparkSession, "replay"))
-    waiting, inbox = root / "waiting", root / "inbox"
+    spark = rows.sparkSession
+    waiting, inbox = Folder(spark, f"{folder}-waiting"), Folder(spark, folder)
     cuts = rows.approxQuantile(order, [index / waves for index in range(1, waves)], 0.01)
     wave = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
+    across_all_cores(rows).withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
     inbox.create()
     for number in range(waves):
         if (waiting / f"wave={number}").exists():

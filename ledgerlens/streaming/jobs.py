@@ -16,6 +16,7 @@ from ledgerlens.plans.scratch import reusable
 from ledgerlens.plans.skew import lookup
 from ledgerlens.sources.batches import BatchTable, KeyedTable
 from ledgerlens.sources.folders import Folder
+from ledgerlens.streaming.inbox import read_inbox, replay
 
 _BUCKETS_PER_FOLDER = 16
 
@@ -40,6 +41,12 @@ class StreamJob(ABC):
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/_progress")
         return writer.trigger(**trigger).start()
 
+    def backfill(self, rows: DataFrame, order: str = "transaction_id") -> DataFrame:
+        """Stream stored `rows` through a new job, roughly by the column `order`, and `read`."""
+        for inbox in replay(rows, order, f"{self.folder}/inbox"):
+            self.start(read_inbox(self.spark, inbox, self.source_table)).awaitTermination()
+        return self.read()
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The stored result so far."""
@@ -61,11 +68,15 @@ class Feed(StreamJob):
         """The alerts that a stream of transfers raises."""
 
     def read(self) -> DataFrame:
-        nothing, feed = self.alerts(self._no_input()), Folder(self.spark, f"{self.folder}/feed")
-        return self.spark.read.schema(nothing.schema).parquet(feed.path) if feed.exists() else nothing
+        paths = [self._feed] if Folder(self.spark, self._feed).exists() else []
+        return self.spark.read.schema(self.alerts(self._no_input()).schema).parquet(*paths)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.alerts(stream).writeStream.format("parquet").option("path", f"{self.folder}/feed")
+        return self.alerts(stream).writeStream.format("parquet").option("path", self._feed)
+
+    @property
+    def _feed(self) -> str:
+        return f"{self.folder}/feed"
 
 
 class TableJob(StreamJob):

@@ -12,40 +12,32 @@ from ledgerlens.model import HISTORY_END, Ledger
 from ledgerlens.operators.search import before_day
 from ledgerlens.plans.scratch import fresh_path
 from ledgerlens.sources.tables import open_ledger, open_transfers, read_table
-from ledgerlens.streaming import alerts, bursts, feeds, inbox, loading, totals
-from ledgerlens.streaming.jobs import StreamJob
-
-
-def backfill(job: StreamJob, rows: DataFrame, order: str = "transaction_id") -> DataFrame:
-    """Stream stored `rows` through a job, roughly by the column `order`, and return its result."""
-    for folder in inbox.replay(rows, order):
-        job.start(inbox.read_inbox(job.spark, folder, job.source_table)).awaitTermination()
-    return job.read()
+from ledgerlens.streaming import alerts, bursts, feeds, loading, totals
 
 
 def stream_load_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """A new ledger's transfers, loaded from a stream of lines."""
     job = loading.ContinuousLoad(spark, fresh_path(spark, "ledger"))
-    return backfill(job, read_table(spark, folder, "transfer_lines"), order="line_no")
+    return job.backfill(read_table(spark, folder, "transfer_lines"), order="line_no")
 
 
 def stream_daily_currency_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Total and illicit volume per day and currency."""
     job = totals.DailyCurrencyVolume(spark, fresh_path(spark, "daily-volume"))
-    return backfill(job, open_transfers(spark, folder))
+    return job.backfill(open_transfers(spark, folder))
 
 
 def stream_compliance_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Volumes and laundering flags per account and currency."""
     job = totals.ComplianceTotals(spark, fresh_path(spark, "compliance-totals"))
-    return backfill(job, open_transfers(spark, folder))
+    return job.backfill(open_transfers(spark, folder))
 
 
 def stream_auditor_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every illicit currency switch, once."""
     ledger = open_ledger(spark, folder)
     job = feeds.AuditorAlerts(spark, fresh_path(spark, "auditor-alerts"), ledger)
-    return backfill(job, ledger.transfers)
+    return job.backfill(ledger.transfers)
 
 
 def stream_unusual_fx(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,28 +45,28 @@ def stream_unusual_fx(spark: SparkSession, folder: str) -> DataFrame:
     transfers = open_transfers(spark, folder)
     history = Ledger.of(transfers=before_day(transfers, HISTORY_END))
     job = feeds.UnusualRateAlerts(spark, fresh_path(spark, "rate-alerts"), history)
-    return backfill(job, transfers)
+    return job.backfill(transfers)
 
 
 def stream_fan_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Fan-out and smurfing alerts over overlapping days."""
     job = alerts.FanAlerts(spark, fresh_path(spark, "fan-alerts"))
-    return backfill(job, open_transfers(spark, folder))
+    return job.backfill(open_transfers(spark, folder))
 
 
 def stream_structuring_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Senders whose small payments of one day reach the reporting threshold."""
     job = alerts.StructuringAlerts(spark, fresh_path(spark, "structuring-alerts"))
-    return backfill(job, open_transfers(spark, folder))
+    return job.backfill(open_transfers(spark, folder))
 
 
 def stream_rapid_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Money that is passed on almost whole within a day."""
     job = alerts.RapidMovementAlerts(spark, fresh_path(spark, "rapid-movement-alerts"))
-    return backfill(job, open_transfers(spark, folder))
+    return job.backfill(open_transfers(spark, folder))
 
 
 def stream_activity_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's bursts of activity, marked where they end a dormant month."""
     job = bursts.ActivityBursts(spark, fresh_path(spark, "bursts"))
-    return backfill(job, open_transfers(spark, folder))
+    return job.backfill(open_transfers(spark, folder))

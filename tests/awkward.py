@@ -23,7 +23,7 @@ FORMS = ["ACH", "Cash", "Wire", "Cheque", "", " Wire", "振込"]
 AMOUNTS = ["800", "1000", "1000", "799.99", "1000.01", "3200", "4000", "5000", "9000", "9999.99"]
 ODD_AMOUNTS = ["0", "-1000", "10000", "0.01", "123456789012.34"]
 LABELS = [10] * 40 + [*PATTERN_IDS.values(), None, None, 0, 19, 99]
-NUDGES = [timedelta()] * 5 + [timedelta(minutes=1), -timedelta(microseconds=1), timedelta(seconds=90)]
+NUDGES = [timedelta(seconds=seconds) for seconds in (0, 0, 0, 0, 0, 60, -0.000001, 90)]
 
 HEADER = "time,from bank,from,to bank,to,received,in,sent,in,form,flag"
 

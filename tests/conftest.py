@@ -53,13 +53,14 @@ def folders(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="session")
 def started_runs(request, spark, split_spark, folders):
     """Start the runs of all selected tests. On small tables one alone leaves most cores idle."""
-    parameters = (getattr(item, "callspec", None) for item in request.session.items)
-    wanted = dict.fromkeys(spec.params["run"] for spec in parameters if spec and "run" in spec.params)
+    specs = [item.callspec for item in request.session.items if hasattr(item, "callspec")]
+    wanted = dict.fromkeys(spec.params["run"] for spec in specs if "run" in spec.params)
+
+    def start(query, ledger: str):
+        return pool.submit(Run, query, split_spark if ledger == SPLIT else spark, folders[ledger])
+
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        (query, name): pool.submit(Run, query, split_spark if name == SPLIT else spark, folders[name])
-        for query, name in wanted
-    }
+    yield {case: start(*case) for case in wanted}
     pool.shutdown(cancel_futures=True)
 
 

@@ -30,10 +30,10 @@ _ARROW_TYPES = {
 }
 
 
-def transfer(transaction_id: int, hours: float | None, source, dest, amount="100", **others) -> dict:
+def transfer(number: int, hours: float | None, source, dest, amount="100", **others) -> dict:
     """A normal transfer in dollars, `hours` after `START`."""
     return {
-        "transaction_id": transaction_id,
+        "transaction_id": number,
         "txn_time": None if hours is None else START + timedelta(hours=hours),
         "form_of_payment": "ACH",
         "source_account": source,

@@ -28,7 +28,8 @@ def write_file(path: Path, *lines: str) -> str:
 
 @pytest.fixture
 def files(tmp_path) -> str:
-    return write_file(tmp_path / "t.csv", HEADER, *CYCLE, REJECTED, line_of(transfer(0, 9, "A", "A")))
+    deposit = line_of(transfer(0, 9, "A", "A"))
+    return write_file(tmp_path / "t.csv", HEADER, *CYCLE, REJECTED, deposit)
 
 
 @pytest.fixture
@@ -68,7 +69,7 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, files, store):
 def test_the_same_lines_load_again_only_on_request(spark, files, store):
     loading.load_delivery(spark, files, store.folder)
     merge = loading.LoadOptions(skip_stored=True)
-    assert loading.load_delivery(spark, files, store.folder, options=merge, label="b").transfers == 0
+    assert not loading.load_delivery(spark, files, store.folder, options=merge, label="b").transfers
     again = loading.load_delivery(spark, files, store.folder, label="c")
     assert (again.banks, again.accounts, again.transfers) == (0, 0, 4)
     assert sorted(rows_of(store.transfers.read(), "transaction_id")) == [(n,) for n in range(1, 9)]
@@ -110,9 +111,11 @@ def test_the_command_line_goes_from_files_to_findings(spark, files, store, tmp_p
     assert "27000.00" in capsys.readouterr().out
 
     cli.main(["reports", store.folder, str(tmp_path / "reports")])
-    assert {path.parent.name for path in tmp_path.glob("reports/*/_SUCCESS")} == set(publishing.REPORTS)
+    written = {path.parent.name for path in tmp_path.glob("reports/*/_SUCCESS")}
+    assert written == set(publishing.REPORTS)
 
-    policy = write_file(tmp_path / "policy.json", '{"thresholds": {"fan_out": {"min_counterparties": 1}}}')
+    thresholds = {"fan_out": {"min_counterparties": 1}}
+    policy = write_file(tmp_path / "policy.json", json.dumps({"thresholds": thresholds}))
     cli.main(["detect", store.folder, str(tmp_path / "findings"), "--policy", policy])
     assert len(list(tmp_path.glob("findings/*/_SUCCESS"))) == 11
     assert spark.read.parquet(str(tmp_path / "findings" / "detect_fan_out")).count() == 3

@@ -72,21 +72,18 @@ def test_features_do_not_depend_on_which_label_a_transfer_has(spark, folders):
     other = F.when(is_flagged(), 13).otherwise(10)
     relabelled = ledger.replace(transfers=ledger.transfers.withColumn("pattern_id", other))
     unlabelled = ledger.replace(transfers=ledger.transfers.withColumn("pattern_id", F.lit(10)))
-    assert_same(
-        *(rows_of(transfer_models.illicit_features(x).drop("pattern_id")) for x in (ledger, unlabelled))
-    )
-    assert_same(
-        *(
-            rows_of(transfer_models.pattern_features(x.transfers).drop("pattern_id"))
-            for x in (ledger, relabelled)
-        )
-    )
+    illicit, pattern = transfer_models.illicit_features, transfer_models.pattern_features
+    for before, after in [
+        (illicit(ledger), illicit(unlabelled)),
+        (pattern(ledger.transfers), pattern(relabelled.transfers)),
+    ]:
+        assert_same(rows_of(before.drop("pattern_id")), rows_of(after.drop("pattern_id")))
 
 
 def test_a_history_without_laundering_still_gives_answers(spark, tmp_path):
     blank = dict.fromkeys(transfer(0, 0, "A", "B"))
-    rows = [transfer(1, -500, "A", "B"), {**blank, "transaction_id": 2, "txn_time": datetime(2022, 9, 1)}]
-    folder = write_tables(tmp_path, transfers=rows)
+    blank.update(transaction_id=2, txn_time=datetime(2022, 9, 1))
+    folder = write_tables(tmp_path, transfers=[transfer(1, -500, "A", "B"), blank])
     ((number, score),) = rows_of(queries.learn_illicit_score(spark, folder))
     assert number == 2 and 0 <= score <= 1
     ((number, pattern),) = rows_of(queries.learn_pattern_type(spark, folder))
@@ -113,7 +110,8 @@ def test_no_weights_are_learned_without_both_outcomes(run):
 
 @on(queries.learn_account_segments, LARGER, AWKWARD, EMPTY)
 def test_accounts_with_equal_counts_share_a_segment(run):
-    assert_same([row[:5] for row in run.rows()], [(row[0], *row[2:6]) for row in run.sql(BEHAVIOUR)])
+    counts = [(row[0], *row[2:6]) for row in run.sql(BEHAVIOUR)]
+    assert_same([row[:5] for row in run.rows()], counts)
     assert len({row[1:5] for row in run.rows()}) == len({row[1:] for row in run.rows()})
     assert all(0 <= segment <= 7 for (segment,) in run.rows("segment"))
 
@@ -124,7 +122,7 @@ def test_segments_are_tight(run):
     _, segment = np.unique([row[5] for row in run.rows()], return_inverse=True)
     means = np.array([points[segment == index].mean(axis=0) for index in range(segment.max() + 1)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segment).mean() > 0.97
-    assert ((points - means[segment]) ** 2).sum() < 0.23 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segment]) ** 2).sum() < 0.23 * len(points) * points.var(axis=0).sum()
 
 
 @on(queries.learn_account_anomalies, SUPPLIED, AWKWARD, SPLIT, EMPTY)

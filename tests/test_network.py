@@ -50,8 +50,8 @@ def undirected(pairs) -> dict:
 @on(queries.circular_flow_groups, SUPPLIED, AWKWARD, SPLIT, EMPTY)
 def test_circular_groups_are_the_mutually_reachable_accounts(run):
     pays = defaultdict(set)
-    weekly = f"SELECT date_trunc('week', txn_time)::DATE, source_account, dest_account FROM {MOVEMENTS}"
-    for week, source, dest in run.sql(weekly):
+    columns = "date_trunc('week', txn_time)::DATE, source_account, dest_account"
+    for week, source, dest in run.sql(f"SELECT {columns} FROM {MOVEMENTS}"):
         pays[week, source].add((week, dest))
     reach = {node: reachable(node, pays) for node in list(pays)}
     circles = {node: [n for n in seen if node in reach.get(n, ())] for node, seen in reach.items()}
@@ -108,7 +108,8 @@ def test_communities_have_high_modularity(run):
 
 def test_long_chains_and_circles_are_followed_to_their_end(split_spark, tmp_path):
     size = 150
-    circle = [transfer(n, n / 60, f"{n:03}", f"{(n + 1) % size:03}", pattern_id=18) for n in range(size)]
+    names = [f"{number % size:03}" for number in range(size + 1)]
+    circle = [transfer(n, n / 60, names[n], names[n + 1], pattern_id=18) for n in range(size)]
     transfers = open_ledger(split_spark, write_tables(tmp_path, transfers=circle)).transfers
     ring = rows_of(groups.laundering_rings(transfers), "ring_id", "ring_accounts", "ring_transfers")
     assert ring == [("000", size, size)] * size
@@ -119,9 +120,9 @@ def test_long_chains_and_circles_are_followed_to_their_end(split_spark, tmp_path
 
 
 def replay_with_mixing(run) -> tuple[dict, float]:
-    """Each purse's received, tainted received, balance and tainted balance, and all illicit money."""
-    into_dollars = f"{EXCHANGES} WHERE currency_received = 'US Dollar'"
-    rates = dict(run.sql(f"SELECT currency_sent, median(exchange_rate) FROM {into_dollars} GROUP BY 1"))
+    """Each purse's four amounts, in the order of the result, and the total of illicit money."""
+    into_dollars = f"{EXCHANGES} WHERE currency_received = 'US Dollar' GROUP BY 1"
+    rates = dict(run.sql(f"SELECT currency_sent, median(exchange_rate) FROM {into_dollars}"))
     rates["US Dollar"] = 1
     purses, illicit_money = defaultdict(Counter), 0
 

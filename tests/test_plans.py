@@ -1,7 +1,9 @@
 """The shape of plans: what is scanned, what is broadcast, and how heavy keys are spread."""
 
+import io
 import random
 import statistics
+from contextlib import redirect_stdout
 from datetime import date
 
 import pyarrow as pa
@@ -23,7 +25,9 @@ ROWS = 8 * running.SLICE_ROWS
 
 
 def plan_of(frame) -> str:
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
 
 
 def largest_task_share(frame) -> float:
@@ -38,8 +42,8 @@ def flood(spark):
     session.conf.set(GROUP_ROWS_SETTING, 10_000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    key = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("key")
-    return session.range(ROWS).select(key, F.col("id").alias("transaction_id"), F.lit(0).alias("tick"))
+    columns = ["if(id % 10 = 0, id, 0) AS key", "id AS transaction_id", "0L AS tick"]
+    return session.range(ROWS).selectExpr(*columns)
 
 
 def test_a_running_sum_spreads_a_heavy_key_and_stays_exact(flood):
@@ -77,8 +81,9 @@ def test_medians_by_histograms_are_exact(split_spark):
         "small": [1.0, 2.0],
     }
     rows = [{"key": key, "rate": rate} for key, rates in groups.items() for rate in rates]
-    medians = exact_medians(split_spark.createDataFrame(pa.Table.from_pylist(rows)), ["key"], "rate")
-    assert sorted(rows_of(medians)) == sorted((k, statistics.median(v), len(v)) for k, v in groups.items())
+    frame = split_spark.createDataFrame(pa.Table.from_pylist(rows))
+    expected = [(key, statistics.median(rates), len(rates)) for key, rates in groups.items()]
+    assert sorted(rows_of(exact_medians(frame, ["key"], "rate"))) == sorted(expected)
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,8 @@ def test_rate_bands_have_nearly_the_right_ranks(run):
     bands = sorted(run.rows())
     assert [row[:3] for row in bands] == [(*pair, len(rates)) for *pair, rates in by_pair]
     for band, (_, _, rates) in zip(bands, by_pair):
-        assert all(is_near_quantile(v, rates, q, 0.001) for v, q in zip(band[3:], (0.05, 0.5, 0.95)))
+        for estimate, quantile in zip(band[3:], (0.05, 0.5, 0.95)):
+            assert is_near_quantile(estimate, rates, quantile, 0.001)
 
 
 @on(queries.approx_large_transfers, LARGER, EMPTY)
@@ -72,7 +73,8 @@ def test_cutoff_tells_apart_amounts_that_are_one_double(ledger_of):
 def test_every_hub_is_listed_and_no_quiet_account(run):
     listed = {row[:2]: row[2] for row in run.rows()}
     for direction, account, count, total in run.sql(f"""
-        SELECT if(is_sent, 'out', 'in'), account_id, count(*), sum(count(*)) OVER (PARTITION BY is_sent)
+        SELECT if(is_sent, 'out', 'in'), account_id, count(*),
+               sum(count(*)) OVER (PARTITION BY is_sent)
         FROM {SIDES} GROUP BY is_sent, account_id
     """):
         estimate = listed.pop((direction, account), None)

@@ -78,7 +78,8 @@ def test_a_continuous_load_survives_a_crash(spark, tmp_path):
     rig.deliver(("f", 2, line))
     assert rig.read("line_no", "transaction_id") == [(2, 2), (5, 1)]
     store = rig.job.store
-    assert [t.read().count() for t in (store.banks, store.bank_accounts, store.quarantine)] == [1, 2, 1]
+    tables = (store.banks, store.bank_accounts, store.quarantine)
+    assert [table.read().count() for table in tables] == [1, 2, 1]
 
 
 def test_auditors_hear_of_a_redelivered_transfer_once(spark, ledger_of, tmp_path):

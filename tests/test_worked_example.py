@@ -121,7 +121,7 @@ def test_detectors_follow_their_thresholds(ledger):
     transfers = ledger.transfers
     assert rows_of(fans.fan_out(transfers, hours=1, min_counterparties=3)) == [("D", 3)]
     assert rows_of(fans.fan_out(transfers, hours=0.99, min_counterparties=3)) == []
-    assert rows_of(cycles.cycles(transfers, hours=2), "first_id", "second_id", "third_id") == [(2, 3, 4)]
+    assert [row[:3] for row in rows_of(cycles.cycles(transfers, hours=2))] == [(2, 3, 4)]
     assert rows_of(long_cycles.long_cycles(transfers, max_hops=2)) == []
     assert sorted(ids(amounts.round_amounts(transfers, unit=500))) == [2, 3, 4]
     assert ids(amounts.unusual_fx(transfers)) == [9]
