@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from ledgerlens.jobs import loading, publishing, relabelling, screening
 from ledgerlens.model import PRIMARY_KEYS, TRANSFER_VALUES
 from ledgerlens.operators import search
-from ledgerlens.operators.ingest.archive import archived_transfers, restored_delivery
+from ledgerlens.operators.ingest import lines
+from ledgerlens.operators.ingest.archive import archived_lines, restored_delivery
 from ledgerlens.operators.reports.standard import VOLUME_FIRST_DAY, VOLUME_LAST_DAY
 from ledgerlens.operators.views.role_reports import ACTIVITY_ACCOUNTS
 from ledgerlens.plans.frames import concurrently, union_all
-from ledgerlens.plans.scratch import fresh_path, materialize
+from ledgerlens.plans.scratch import fresh_path
 from ledgerlens.sources.ledger_store import LedgerStore
 from ledgerlens.sources.tables import open_ledger
 
@@ -121,7 +122,7 @@ def resume_stopped_load(spark: SparkSession, folder: str) -> DataFrame:
 def merge_banks_and_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Add a delivery's new banks and accounts to copies of those tables; returns both."""
     store = _new_store(spark, folder, "banks", "bank_accounts")
-    loading.merge_lookups(store, materialize(archived_transfers(spark, folder)), "merge")
+    loading.merge_lookups(store, lines.split_lines(archived_lines(spark, folder)), "merge")
     shown = {
         "banks": ("bank_id", F.lit(None).cast("string"), "country"),
         "bank_accounts": ("account_id", F.col("bank_id"), "account_type"),

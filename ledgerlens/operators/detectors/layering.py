@@ -53,7 +53,7 @@ def stack(transfers: DataFrame, min_shared: int = 2) -> DataFrame:
         .dropna()
     )
     index = materialize(lookup(rare.drop("size"), reusable(two_sided), account))
-    item = ["is_sent", "item"]
+    item = ["item", "is_sent"]
     pairs = overlap.candidate_pairs(index.where(is_sent == F.col("probes_sent")), index, week, item)
     return (
         overlap.shared_items(pairs, members, week, item)

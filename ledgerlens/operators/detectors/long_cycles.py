@@ -24,7 +24,7 @@ from ledgerlens.plans.running import ledger_order, running
 from ledgerlens.plans.scratch import Saved, materialize, read_together, reusable
 from ledgerlens.plans.skew import lookup_each, repeated_lookup
 
-_PLACE = ("mirrored", "account", "bucket")
+_PLACE = ("account", "bucket", "mirrored")
 
 
 def long_cycles(transfers: DataFrame, hours: float = 72, max_hops: int = 8) -> DataFrame:

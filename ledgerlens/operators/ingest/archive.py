@@ -11,10 +11,14 @@ from ledgerlens.sources.delivery import restore_files
 from ledgerlens.sources.tables import read_table
 
 
+def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the table `transfer_lines`, without headers."""
+    return lines.without_headers(across_all_cores(read_table(spark, folder, "transfer_lines")))
+
+
 def archived_transfers(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the table `transfer_lines`, parsed."""
-    archived = across_all_cores(read_table(spark, folder, "transfer_lines"))
-    return lines.parse_for_loading(lines.without_headers(archived))
+    """The `archived_lines`, parsed."""
+    return lines.parse_for_loading(archived_lines(spark, folder))
 
 
 def archived_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,14 +26,32 @@ LINE_LAYOUT = (
 _AMOUNTS = ("amount_received", "amount_sent")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed `LINE_LAYOUT` columns of `line_text`, `has_all_fields` and `reject_reason`.
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator.
 
-    The reason is the first that applies of `short_row`, `bad_timestamp`, `bad_amount` and
-    `bad_flag`, and null for a good line. Text is unquoted but otherwise kept as it is.
+    Spark then can't copy the parsing into every filter on its results. It also generates one
+    method per step instead of a single one that is too long for the JVM to compile.
     """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add `has_all_fields` and the `LINE_LAYOUT` fields of `line_text` as unquoted text."""
     split = fields.split_fields(F.col("line_text"), len(LINE_LAYOUT))
     texts = {name: fields.unquote(F.get("_fields", i)) for i, name in enumerate(LINE_LAYOUT)}
+    return (
+        _computed_once(lines.withColumn("_fields", split))
+        .withColumns({**texts, "has_all_fields": F.size("_fields") >= len(LINE_LAYOUT)})
+        .drop("_fields")
+    )
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """`split_lines` with the time, amounts and flag parsed, and a `reject_reason`.
+
+    The reason is the first that applies of `short_row`, `bad_timestamp`, `bad_amount` and
+    `bad_flag`, and null for a good line.
+    """
     typed = {
         "txn_time": fields.parse_time(F.col("txn_time")),
         "is_laundering": fields.parse_flag(F.col("is_laundering")),
@@ -46,15 +64,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~(received & sent), "bad_amount")
         .when(F.col("is_laundering").isNull(), "bad_flag")
     )
-    return (
-        # Behind a generator the line is split once, not again in every filter on a field.
-        lines.withColumn("_fields", F.explode_outer(F.array(split)))
-        .withColumns({**texts, "has_all_fields": F.size("_fields") >= len(LINE_LAYOUT)})
-        .withColumns(typed)
-        .withColumn("reject_reason", reason)
-        .withColumns({name: fields.to_amount(F.col(name)) for name in _AMOUNTS})
-        .drop("_fields")
-    )
+    amounts = {name: fields.to_amount(F.col(name)) for name in _AMOUNTS}
+    parsed = _computed_once(split_lines(lines).withColumns(typed))
+    return _computed_once(parsed.withColumns({"reject_reason": reason, **amounts}))
 
 
 def parse_for_loading(lines: DataFrame) -> DataFrame:

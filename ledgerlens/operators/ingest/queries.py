@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.ingest import lines, lookups, patterns
 from ledgerlens.operators.ingest.archive import (
+    archived_lines,
     archived_members,
     archived_transfers,
     restored_delivery,
@@ -27,17 +28,17 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def derive_banks(spark: SparkSession, folder: str) -> DataFrame:
     """The banks that a delivery names."""
-    return lookups.derive_banks(archived_transfers(spark, folder))
+    return lookups.derive_banks(lines.split_lines(archived_lines(spark, folder)))
 
 
 def derive_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that a delivery names, with their home banks."""
-    return lookups.derive_accounts(archived_transfers(spark, folder))
+    return lookups.derive_accounts(lines.split_lines(archived_lines(spark, folder)))
 
 
 def derive_payment_forms(spark: SparkSession, folder: str) -> DataFrame:
     """The forms of payment in a delivery."""
-    return lookups.derive_payment_forms(archived_transfers(spark, folder))
+    return lookups.derive_payment_forms(lines.split_lines(archived_lines(spark, folder)))
 
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,5 +62,5 @@ def link_transfers_to_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def attempt_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed attempt's extent, and how much of it the transfer files confirm."""
-    transfers = lines.accepted(materialize(archived_transfers(spark, folder)))
+    transfers = lines.accepted(reusable(archived_transfers(spark, folder)))
     return patterns.attempt_profiles(archived_members(spark, folder), transfers)

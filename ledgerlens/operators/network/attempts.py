@@ -49,7 +49,7 @@ def _neighbours(flagged: DataFrame, gap: int) -> DataFrame:
     Within a bucket as wide as the gap, an account's transfers all hang on one of them, and that
     one hangs on the bucket before if the silence between the two is short enough.
     """
-    visit = ["label", "account_id", "bucket"]
+    visit = ["account_id", "label", "bucket"]
     touches = activity(flagged).withColumn("bucket", bucket_of("tick", gap))
     anchored = with_group_totals(
         touches.select(*visit, "tick", "transaction_id"),
@@ -59,7 +59,7 @@ def _neighbours(flagged: DataFrame, gap: int) -> DataFrame:
         last=F.max("tick"),
     )
     anchored = reusable(anchored)
-    in_order = Window.partitionBy("label", "account_id").orderBy("bucket")
+    in_order = Window.partitionBy("account_id", "label").orderBy("bucket")
     follows = F.col("first") - F.lag("last").over(in_order) <= gap
     bridges = anchored.where("transaction_id = anchor").select(
         "anchor", F.when(follows, F.lag("anchor").over(in_order))

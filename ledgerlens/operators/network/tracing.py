@@ -10,7 +10,7 @@ from ledgerlens.functions.labels import is_illicit
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.model import Ledger
 from ledgerlens.operators.flows import ACCOUNT_PAIR, implicated_accounts, movements, sides
-from ledgerlens.plans.scratch import Saved, read_together, reusable
+from ledgerlens.plans.scratch import Levels, Saved, reusable
 from ledgerlens.plans.skew import lookup, repeated_lookup
 
 
@@ -68,26 +68,28 @@ def trace_illicit_funds(transfers: DataFrame, hours: float = 24) -> DataFrame:
     columns = ["transaction_id", "tick", *ACCOUNT_PAIR]
     moves = movements(transfers)
     clean = moves.where(~is_illicit()).select(*columns, own.alias("bucket"))
-    frontier = moves.where(is_illicit()).select(*columns, F.lit(0).alias("hops"))
-    levels: list[Saved] = []
-    with repeated_lookup(clean, ["source_account", "bucket"]) as payments_of:
-        while not levels or levels[-1].count:
-            exposed = (
-                frontier.withColumn("bucket", F.explode(F.array(own, own + 1)))
-                .groupBy(F.col("dest_account").alias("source_account"), "bucket", "hops")
-                .agg(
-                    F.min(F.when(own == bucket, moment())).alias("opens"),
-                    F.max(F.when(own < bucket, tick + span)).alias("lasts"),
-                )
+    illicit = moves.where(is_illicit()).select(*columns, F.lit(0).alias("hops"))
+
+    def continuations(frontier: DataFrame) -> DataFrame:
+        exposed = (
+            frontier.withColumn("bucket", F.explode(F.array(own, own + 1)))
+            .groupBy(F.col("dest_account").alias("source_account"), "bucket")
+            .agg(
+                F.min(F.when(own == bucket, moment())).alias("opens"),
+                F.max(F.when(own < bucket, tick + span)).alias("lasts"),
+                (F.min("hops") + 1).alias("hops"),
             )
-            continues = (moment() > F.col("opens")) | (tick <= F.col("lasts"))
-            reached = payments_of(exposed).where(continues)
-            if levels:
-                reached = reached.join(read_together(levels), "transaction_id", "left_anti")
-            levels.append(Saved(reached.select(*columns, (F.col("hops") + 1).alias("hops"))))
-            frontier = levels[-1].rows
+        )
+        continues = (moment() > F.col("opens")) | (tick <= F.col("lasts"))
+        return payments_of(exposed).where(continues).select(*columns, "hops")
+
+    with repeated_lookup(clean, ["source_account", "bucket"]) as payments_of:
+        reached = Levels(continuations(illicit))
+        while reached.newest.count:
+            further = continuations(reached.newest.rows)
+            reached.add(further.join(reached.rows, "transaction_id", "left_anti"))
     txn_time = time_at(tick).alias("txn_time")
-    return read_together(levels).select("transaction_id", txn_time, *ACCOUNT_PAIR, "hops")
+    return reached.rows.select("transaction_id", txn_time, *ACCOUNT_PAIR, "hops")
 
 
 def distance_to_illicit(ledger: Ledger) -> DataFrame:
@@ -99,15 +101,14 @@ def distance_to_illicit(ledger: Ledger) -> DataFrame:
     implicated = implicated_accounts(ledger.transfers).withColumns(
         {"distance": F.lit(0), "nearest_account": F.col("account_id")}
     )
-    levels = [Saved(implicated)]
+    reached = Levels(implicated)
     with repeated_lookup(reusable(contacts.distinct()), ["account_id"]) as contacts_of:
-        while levels[-1].count:
-            reached = (
-                contacts_of(levels[-1].rows)
-                .groupBy("counterparty", F.col("distance") + 1)
-                .agg(F.min("nearest_account"))
+        while reached.newest.count:
+            further = (
+                contacts_of(reached.newest.rows)
+                .groupBy("counterparty")
+                .agg(F.min("distance") + 1, F.min("nearest_account"))
                 .toDF(*implicated.columns)
             )
-            levels.append(Saved(reached.join(read_together(levels), "account_id", "left_anti")))
-    accounts = ledger.bank_accounts.select("account_id")
-    return accounts.join(read_together(levels), "account_id", "left")
+            reached.add(further.join(reached.rows, "account_id", "left_anti"))
+    return ledger.bank_accounts.select("account_id").join(reached.rows, "account_id", "left")

@@ -31,7 +31,7 @@ def rank_items(members: DataFrame, scope: Sequence[str], min_size: int) -> DataF
     Adds the set's full `size`, the item's number of `holders`, and its `rank` within the set,
     which is 1 for the commonest.
     """
-    of_set, of_item = [*scope, "owner"], [*scope, "item"]
+    of_set, of_item = ["owner", *scope], ["item", *scope]
     sized = with_group_totals(reusable(members), of_set, size=F.count("*"))
     large = reusable(sized.where(F.col("size") >= min_size))
     shared = with_group_totals(large, of_item, holders=F.count("*")).where("holders > 1")
@@ -65,7 +65,7 @@ def candidate_pairs(
 
     Both columns hold a `set_key`.
     """
-    shared = [*scope, *item_keys]
+    shared = [*item_keys, *scope]
     met = meet_at_items(
         probes.select(*shared, "holders", set_key().alias("small")),
         index.select(*shared, "holders", set_key().alias("large")),
@@ -80,8 +80,8 @@ def shared_items(
     """One row per candidate pair and item that both hold. Only the smaller set is spelled out."""
     held = members.select(*scope, "owner", *item_keys)
     by_small = reusable(pairs).withColumn("owner", F.col("small.owner"))
-    spelled = lookup(held, by_small, [*scope, "owner"]).withColumn("owner", F.col("large.owner"))
-    return spelled.join(held, [*scope, "owner", *item_keys], "left_semi").drop("owner")
+    spelled = lookup(held, by_small, ["owner", *scope]).withColumn("owner", F.col("large.owner"))
+    return spelled.join(held, ["owner", *item_keys, *scope], "left_semi").drop("owner")
 
 
 def owners_in_order(first: str, second: str) -> list[Column]:

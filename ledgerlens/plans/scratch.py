@@ -19,6 +19,7 @@ from ledgerlens.plans.sizing import has_small_input
 from ledgerlens.sources.folders import Folder
 
 _CHOOSING_ROOT = threading.Lock()
+_MAX_LEVEL_FOLDERS = 16
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -91,6 +92,32 @@ def read_together(tables: list[Saved]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(*(table.path for table in tables))
 
 
+class Levels:
+    """A table that a search extends one level at a time, for any number of levels."""
+
+    def __init__(self, first: DataFrame) -> None:
+        self._parts = [Saved(first)]
+
+    @property
+    def newest(self) -> Saved:
+        return self._parts[-1]
+
+    @property
+    def rows(self) -> DataFrame:
+        """All levels so far. The next level may be computed from them, but no later one."""
+        return read_together(self._parts)
+
+    def add(self, level: DataFrame) -> None:
+        """Store the next level. Older ones are merged now and then, to keep the files few."""
+        newest = Saved(level)
+        if len(self._parts) >= _MAX_LEVEL_FOLDERS:
+            merged = Saved(self.rows)
+            for part in self._parts:
+                part.discard()
+            self._parts = [merged]
+        self._parts.append(newest)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return its stored copy."""
     return Saved(frame).rows

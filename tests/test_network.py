@@ -119,6 +119,15 @@ def test_long_chains_and_circles_are_followed_to_their_end(split_spark, tmp_path
     assert rows_of(chains, "first_id", "last_id", "hops") == [(0, size - 1, size)]
 
 
+def test_searches_go_on_for_as_many_levels_as_it_takes(ledger_of):
+    size = 20
+    chain = [transfer(n, 24 * n, str(n), str(n + 1), pattern_id=10 + (n == 0)) for n in range(size)]
+    ledger = ledger_of(transfers=chain, bank_accounts=[(str(size), None, None)])
+    traced = rows_of(tracing.trace_illicit_funds(ledger.transfers), "transaction_id", "hops")
+    assert sorted(traced) == [(n, n) for n in range(1, size)]
+    assert rows_of(tracing.distance_to_illicit(ledger)) == [(str(size), size - 1, "1")]
+
+
 def replay_with_mixing(run) -> tuple[dict, float]:
     """Each purse's four amounts, in the order of the result, and the total of illicit money."""
     into_dollars = f"{EXCHANGES} WHERE currency_received = 'US Dollar' GROUP BY 1"
