@@ -176,7 +176,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(args.local), args)
-    except DeliveryError as error:
+    except (DeliveryError, FileExistsError) as error:
         print(f"ledgerlens: {error}", file=sys.stderr)
         return 1
     if result is not None and args.save:

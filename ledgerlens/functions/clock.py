@@ -1,7 +1,8 @@
 """Arithmetic on zone-less times that is the same in every session time zone.
 
-A *tick* is the number of microseconds since the start of year 1. It is never negative, so
-integer division cuts time into buckets of equal width, and day buckets start at midnight.
+A *tick* is the number of microseconds since the start of year 0, a year before the earliest time
+that a ledger can hold. It is never negative, so integer division cuts time into buckets of equal
+width, and day buckets start at midnight.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _END_OF_TIME = 10_000 * 366 * DAY
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 _ONE_TICK = "INTERVAL '0.000001' SECOND"
 
 

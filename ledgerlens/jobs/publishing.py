@@ -1,6 +1,6 @@
 """Jobs that run a set of analyses and write each result to a folder of its own.
 
-The output folder must not hold earlier results: nothing is overwritten.
+The output folder must be new, and appears only when every result is in it.
 """
 
 from __future__ import annotations
@@ -9,15 +9,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.model import TOTAL_TYPE, Ledger
+from ledgerlens.operators.casework import work_list
 from ledgerlens.operators.detectors import risk
 from ledgerlens.operators.reports import standard
 from ledgerlens.operators.views import catalog, role_reports
-from ledgerlens.plans.frames import concurrently, union_all
+from ledgerlens.plans.frames import union_all
 from ledgerlens.plans.numbering import number_in_order
+from ledgerlens.plans.scratch import discarding_intermediates
+from ledgerlens.sources.publication import Publication
 
 
 @dataclass(frozen=True)
@@ -57,28 +60,26 @@ REPORTS = {
     ),
 }
 
+# Each role's view, and the report that runs through it.
+ROLE_REPORTS = {
+    "customer": ("SOURCE_CUSTOMER", role_reports.recent_activity),
+    "teller": ("TELLER", role_reports.fx_fees),
+    "auditor": ("AUDITOR", role_reports.illicit_fx),
+}
 
-def _write_each(
-    spark: SparkSession, output_folder: str, results: Mapping[str, Callable[[], DataFrame]]
-) -> dict[str, DataFrame]:
-    """Compute and write all results side by side, and return them as read back."""
-
-    def write(name: str) -> DataFrame:
-        result, path = results[name](), f"{output_folder}/{name}"
-        result.write.parquet(path)
-        return spark.read.schema(result.schema).parquet(path)
-
-    return concurrently(spark, {name: partial(write, name) for name in results})
+_SCORES = "account_risk_score"
 
 
+@discarding_intermediates()
 def publish_reports(ledger: Ledger, output_folder: str) -> dict[str, DataFrame]:
     """Write the ten standard reports, each with a `position` column that keeps its order."""
 
     def numbered(report: Report) -> DataFrame:
         return number_in_order(report.build(ledger), "position")
 
-    results = {name: partial(numbered, report) for name, report in REPORTS.items()}
-    return _write_each(ledger.transfers.sparkSession, output_folder, results)
+    output = Publication(ledger.transfers.sparkSession, output_folder)
+    output.write_each({name: partial(numbered, report) for name, report in REPORTS.items()})
+    return output.publish()
 
 
 def report_digest(published: Mapping[str, DataFrame]) -> DataFrame:
@@ -104,72 +105,39 @@ def report_digest(published: Mapping[str, DataFrame]) -> DataFrame:
 def publish_role_reports(ledger: Ledger, output_folder: str) -> dict[str, DataFrame]:
     """Register the customer, teller and auditor views, and write the report of each."""
     spark = ledger.transfers.sparkSession
-    roles = {
-        "customer": ("SOURCE_CUSTOMER", role_reports.recent_activity),
-        "teller": ("TELLER", role_reports.fx_fees),
-        "auditor": ("AUDITOR", role_reports.illicit_fx),
-    }
-    catalog.publish(ledger, [view for view, _ in roles.values()])
+    output = Publication(spark, output_folder)
+    catalog.publish(ledger, [view for view, _ in ROLE_REPORTS.values()])
+    # The window sees only the few rows that the report's own limit leaves.
+    position = F.row_number().over(Window.orderBy(role_reports.newest_first())).cast("bigint")
 
-    def through_view(role: str) -> DataFrame:
-        view, report = roles[role]
-        rows = report(spark.table(view).drop(*catalog.SQL_ALIASES))
-        return _rank_top_rows(rows, role_reports.newest_first())
+    def through_view(view: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return report(spark.table(view).drop(*catalog.SQL_ALIASES)).withColumn("position", position)
 
-    return _write_each(spark, output_folder, {role: partial(through_view, role) for role in roles})
+    output.write_each({role: partial(through_view, *own) for role, own in ROLE_REPORTS.items()})
+    return output.publish()
 
 
+@discarding_intermediates()
 def publish_findings(
     ledger: Ledger,
     output_folder: str,
     policy: risk.RiskPolicy = risk.DEFAULT_POLICY,
     work_list_size: int = 50,
 ) -> DataFrame:
-    """Write every detector's complete findings and the risk scores, then the analysts' work list.
+    """Write every detector's complete findings, the risk scores and the analysts' work list.
 
     The work list, which is returned, has the accounts that each detector speaks most strongly
     against. The scores are built from the stored findings, so no detector runs twice.
     """
     transfers = ledger.transfers
-    spark = transfers.sparkSession
-    searches = {
-        f"detect_{name}": partial(policy.findings, name, transfers) for name in risk.DETECTORS
-    }
-    findings = _write_each(spark, output_folder, searches)
-    concerned = {
-        name: detector.concerned(findings[f"detect_{name}"])
-        for name, detector in risk.DETECTORS.items()
-    }
-
-    def weighed(name: str) -> DataFrame:
-        rows = concerned[name]
-        strength = "peak_counterparties" if "peak_counterparties" in rows.columns else F.lit(1)
-        return rows.select(F.lit(name), "account_id", strength).toDF("detector", "account_id", "n")
-
-    strengths = (
-        union_all(map(weighed, concerned))
-        .groupBy("detector", "account_id")
-        .agg(F.sum("n").alias("strength"))
+    output = Publication(transfers.sparkSession, output_folder)
+    findings = output.write_each(
+        {f"detect_{name}": partial(policy.findings, name, transfers) for name in risk.DETECTORS}
     )
-    scoring = partial(risk.score_flags, ledger.bank_accounts, strengths, policy)
-    (scores,) = _write_each(spark, output_folder, {"account_risk_score": scoring}).values()
-
-    def work_list() -> DataFrame:
-        by_detector = strengths.withColumn("detector", F.concat(F.lit("detect_"), "detector"))
-        by_score = scores.select(F.lit("account_risk_score"), "account_id", "risk_score")
-        strongest = Window.partitionBy("detector").orderBy(F.desc("strength"), "account_id")
-        # Spark applies the rank limit in every task before it shuffles by detector.
-        return (
-            by_detector.union(by_score)
-            .where(F.col("strength") > 0)
-            .withColumn("position", F.row_number().over(strongest))
-            .where(F.col("position") <= work_list_size)
-            .select("detector", F.col("position").cast("bigint"), "account_id", "strength")
-        )
-
-    return _write_each(spark, output_folder, {"work_list": work_list})["work_list"]
-
+    strengths = work_list.strengths({name: findings[f"detect_{name}"] for name in risk.DETECTORS})
+    scores = output.write(_SCORES, risk.score_flags(ledger.bank_accounts, strengths, policy))
 
-def _rank_top_rows(top: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add `position` to a report that a limit has already cut to a few rows."""
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    by_detector = strengths.withColumn("detector", F.concat(F.lit("detect_"), "detector"))
+    by_score = scores.select(F.lit(_SCORES), "account_id", "risk_score")
+    output.write("work_list", work_list.strongest(by_detector.union(by_score), work_list_size))
+    return output.publish()["work_list"]

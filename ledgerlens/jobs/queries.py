@@ -128,7 +128,7 @@ def merge_banks_and_accounts(spark: SparkSession, folder: str) -> DataFrame:
         "bank_accounts": ("account_id", F.col("bank_id"), "account_type"),
     }
     return union_all(
-        getattr(store, name)
+        store.tables[name]
         .read_batch(label)
         .select(F.lit(name), key, home_bank, F.lit(label == "merge"), detail)
         .toDF("table_name", "row_key", "home_bank", "is_new", "detail")

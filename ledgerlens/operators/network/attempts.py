@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import bucket_of, span_of
+from ledgerlens.functions.clock import bucket_of, span_of, tick_of
 from ledgerlens.functions.labels import is_flagged
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.model import PATTERN_IDS, Ledger
 from ledgerlens.operators.flows import ACCOUNT_PAIR, activity, sides
 from ledgerlens.plans.components import connected_components
+from ledgerlens.plans.running import ledger_order, running
 from ledgerlens.plans.scratch import materialize, reusable
 from ledgerlens.plans.skew import lookup, with_group_totals
 
@@ -22,7 +23,8 @@ def rebuild_attempts(ledger: Ledger, gap_hours: float = 48) -> DataFrame:
 
     Transfers belong together when they have the same label, or both none, and touch the same
     account at most `gap_hours` apart. `pattern_id` and `pattern_name` are read from who pays
-    whom in the attempt. They can differ from `label`, the transfer's stored pattern.
+    whom in the attempt, and are RANDOM where no outline fits. They can differ from `label`, the
+    transfer's stored pattern. `position` counts an attempt's transfers in the order of time.
     """
     label = F.col("pattern_id").alias("label")
     flagged = ledger.transfers.where(is_flagged()).select(*_SHOWN, label)
@@ -36,10 +38,11 @@ def rebuild_attempts(ledger: Ledger, gap_hours: float = 48) -> DataFrame:
             transfer_count=F.count("*"),
         )
     )
-    shaped = lookup(members, reusable(_shapes(members)), ["attempt_id"], "left")
-    shaped = reusable(shaped.fillna(PATTERN_IDS["RANDOM"], subset="pattern_id"))
-    return lookup(shaped, ledger.laundering_patterns, ["pattern_id"], "left").select(
-        "attempt_id", "pattern_id", "pattern_name", "transfer_count", *_SHOWN, "label"
+    timed = members.withColumn("tick", tick_of("txn_time"))
+    listed = running(timed, ["attempt_id"], ledger_order(), position=(F.sum, F.lit(1)))
+    shapes = lookup(reusable(_shapes(members)), ledger.laundering_patterns, ["pattern_id"], "left")
+    return lookup(reusable(listed), reusable(shapes), ["attempt_id"]).select(
+        "attempt_id", "pattern_id", "pattern_name", "transfer_count", "position", *_SHOWN, "label"
     )
 
 
@@ -68,13 +71,15 @@ def _neighbours(flagged: DataFrame, gap: int) -> DataFrame:
 
 
 def _shapes(members: DataFrame) -> DataFrame:
-    """The `pattern_id` that best describes each attempt in which money changes hands."""
-    pays, paid_by = F.col("pays"), F.col("paid_by")
+    """The `pattern_id` that best describes each attempt."""
+    pays, paid_by, is_sent = F.col("pays"), F.col("paid_by"), F.col("is_sent")
     links = members.where(changes_hands()).select("attempt_id", *ACCOUNT_PAIR)
+    attempts = members.where("transaction_id = attempt_id").select("attempt_id")
     return (
         sides(links.distinct())
         .groupBy("attempt_id", "account_id")
-        .agg(F.count_if("is_sent").alias("pays"), F.count_if(~F.col("is_sent")).alias("paid_by"))
+        .agg(F.count_if(is_sent).alias("pays"), F.count_if(~is_sent).alias("paid_by"))
+        .unionByName(attempts, allowMissingColumns=True)
         .groupBy("attempt_id")
         .agg(
             F.sum(pays).alias("links"),
@@ -90,7 +95,7 @@ def _shapes(members: DataFrame) -> DataFrame:
 
 
 def _shape() -> Column:
-    """The first pattern whose outline fits an attempt's counts, or null."""
+    """The first pattern whose outline fits an attempt's counts."""
     scatters, gathers = F.col("widest_out") > 1, F.col("widest_in") > 1
     origins, middles, targets = F.col("origins"), F.col("middles"), F.col("targets")
     is_star = F.col("busiest") == F.col("links")
@@ -103,5 +108,6 @@ def _shape() -> Column:
         "BIPARTITE": (middles == 0) & gathers & scatters,
         "SCATTER-GATHER": is_meshed & (F.col("widest_out") + F.col("widest_in") >= F.col("links")),
         "STACK": is_meshed & (origins > 1) & (targets > 1),
+        "RANDOM": F.lit(True),
     }
     return F.coalesce(*(F.when(fits, PATTERN_IDS[name]) for name, fits in outlines.items()))

@@ -32,6 +32,20 @@ def since_day(transfers: DataFrame, day: date) -> DataFrame:
     return transfers.where(F.col("txn_time") >= _start_of(day))
 
 
+def near_days_of(transfers: DataFrame, others: DataFrame, margin: int = 0) -> DataFrame:
+    """Transfers at most `margin` days from a day on which one of `others` happened.
+
+    The days, of which the calendar allows only so many, become a literal filter. So a stored
+    ledger opens only their folders, even when one stray time is years from the rest.
+    """
+    day = F.col("txn_time").cast("date")
+    own = others.agg(F.collect_set(F.unix_date(day))).first()[0]
+    near = {number + offset for number in own for offset in range(-margin, margin + 1)}
+    dates = [F.expr(f"date_from_unix_date({number})") for number in sorted(near)]
+    stored_day = F.col("txn_date") if "txn_date" in transfers.columns else day
+    return transfers.where(stored_day.isin(dates))
+
+
 def sent_by(transfers: DataFrame, account: str) -> DataFrame:
     """Transfers from one account."""
     return transfers.where(F.col("source_account") == account)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -35,8 +36,7 @@ def concurrently(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
     """Submit independent Spark jobs side by side and wait for all; any failure is raised."""
+    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
-        started = {
-            key: pool.submit(inheritable_thread_target(spark)(job)) for key, job in jobs.items()
-        }
-        return {key: future.result() for key, future in started.items()}
+        started = [pool.submit(copy_context().run, inheriting(job)) for job in jobs.values()]
+        return {key: future.result() for key, future in zip(jobs, started)}

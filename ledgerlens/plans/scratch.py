@@ -11,6 +11,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from ledgerlens.sources.folders import Folder
 
 _CHOOSING_ROOT = threading.Lock()
 _MAX_LEVEL_FOLDERS = 16
+_MADE_IN_BLOCK: ContextVar[list[Saved]] = ContextVar("made_in_block")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -72,6 +76,7 @@ class Saved:
         self._folder.remove_at_exit()
         self.rows = spark.read.schema(frame.schema).parquet(self.path)
         self._observation = observation
+        _MADE_IN_BLOCK.get([]).append(self)
 
     @property
     def metrics(self) -> dict:
@@ -86,6 +91,19 @@ class Saved:
         self._folder.remove()
 
 
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """For work that stores its result elsewhere: at the end, discard what it saved on the way."""
+    made: list[Saved] = []
+    outer = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(outer)
+        for table in made:
+            table.discard()
+
+
 def read_together(tables: list[Saved]) -> DataFrame:
     """The rows of several saved tables of one schema, as a single scan."""
     first = tables[0].rows

@@ -8,7 +8,6 @@ renames are atomic.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -43,11 +42,18 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows that are committed now; later commits don't change the DataFrame."""
-        return self._scan(self.batches()).drop("batch")
+        return self.scan(self.batches()).drop("batch")
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were committed under one label."""
-        return self._scan([b for b in self.batches() if _label_of(b) == label]).drop("batch")
+        return self.scan([b for b in self.batches() if _label_of(b) == label]).drop("batch")
+
+    def scan(self, batches: Sequence[str]) -> DataFrame:
+        """The rows of the named batches, each with the name of its `batch`."""
+        reader = self.spark.read.schema(f"{self.schema}, batch string")
+        if batches:
+            reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{_PREFIX}{batch}" for batch in batches))
 
     def commit(self, label: str, rows: DataFrame, check: Callable[[], None] | None = None) -> int:
         """Append `rows`, unless `label` is committed already, and return the batch's row count.
@@ -58,14 +64,15 @@ class BatchTable:
             raise ValueError(f"a batch label takes letters, digits, '-' and '_', not {label!r}")
         if self.has(label):
             return self.read_batch(label).count()
-        fields = self._scan([]).drop("batch").schema
+        fields = self.scan([]).drop("batch").schema
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
         written = Observation()
-        pending = self.folder / f"_pending-{uuid.uuid4().hex}"
+        final = self.folder / f"{_PREFIX}{len(self.batches()):09d}-{label}"
+        pending = final.pending_twin()
         self._write(self._arrange(typed).observe(written, F.count("*").alias("rows")), pending.path)
         if check:
             check()
-        pending.publish_as(self.folder / f"{_PREFIX}{len(self.batches()):09d}-{label}")
+        pending.publish_as(final)
         return written.get["rows"]
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -74,12 +81,6 @@ class BatchTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
 
-    def _scan(self, batches: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, batch string")
-        if batches:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{_PREFIX}{batch}" for batch in batches))
-
 
 class KeyedTable:
     """A table whose rows can be replaced and withdrawn by key.
@@ -111,7 +112,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet scan."""
         batches = self._live_batches()
-        versions = self._log._scan(batches)
+        versions = self._log.scan(batches)
         if len(batches) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch"))
             versions = versions.withColumn("age", F.row_number().over(newest_first))

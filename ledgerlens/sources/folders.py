@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +30,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def pending_twin(self) -> Folder:
+        """A new hidden path beside this one, to be filled and then published under this name."""
+        parent = self._system.makeQualified(self._location).getParent().toString()
+        return Folder(self.spark, f"{parent.rstrip('/')}/_pending-{uuid.uuid4().hex}")
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 

@@ -38,7 +38,7 @@ class TransferTable(BatchTable):
     def last_id(self) -> int:
         """The largest stored id, or 0. Ids grow from batch to batch, so one batch is read."""
         for batch in reversed(self.batches()):
-            largest = self._scan([batch]).agg(F.max("transaction_id")).first()[0]
+            largest = self.scan([batch]).agg(F.max("transaction_id")).first()[0]
             if largest is not None:
                 return largest
         return 0
@@ -67,16 +67,13 @@ class LedgerStore:
     """The writable tables of a ledger folder; `snapshot` gives the ledger that readers see."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        def table(name: str) -> BatchTable:
-            return BatchTable(spark, f"{folder}/{name}", SCHEMAS[name])
-
         self.spark = spark
         self.folder = folder
-        self.banks = table("banks")
-        self.bank_accounts = table("bank_accounts")
-        self.laundering_patterns = table("laundering_patterns")
         self.transfers = TransferTable(spark, f"{folder}/transfers")
-        self.transfer_patterns = table("transfer_patterns")
+        self.tables = {
+            **{name: BatchTable(spark, f"{folder}/{name}", SCHEMAS[name]) for name in PRIMARY_KEYS},
+            "transfers": self.transfers,
+        }
         self.quarantine = quarantine_table(spark, folder)
         # Labels change long after loading. They are kept apart so that no transfer is rewritten.
         self.label_corrections = KeyedTable(
@@ -88,14 +85,14 @@ class LedgerStore:
 
     def create(self) -> None:
         """Make the ledger's tables, empty, where they don't exist yet."""
-        for name in PRIMARY_KEYS:
-            getattr(self, name).folder.create()
+        for table in self.tables.values():
+            table.folder.create()
 
     def import_tables(self, source: Ledger, *names: str) -> None:
         """Start this ledger as a copy of the named tables of another one, or of all five."""
 
         def copy(name: str) -> None:
-            table, rows = getattr(self, name), source.table(name)
+            table, rows = self.tables[name], source.table(name)
             if table.batches() and not table.has("import"):
                 raise ValueError(f"{table.folder.path} already holds rows")
             table.commit("import", TransferTable.complete(rows) if name == "transfers" else rows)
@@ -108,7 +105,7 @@ class LedgerStore:
         return Ledger(self._read)
 
     def _read(self, name: str) -> DataFrame:
-        rows = getattr(self, name).read()
+        rows = self.tables[name].read()
         if name != "transfers" or self.label_corrections.is_untouched():
             return rows
         return (

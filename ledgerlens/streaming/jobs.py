@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerlens.functions.clock import DAY, bucket_of, tick_of
 from ledgerlens.model import SCHEMAS
 from ledgerlens.operators.flows import movements
-from ledgerlens.plans.scratch import reusable
+from ledgerlens.plans.scratch import discarding_intermediates, reusable
 from ledgerlens.plans.skew import lookup
 from ledgerlens.sources.batches import BatchTable, KeyedTable
 from ledgerlens.sources.folders import Folder
@@ -93,8 +93,11 @@ class TableJob(StreamJob):
         """Bring the tables up to date with one prepared micro-batch."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(lambda batch, number: self.absorb(batch, f"stream-{number}"))
+        @discarding_intermediates()
+        def take(batch: DataFrame, number: int) -> None:
+            self.absorb(batch, f"stream-{number}")
+
+        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(take)
 
 
 class RunningTotals(TableJob):

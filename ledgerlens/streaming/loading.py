@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.jobs.loading import load_lines
 from ledgerlens.model import TRANSFER_VALUES
 from ledgerlens.operators.ingest import lines
-from ledgerlens.plans.scratch import Saved
+from ledgerlens.plans.scratch import materialize
 from ledgerlens.sources.ledger_store import LedgerStore
 from ledgerlens.streaming.jobs import TableJob
 
@@ -25,9 +25,7 @@ class ContinuousLoad(TableJob):
         return lines.parse_for_loading(lines.without_headers(stream))
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        parsed = Saved(batch)
-        load_lines(self.store, parsed.rows, label)
-        parsed.discard()
+        load_lines(self.store, materialize(batch), label)
 
     def read(self) -> DataFrame:
         return self.store.snapshot().transfers.select(

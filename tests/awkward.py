@@ -55,7 +55,11 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     transfers += [transfer(0, 6, "N1", "N2", "4000", currency_received="Euro", pattern_id=18)] * 30
     transfers += chance.sample(transfers, 20)
     transfers += [transfer(0, 300, *chance.sample(ACCOUNTS[4:13], 2)) for _ in range(45)]
-    transfers += [transfer(0, 0, "N3", "N4", txn_time=datetime(1969, 12, 31, 23, 59))]
+    for far in (datetime.min, datetime(1969, 12, 31, 23, 55), datetime(9999, 12, 31, 23, 50)):
+        ends = [(name, "N3") for name in CUSTOMERS] + [("N3", name) for name in CUSTOMERS]
+        times = [far + timedelta(minutes=minute) for minute in (0, 1, 2, 3, 3, 4, 5, 6)]
+        transfers += [transfer(0, 0, *pair, txn_time=time) for pair, time in zip(ends, times)]
+    transfers += [transfer(0, 7, "RICH", "RICH", "999999999999999000", pattern_id=11)] * 2
     for sleeper, silence in (("S1", 720), ("S2", 719.99), ("S3", 2000)):
         transfers += [transfer(0, at, sleeper, "N5") for at in (-silence, 0, 0, 24, 24.01)]
     transfers += [transfer(0, 500 + step, f"C{step}", f"C{step + 1}") for step in range(5)]
@@ -95,6 +99,25 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     }
 
 
+def tangled_transfers(tangles: int = 100, seed: int = 2) -> list[dict]:
+    """Many separate knots of a few accounts. In some, only the ids tell what came first."""
+    chance = random.Random(seed)
+    grids = [[0], [0, 72], [0, 24, 48, 72, 96], range(0, 160, 12), [0, 1, 720, 721, 744, 745]]
+    rows = []
+    for tangle in range(tangles):
+        size, grid = chance.choice([3, 4, 6, 8, 14]), chance.choice(grids)
+        is_ring, start = chance.random() < 0.4, chance.randrange(200)
+        for _ in range(chance.randrange(4, 70)):
+            source = chance.randrange(size)
+            dest = (source + 1) % size if is_ring else chance.randrange(size)
+            ends = f"{source} of {tangle}", f"{dest} of {tangle}"
+            row = transfer(0, start + chance.choice(grid), *ends, chance.choice(AMOUNTS))
+            row["txn_time"] += chance.choice(NUDGES)
+            rows.append({**row, "pattern_id": chance.choice(LABELS)})
+    chance.shuffle(rows)
+    return [{**row, "transaction_id": 97 * number} for number, row in enumerate(rows, start=-900)]
+
+
 def _random_transfer(chance: random.Random) -> dict:
     def account() -> str:
         return HUB if chance.random() < 0.25 else chance.choice(ACCOUNTS)

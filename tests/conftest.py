@@ -10,8 +10,8 @@ import pytest
 
 from ledgerlens import build_session, open_ledger
 from ledgerlens.plans.sizing import GROUP_ROWS_SETTING
-from tests.awkward import awkward_tables
-from tests.support import AWKWARD, EMPTY, LARGER, SPLIT, SUPPLIED, Run, write_tables
+from tests.awkward import awkward_tables, tangled_transfers
+from tests.support import AWKWARD, EMPTY, LARGER, SPLIT, SUPPLIED, TANGLED, Run, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
         LARGER: str(supplied / "sf0.01"),
         AWKWARD: awkward,
         SPLIT: awkward,
+        TANGLED: write_tables(tmp_path_factory.mktemp("tangled"), transfers=tangled_transfers()),
         EMPTY: write_tables(tmp_path_factory.mktemp("empty")),
     }
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.model import SCHEMAS
 
 # The ledgers on which a query can be run. SPLIT is AWKWARD with every large-scale path forced.
-SUPPLIED, LARGER, AWKWARD, SPLIT, EMPTY = "supplied", "larger", "awkward", "split", "empty"
+SUPPLIED, LARGER, EMPTY = "supplied", "larger", "empty"
+AWKWARD, SPLIT, TANGLED = "awkward", "split", "tangled"
 
 START = datetime(2022, 9, 3)
 

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations, product
+from itertools import combinations, groupby, product
 
 import pytest
 
@@ -206,6 +206,9 @@ def test_attempts_join_transfers_that_are_near_at_a_shared_account(run):
     together = {row[0]: reachable(row[0], neighbours) for row in flagged}
     expected = [(number, min(group), len(group)) for number, group in together.items()]
     assert_same(run.rows("transaction_id", "attempt_id", "transfer_count"), expected)
+    listed = sorted(run.rows("attempt_id", "txn_time", "transaction_id", "position"))
+    for _, members in groupby(listed, key=lambda row: row[0]):
+        assert all(row[3] == place for place, row in enumerate(members, start=1))
 
 
 @on(queries.group_transfers_into_attempts, LARGER)

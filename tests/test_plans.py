@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import LedgerStore, open_ledger
 from ledgerlens.operators import search
+from ledgerlens.operators.casework import work_list
 from ledgerlens.operators.detectors import queries as detectors
 from ledgerlens.operators.reports import queries as reports
 from ledgerlens.operators.views import queries as views
@@ -71,6 +72,11 @@ def test_sorted_rows_are_numbered_across_partitions(flood):
     assert numbered.where(F.col("position") + F.col("transaction_id") != ROWS).isEmpty()
 
 
+def test_the_work_list_is_cut_down_before_it_is_shuffled(flood):
+    plan = plan_of(work_list.strongest(flood.toDF("detector", "strength", "account_id")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
 def test_medians_by_histograms_are_exact(split_spark):
     chance = random.Random(5)
     groups = {

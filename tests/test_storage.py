@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerlens.plans.scratch import Saved, shared_root
+from ledgerlens.plans.frames import concurrently
+from ledgerlens.plans.scratch import Saved, discarding_intermediates, shared_root
 from ledgerlens.sources.batches import BatchTable, KeyedTable
+from ledgerlens.sources.publication import Publication
 from tests.support import assert_same, rows_of
 
 
@@ -61,6 +63,25 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert not Path(saved.path).exists() and Path(saved.path).parent.exists()
 
 
+def test_a_block_discards_only_what_it_saved(spark):
+    kept = Saved(spark.range(1))
+    with discarding_intermediates():
+        made = concurrently(spark, {"in a thread": lambda: Saved(spark.range(1))})
+    assert Path(kept.path).exists() and not Path(made["in a thread"].path).exists()
+
+
+def test_results_appear_together_and_are_not_overwritten(spark, tmp_path):
+    folder = tmp_path / "results"
+    Publication(spark, str(folder)).write("abandoned", spark.range(1))
+    assert not folder.exists()
+    output = Publication(spark, str(folder))
+    output.write("numbers", spark.range(2))
+    assert output.publish()["numbers"].count() == 2
+    assert [path.name for path in folder.iterdir()] == ["numbers"]
+    with pytest.raises(FileExistsError):
+        Publication(spark, str(folder))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

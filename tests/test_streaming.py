@@ -78,7 +78,7 @@ def test_a_continuous_load_survives_a_crash(spark, tmp_path):
     rig.deliver(("f", 2, line))
     assert rig.read("line_no", "transaction_id") == [(2, 2), (5, 1)]
     store = rig.job.store
-    tables = (store.banks, store.bank_accounts, store.quarantine)
+    tables = (store.tables["banks"], store.tables["bank_accounts"], store.quarantine)
     assert [table.read().count() for table in tables] == [1, 2, 1]
 
 
