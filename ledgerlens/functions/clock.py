@@ -14,6 +14,10 @@ MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Where rows are repeated in the next bucket if a span reaches into it, buckets this many spans
+# wide keep the repeats few.
+SPANS_PER_WIDE_BUCKET = 8
+
 _END_OF_TIME = 10_000 * 366 * DAY
 _ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 _ONE_TICK = "INTERVAL '0.000001' SECOND"
@@ -41,6 +45,11 @@ def bucket_of(value: Column | str, width: int) -> Column:
     return F.call_function("div", value, F.lit(width))
 
 
+def each_bucket(first: Column, last: Column, width: int) -> Column:
+    """Generator: every bucket that the ticks from `first` through `last` fall into."""
+    return F.explode(F.sequence(bucket_of(first, width), bucket_of(last, width)))
+
+
 def week_start(time: str) -> Column:
     """The Monday of a time's calendar week."""
     return F.trunc(F.col(time).cast("date"), "week")

@@ -215,3 +215,16 @@ SELECT opener AS transaction_id, sender AS account_id, hops, txn_time AS returne
 FROM chains WHERE holder = sender
 QUALIFY row_number() OVER (PARTITION BY opener ORDER BY hops, txn_time) = 1
 """
+
+VOLUME_SPIKES = f"""
+WITH weekly AS (
+    SELECT source_account AS account_id, currency_sent AS currency,
+           date_trunc('week', txn_time)::DATE AS week_start,
+           count(*) AS transfer_count, sum(amount_sent) AS total_sent
+    FROM {MOVEMENTS} WHERE amount_sent > 0 GROUP BY ALL
+)
+SELECT w.*, count(*) AS active_weeks, max(e.total_sent) AS earlier_peak
+FROM weekly w JOIN weekly e USING (account_id, currency)
+WHERE w.week_start - e.week_start BETWEEN 1 AND 56
+GROUP BY ALL HAVING active_weeks >= 4 AND w.total_sent > 10 * earlier_peak
+"""

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import bucket_of, mirror, moment, span_of, time_at
+from ledgerlens.functions.clock import bucket_of, each_bucket, mirror, moment, span_of, time_at
 from ledgerlens.operators.flows import ACCOUNT_PAIR, in_both_directions, movements
 from ledgerlens.plans.degrees import with_ranks
 from ledgerlens.plans.frames import record, union_all
@@ -128,8 +128,8 @@ def _extend(
 ) -> DataFrame:
     """The steps that lengthen some trail, each with the latest departure that reaches it."""
     tick, deadline = F.col("tick"), F.col("departure.tick") + span
-    reach = F.sequence(bucket_of(tick, span), bucket_of(deadline, span))
-    waiting = trails.where("account <> apex").withColumn("bucket", F.explode(reach))
+    reach = each_bucket(tick, deadline, span)
+    waiting = trails.where("account <> apex").withColumn("bucket", reach)
     visit = [*_PLACE, "apex"]
     visits = waiting.groupBy(*visit, "apex_rank", "hops").agg(
         F.min(tick).alias("opens"), F.max(deadline).alias("closes")

@@ -91,6 +91,11 @@ def detect_long_cycles(spark: SparkSession, folder: str) -> DataFrame:
     return long_cycles.long_cycles(open_transfers(spark, folder))
 
 
+def detect_volume_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a regular sender sent over ten times its recent peak."""
+    return amounts.volume_spikes(open_transfers(spark, folder))
+
+
 def similar_senders(spark: SparkSession, folder: str) -> DataFrame:
     """Senders who have at least half of their recipients in common."""
     return layering.similar_senders(open_transfers(spark, folder))

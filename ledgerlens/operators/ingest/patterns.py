@@ -6,12 +6,14 @@ closing line. A block that isn't closed ends at the next opening line or with it
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.draws import DEFAULT_SEED, draw
 from ledgerlens.model import NORMAL_PATTERN_ID, PATTERN_IDS, TRANSFER_VALUES
-from ledgerlens.operators.ingest.lines import accepted
+from ledgerlens.operators.ingest.lines import accepted, as_transfers
 from ledgerlens.plans.frames import one_row_each, record
 from ledgerlens.plans.running import line_order, running
 from ledgerlens.plans.scratch import reusable
@@ -47,11 +49,21 @@ def block_members(
     )
 
 
-def link_transfers(transfers: DataFrame, members: DataFrame) -> DataFrame:
-    """Each transfer with each pattern that lists a member equal to it in all ten values."""
+def link_transfers(
+    transfers: DataFrame, members: DataFrame, key: Sequence[str] = ("transaction_id",)
+) -> DataFrame:
+    """Each transfer's `key` with each pattern that lists a member equal to it in all ten values."""
     listed = reusable(members.select(*TRANSFER_VALUES, "pattern_id").distinct())
-    matched = lookup(transfers.select("transaction_id", *TRANSFER_VALUES), listed, TRANSFER_VALUES)
-    return matched.select("transaction_id", "pattern_id")
+    matched = lookup(transfers.select(*key, *TRANSFER_VALUES), listed, TRANSFER_VALUES)
+    return matched.select(*key, "pattern_id")
+
+
+def link_lines(parsed: DataFrame, members: DataFrame) -> DataFrame:
+    """`link_transfers` for lines that aren't loaded, with the ids that a new ledger would give."""
+    place = ["file_name", "line_no"]
+    ids = as_transfers(parsed.select(*place, "reject_reason"))
+    links = link_transfers(accepted(parsed), members, key=place)
+    return ids.join(reusable(links), place).select("transaction_id", "pattern_id")
 
 
 def label_from_members(transfers: DataFrame, members: DataFrame) -> DataFrame:

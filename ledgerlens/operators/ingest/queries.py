@@ -54,9 +54,9 @@ def parse_pattern_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_transfers_to_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """The stored links of delivered transfers to the patterns that list them."""
-    transfers = reusable(lines.as_transfers(materialize(archived_transfers(spark, folder))))
+    parsed = materialize(archived_transfers(spark, folder))
     links = LedgerStore(spark, fresh_path(spark, "ledger")).tables["transfer_patterns"]
-    links.commit("links", patterns.link_transfers(transfers, archived_members(spark, folder)))
+    links.commit("links", patterns.link_lines(parsed, archived_members(spark, folder)))
     return links.read()
 
 

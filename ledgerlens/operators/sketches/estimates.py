@@ -35,7 +35,7 @@ def launderer_counts(ledger: Ledger) -> DataFrame:
     ids = {"active_accounts": account, "launderer_accounts": F.when(is_illicit(), account)}
     day = F.col("day").cast("string")
     return (
-        lookup(ends, reusable(homes.select("account_id", "country")), ["account_id"])
+        lookup(ends, materialize(homes.select("account_id", "country")), ["account_id"])
         .groupBy("country", F.col("txn_time").cast("date").alias("day"))
         .agg(*(F.hll_sketch_agg(ids[name], _HLL_LOG_REGISTERS).alias(name) for name in ids))
         .withColumn("time_period", F.explode(F.array(day, F.substring(day, 1, 7), F.lit("all"))))

@@ -147,9 +147,12 @@ def repeated_lookup(
     """
     heavy = find_heavy_groups(rows, keys)
     join_keys = [*keys, "_salt"] if heavy else list(keys)
+    partitions = shuffle_partitions(rows.sparkSession)
+    if has_small_input(rows):
+        partitions = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
     arranged = (
         (heavy.scatter(rows) if heavy else rows)
-        .repartition(shuffle_partitions(rows.sparkSession), *join_keys)
+        .repartition(partitions, *join_keys)
         .sortWithinPartitions(*join_keys)
         .persist()
     )

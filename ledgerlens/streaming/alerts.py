@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import DAY, bucket_of, span_of, time_at
+from ledgerlens.functions.clock import DAY, bucket_of, each_bucket, span_of, time_at
 from ledgerlens.model import TOTAL_TYPE
 from ledgerlens.operators.detectors import amounts, timing
 from ledgerlens.operators.flows import movements, sides
@@ -29,11 +29,11 @@ class FanAlerts(RecomputedAlerts):
 
     def entries(self, transfers: DataFrame) -> DataFrame:
         """A side counts for each day on which one of its periods starts."""
-        days = F.sequence(bucket_of(F.col("tick") - (DAY - _SLOT), DAY), bucket_of("tick", DAY))
+        days = each_bucket(F.col("tick") - (DAY - _SLOT), F.col("tick"), DAY)
         return sides(movements(transfers)).select(
             "account_id",
             F.when(F.col("is_sent"), "out").otherwise("in").alias("direction"),
-            F.explode(days).alias("bucket"),
+            days.alias("bucket"),
             bucket_of("tick", _SLOT).alias("slot"),
             "counterparty",
             "transaction_id",
@@ -115,6 +115,7 @@ class RapidMovementAlerts(RecomputedAlerts):
     columns = ("amount_sent", "currency_sent", "amount_received", "currency_received")
     group = timing.HOLDING_PERIOD
     key_within_group = ("out_transaction_id",)
+    can_withdraw = True
 
     def __init__(
         self, spark: SparkSession, folder: str, hours: float = 24, min_ratio: float = 0.8
@@ -123,7 +124,7 @@ class RapidMovementAlerts(RecomputedAlerts):
         super().__init__(spark, folder)
 
     def entries(self, transfers: DataFrame) -> DataFrame:
-        return timing.holding_entries(transfers, self._hours)
+        return timing.holding_entries(transfers, self._hours, spans_per_bucket=1)
 
     def evaluate(self, entries: DataFrame) -> DataFrame:
         return timing.match_outflows(entries, self._hours, self._min_ratio)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerlens.functions.clock import DAY, bucket_of, tick_of
 from ledgerlens.model import SCHEMAS
 from ledgerlens.operators.flows import movements
-from ledgerlens.plans.scratch import discarding_intermediates, reusable
+from ledgerlens.plans.scratch import discarding_intermediates, materialize, reusable
+from ledgerlens.plans.sizing import fits_broadcast
 from ledgerlens.plans.skew import lookup
 from ledgerlens.sources.batches import BatchTable, KeyedTable
 from ledgerlens.sources.folders import Folder
@@ -138,13 +139,14 @@ class RecomputedAlerts(TableJob):
     An alert depends only on the `entries` of one `group`, which includes a time `bucket` of
     `span` ticks. Transfers are kept in Parquet rather than in streaming state, which would grow
     for ever. Each micro-batch reads back the buckets near its own, evaluates the groups that it
-    touches again, and stores the difference.
+    touches again, and stores their alerts.
     """
 
     span = DAY
     columns: Sequence[str]
     group: Sequence[str]
     key_within_group: Sequence[str] = ()
+    can_withdraw = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -188,11 +190,14 @@ class RecomputedAlerts(TableJob):
         eras = {bucket // _BUCKETS_PER_FOLDER for bucket in near}
         nearby = self._history.read().where(_is_among("era", eras) & _is_among("time_bucket", near))
 
-        touched = reusable(self.entries(arrived).select(*self.group).distinct())
-        affected = reusable(lookup(self.entries(nearby), touched, self.group, "left_semi"))
-        stored = self._alerts.read().where(_is_among("bucket", near))
-        stale = stored.join(touched, list(self.group), "left_semi")
-        self._alerts.replace(label, stale, self.evaluate(affected))
+        touched = materialize(self.entries(arrived).select(*self.group).distinct())
+        affected = lookup(self.entries(nearby), touched, self.group, "left_semi")
+        fresh = self.evaluate(affected if fits_broadcast(touched) else reusable(affected))
+        if self.can_withdraw:
+            stored = self._alerts.read().where(_is_among("bucket", near))
+            self._alerts.replace(label, stored.join(touched, list(self.group), "left_semi"), fresh)
+        else:
+            self._alerts.upsert(label, fresh)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("bucket")

@@ -62,6 +62,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     transfers += [transfer(0, 7, "RICH", "RICH", "999999999999999000", pattern_id=11)] * 2
     for sleeper, silence in (("S1", 720), ("S2", 719.99), ("S3", 2000)):
         transfers += [transfer(0, at, sleeper, "N5") for at in (-silence, 0, 0, 24, 24.01)]
+    for sender, first_week, leap in (("V1", 8, "1000.01"), ("V2", 8, "1000"), ("V3", 9, "5000")):
+        transfers += [transfer(0, -168 * week, sender, "N7") for week in (first_week, 3, 2, 1)]
+        transfers += [transfer(0, 0, sender, "N7", leap)]
     transfers += [transfer(0, 500 + step, f"C{step}", f"C{step + 1}") for step in range(5)]
     transfers += [transfer(0, 499, "N6", "C0", pattern_id=15), transfer(0, 1, "FAR1", "FAR2")]
     ids = chance.sample([*range(-20, 900), *range(2**40, 2**40 + 200)], len(transfers))
