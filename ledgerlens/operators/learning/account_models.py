@@ -110,7 +110,8 @@ def account_segments(
     accounts = materialize(account_behaviour(ledger).select("account_id", *SEGMENT_COUNTS))
     points = Saved(accounts.groupBy(*SEGMENT_COUNTS).count().sortWithinPartitions(*SEGMENT_COUNTS))
     if points.count:
-        means = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, weightCol="count")
+        # Only the row solver copes with fewer distinct points than segments.
+        means = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, weightCol="count", solver="row")
         model = means.setPredictionCol("segment").fit(points.rows.withColumn("features", point))
         assigned = model.transform(accounts.withColumn("features", point)).drop("features")
     else:

@@ -1,6 +1,6 @@
-"""Classifiers that learn from labelled history and judge later transfers.
+"""Classifiers that learn from labelled history and score later transfers.
 
-Features never look at the label of a transfer that is being judged. They go through feature
+Features never look at the label of a transfer that is being scored. They go through feature
 hashing, so null fields and text that training never saw need no special care.
 """
 

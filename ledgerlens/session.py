@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit ledger work.
 
-Results never depend on these settings, so any other session works too.
+These settings only affect speed and memory, so any other session works too.
 """
 
 from __future__ import annotations

@@ -14,11 +14,17 @@ from tests.awkward import awkward_tables, tangled_transfers
 from tests.support import AWKWARD, EMPTY, LARGER, SPLIT, SUPPLIED, TANGLED, Run, write_tables
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a `run` go last, so that the others overlap with the runs."""
+    items.sort(key=lambda item: "run" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving shows up any code that treats ledger times as zoned.
         "spark.sql.session.timeZone": "America/Santiago",
     }
@@ -51,7 +57,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_runs(request, spark, split_spark, folders):
     """Start the runs of all selected tests. On small tables one alone leaves most cores idle."""
     specs = [item.callspec for item in request.session.items if hasattr(item, "callspec")]

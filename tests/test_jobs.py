@@ -85,6 +85,10 @@ def test_an_imported_ledger_holds_every_row_and_relabels_once(spark, folders, st
     assert changed and len(stored) == len(expected) and set(stored) == expected
     assert rows_of(relabelling.relabel(store)) == []
 
+    compacted = LedgerStore(spark, f"{store.folder}-compacted")
+    compacted.import_tables(store.snapshot(), "transfers")
+    assert set(rows_of(compacted.transfers.read(), *source.transfers.columns)) == expected
+
 
 def test_screening_keeps_the_score_table_current(spark, ledger_of, files, tmp_path):
     ledger = ledger_of(

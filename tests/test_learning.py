@@ -63,8 +63,8 @@ def test_every_later_flagged_transfer_gets_one_pattern(run):
 @on(queries.learn_pattern_type, LARGER)
 def test_held_out_patterns_are_mostly_named_rightly(run):
     labels = dict(run.sql(LATER))
-    judged = [labels[number] == pattern for number, pattern in run.rows() if labels[number]]
-    assert len(judged) >= 200 and np.mean(judged) > 0.55
+    hits = [labels[number] == pattern for number, pattern in run.rows() if labels[number]]
+    assert len(hits) >= 200 and np.mean(hits) > 0.55
 
 
 def test_features_do_not_depend_on_which_label_a_transfer_has(spark, folders):
@@ -116,6 +116,14 @@ def test_accounts_with_equal_counts_share_a_segment(run):
     assert all(0 <= segment <= 7 for (segment,) in run.rows("segment"))
 
 
+@pytest.mark.parametrize(("transfers", "segments"), [([], 1), ([transfer(1, 0, "A", "B")], 3)])
+def test_there_may_be_fewer_kinds_of_account_than_segments(spark, tmp_path, transfers, segments):
+    accounts = [(name, None, None) for name in "ABCD"]
+    folder = write_tables(tmp_path, transfers=transfers, bank_accounts=accounts)
+    assigned = rows_of(queries.learn_account_segments(spark, folder), "segment")
+    assert len(assigned) == 4 and len(set(assigned)) == segments
+
+
 @on(queries.learn_account_segments, SUPPLIED, LARGER)
 def test_segments_are_tight(run):
     points = np.log1p([row[1:5] for row in run.rows()])

@@ -213,8 +213,8 @@ def test_attempts_join_transfers_that_are_near_at_a_shared_account(run):
 
 @on(queries.group_transfers_into_attempts, LARGER)
 def test_shapes_mostly_agree_with_stored_labels(run):
-    judged = [shape == label for shape, label in run.rows("pattern_id", "label") if label]
-    assert sum(judged) / len(judged) > 0.85
+    hits = [shape == label for shape, label in run.rows("pattern_id", "label") if label]
+    assert sum(hits) / len(hits) > 0.85
 
 
 def test_each_textbook_shape_gets_its_name(ledger_of):

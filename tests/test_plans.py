@@ -43,6 +43,7 @@ def flood(spark):
     session.conf.set(GROUP_ROWS_SETTING, 10_000)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
     columns = ["if(id % 10 = 0, id, 0) AS key", "id AS transaction_id", "0L AS tick"]
     return session.range(ROWS).selectExpr(*columns)
 
