@@ -10,6 +10,7 @@ from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.operators.flows import ACCOUNT_PAIR, movements, sides
 from ledgerlens.plans import overlap
 from ledgerlens.plans.frames import one_row_each, record
+from ledgerlens.plans.running import with_next
 from ledgerlens.plans.scratch import materialize, reusable
 from ledgerlens.plans.skew import lookup, with_group_totals
 
@@ -110,30 +111,24 @@ def scatter_gather(transfers: DataFrame, hours: float = 72, min_go_betweens: int
     routes = materialize(_routes(moves, span, min_go_betweens))
     inward, onward = ["origin_account", "go_between"], ["go_between", "target_account"]
     legs = one_row_each(*(record(source_account=a, dest_account=b) for a, b in (inward, onward)))
-    # One row per leg and bucket, so a busy leg costs no more for being on many routes. The set
-    # is bounded by the number of distinct times in a bucket.
-    traffic = materialize(
-        lookup(moves, routes.select(legs).distinct(), ACCOUNT_PAIR, "left_semi")
-        .groupBy(*ACCOUNT_PAIR, bucket_of("tick", span).alias("own"))
-        .agg(F.min(moment()), F.max(moment()), F.collect_set("tick"))
-        .toDF(*ACCOUNT_PAIR, "own", "first", "last", "ticks")
+    moves = materialize(lookup(moves, routes.select(legs).distinct(), ACCOUNT_PAIR, "left_semi"))
+
+    # The onward payments in one bucket follow exactly those payments made from `hours` before the
+    # first of them until the last. An as-of join by leg finds the earliest, so a busy leg costs no
+    # more for being on many routes.
+    chances = (
+        moves.groupBy(*ACCOUNT_PAIR, bucket_of("tick", span))
+        .agg(F.min("tick") - span, F.max(moment()))
+        .toDF(*onward, "bucket", "tick", "last_onward")
     )
-    payments = traffic.drop("last").toDF(*inward, "bucket", "first_in", "ticks_in")
-    passed_on = traffic.drop("ticks").toDF(*onward, "own", "first_out", "last_out")
-    own = F.col("own")
-    passed_on = passed_on.withColumn("bucket", F.explode(F.array(own - 1, own)))
-
-    # Within one bucket only the order matters, and across two only the distance.
-    same_bucket = F.when(F.col("first_in") < F.col("last_out"), F.col("first_in.tick"))
-    next_bucket = F.array_min(F.filter("ticks_in", lambda t: t >= F.col("first_out.tick") - span))
+    probes = reusable(lookup(routes, chances, onward))
     return (
-        lookup(reusable(lookup(routes, passed_on, onward)), payments, [*inward, "bucket"])
-        .withColumn("tick", F.when(own == F.col("bucket"), same_bucket).otherwise(next_bucket))
-        .where(F.col("tick").isNotNull())
+        with_next(probes, moves.toDF(*inward, "tick", "transaction_id"), inward)
+        .where(F.col("next") < F.col("last_onward"))
         .groupBy("origin_account", "target_account")
         .agg(
             F.count_distinct("go_between").alias("go_between_count"),
-            time_at(F.min("tick")).alias("first_time"),
+            time_at(F.min("next.tick")).alias("first_time"),
         )
         .where(F.col("go_between_count") >= min_go_betweens)
     )

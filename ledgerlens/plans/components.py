@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import graph_tasks
 from ledgerlens.plans.frames import one_row_each, record, union_all
-from ledgerlens.plans.scratch import Saved, materialize, reusable
+from ledgerlens.plans.scratch import Saved, materialize
 from ledgerlens.plans.sizing import max_group_rows
-from ledgerlens.plans.skew import lookup, lookup_each, repeated_lookup, with_group_totals
+from ledgerlens.plans.skew import lookup, lookup_each, repeated_lookup
 
 # An edge is two ids, so a task can hold several times as many edges as ordinary rows.
 _EDGES_PER_ROW = 4
@@ -76,17 +76,17 @@ def strong_components(edges: DataFrame) -> DataFrame:
     scope, kind = (edges.schema[name].dataType.simpleString() for name in ("scope", "a"))
     schema = f"scope {scope}, vertex {kind}, component {kind}"
     limit = _EDGES_PER_ROW * max_group_rows(edges.sparkSession)
-    piece, fits = ["scope", "piece"], F.col("size") <= limit
+    piece = ["scope", "piece"]
     edges, found = edges.select("scope", "a", "b", F.lit(0).alias("piece")), []
     for seed in count():
-        counted = with_group_totals(reusable(edges), piece, size=F.count("*"))
-        sized = Saved(counted, oversized=F.count_if(~fits))
-        small = sized.rows.where(fits).groupBy(*piece)
+        edges = materialize(edges)
+        oversized = Saved(edges.groupBy(*piece).count().where(F.col("count") > limit))
+        small = lookup(edges, oversized.rows, piece, "left_anti").groupBy(*piece)
         found.append(small.applyInArrow(graph_tasks.label_circuits, schema))
-        if not sized.metrics["oversized"]:
+        if not oversized.count:
             return union_all(found)
 
-        large = sized.rows.where(~fits).select("scope", "a", "b")
+        large = lookup(edges, oversized.rows, piece, "left_semi").select("scope", "a", "b")
         colours = _first_relatives(large, seed)
         is_closed = F.col("ancestor") == F.col("descendant")
         closed = colours.where(is_closed).withColumnRenamed("ancestor", "component")

@@ -105,7 +105,10 @@ def running(
 
 
 def with_next(probes: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `next` to each probe: the moment of the first event with its keys that follows it."""
+    """Add `next` to each probe: the moment of the first event with its keys that follows it.
+
+    Probes without a `transaction_id` stand at the very start of their `tick`.
+    """
     timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(
         events.select(*keys, "tick", "transaction_id"), allowMissingColumns=True
     )
