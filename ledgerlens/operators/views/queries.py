@@ -58,4 +58,4 @@ def teller_fx_fees(spark: SparkSession, folder: str) -> DataFrame:
 
 def auditor_illicit_fx(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty latest illicit currency switches."""
-    return role_reports.illicit_fx(view_auditor(spark, folder))
+    return role_reports.illicit_fx(role_reports.illicit_audit(open_ledger(spark, folder)))

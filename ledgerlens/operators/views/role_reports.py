@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.labels import is_illicit
 from ledgerlens.model import Ledger
-from ledgerlens.operators.views.roles import source_customer
+from ledgerlens.operators.views.roles import auditor, source_customer
 
 # The accounts of the customer whom the two standard customer reports are about.
 DEPOSIT_ACCOUNTS = ("8000EBD30", "8016BBF90", "800128AC0")
@@ -30,6 +31,11 @@ def statement_of(ledger: Ledger, accounts: Sequence[str]) -> DataFrame:
     )
 
 
+def illicit_audit(ledger: Ledger) -> DataFrame:
+    """The auditor view of illicit transfers. Parquet can filter on the label but not the status."""
+    return auditor(ledger.replace(transfers=ledger.transfers.where(is_illicit())))
+
+
 def deposit_history(statement: DataFrame, accounts: Sequence[str] = DEPOSIT_ACCOUNTS) -> DataFrame:
     """Every deposit into the given accounts."""
     own = statement.where(F.col("your_account").isin(*accounts))

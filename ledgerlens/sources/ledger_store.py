@@ -14,9 +14,11 @@ from ledgerlens.sources.batches import BatchTable, KeyedTable
 # What a loaded transfer keeps beyond the common schema: its flag and the line it came from.
 _ORIGIN = {"is_laundering": "boolean", "file_name": "string", "line_no": "bigint"}
 
+# Up to 4 MB per row group, which for three million recipients lets one miss in a hundred through.
 _RECIPIENT_FILTER = {
     "parquet.bloom.filter.enabled#dest_account": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 << 20),
 }
 
 
@@ -26,7 +28,7 @@ class TransferTable(BatchTable):
     * Time: one folder per `txn_date`; transfers without a time have their own.
     * Amount: within a day, rows are clustered by the number of digits of `amount_sent`.
     * Sender: within that, rows are sorted by `source_account`, for min/max skipping.
-    * Recipient: every row group has a bloom filter on `dest_account`.
+    * Recipient: every row group has a dictionary of, or else a bloom filter on, `dest_account`.
 
     The id ends the sort key, so a busy day or account is spread over as many files as it needs.
     """

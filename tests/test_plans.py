@@ -6,11 +6,12 @@ import statistics
 from contextlib import redirect_stdout
 from datetime import date
 
+import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens import LedgerStore, open_ledger
+from ledgerlens import Ledger, LedgerStore, open_ledger
 from ledgerlens.operators import search
 from ledgerlens.operators.casework import work_list
 from ledgerlens.operators.detectors import queries as detectors
@@ -20,7 +21,7 @@ from ledgerlens.plans import running, skew
 from ledgerlens.plans.medians import exact_medians
 from ledgerlens.plans.numbering import number_in_order
 from ledgerlens.plans.sizing import GROUP_ROWS_SETTING
-from tests.support import AWKWARD, SUPPLIED, assert_same, rows_of
+from tests.support import AWKWARD, SUPPLIED, assert_same, rows_of, transfer
 
 ROWS = 8 * running.SLICE_ROWS
 
@@ -120,6 +121,7 @@ def test_filters_and_columns_reach_the_scan(spark, folders):
     volume = plan_of(reports.currency_volume(spark, folders[SUPPLIED]))
     assert "GreaterThanOrEqual(txn_time" in volume and "source_account" not in volume
     assert "In(source_account" in plan_of(views.deposit_history(spark, folders[SUPPLIED]))
+    assert "Equal(pattern_id,11)" in plan_of(views.auditor_illicit_fx(spark, folders[SUPPLIED]))
 
 
 def test_lookup_tables_are_broadcast_only_within_the_size_limit(spark, split_spark, folders):
@@ -135,3 +137,25 @@ def test_a_stored_ledger_answers_a_time_lookup_from_its_folders(spark, folders,
     (pruning,) = [line for line in plan_of(found).splitlines() if "PartitionFilters" in line]
     assert "txn_date" in pruning
     assert_same(rows_of(found, *expected.columns), rows_of(expected))
+
+
+def test_a_day_with_many_recipients_is_stored_with_a_bloom_filter(spark, ledger_of, tmp_path):
+    one = ledger_of(transfers=[transfer(0, 0, "A", "B")]).transfers
+    many = one.withColumn("transaction_id", F.explode(F.sequence(F.lit(1), F.lit(5000))))
+    many = many.withColumn("dest_account", F.hex("transaction_id"))
+    LedgerStore(spark, str(tmp_path)).import_tables(Ledger.of(transfers=many), "transfers")
+    filtered = duckdb.sql(
+        f"SELECT DISTINCT path_in_schema FROM parquet_metadata('{tmp_path}/**/*.parquet')"
+        " WHERE bloom_filter_length > 0"
+    )
+    assert filtered.fetchall() == [("dest_account",)]
+
+
+def test_a_loop_goes_on_when_its_cached_rows_are_lost(flood):
+    session = flood.sparkSession
+    table = session.range(0, 30, 10).toDF("key")
+    with skew.repeated_lookup(flood, ["key"]) as join:
+        complete = join(table).count()
+        for cached in session.sparkContext._jsc.getPersistentRDDs().keys():
+            session.sparkContext._jsc.sc().env().blockManager().master().removeRdd(cached, True)
+        assert join(table).count() == complete == ROWS - ROWS // 10 + 2
