@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -11,25 +11,29 @@ from pyspark.sql import functions as F
 from ledgerlens.model import AMOUNT_TYPE
 
 
-def _start_of(day: date) -> Column:
-    return F.lit(day).cast("timestamp_ntz")
+def _day(transfers: DataFrame) -> Column:
+    """A transfer's day: the folder it lies in if the ledger is a stored one."""
+    return F.col("txn_date") if "txn_date" in transfers.columns else F.col("txn_time").cast("date")
+
+
+def last_day(transfers: DataFrame) -> date | None:
+    """The day of the latest transfer, if any has a time."""
+    return transfers.agg(F.max(_day(transfers))).first()[0]
 
 
 def between_days(transfers: DataFrame, first: date, last: date) -> DataFrame:
     """Transfers on the days from `first` through `last`."""
-    if "txn_date" in transfers.columns:
-        return transfers.where(F.col("txn_date").between(first, last))
-    return before_day(since_day(transfers, first), last + timedelta(days=1))
+    return transfers.where(_day(transfers).between(first, last))
 
 
 def before_day(transfers: DataFrame, day: date) -> DataFrame:
     """Transfers from before a day."""
-    return transfers.where(F.col("txn_time") < _start_of(day))
+    return transfers.where(_day(transfers) < day)
 
 
-def since_day(transfers: DataFrame, day: date) -> DataFrame:
+def since_day(transfers: DataFrame, day: date | Column) -> DataFrame:
     """Transfers on a day or later."""
-    return transfers.where(F.col("txn_time") >= _start_of(day))
+    return transfers.where(_day(transfers) >= day)
 
 
 def near_days_of(transfers: DataFrame, others: DataFrame, margin: int = 0) -> DataFrame:
@@ -38,12 +42,10 @@ def near_days_of(transfers: DataFrame, others: DataFrame, margin: int = 0) -> Da
     The days, of which the calendar allows only so many, become a literal filter. So a stored
     ledger opens only their folders, even when one stray time is years from the rest.
     """
-    day = F.col("txn_time").cast("date")
-    own = others.agg(F.collect_set(F.unix_date(day))).first()[0]
+    own = others.agg(F.collect_set(F.unix_date(_day(others)))).first()[0]
     near = {number + offset for number in own for offset in range(-margin, margin + 1)}
     dates = [F.expr(f"date_from_unix_date({number})") for number in sorted(near)]
-    stored_day = F.col("txn_date") if "txn_date" in transfers.columns else day
-    return transfers.where(stored_day.isin(dates))
+    return transfers.where(_day(transfers).isin(dates))
 
 
 def sent_by(transfers: DataFrame, account: str) -> DataFrame:

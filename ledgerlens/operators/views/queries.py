@@ -53,9 +53,17 @@ def customer_recent_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def teller_fx_fees(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty latest currency switches that show a fee."""
-    return role_reports.fx_fees(view_teller(spark, folder))
+    return role_reports.from_latest_days(
+        open_ledger(spark, folder),
+        lambda ledger: role_reports.fx_fees(roles.teller(ledger)),
+        role_reports.STAFF_REPORT_ROWS,
+    )
 
 
 def auditor_illicit_fx(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty latest illicit currency switches."""
-    return role_reports.illicit_fx(role_reports.illicit_audit(open_ledger(spark, folder)))
+    return role_reports.from_latest_days(
+        open_ledger(spark, folder),
+        lambda ledger: role_reports.illicit_fx(role_reports.illicit_audit(ledger)),
+        role_reports.STAFF_REPORT_ROWS,
+    )

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.model import Ledger
+from ledgerlens.operators.search import last_day, since_day
 from ledgerlens.operators.views.roles import auditor, source_customer
+from ledgerlens.plans.scratch import Saved
+from ledgerlens.plans.sizing import has_small_input
 
 # The accounts of the customer whom the two standard customer reports are about.
 DEPOSIT_ACCOUNTS = ("8000EBD30", "8016BBF90", "800128AC0")
 ACTIVITY_ACCOUNTS = ("8000EBD30", "80012FE00")
 
+STAFF_REPORT_ROWS = 50
+
+_LOOK_BACK_DAYS = (1, 14)
+
 
 def newest_first() -> list[Column]:
     """The order of every role report; a transfer without a time comes last."""
@@ -36,6 +43,21 @@ def illicit_audit(ledger: Ledger) -> DataFrame:
     return auditor(ledger.replace(transfers=ledger.transfers.where(is_illicit())))
 
 
+def from_latest_days(ledger: Ledger, report: Callable[[Ledger], DataFrame], size: int) -> DataFrame:
+    """Run a `report` of the `size` newest rows, reading as few days of a large ledger as it takes.
+
+    If the last days alone fill the report, no earlier transfer can be in it.
+    """
+    transfers = ledger.transfers
+    if not has_small_input(transfers) and (newest := last_day(transfers)):
+        for days in _LOOK_BACK_DAYS:
+            recent = since_day(transfers, F.date_sub(F.lit(newest), days))
+            found = Saved(report(ledger.replace(transfers=recent)))
+            if found.count == size:
+                return found.rows.orderBy(newest_first())
+    return report(ledger)
+
+
 def deposit_history(statement: DataFrame, accounts: Sequence[str] = DEPOSIT_ACCOUNTS) -> DataFrame:
     """Every deposit into the given accounts."""
     own = statement.where(F.col("your_account").isin(*accounts))
@@ -65,7 +87,7 @@ def recent_activity(
     )
 
 
-def fx_fees(teller_view: DataFrame, limit: int = 50) -> DataFrame:
+def fx_fees(teller_view: DataFrame, limit: int = STAFF_REPORT_ROWS) -> DataFrame:
     """The latest currency switches in which fewer units arrived than were sent."""
     charged = teller_view.where((F.col("currency_switch") == 1) & (F.col("fees") > 0))
     return charged.orderBy(newest_first()).limit(limit)
@@ -77,6 +99,6 @@ def illicit_switches(auditor_view: DataFrame) -> DataFrame:
     return auditor_view.where(is_wanted).drop("currency_switch")
 
 
-def illicit_fx(auditor_view: DataFrame, limit: int = 50) -> DataFrame:
+def illicit_fx(auditor_view: DataFrame, limit: int = STAFF_REPORT_ROWS) -> DataFrame:
     """The latest illicit transfers that switched currency."""
     return illicit_switches(auditor_view).orderBy(newest_first()).limit(limit)

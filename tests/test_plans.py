@@ -21,7 +21,7 @@ from ledgerlens.plans import running, skew
 from ledgerlens.plans.medians import exact_medians
 from ledgerlens.plans.numbering import number_in_order
 from ledgerlens.plans.sizing import GROUP_ROWS_SETTING
-from tests.support import AWKWARD, SUPPLIED, assert_same, rows_of, transfer
+from tests.support import AWKWARD, LARGER, SUPPLIED, assert_same, rows_of, transfer
 
 ROWS = 8 * running.SLICE_ROWS
 
@@ -124,6 +124,15 @@ def test_filters_and_columns_reach_the_scan(spark, folders):
     assert "Equal(pattern_id,11)" in plan_of(views.auditor_illicit_fx(spark, folders[SUPPLIED]))
 
 
+@pytest.mark.parametrize("query", [views.teller_fx_fees, views.auditor_illicit_fx])
+def test_looking_at_the_latest_days_first_changes_no_report(spark, split_spark, folders, query):
+    assert rows_of(query(split_spark, folders[LARGER])) == rows_of(query(spark, folders[LARGER]))
+
+
+def test_a_report_that_the_latest_days_fill_reads_no_others(split_spark, folders):
+    assert "transfers.parquet" not in plan_of(views.teller_fx_fees(split_spark, folders[LARGER]))
+
+
 def test_lookup_tables_are_broadcast_only_within_the_size_limit(spark, split_spark, folders):
     assert "SortMergeJoin" not in plan_of(views.view_source_customer(spark, folders[AWKWARD]))
     assert "Broadcast" not in plan_of(views.view_source_customer(split_spark, folders[AWKWARD]))
