@@ -20,6 +20,7 @@ from ledgerlens.operators.views import catalog, role_reports
 from ledgerlens.plans.frames import union_all
 from ledgerlens.plans.numbering import number_in_order
 from ledgerlens.plans.scratch import discarding_intermediates
+from ledgerlens.plans.sizing import in_full_files
 from ledgerlens.sources.publication import Publication
 
 
@@ -131,9 +132,11 @@ def publish_findings(
     """
     transfers = ledger.transfers
     output = Publication(transfers.sparkSession, output_folder)
-    findings = output.write_each(
-        {f"detect_{name}": partial(policy.findings, name, transfers) for name in risk.DETECTORS}
-    )
+
+    def find(name: str) -> DataFrame:
+        return in_full_files(policy.findings(name, transfers))
+
+    findings = output.write_each({f"detect_{name}": partial(find, name) for name in risk.DETECTORS})
     strengths = work_list.strengths({name: findings[f"detect_{name}"] for name in risk.DETECTORS})
     scores = output.write(_SCORES, risk.score_flags(ledger.bank_accounts, strengths, policy))
 

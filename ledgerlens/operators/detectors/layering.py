@@ -12,6 +12,7 @@ from ledgerlens.plans import overlap
 from ledgerlens.plans.frames import one_row_each, record
 from ledgerlens.plans.running import with_next
 from ledgerlens.plans.scratch import materialize, reusable
+from ledgerlens.plans.sizing import in_full_files
 from ledgerlens.plans.skew import lookup, with_group_totals
 
 
@@ -111,7 +112,8 @@ def scatter_gather(transfers: DataFrame, hours: float = 72, min_go_betweens: int
     routes = materialize(_routes(moves, span, min_go_betweens))
     inward, onward = ["origin_account", "go_between"], ["go_between", "target_account"]
     legs = one_row_each(*(record(source_account=a, dest_account=b) for a, b in (inward, onward)))
-    moves = materialize(lookup(moves, routes.select(legs).distinct(), ACCOUNT_PAIR, "left_semi"))
+    on_routes = lookup(moves, routes.select(legs).distinct(), ACCOUNT_PAIR, "left_semi")
+    moves = materialize(in_full_files(on_routes))
 
     # The onward payments in one bucket follow exactly those payments made from `hours` before the
     # first of them until the last. An as-of join by leg finds the earliest, so a busy leg costs no

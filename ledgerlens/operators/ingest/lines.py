@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import fields
 from ledgerlens.plans.numbering import number_in_file_order
+from ledgerlens.plans.sizing import in_full_files
 
 # The fields of a transfer line, by position. The received side comes before the sent one.
 LINE_LAYOUT = (
@@ -88,7 +89,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame) -> DataFrame:
     """The lines that can't be loaded, unchanged, each with its reason."""
     bad = parsed.where(F.col("reject_reason").isNotNull())
-    return bad.select("file_name", "line_no", "line_text", "reject_reason")
+    return in_full_files(bad.select("file_name", "line_no", "line_text", "reject_reason"))
 
 
 def as_transfers(parsed: DataFrame, last_id: int = 0) -> DataFrame:

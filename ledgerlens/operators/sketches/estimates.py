@@ -12,6 +12,7 @@ from ledgerlens.model import Ledger
 from ledgerlens.operators.exchange import CURRENCY_PAIR, exchanges
 from ledgerlens.operators.flows import sides
 from ledgerlens.plans.scratch import materialize, reusable
+from ledgerlens.plans.sizing import in_full_files
 from ledgerlens.plans.skew import lookup
 
 # 2**15 registers give a standard error of 0.6% in 16 KB.
@@ -73,7 +74,8 @@ def large_transfers(
         )
         .where(F.col("size") >= min_group)
     )
-    tail = materialize(lookup(rows, reusable(estimates), group).where(rough >= F.col("estimate")))
+    above = lookup(rows, reusable(estimates), group).where(rough >= F.col("estimate"))
+    tail = materialize(in_full_files(above))
 
     from_the_top = Window.partitionBy(*group).orderBy(F.desc_nulls_first("tied"))
     takes_enough = F.col("at_or_above") >= (1 - quantile) * F.col("size")

@@ -51,3 +51,8 @@ def across_all_cores(frame: DataFrame) -> DataFrame:
     if not has_small_input(frame):
         return frame
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+
+
+def in_full_files(frame: DataFrame) -> DataFrame:
+    """Regroup the few rows kept from a large scan, so that not every task writes a tiny file."""
+    return frame if has_small_input(frame) else frame.hint("rebalance")
