@@ -11,7 +11,7 @@ from ledgerlens.operators.flows import ACCOUNT_PAIR, movements, sides
 from ledgerlens.plans import overlap
 from ledgerlens.plans.frames import one_row_each, record
 from ledgerlens.plans.running import with_next
-from ledgerlens.plans.scratch import materialize, reusable
+from ledgerlens.plans.scratch import materialize
 from ledgerlens.plans.sizing import in_full_files
 from ledgerlens.plans.skew import lookup, with_group_totals
 
@@ -54,7 +54,7 @@ def stack(transfers: DataFrame, min_shared: int = 2) -> DataFrame:
         .agg((cost_out < cost_in).alias("probes_sent"), (size_out + size_in).alias("size"))
         .dropna()
     )
-    index = materialize(lookup(rare.drop("size"), reusable(two_sided), account))
+    index = materialize(lookup(rare.drop("size"), materialize(two_sided), account))
     item = ["item", "is_sent"]
     pairs = overlap.candidate_pairs(index.where(is_sent == F.col("probes_sent")), index, week, item)
     return (
@@ -123,7 +123,7 @@ def scatter_gather(transfers: DataFrame, hours: float = 72, min_go_betweens: int
         .agg(F.min("tick") - span, F.max(moment()))
         .toDF(*onward, "bucket", "tick", "last_onward")
     )
-    probes = reusable(lookup(routes, chances, onward))
+    probes = materialize(lookup(routes, chances, onward))
     return (
         with_next(probes, moves.toDF(*inward, "tick", "transaction_id"), inward)
         .where(F.col("next") < F.col("last_onward"))
@@ -174,6 +174,6 @@ def _routes(moves: DataFrame, span: int, at_least: int) -> DataFrame:
     target, origin = overlap.owners_in_order("target", "origin")
     routes = overlap.shared_items(pairs, members, []).select(origin, "item", target)
     routes = routes.select("origin.account_id", "item", "target.account_id")
-    routes = reusable(routes.toDF("origin_account", "go_between", "target_account"))
+    routes = materialize(routes.toDF("origin_account", "go_between", "target_account"))
     counted = with_group_totals(routes, ["origin_account", "target_account"], ways=F.count("*"))
     return counted.where(F.col("ways") >= at_least).drop("ways")

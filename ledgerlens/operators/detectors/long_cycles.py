@@ -21,7 +21,7 @@ from ledgerlens.operators.flows import ACCOUNT_PAIR, in_both_directions, movemen
 from ledgerlens.plans.degrees import with_ranks
 from ledgerlens.plans.frames import record, union_all
 from ledgerlens.plans.running import ledger_order, running
-from ledgerlens.plans.scratch import Saved, materialize, read_together, reusable
+from ledgerlens.plans.scratch import Saved, materialize, read_together
 from ledgerlens.plans.skew import lookup_each, repeated_lookup
 
 _PLACE = ("account", "bucket", "mirrored")
@@ -87,7 +87,7 @@ def _steps(transfers: DataFrame, span: int) -> DataFrame:
     def end(forward: str, backward: str) -> Column:
         return F.when(F.col("mirrored"), F.col(backward)).otherwise(F.col(forward))
 
-    return in_both_directions(reusable(with_ranks(_in_transit(transfers, span)))).select(
+    return in_both_directions(materialize(with_ranks(_in_transit(transfers, span)))).select(
         "mirrored",
         "tick",
         "transaction_id",
@@ -135,7 +135,7 @@ def _extend(
         F.min(tick).alias("opens"), F.max(deadline).alias("closes")
     )
     onward = steps_from(visits).where("next_rank <= apex_rank AND tick BETWEEN opens AND closes")
-    timeline = union_all([waiting, reusable(onward.drop("opens", "closes"))])
+    timeline = union_all([waiting, materialize(onward.drop("opens", "closes"))])
     return (
         running(timeline, visit, ledger_order(), departure=(F.max, F.col("departure")))
         .where(F.col("next_account").isNotNull() & (tick <= deadline))

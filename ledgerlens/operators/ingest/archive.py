@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.ingest import lines, patterns
-from ledgerlens.plans.scratch import fresh_path, materialize, reusable
+from ledgerlens.plans.scratch import fresh_path, materialize
 from ledgerlens.plans.sizing import across_all_cores
 from ledgerlens.sources.delivery import restore_files
 from ledgerlens.sources.tables import read_table
@@ -24,7 +24,7 @@ def archived_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def archived_members(spark: SparkSession, folder: str) -> DataFrame:
     """The members of the attempts in the table `pattern_lines`."""
     parsed = lines.parse_lines(read_table(spark, folder, "pattern_lines"))
-    return materialize(patterns.block_members(reusable(parsed)))
+    return materialize(patterns.block_members(materialize(parsed)))
 
 
 def restored_delivery(spark: SparkSession, folder: str, table: str) -> str:

@@ -16,7 +16,7 @@ from ledgerlens.model import NORMAL_PATTERN_ID, PATTERN_IDS, TRANSFER_VALUES
 from ledgerlens.operators.ingest.lines import accepted, as_transfers
 from ledgerlens.plans.frames import one_row_each, record
 from ledgerlens.plans.running import line_order, running
-from ledgerlens.plans.scratch import reusable
+from ledgerlens.plans.scratch import materialize
 from ledgerlens.plans.skew import lookup
 
 # How the lines that open and close a block begin.
@@ -53,7 +53,7 @@ def link_transfers(
     transfers: DataFrame, members: DataFrame, key: Sequence[str] = ("transaction_id",)
 ) -> DataFrame:
     """Each transfer's `key` with each pattern that lists a member equal to it in all ten values."""
-    listed = reusable(members.select(*TRANSFER_VALUES, "pattern_id").distinct())
+    listed = materialize(members.select(*TRANSFER_VALUES, "pattern_id").distinct())
     matched = lookup(transfers.select(*key, *TRANSFER_VALUES), listed, TRANSFER_VALUES)
     return matched.select(*key, "pattern_id")
 
@@ -63,7 +63,7 @@ def link_lines(parsed: DataFrame, members: DataFrame) -> DataFrame:
     place = ["file_name", "line_no"]
     ids = as_transfers(parsed.select(*place, "reject_reason"))
     links = link_transfers(accepted(parsed), members, key=place)
-    return ids.join(reusable(links), place).select("transaction_id", "pattern_id")
+    return ids.join(materialize(links), place).select("transaction_id", "pattern_id")
 
 
 def label_from_members(transfers: DataFrame, members: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def label_from_members(transfers: DataFrame, members: DataFrame) -> DataFrame:
     """
     smallest = members.groupBy(*TRANSFER_VALUES).agg(F.min("pattern_id").alias("pattern_id"))
     unlisted = F.when(~F.col("is_laundering"), NORMAL_PATTERN_ID)
-    matched = lookup(transfers, reusable(smallest), TRANSFER_VALUES, "left")
+    matched = lookup(transfers, materialize(smallest), TRANSFER_VALUES, "left")
     return matched.withColumn("pattern_id", F.coalesce("pattern_id", unlisted))
 
 
@@ -84,10 +84,10 @@ def label_at_random(transfers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
 
 def attempt_profiles(members: DataFrame, transfers: DataFrame) -> DataFrame:
     """The extent of each listed attempt, and how many of its members `transfers` confirm."""
-    listed = reusable(members.select(*TRANSFER_VALUES).distinct())
+    listed = materialize(members.select(*TRANSFER_VALUES).distinct())
     delivered = transfers.select(*TRANSFER_VALUES)
     found = lookup(delivered, listed, TRANSFER_VALUES, "left_semi").distinct()
-    confirmed = reusable(found.withColumn("is_confirmed", F.lit(True)))
+    confirmed = materialize(found.withColumn("is_confirmed", F.lit(True)))
     ends = [
         record(is_sent=F.lit(end == "source"), account=f"{end}_account", bank=f"{end}_bank")
         for end in ("source", "dest")

@@ -16,7 +16,7 @@ from ledgerlens.operators.casework.evaluation import with_outcome
 from ledgerlens.operators.detectors.risk import DETECTORS
 from ledgerlens.operators.flows import sides
 from ledgerlens.plans.frames import one_row_each, record
-from ledgerlens.plans.scratch import Saved, materialize, reusable
+from ledgerlens.plans.scratch import Saved, materialize
 from ledgerlens.plans.skew import lookup
 
 SEGMENT_COUNTS = ("sent_count", "received_count", "recipient_count", "sender_count")
@@ -146,7 +146,7 @@ def account_anomalies(ledger: Ledger, added_variance: float = 0.01) -> DataFrame
         fitted = fitted.withColumns({f"m{i}{j}": _swept(i, j, pivot) for i, j in cells})
     terms = [f"{1 + (i != j)} * m{i}{j} * (x{i} - mean{i}) * (x{j} - mean{j})" for i, j in cells]
     distance = -F.expr(" + ".join(terms))
-    return lookup(points, reusable(fitted), ["peers"]).select(
+    return lookup(points, materialize(fitted), ["peers"]).select(
         "account_id",
         "account_type",
         F.when(distance < 1e-9, 0.0).otherwise(distance).alias("anomaly_score"),

@@ -23,7 +23,7 @@ from ledgerlens.operators.flows import sides
 from ledgerlens.operators.search import before_day, since_day
 from ledgerlens.operators.views.roles import with_banks, with_sender_type
 from ledgerlens.plans.frames import union_all
-from ledgerlens.plans.scratch import materialize, reusable
+from ledgerlens.plans.scratch import materialize
 from ledgerlens.plans.sizing import across_all_cores
 from ledgerlens.plans.skew import lookup_each, per_group
 
@@ -36,7 +36,7 @@ def illicit_features(ledger: Ledger) -> DataFrame:
     """For each transfer with a time: how it was paid, by whom, and how busy both accounts were."""
     periods = {"days": (-1, 0), "month": (-27, 0)}
     transfers = with_banks(across_all_cores(ledger.transfers), ledger.banks, "source", "dest")
-    transfers = reusable(with_sender_type(transfers, ledger.bank_accounts))
+    transfers = materialize(with_sender_type(transfers, ledger.bank_accounts))
     amount = F.col("amount_sent")
     described = _with_account_activity(transfers, periods).select(
         *_CONTEXT,

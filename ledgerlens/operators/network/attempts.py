@@ -12,7 +12,7 @@ from ledgerlens.model import PATTERN_IDS, Ledger
 from ledgerlens.operators.flows import ACCOUNT_PAIR, activity, sides
 from ledgerlens.plans.components import connected_components
 from ledgerlens.plans.running import ledger_order, running
-from ledgerlens.plans.scratch import materialize, reusable
+from ledgerlens.plans.scratch import materialize
 from ledgerlens.plans.skew import lookup, with_group_totals
 
 _SHOWN = ("transaction_id", "txn_time", *ACCOUNT_PAIR, "amount_sent", "currency_sent")
@@ -32,7 +32,7 @@ def rebuild_attempts(ledger: Ledger, gap_hours: float = 48) -> DataFrame:
     grouped = flagged.join(groups.toDF("transaction_id", "group"), "transaction_id", "left")
     members = materialize(
         with_group_totals(
-            reusable(grouped.withColumn("group", F.coalesce("group", "transaction_id"))),
+            materialize(grouped.withColumn("group", F.coalesce("group", "transaction_id"))),
             ["group"],
             attempt_id=F.min("transaction_id"),
             transfer_count=F.count("*"),
@@ -40,8 +40,8 @@ def rebuild_attempts(ledger: Ledger, gap_hours: float = 48) -> DataFrame:
     )
     timed = members.withColumn("tick", tick_of("txn_time"))
     listed = running(timed, ["attempt_id"], ledger_order(), position=(F.sum, F.lit(1)))
-    shapes = lookup(reusable(_shapes(members)), ledger.laundering_patterns, ["pattern_id"], "left")
-    return lookup(reusable(listed), reusable(shapes), ["attempt_id"]).select(
+    shapes = lookup(materialize(_shapes(members)), ledger.laundering_patterns, ["pattern_id"], "left")
+    return lookup(materialize(listed), materialize(shapes), ["attempt_id"]).select(
         "attempt_id", "pattern_id", "pattern_name", "transfer_count", "position", *_SHOWN, "label"
     )
 
@@ -61,7 +61,7 @@ def _neighbours(flagged: DataFrame, gap: int) -> DataFrame:
         first=F.min("tick"),
         last=F.max("tick"),
     )
-    anchored = reusable(anchored)
+    anchored = materialize(anchored)
     in_order = Window.partitionBy("account_id", "label").orderBy("bucket")
     follows = F.col("first") - F.lag("last").over(in_order) <= gap
     bridges = anchored.where("transaction_id = anchor").select(

@@ -11,7 +11,7 @@ from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.operators.flows import ACCOUNT_PAIR, movements
 from ledgerlens.plans import components
 from ledgerlens.plans.frames import record
-from ledgerlens.plans.scratch import Saved, materialize, reusable
+from ledgerlens.plans.scratch import Saved, materialize
 from ledgerlens.plans.skew import lookup_each, with_group_totals
 
 
@@ -25,7 +25,7 @@ def laundering_rings(transfers: DataFrame) -> DataFrame:
     ties = materialize(illicit.groupBy(*_unordered(*ACCOUNT_PAIR)).count())
     # Every tie is counted at one of its ends, and so once for its ring.
     counted = ties.groupBy(F.col("a").alias("vertex")).agg(F.sum("count").alias("transfers"))
-    members = reusable(components.connected_components(ties).join(counted, "vertex", "left"))
+    members = materialize(components.connected_components(ties).join(counted, "vertex", "left"))
     totals = {
         "ring_id": F.min("vertex"),
         "ring_accounts": F.count("*"),
@@ -38,7 +38,7 @@ def laundering_rings(transfers: DataFrame) -> DataFrame:
 def circular_flow_groups(transfers: DataFrame) -> DataFrame:
     """Per calendar week, the groups of accounts that can all reach each other by its transfers."""
     edges = movements(transfers).select(week_start("txn_time"), *ACCOUNT_PAIR).distinct()
-    members = reusable(components.strong_components(edges.toDF("scope", "a", "b")))
+    members = materialize(components.strong_components(edges.toDF("scope", "a", "b")))
     totals = {"group_id": F.min("vertex"), "group_size": F.count("*")}
     return (
         with_group_totals(members, ["scope", "component"], **totals)
@@ -71,7 +71,7 @@ def communities(transfers: DataFrame, min_gain: float = 0.05) -> DataFrame:
         coarser = graph.contracted(merged)
         gain = coarser.modularity - graph.modularity
         if gain > 0:
-            members, graph = components.relabel(reusable(members), merged, "community"), coarser
+            members, graph = components.relabel(materialize(members), merged, "community"), coarser
         if gain <= max(min_gain, 0):
             break
     totals = {
@@ -79,7 +79,7 @@ def communities(transfers: DataFrame, min_gain: float = 0.05) -> DataFrame:
         "community_size": F.count("*"),
         "implicated_accounts": F.count_if("is_implicated"),
     }
-    described = with_group_totals(reusable(members), ["community"], **totals)
+    described = with_group_totals(materialize(members), ["community"], **totals)
     return described.select("account_id", *totals)
 
 

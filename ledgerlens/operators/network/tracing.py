@@ -10,7 +10,7 @@ from ledgerlens.functions.labels import is_illicit
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.model import Ledger
 from ledgerlens.operators.flows import ACCOUNT_PAIR, implicated_accounts, movements, sides
-from ledgerlens.plans.scratch import Levels, Saved, reusable
+from ledgerlens.plans.scratch import Levels, Saved, materialize
 from ledgerlens.plans.skew import lookup, repeated_lookup
 
 
@@ -102,7 +102,7 @@ def distance_to_illicit(ledger: Ledger) -> DataFrame:
         {"distance": F.lit(0), "nearest_account": F.col("account_id")}
     )
     reached = Levels(implicated)
-    with repeated_lookup(reusable(contacts.distinct()), ["account_id"]) as contacts_of:
+    with repeated_lookup(materialize(contacts.distinct()), ["account_id"]) as contacts_of:
         while reached.newest.count:
             further = (
                 contacts_of(reached.newest.rows)

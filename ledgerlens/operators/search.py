@@ -16,9 +16,11 @@ def _day(transfers: DataFrame) -> Column:
     return F.col("txn_date") if "txn_date" in transfers.columns else F.col("txn_time").cast("date")
 
 
-def last_day(transfers: DataFrame) -> date | None:
-    """The day of the latest transfer, if any has a time."""
-    return transfers.agg(F.max(_day(transfers))).first()[0]
+def last_days(transfers: DataFrame, count: int) -> DataFrame:
+    """Transfers on the last `count` days that have any."""
+    days = transfers.select(_day(transfers).alias("day")).dropna().distinct()
+    latest = [row.day for row in days.orderBy(F.desc("day")).take(count)]
+    return transfers.where(_day(transfers).isin(latest))
 
 
 def between_days(transfers: DataFrame, first: date, last: date) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerlens.functions.labels import is_illicit
 from ledgerlens.model import Ledger
 from ledgerlens.operators.exchange import CURRENCY_PAIR, exchanges
 from ledgerlens.operators.flows import sides
-from ledgerlens.plans.scratch import materialize, reusable
+from ledgerlens.plans.scratch import materialize
 from ledgerlens.plans.sizing import in_full_files
 from ledgerlens.plans.skew import lookup
 
@@ -74,7 +74,7 @@ def large_transfers(
         )
         .where(F.col("size") >= min_group)
     )
-    above = lookup(rows, reusable(estimates), group).where(rough >= F.col("estimate"))
+    above = lookup(rows, materialize(estimates), group).where(rough >= F.col("estimate"))
     tail = materialize(in_full_files(above))
 
     from_the_top = Window.partitionBy(*group).orderBy(F.desc_nulls_first("tied"))
@@ -86,7 +86,7 @@ def large_transfers(
         .groupBy(*group)
         .agg(F.coalesce(F.max(F.when(takes_enough, F.col("tied"))), F.min("tied")).alias("cutoff"))
     )
-    flagged = lookup(tail, reusable(cutoffs), group).where(amount >= F.col("cutoff"))
+    flagged = lookup(tail, materialize(cutoffs), group).where(amount >= F.col("cutoff"))
     return flagged.select(*rows.columns, "cutoff")
 
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.model import Ledger
-from ledgerlens.operators.search import last_day, since_day
+from ledgerlens.operators.search import last_days
 from ledgerlens.operators.views.roles import auditor, source_customer
 from ledgerlens.plans.scratch import Saved
-from ledgerlens.plans.sizing import has_small_input
 
 # The accounts of the customer whom the two standard customer reports are about.
 DEPOSIT_ACCOUNTS = ("8000EBD30", "8016BBF90", "800128AC0")
@@ -20,7 +19,7 @@ ACTIVITY_ACCOUNTS = ("8000EBD30", "80012FE00")
 
 STAFF_REPORT_ROWS = 50
 
-_LOOK_BACK_DAYS = (1, 14)
+_LOOK_BACK_DAYS = 7
 
 
 def newest_first() -> list[Column]:
@@ -44,17 +43,16 @@ def illicit_audit(ledger: Ledger) -> DataFrame:
 
 
 def from_latest_days(ledger: Ledger, report: Callable[[Ledger], DataFrame], size: int) -> DataFrame:
-    """Run a `report` of the `size` newest rows, reading as few days of a large ledger as it takes.
+    """Run a `report` of the `size` newest rows, on the last days' folders if the ledger has any.
 
-    If the last days alone fill the report, no earlier transfer can be in it.
+    If those days alone fill the report, no earlier transfer can be in it. They are the last days
+    that hold transfers, so a stray future date takes up just one of them.
     """
-    transfers = ledger.transfers
-    if not has_small_input(transfers) and (newest := last_day(transfers)):
-        for days in _LOOK_BACK_DAYS:
-            recent = since_day(transfers, F.date_sub(F.lit(newest), days))
-            found = Saved(report(ledger.replace(transfers=recent)))
-            if found.count == size:
-                return found.rows.orderBy(newest_first())
+    if "txn_date" in ledger.transfers.columns:
+        recent = last_days(ledger.transfers, _LOOK_BACK_DAYS)
+        found = Saved(report(ledger.replace(transfers=recent)))
+        if found.count == size:
+            return found.rows.orderBy(newest_first())
     return report(ledger)
 
 

@@ -21,7 +21,7 @@ def elect_leaders(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator
         priority[a], priority[b] = edges["a_priority"].to_numpy(), edges["b_priority"].to_numpy()
         by_priority = np.argsort(priority)
         place = np.argsort(by_priority)
-        leader = by_priority[_smallest_connected(place[a], place[b], len(vertices))[place]]
+        leader = by_priority[smallest_connected(place[a], place[b], len(vertices))[place]]
         yield pa.record_batch(
             {"vertex": vertices, "leader": vertices.take(leader), "priority": priority[leader]}
         )
@@ -61,7 +61,8 @@ def _encode(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.dictionary, a, b
 
 
-def _smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of the vertices 0 to `size` - 1, the smallest that edges connect it with."""
     root = np.arange(size)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.clock import bucket_of
 from ledgerlens.plans.frames import record
 from ledgerlens.plans.running import Order, running
-from ledgerlens.plans.scratch import materialize, reusable
+from ledgerlens.plans.scratch import materialize
 from ledgerlens.plans.sizing import shuffle_partitions
 from ledgerlens.plans.skew import lookup, with_group_totals
 
@@ -32,8 +32,8 @@ def rank_items(members: DataFrame, scope: Sequence[str], min_size: int) -> DataF
     which is 1 for the commonest.
     """
     of_set, of_item = ["owner", *scope], ["item", *scope]
-    sized = with_group_totals(reusable(members), of_set, size=F.count("*"))
-    large = reusable(sized.where(F.col("size") >= min_size))
+    sized = with_group_totals(materialize(members), of_set, size=F.count("*"))
+    large = materialize(sized.where(F.col("size") >= min_size))
     shared = with_group_totals(large, of_item, holders=F.count("*")).where("holders > 1")
     spread = F.pmod(F.xxhash64("item"), F.lit(_SLICES_PER_FREQUENCY))
     commonest_first = Order(
@@ -41,7 +41,8 @@ def rank_items(members: DataFrame, scope: Sequence[str], min_size: int) -> DataF
         record(holders="holders", spread=spread),
         descending=True,
     )
-    return materialize(running(reusable(shared), of_set, commonest_first, rank=(F.sum, F.lit(1))))
+    ranked = running(materialize(shared), of_set, commonest_first, rank=(F.sum, F.lit(1)))
+    return materialize(ranked)
 
 
 def set_key() -> Column:
@@ -79,7 +80,7 @@ def shared_items(
 ) -> DataFrame:
     """One row per candidate pair and item that both hold. Only the smaller set is spelled out."""
     held = members.select(*scope, "owner", *item_keys)
-    by_small = reusable(pairs).withColumn("owner", F.col("small.owner"))
+    by_small = materialize(pairs).withColumn("owner", F.col("small.owner"))
     spelled = lookup(held, by_small, ["owner", *scope]).withColumn("owner", F.col("large.owner"))
     return spelled.join(held, ["owner", *item_keys, *scope], "left_semi").drop("owner")
 

@@ -11,14 +11,14 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.sizing import has_small_input
 from ledgerlens.sources.folders import Folder
 
 _CHOOSING_ROOT = threading.Lock()
@@ -33,12 +33,16 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if root:
             return root.rstrip("/")
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        own = tempfile.mkdtemp(prefix="ledgerlens-")
-        atexit.register(shutil.rmtree, own, ignore_errors=True)
-        context.setCheckpointDir(own)
-        return context.getCheckpointDir()
+        return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    own = tempfile.mkdtemp(prefix="ledgerlens-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    return f"file:{own}"
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
@@ -92,12 +96,19 @@ class Saved:
 
 
 @contextmanager
-def discarding_intermediates() -> Iterator[None]:
-    """For work that stores its result elsewhere: at the end, discard what it saved on the way."""
+def discarding_intermediates() -> Iterator[Callable[[Saved], Saved]]:
+    """Discard at the end what was saved on the way, unless the yielded function keeps it."""
     made: list[Saved] = []
+    enclosing = _MADE_IN_BLOCK.get([])
+
+    def keep(table: Saved) -> Saved:
+        made.remove(table)
+        enclosing.append(table)
+        return table
+
     outer = _MADE_IN_BLOCK.set(made)
     try:
-        yield
+        yield keep
     finally:
         _MADE_IN_BLOCK.reset(outer)
         for table in made:
@@ -139,8 +150,3 @@ class Levels:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return its stored copy."""
     return Saved(frame).rows
-
-
-def reusable(frame: DataFrame) -> DataFrame:
-    """Prepare a DataFrame for several readers: store it, unless computing it again is cheaper."""
-    return frame if has_small_input(frame) else materialize(frame)

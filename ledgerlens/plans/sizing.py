@@ -1,4 +1,4 @@
-"""Size checks that read statistics only and start no job."""
+"""Partition counts and broadcast checks, from statistics alone: nothing here starts a job."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ DEFAULT_GROUP_ROWS = 250_000
 
 _STORED_BYTES_PER_ROW = 32
 _MIN_BLOCK_ROWS = 12_000
+_MIN_TASK_BYTES = 1 << 20
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -21,22 +22,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_rows(frame: DataFrame) -> int:
-    """A rough count of the rows in the largest table behind a DataFrame, from its stored size."""
+def _input_bytes(frame: DataFrame) -> int:
+    """The stored size of the largest table behind a DataFrame."""
     tables = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [tables.apply(index).stats().sizeInBytes() for index in range(tables.size())]
-    return max(sizes) // _STORED_BYTES_PER_ROW
+    return max(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
 
 
-def has_small_input(frame: DataFrame) -> bool:
-    """Whether even the largest table behind a DataFrame is no larger than one allowed group."""
-    return _input_rows(frame) <= max_group_rows(frame.sparkSession)
+def partitions_for(frame: DataFrame) -> int:
+    """A number of partitions for rows that are cached, where Spark can't merge small ones."""
+    spark = frame.sparkSession
+    wanted = max(_input_bytes(frame) // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
 
 
 def block_rows(frame: DataFrame) -> int:
     """A length for blocks of consecutive lines that gives every shuffle partition several."""
     spark = frame.sparkSession
-    even = _input_rows(frame) // (4 * shuffle_partitions(spark))
+    even = _input_bytes(frame) // _STORED_BYTES_PER_ROW // (4 * shuffle_partitions(spark))
     return min(max(even, _MIN_BLOCK_ROWS), max_group_rows(spark))
 
 
@@ -47,12 +49,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def across_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a small input, which would be a single task, ahead of costly work on each row."""
-    if not has_small_input(frame):
-        return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+    """Spread an input that would leave cores idle, ahead of costly work on each row."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if _input_bytes(frame) < cores * _MIN_TASK_BYTES else frame
 
 
 def in_full_files(frame: DataFrame) -> DataFrame:
     """Regroup the few rows kept from a large scan, so that not every task writes a tiny file."""
-    return frame if has_small_input(frame) else frame.hint("rebalance")
+    return frame.hint("rebalance")

@@ -8,6 +8,7 @@ count as heavy changes where rows are processed and never the result.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,15 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.plans.scratch import materialize
 from ledgerlens.plans.sizing import (
     fits_broadcast,
-    has_small_input,
     max_group_rows,
+    partitions_for,
     shuffle_partitions,
 )
 
-# A group that isn't among this many heaviest holds less than a ten-thousandth of the rows.
-MAX_HEAVY_GROUPS = 10_000
+# Heavy keys are remembered by a slot of their hash, so that any number of them takes bounded
+# space. The few ordinary keys that share a slot with one are split as well, which is harmless.
+_SLOTS = 1 << 18
 
 # Rows that a group of just the allowed size is expected to have in the sample.
 _SAMPLE_HITS = 20
@@ -31,21 +34,19 @@ _SAMPLE_HITS = 20
 
 @dataclass(frozen=True)
 class HeavyGroups:
-    """A test for the rows of heavy groups, and into how many pieces the largest must be cut."""
+    """A test for the rows of heavy groups, and into how many pieces each row's group is cut."""
 
     test: Column
-    pieces: int
+    pieces: Column
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add `_salt`, which cuts heavy groups into pieces the same way on every attempt."""
         identity = ["transaction_id"] if "transaction_id" in rows.columns else rows.columns
-        piece = F.pmod(F.xxhash64(*identity), F.lit(self.pieces)).cast("int")
-        return rows.withColumn("_salt", F.when(self.test, piece).otherwise(0))
+        return rows.withColumn("_salt", F.pmod(F.xxhash64(*identity), self.pieces).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Add `_salt`, repeating the rows of heavy keys once for each piece."""
-        last = F.when(self.test, self.pieces - 1).otherwise(0)
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        """Add `_salt`, repeating the rows of each heavy key once for each of its pieces."""
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.pieces - 1)))
 
 
 def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
@@ -54,26 +55,35 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     This reads `rows` once more, so pass a scan or a stored table. A stream isn't sampled: its
     micro-batches have a bounded size.
     """
-    if rows.isStreaming or has_small_input(rows):
+    if rows.isStreaming:
         return None
-    spark = rows.sparkSession
+    fraction = min(1.0, _SAMPLE_HITS / max_group_rows(rows.sparkSession))
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    return heavy_among(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count")), keys)
+
+
+def heavy_among(sizes: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
+    """The heavy groups, from a table with each group's keys and its `count` of rows."""
+    spark = sizes.sparkSession
     allowed = max_group_rows(spark)
-    fraction = min(1.0, _SAMPLE_HITS / allowed)
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.expr(key_hash).alias("key_hash"))
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > allowed)
-        .orderBy(F.desc("size"))
-        .take(MAX_HEAVY_GROUPS)
-    )
-    if not heaviest:
+    slot = f"int(pmod(xxhash64({', '.join(f'`{key}`' for key in keys)}), {_SLOTS}))"
+    heavy = sizes.where(F.col("count") > allowed).groupBy(F.expr(slot)).max("count").collect()
+    if not heavy:
         return None
-    hashes = ", ".join(f"{group.key_hash}L" for group in heaviest)
-    pieces = min(math.ceil(4 * heaviest[0].size / allowed), 4 * shuffle_partitions(spark))
-    return HeavyGroups(F.expr(f"{key_hash} IN ({hashes})"), pieces)
+    # Pieces needn't be smaller than the share of the heavy rows that every task gets anyway.
+    piece_rows = max(allowed, sum(size for _, size in heavy) / shuffle_partitions(spark)) / 4
+    slots_by_pieces = defaultdict(list)
+    for number, size in heavy:
+        slots_by_pieces[2 ** max(1, round(math.log2(size / piece_rows)))].append(number)
+
+    def is_among(numbers: Iterable[int]) -> str:
+        return f"{slot} IN ({', '.join(map(str, sorted(numbers)))})"
+
+    cases = [f"WHEN {is_among(slots)} THEN {pieces}" for pieces, slots in slots_by_pieces.items()]
+    return HeavyGroups(
+        test=F.expr(is_among(number for number, _ in heavy)),
+        pieces=F.expr(f"CASE {' '.join(cases)} ELSE 1 END"),
+    )
 
 
 def per_group(
@@ -96,8 +106,8 @@ def per_group(
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over its whole group to every row. Null keys form groups too.
 
-    Ordinary groups use a window. Heavy ones, at most `MAX_HEAVY_GROUPS`, are aggregated where
-    they lie and get their one row of totals by broadcast.
+    Ordinary groups use a window. Heavy ones are aggregated where they lie and then look up
+    their one row of totals.
     """
     group = Window.partitionBy(*keys)
     windowed = {name: aggregate.over(group) for name, aggregate in totals.items()}
@@ -106,7 +116,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
         return rows.withColumns(windowed)
     crowded = rows.where(heavy.test).withColumn("_group", F.struct(*keys))
     summary = crowded.groupBy("_group").agg(*(agg.alias(name) for name, agg in totals.items()))
-    joined = crowded.join(F.broadcast(summary), "_group").drop("_group")
+    joined = lookup(crowded, materialize(summary), ["_group"]).drop("_group")
     return rows.where(~heavy.test).withColumns(windowed).unionByName(joined)
 
 
@@ -147,12 +157,9 @@ def repeated_lookup(
     """
     heavy = find_heavy_groups(rows, keys)
     join_keys = [*keys, "_salt"] if heavy else list(keys)
-    partitions = shuffle_partitions(rows.sparkSession)
-    if has_small_input(rows):
-        partitions = min(partitions, rows.sparkSession.sparkContext.defaultParallelism)
     arranged = (
         (heavy.scatter(rows) if heavy else rows)
-        .repartition(partitions, *join_keys)
+        .repartition(partitions_for(rows), *join_keys)
         .sortWithinPartitions(*join_keys)
         .persist()
     )

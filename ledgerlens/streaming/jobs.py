@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ledgerlens.functions.clock import DAY, bucket_of, tick_of
 from ledgerlens.model import SCHEMAS
 from ledgerlens.operators.flows import movements
-from ledgerlens.plans.scratch import discarding_intermediates, materialize, reusable
+from ledgerlens.plans.scratch import discarding_intermediates, materialize
 from ledgerlens.plans.sizing import fits_broadcast
 from ledgerlens.plans.skew import lookup
 from ledgerlens.sources.batches import BatchTable, KeyedTable
@@ -192,7 +192,7 @@ class RecomputedAlerts(TableJob):
 
         touched = materialize(self.entries(arrived).select(*self.group).distinct())
         affected = lookup(self.entries(nearby), touched, self.group, "left_semi")
-        fresh = self.evaluate(affected if fits_broadcast(touched) else reusable(affected))
+        fresh = self.evaluate(affected if fits_broadcast(touched) else materialize(affected))
         if self.can_withdraw:
             stored = self._alerts.read().where(_is_among("bucket", near))
             self._alerts.replace(label, stored.join(touched, list(self.group), "left_semi"), fresh)
