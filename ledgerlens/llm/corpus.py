@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans.scratch import Saved
 
-WHITE_SPACE = r"[\x20\x09-\x0D]"
-WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+# In Java's patterns, white space is just the space and the characters from tab to carriage return.
+WHITE_SPACE, WORD_CHARACTER = r"\s", r"\S"
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",

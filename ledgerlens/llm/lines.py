@@ -11,9 +11,8 @@ Everything here is DataFrame code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,25 +31,26 @@ from ledgerlens.plans.skew import HeavyGroups, find_heavy_groups, lookup_each
 
 _LINE = ("doc_id", "line_no")
 _EARLIER = ("earlier_doc_id", "earlier_line_no")
-_PARITIES = ("parity_0", "parity_1")
+_PARITIES = ("parity", "half_parity")
 
 _FIRST_WITNESSES = 8
 _WITNESS_GROWTH = 256
-_COUNTERS_PER_PAGE = 1 << 10
+# Beyond so many words, one parity map no longer tells unrelated lines from similar ones.
+_WORDS_PER_MAP = 56
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 21) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 20) -> DataFrame:
     """Each document's `text` without its repeated lines, with `n_lines` and `n_removed`.
 
     Lines end at line feeds, and words compare exactly. Lines without words stay and aren't counted;
     a null text stays null. Of equal lines the first stays, also within one document. Rarity is
-    counted over the whole corpus in `counters` hashed counters, whose number affects speed only.
+    counted over the whole corpus in 2 ** `counter_bits` hashed counters; that affects speed only.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     docs = one_per_id(docs)
-    firsts = store(_first_of_each_set(docs, _rarity_levels(docs, counters), least))
+    firsts = store(_distinct_lines(docs, (1 << counter_bits) - 1, least))
     similar = _similar_to_earlier(docs, firsts.rows, least)
     staying = firsts.rows.select(*_LINE).join(similar, list(_LINE), "left_anti")
     per_doc = store(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying")))
@@ -77,60 +77,55 @@ def _rewrite(lines: Column, staying: Column) -> Column:
     return let(F.filter(numbers, lambda number: ~lines[number].rlike(WORD_CHARACTER)), outcome)
 
 
-def _rarity_levels(docs: DataFrame, counters: int) -> bytes:
-    """One byte per counter, from 0 to 127: the logarithm of how often its words occur."""
+def _rarity_levels(docs: DataFrame, mask: int) -> DataFrame:
+    """One row with an array `levels`: for each counter, the logarithm of how often words hit it."""
     words = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
-    counted = words.groupBy(_counter(F.xxhash64("word"), counters).alias("counter")).count()
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    page = F.floor(F.col("counter") / _COUNTERS_PER_PAGE)
-    pages = counted.groupBy(page).agg(F.collect_list(F.col("counter").cast("long") * 128 + level))
-    levels = bytearray(counters)
-    for _, packed in pages.collect():
-        for value in packed:
-            levels[value >> 7] = value & 127
-    return bytes(levels)
+    hits = words.select(F.hash("word").bitwiseAND(mask).alias("counter"))
+    once_each = docs.sparkSession.range(mask + 1).select(F.col("id").cast("int"))
+    counted = hits.union(once_each).groupBy("counter").count()
+    packed = F.col("counter").cast("long") * 256 + F.floor(3 * F.log2("count"))
+    in_order = F.sort_array(F.collect_list(packed))
+    levels = F.transform(in_order, lambda each: F.shiftleft(each % 256, 32)).alias("levels")
+    return counted.agg(levels)
 
 
-def _counter(word_hash: Column, counters: int) -> Column:
-    return F.pmod(word_hash, F.lit(counters)).cast("int")
+def _distinct_lines(docs: DataFrame, mask: int, least: Fraction) -> DataFrame:
+    """The earliest copy of each line, with its `size`, `prefix` and parity maps.
 
+    A word's token is its level above its hash, so tokens sort from rare to common. Words that share
+    a token only add candidates. Each word flips one bit of `parity`, and in longer lines half of
+    the words flip one of `half_parity` as well.
+    """
+    size, zero = F.size("hashes").cast("long"), F.lit(0).cast("long")
 
-def _first_of_each_set(docs: DataFrame, levels: bytes, least: Fraction) -> DataFrame:
-    """The earliest line with each set of words, with its `size`, `prefix` and parity maps."""
-
-    def token(word_hash: Column) -> Column:
-        """A word's level above its hash, so that tokens sort from rare to common."""
-        level = F.lit(levels).substr(_counter(word_hash, len(levels)) + 1, F.lit(1))
-        rarity = F.ascii(level.cast("string")).cast("long")
-        return F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def parity(half: int) -> Column:
-        def flip(bits: Column, member: Column) -> Column:
-            belongs = F.shiftright(member, 6).bitwiseAND(1).bitwiseXOR(half)
-            place = member.bitwiseAND(63).cast("int")
-            return bits.bitwiseXOR(F.call_function("shiftleft", belongs, place))
-
-        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+    def parity(flips: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", flips(word).cast("long"), word))
 
-    def tokens(line: Column) -> Column:
-        hashes = F.array_distinct(F.transform(words_of(line), lambda word: F.xxhash64(word)))
-        return F.sort_array(F.transform(hashes, token))
+        return F.aggregate("hashes", zero, flip)
 
-    size = F.size("tokens").cast("long")
+    tokens = F.transform("hashes", lambda word: F.get("levels", word.bitwiseAND(mask)) + word)
     may_differ = F.floor(size * (1 - least).numerator / (1 - least).denominator)
+    half_parity = parity(lambda word: F.shiftrightunsigned(word, 31))
     signature = F.struct(
         *_LINE,
         size.alias("size"),
-        *(parity(half).alias(name) for half, name in enumerate(_PARITIES)),
-        F.slice("tokens", 1, may_differ.cast("int") + 1).alias("prefix"),
+        parity(lambda word: F.lit(1)).alias("parity"),
+        F.when(size > _WORDS_PER_MAP, half_parity).alias("half_parity"),
+        F.slice(F.sort_array(tokens), 1, may_differ.cast("int") + 1).alias("prefix"),
     )
-    tokenized = F.posexplode(F.transform(_lines(), tokens)).alias("line_no", "tokens")
+    line = F.col("line")
+    hashes = F.transform(F.array_distinct(words_of(line)), lambda word: F.hash(word))
     return (
-        docs.select("doc_id", tokenized)
-        .where(size > 0)
-        .groupBy(F.xxhash64("tokens"), F.xxhash64(size, "tokens"))
-        .agg(F.min(signature).alias("line"))
-        .select("line.*")
+        docs.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
+        .where(line.rlike(WORD_CHARACTER))
+        # Behind a generator, the hashes are computed once and the levels aren't copied into rows.
+        .withColumn("hashes", F.explode_outer(F.array(hashes)))
+        .withColumn("levels", _rarity_levels(docs, mask).scalar())
+        .select(F.unhex(F.md5(line)).alias("digest"), signature.alias("signature"))
+        .groupBy("digest")
+        .agg(F.min("signature").alias("first"))
+        .select("first.*")
     )
 
 
@@ -140,16 +135,14 @@ def _similar_to_earlier(docs: DataFrame, lines: DataFrame, least: Fraction) -> D
     One match is enough, so a line first meets only a few early witnesses under each token, and
     more of them only if none matched. A family of near copies thus never pairs up in full.
     """
-    entries = _prefix_entries(lines)
+    entries = lines.select("*", F.posexplode("prefix").alias("place", "token")).drop("prefix")
     heavy = find_heavy_groups(entries, ["token"])
     may_match = _passes_filters(least)
     is_another = _precedes("x", "y") | _precedes("y", "x")
-    with_partner = _join(entries, entries, heavy, may_match & is_another, "left_semi")
-    named = store(with_partner.select(*_LINE).distinct())
-    suspects = _with_words(docs, lines.join(named.rows, list(_LINE), "left_semi"))
-    named.discard()
+    suspects = store(_join(entries, entries, heavy, may_match & is_another, "left_semi"))
+    entries = suspects.rows.drop("_salt")
+    words = _words_of_lines(docs, entries)
 
-    entries = _prefix_entries(suspects.rows)
     longest_list = entries.groupBy("token").count().agg(F.max("count")).first()[0] or 0
     probes, witnesses, found = entries, _FIRST_WITNESSES, []
     while True:
@@ -158,17 +151,15 @@ def _similar_to_earlier(docs: DataFrame, lines: DataFrame, least: Fraction) -> D
         pairs = _join(probes, index, heavy, may_match & _precedes("y", "x"), "inner")
         pairs = pairs.select(*(f"{side}.{name}" for side in "xy" for name in _LINE))
         candidates = store(pairs.toDF(*_LINE, *_EARLIER).distinct())
-        found.append(store(_verified(candidates.rows, suspects.rows, least)))
+        found.append(store(_verified(candidates.rows, words.rows, least)))
         candidates.discard()
         if is_complete:
-            suspects.discard()
-            return read_together(found)
-        probes = _prefix_entries(suspects.rows.join(read_together(found), list(_LINE), "left_anti"))
+            break
+        probes = entries.join(read_together(found), list(_LINE), "left_anti")
         witnesses *= _WITNESS_GROWTH
-
-
-def _prefix_entries(lines: DataFrame) -> DataFrame:
-    return lines.select(*_LINE, "size", *_PARITIES, F.posexplode("prefix").alias("place", "token"))
+    suspects.discard()
+    words.discard()
+    return read_together(found)
 
 
 def _earliest(entries: DataFrame, witnesses: int) -> DataFrame:
@@ -203,10 +194,12 @@ def _passes_filters(least: Fraction) -> Column:
     """Whether lines `x` and `y` can be similar, if the joined token is the first they share."""
     x_size, y_size = F.col("x.size"), F.col("y.size")
     sizes = x_size + y_size
-    unequal_bits = (F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}")) for name in _PARITIES)
+    unequal, in_half = (F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}")) for name in _PARITIES)
+    in_half = F.coalesce(in_half, F.lit(0))
+    unshared_words = F.bit_count(in_half) + F.bit_count(unequal.bitwiseXOR(in_half))
     by_length = F.least(x_size, y_size)
     by_position = F.least(x_size - F.col("x.place"), y_size - F.col("y.place"))
-    by_parity = F.shiftright(sizes - reduce(add, map(F.bit_count, unequal_bits)), 1)
+    by_parity = F.shiftright(sizes - unshared_words, 1)
     length, position, parity = (
         _is_enough(overlap, sizes, least) for overlap in (by_length, by_position, by_parity)
     )
@@ -218,22 +211,21 @@ def _is_enough(overlap: Column, sizes: Column, least: Fraction) -> Column:
     return overlap * (least.numerator + least.denominator) >= sizes * least.numerator
 
 
-def _with_words(docs: DataFrame, lines: DataFrame) -> Saved:
-    """The given lines with their distinct `words`."""
-    described = F.struct(*(name for name in lines.columns if name != "doc_id"))
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(described).alias("wanted"))
+def _words_of_lines(docs: DataFrame, lines: DataFrame) -> Saved:
+    """The distinct `words` of each of the given lines."""
+    wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
 
     def spelled_out(texts: Column) -> Column:
-        def with_words(line: Column) -> Column:
-            return line.withField("words", F.array_distinct(words_of(texts[line["line_no"]])))
+        def with_words(number: Column) -> Column:
+            words = F.array_distinct(words_of(texts[number]))
+            return F.struct(number.alias("line_no"), words.alias("words"))
 
         return F.transform("wanted", with_words)
 
     return store(docs.join(wanted, "doc_id").select("doc_id", F.inline(let(_lines(), spelled_out))))
 
 
-def _verified(candidates: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
-    words = lines.select(*_LINE, "words")
+def _verified(candidates: DataFrame, words: DataFrame, least: Fraction) -> DataFrame:
     sides = [(words, _LINE), (words.toDF(*_EARLIER, "earlier_words"), _EARLIER)]
     overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
     sizes = F.size("words").cast("long") + F.size("earlier_words")

@@ -37,7 +37,7 @@ def crowded_texts() -> list[str]:
     return ["\n".join(sets[at : at + 4]) for at in range(0, len(sets), 4)]
 
 
-@after(lambda spark: lines.dedup_lines(documents_of(spark, crowded_texts()), 0.7, counters=5))
+@after(lambda spark: lines.dedup_lines(documents_of(spark, crowded_texts()), 0.7, counter_bits=2))
 def test_the_join_is_exact_at_another_threshold_and_with_few_counters(outcome):
     expected = without_later_matches(dict(enumerate(crowded_texts())), Fraction(7, 10))
     assert outcome.by_id("text", "n_lines", "n_removed") == expected
