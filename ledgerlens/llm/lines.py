@@ -50,7 +50,9 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 20)
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     docs = one_per_id(docs)
-    firsts = store(_distinct_lines(docs, (1 << counter_bits) - 1, least))
+    hashed = store(_distinct_lines(docs))
+    firsts = store(_signatures(hashed.rows, (1 << counter_bits) - 1, least))
+    hashed.discard()
     similar = _similar_to_earlier(docs, firsts.rows, least)
     staying = firsts.rows.select(*_LINE).join(similar, list(_LINE), "left_anti")
     per_doc = store(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying")))
@@ -77,20 +79,36 @@ def _rewrite(lines: Column, staying: Column) -> Column:
     return let(F.filter(numbers, lambda number: ~lines[number].rlike(WORD_CHARACTER)), outcome)
 
 
-def _rarity_levels(docs: DataFrame, mask: int) -> DataFrame:
-    """One row with an array `levels`: for each counter, the logarithm of how often words hit it."""
-    words = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
-    hits = words.select(F.hash("word").bitwiseAND(mask).alias("counter"))
-    once_each = docs.sparkSession.range(mask + 1).select(F.col("id").cast("int"))
-    counted = hits.union(once_each).groupBy("counter").count()
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """The earliest copy of each line, with one of its `hashes` for each distinct word."""
+    line = F.col("line")
+    hashes = F.transform(F.array_distinct(words_of(line)), lambda word: F.hash(word))
+    return (
+        docs.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
+        .where(line.rlike(WORD_CHARACTER))
+        .select(
+            F.xxhash64(line).alias("digest"),
+            F.xxhash64(F.lit(1), line).alias("second_digest"),
+            F.struct(*_LINE, hashes.alias("hashes")).alias("copy"),
+        )
+        .groupBy("digest", "second_digest")
+        .agg(F.min("copy").alias("first"))
+        .select("first.*")
+    )
+
+
+def _rarity_levels(lines: DataFrame, mask: int) -> DataFrame:
+    """One row with an array: for each counter, the logarithm of how many lines' words hit it."""
+    hits = lines.select(F.explode("hashes").alias("word")).select(F.col("word").bitwiseAND(mask))
+    once_each = lines.sparkSession.range(mask + 1).select(F.col("id").cast("int"))
+    counted = hits.union(once_each).toDF("counter").groupBy("counter").count()
     packed = F.col("counter").cast("long") * 256 + F.floor(3 * F.log2("count"))
     in_order = F.sort_array(F.collect_list(packed))
-    levels = F.transform(in_order, lambda each: F.shiftleft(each % 256, 32)).alias("levels")
-    return counted.agg(levels)
+    return counted.agg(F.transform(in_order, lambda each: F.shiftleft(each % 256, 32)))
 
 
-def _distinct_lines(docs: DataFrame, mask: int, least: Fraction) -> DataFrame:
-    """The earliest copy of each line, with its `size`, `prefix` and parity maps.
+def _signatures(lines: DataFrame, mask: int, least: Fraction) -> DataFrame:
+    """Each line's `size`, `prefix` and parity maps.
 
     A word's token is its level above its hash, so tokens sort from rare to common. Words that share
     a token only add candidates. Each word flips one bit of `parity`, and in longer lines half of
@@ -104,28 +122,19 @@ def _distinct_lines(docs: DataFrame, mask: int, least: Fraction) -> DataFrame:
 
         return F.aggregate("hashes", zero, flip)
 
-    tokens = F.transform("hashes", lambda word: F.get("levels", word.bitwiseAND(mask)) + word)
+    def token(word: Column) -> Column:
+        return F.coalesce(F.get("levels", word.bitwiseAND(mask)), zero) + word
+
+    tokens = F.sort_array(F.transform("hashes", token))
     may_differ = F.floor(size * (1 - least).numerator / (1 - least).denominator)
     half_parity = parity(lambda word: F.shiftrightunsigned(word, 31))
-    signature = F.struct(
+    # Used just once, the subquery moves into the lookup instead of being copied into every row.
+    return lines.withColumn("levels", _rarity_levels(lines, mask).scalar()).select(
         *_LINE,
         size.alias("size"),
         parity(lambda word: F.lit(1)).alias("parity"),
         F.when(size > _WORDS_PER_MAP, half_parity).alias("half_parity"),
-        F.slice(F.sort_array(tokens), 1, may_differ.cast("int") + 1).alias("prefix"),
-    )
-    line = F.col("line")
-    hashes = F.transform(F.array_distinct(words_of(line)), lambda word: F.hash(word))
-    return (
-        docs.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
-        .where(line.rlike(WORD_CHARACTER))
-        # Behind a generator, the hashes are computed once and the levels aren't copied into rows.
-        .withColumn("hashes", F.explode_outer(F.array(hashes)))
-        .withColumn("levels", _rarity_levels(docs, mask).scalar())
-        .select(F.unhex(F.md5(line)).alias("digest"), signature.alias("signature"))
-        .groupBy("digest")
-        .agg(F.min("signature").alias("first"))
-        .select("first.*")
+        F.slice(tokens, 1, may_differ.cast("int") + 1).alias("prefix"),
     )
 
 
