@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import bucket_of, span_of, tick_of
+from ledgerlens.functions.clock import DAY, bucket_of, each_bucket, span_of, tick_of
 from ledgerlens.functions.labels import is_flagged
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.model import PATTERN_IDS, Ledger
@@ -13,22 +13,34 @@ from ledgerlens.operators.flows import ACCOUNT_PAIR, activity, sides
 from ledgerlens.plans.components import connected_components
 from ledgerlens.plans.running import ledger_order, running
 from ledgerlens.plans.scratch import materialize
+from ledgerlens.plans.sizing import in_full_files
 from ledgerlens.plans.skew import lookup, with_group_totals
 
 _SHOWN = ("transaction_id", "txn_time", *ACCOUNT_PAIR, "amount_sent", "currency_sent")
 
+# At a busy account, transfers are related only if this many times closer than is usual there.
+_CLOSER_THAN_USUAL = 4
+_NO_LABEL = -1
 
-def rebuild_attempts(ledger: Ledger, gap_hours: float = 48) -> DataFrame:
+
+def rebuild_attempts(ledger: Ledger, gap_hours: float = 48, busy_days: int = 7) -> DataFrame:
     """Every flagged transfer with its attempt, which is named after its smallest transfer id.
 
-    Transfers belong together when they have the same label, or both none, and touch the same
-    account at most `gap_hours` apart. `pattern_id` and `pattern_name` are read from who pays
-    whom in the attempt, and are RANDOM where no outline fits. They can differ from `label`, the
-    transfer's stored pattern. `position` counts an attempt's transfers in the order of time.
+    Transfers belong together when they have the same label and touch the same account at most
+    `gap_hours` apart. An account with flagged transfers on more than `busy_days` days would chain
+    unrelated ones, so there the gap must also be short for that account. An unclassified transfer
+    takes the label of the nearest labelled one within the gap at an account that isn't busy.
+
+    `pattern_id` and `pattern_name` are read from who pays whom in the attempt. They are RANDOM
+    where no outline fits, and null where only one pair of accounts is involved. They can differ
+    from `label`, the stored pattern. `position` counts an attempt's transfers in the order of time.
     """
-    label = F.col("pattern_id").alias("label")
+    gap, label = span_of(gap_hours), F.col("pattern_id").alias("label")
     flagged = ledger.transfers.where(is_flagged()).select(*_SHOWN, label)
-    groups = connected_components(materialize(_neighbours(flagged, span_of(gap_hours))))
+    flagged = materialize(in_full_files(flagged))
+    busy = materialize(_busy_accounts(flagged, busy_days))
+    labelled = materialize(_with_nearest_label(flagged, busy, gap))
+    groups = connected_components(materialize(_neighbours(labelled, busy, gap)))
     grouped = flagged.join(groups.toDF("transaction_id", "group"), "transaction_id", "left")
     members = materialize(
         with_group_totals(
@@ -40,22 +52,60 @@ def rebuild_attempts(ledger: Ledger, gap_hours: float = 48) -> DataFrame:
     )
     timed = members.withColumn("tick", tick_of("txn_time"))
     listed = running(timed, ["attempt_id"], ledger_order(), position=(F.sum, F.lit(1)))
-    shapes = lookup(materialize(_shapes(members)), ledger.laundering_patterns, ["pattern_id"], "left")
+    shapes = materialize(_shapes(members))
+    shapes = lookup(shapes, ledger.laundering_patterns, ["pattern_id"], "left")
     return lookup(materialize(listed), materialize(shapes), ["attempt_id"]).select(
         "attempt_id", "pattern_id", "pattern_name", "transfer_count", "position", *_SHOWN, "label"
     )
 
 
-def _neighbours(flagged: DataFrame, gap: int) -> DataFrame:
+def _busy_accounts(flagged: DataFrame, busy_days: int) -> DataFrame:
+    """Each busy account with the length of the `period` over which its flagged transfers lie."""
+    days = activity(flagged).select("account_id", bucket_of("tick", DAY).alias("day")).distinct()
+    period = ((F.max("day") - F.min("day") + 1) * DAY).alias("period")
+    spread = days.groupBy("account_id").agg(F.count("*").alias("days"), period)
+    return spread.where(F.col("days") > busy_days).drop("days")
+
+
+def _with_nearest_label(flagged: DataFrame, busy: DataFrame, gap: int) -> DataFrame:
+    """The transfers, with a neighbour's label for those that have none."""
+    tick, label = F.col("tick"), F.col("label")
+    touches = activity(flagged).select("account_id", "tick", "transaction_id", "label")
+    visits = (
+        touches.where(label.isNotNull())
+        .groupBy("account_id", bucket_of(tick, gap).alias("bucket"), label.alias("near_label"))
+        .agg(F.min(tick).alias("first"), F.max(tick).alias("last"))
+        .join(busy, "account_id", "left_anti")
+    )
+    within_reach = each_bucket(tick - gap, tick + gap, gap)
+    asking = touches.where(label.isNull()).withColumn("bucket", within_reach)
+    distance = F.greatest(F.col("first") - tick, tick - F.col("last"), F.lit(0))
+    nearest = (
+        lookup(asking, visits, ["account_id", "bucket"])
+        .where(distance <= gap)
+        .groupBy("transaction_id")
+        .agg(F.min(F.struct(distance, "near_label"))["near_label"].alias("near_label"))
+    )
+    joined = flagged.join(nearest, "transaction_id", "left")
+    return joined.withColumn("label", F.coalesce(label, "near_label", F.lit(_NO_LABEL)))
+
+
+def _neighbours(flagged: DataFrame, busy: DataFrame, gap: int) -> DataFrame:
     """Few edges between transfer ids that connect exactly the transfers that belong together.
 
     Within a bucket as wide as the gap, an account's transfers all hang on one of them, and that
     one hangs on the bucket before if the silence between the two is short enough.
     """
     visit = ["account_id", "label", "bucket"]
-    touches = activity(flagged).withColumn("bucket", bucket_of("tick", gap))
+    short = F.ceil(F.col("period") / (_CLOSER_THAN_USUAL * F.col("count"))).alias("gap")
+    traffic = activity(flagged).groupBy(*visit[:2]).count().join(busy, "account_id")
+    touches = (
+        lookup(activity(flagged), materialize(traffic.select(*visit[:2], short)), visit[:2], "left")
+        .withColumn("gap", F.least("gap", F.lit(gap)))
+        .withColumn("bucket", F.expr("tick div gap"))
+    )
     anchored = with_group_totals(
-        touches.select(*visit, "tick", "transaction_id"),
+        touches.select(*visit, "gap", "tick", "transaction_id"),
         visit,
         anchor=F.min("transaction_id"),
         first=F.min("tick"),
@@ -63,7 +113,7 @@ def _neighbours(flagged: DataFrame, gap: int) -> DataFrame:
     )
     anchored = materialize(anchored)
     in_order = Window.partitionBy("account_id", "label").orderBy("bucket")
-    follows = F.col("first") - F.lag("last").over(in_order) <= gap
+    follows = F.col("first") - F.lag("last").over(in_order) <= F.col("gap")
     bridges = anchored.where("transaction_id = anchor").select(
         "anchor", F.when(follows, F.lag("anchor").over(in_order))
     )
@@ -95,7 +145,7 @@ def _shapes(members: DataFrame) -> DataFrame:
 
 
 def _shape() -> Column:
-    """The first pattern whose outline fits an attempt's counts."""
+    """The first pattern whose outline fits an attempt's counts; a single link has none."""
     scatters, gathers = F.col("widest_out") > 1, F.col("widest_in") > 1
     origins, middles, targets = F.col("origins"), F.col("middles"), F.col("targets")
     is_star = F.col("busiest") == F.col("links")
@@ -110,4 +160,5 @@ def _shape() -> Column:
         "STACK": is_meshed & (origins > 1) & (targets > 1),
         "RANDOM": F.lit(True),
     }
-    return F.coalesce(*(F.when(fits, PATTERN_IDS[name]) for name, fits in outlines.items()))
+    fitting = [F.when(fits, PATTERN_IDS[name]) for name, fits in outlines.items()]
+    return F.when(F.col("links") > 1, F.coalesce(*fitting))

@@ -46,14 +46,17 @@ def illicit_exposure(transfers: DataFrame, steps: int = 20, damping: float = 0.8
 
     # Emptying a full pool yields the start scores, so that is one step more.
     pool = transfers.sparkSession.range(_POOL, 0, numPartitions=1).toDF("node")
-    scores = pool.withColumn("score", F.lit(1.0))
+    scores, saved = pool.withColumn("score", F.lit(1.0)), None
     with repeated_lookup(_transitions(links, accounts, damping), ["node"]) as transitions_of:
         for step in range(steps + 1):
             flows = transitions_of(scores.hint("shuffle_hash"))
             passed = F.sum(F.col("score") * F.col("share"))
             scores = flows.groupBy(F.col("target").alias("node")).agg(passed.alias("score"))
             if step == steps or (step and step % _STEPS_PER_CHECKPOINT == 0):
-                scores = materialize(scores)
+                previous, saved = saved, Saved(scores)
+                scores = saved.rows
+                if previous:
+                    previous.discard()
     exposure = F.coalesce("score", F.lit(0.0)).alias("exposure")
     return accounts.rows.join(scores, "node", "left").select(*shown, exposure)
 

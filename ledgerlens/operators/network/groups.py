@@ -47,13 +47,13 @@ def circular_flow_groups(transfers: DataFrame) -> DataFrame:
     )
 
 
-def communities(transfers: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def communities(transfers: DataFrame, min_gain: float = 0.0) -> DataFrame:
     """Split the accounts into communities that mostly trade among themselves.
 
     Every account starts alone. In each pass every community picks the neighbour with which a
     merger would raise modularity most, and all the picks are merged at once, as in affinity
     clustering (Bateni and others, 2017). A pass that lowers modularity is undone, and one that
-    raises it by less than `min_gain` is the last.
+    raises it by no more than `min_gain` is the last.
     """
     dealings = transfers.where(changes_hands()).groupBy(*_unordered(*ACCOUNT_PAIR))
     ties = materialize(

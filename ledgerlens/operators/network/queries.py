@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.detectors.timing import rapid_movement
-from ledgerlens.operators.network import attempts, exposure, groups, taint, tracing
+from ledgerlens.operators.network import attempts, exposure, funding, groups, taint, tracing
 from ledgerlens.sources.tables import open_ledger, open_transfers
 
 
@@ -53,3 +53,8 @@ def tainted_balance_shares(spark: SparkSession, folder: str) -> DataFrame:
 def group_transfers_into_attempts(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged transfers grouped into laundering attempts, each with its shape."""
     return attempts.rebuild_attempts(open_ledger(spark, folder))
+
+
+def match_source_of_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier receipts that funded each payment, oldest money first."""
+    return funding.sources_of_funds(open_transfers(spark, folder))

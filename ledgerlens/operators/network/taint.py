@@ -11,7 +11,8 @@ The model:
   other currency has a purse of its own.
 
 Balances don't depend on taint, so they are worked out once. Taint is linear, so it is then pushed
-forward one hop per pass, with a running sum doing the mixing within each purse.
+forward one hop per pass, through just the purses that the hop before reached. A running sum does
+the mixing within each purse.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ from ledgerlens.functions.labels import is_illicit
 from ledgerlens.operators.exchange import BASE_CURRENCY, conversion_rates
 from ledgerlens.operators.flows import movements, sides
 from ledgerlens.plans.frames import union_all
-from ledgerlens.plans.running import ledger_order, running, running_unsplit
+from ledgerlens.plans.running import ledger_order, running, running_around, running_unsplit
 from ledgerlens.plans.scratch import Saved, materialize, read_together
-from ledgerlens.plans.skew import find_heavy_groups, lookup
+from ledgerlens.plans.skew import find_heavy_groups, lookup, repeated_lookup
 
 _PURSE = ("account_id", "currency")
 _ORDER = ("tick", "transaction_id")
@@ -37,14 +38,15 @@ _RECEIPT = (*_PURSE, "era", "decay", "remains")
 # arrived two bands earlier has shrunk to less than e**-200 of itself.
 _BAND = 200.0
 
+# Taint that a single payment would carry is dropped below a millionth of a cent.
+_LEAST_CENTS = 1e-6
 
-def tainted_balances(
-    transfers: DataFrame, base: str = BASE_CURRENCY, tolerance: float = 0.001
-) -> DataFrame:
+
+def tainted_balances(transfers: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Per account and purse: what it received and still holds, and how much of each is tainted.
 
     Only positive amounts that move between two accounts at a known time count. Taint is followed
-    until less than `tolerance` of the illicit money is still moving, so figures can be that low.
+    until no purse gains any, so the figures are those of replaying the ledger in order.
     """
     entries = materialize(_entries(transfers, base))
     receipts = entries.where(~F.col("is_sent"))
@@ -55,11 +57,14 @@ def tainted_balances(
         .join(onward, "transaction_id")
     )
 
-    moving = F.coalesce(F.sum("taint"), F.lit(0.0))
     seeds = receipts.where("is_illicit").select(*_RECEIPT, *_ORDER, F.col("cents").alias("taint"))
-    hops = [Saved(seeds, moving=moving)]
-    while hops[-1].metrics["moving"] > tolerance * hops[0].metrics["moving"]:
-        hops.append(Saved(_pass_on(hops[-1].rows, payments), moving=moving))
+    hops = [Saved(seeds)]
+    accumulate = running_around(find_heavy_groups(entries, _PURSE))
+    with repeated_lookup(payments, _PURSE) as payments_of:
+        while hops[-1].count:
+            reached = hops[-1].rows.groupBy(*_PURSE).agg(F.min("tick").alias("since"))
+            later = payments_of(reached).where("tick >= since").select(*payments.columns)
+            hops.append(Saved(_pass_on(hops[-1].rows, later, accumulate)))
 
     def money(cents: Column) -> Column:
         return F.coalesce(cents / 100, F.lit(0.0))
@@ -139,7 +144,9 @@ def _with_state(entries: DataFrame, accumulate: Callable[..., DataFrame]) -> Dat
     )
 
 
-def _pass_on(tainted: DataFrame, payments: DataFrame) -> DataFrame:
+def _pass_on(
+    tainted: DataFrame, payments: DataFrame, accumulate: Callable[..., DataFrame]
+) -> DataFrame:
     """The taint that later clean payments carry from these receipts to their own recipients."""
     own_band = F.floor(F.col("decay") / _BAND)
     growth = F.exp(F.col("decay") - F.col("band") * _BAND)
@@ -149,10 +156,10 @@ def _pass_on(tainted: DataFrame, payments: DataFrame) -> DataFrame:
             payments.withColumn("band", own_band),
         ]
     )
-    mixed = running(
+    mixed = accumulate(
         timeline, [*_PURSE, "era", "band"], ledger_order(), held=(F.sum, F.col("taint") * growth)
     )
     carried = F.col("held") / growth * F.col("portion") * F.col("receipt.cents")
-    return mixed.where(carried > 0).select(
+    return mixed.where(carried >= _LEAST_CENTS).select(
         *(f"receipt.{name}" for name in _RECEIPT), *_ORDER, carried.alias("taint")
     )

@@ -45,7 +45,8 @@ def pass_through_chains(transfers: DataFrame, rapid_movements: DataFrame) -> Dat
     ends = state.rows.join(continued, "transaction_id", "left_anti").join(
         last.toDF("transaction_id", "final_account", "end_time"), "transaction_id"
     )
-    return ends.join(first.toDF("ancestor", "origin_account", "start_time"), "ancestor").select(
+    origins = first.toDF("ancestor", "origin_account", "start_time")
+    return lookup(materialize(ends), origins, ["ancestor"]).select(
         F.col("transaction_id").alias("last_id"),
         F.col("ancestor").alias("first_id"),
         (F.col("steps") + 1).alias("hops"),

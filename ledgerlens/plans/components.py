@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import graph_tasks
 from ledgerlens.plans.frames import one_row_each, record, union_all
-from ledgerlens.plans.scratch import Saved, materialize
+from ledgerlens.plans.scratch import Saved, discarding_intermediates, materialize, read_together
 from ledgerlens.plans.sizing import max_group_rows
 from ledgerlens.plans.skew import lookup, lookup_each, repeated_lookup
 
@@ -43,9 +43,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     kind = edges.schema["a"].dataType.simpleString()
     limit = _EDGES_PER_ROW * max_group_rows(edges.sparkSession)
-    edges, labels = edges.select("a", "b"), None
+    edges, labels, outdated = edges.select("a", "b"), None, []
     for seed in count():
-        leaders = materialize(
+        leaders = Saved(
             both_ways(edges)
             .hint("rebalance", "a")
             .withColumns({f"{end}_priority": F.xxhash64(F.lit(str(seed)), end) for end in "ab"})
@@ -56,11 +56,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("vertex")
             .agg(F.min_by("leader", "priority").alias("component"))
         )
-        labels = leaders if labels is None else materialize(relabel(labels, leaders, "component"))
-        remaining = Saved(relabel(edges, leaders, "a", "b").where("a <> b").distinct())
+        remaining = Saved(relabel(edges, leaders.rows, "a", "b").where("a <> b").distinct())
+        if labels:
+            outdated += [labels, leaders]
+        labels = Saved(relabel(labels.rows, leaders.rows, "component")) if labels else leaders
+        for table in outdated:
+            table.discard()
         if not remaining.count:
-            return labels
-        edges = remaining.rows
+            return labels.rows
+        edges, outdated = remaining.rows, [remaining]
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -68,34 +72,38 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
     Vertices on no cycle are alone in their component or left out.
 
-    The graph is divided until each piece is counted to fit a task, which then solves it (Slota,
-    Rajamanickam and Madduri, 2014). To divide a piece, every vertex learns its first ancestor
-    and first descendant in a random order. A component's vertices agree on both, and where the
-    two are the same vertex, they are exactly its component.
+    Each pass trims the vertices that lack an edge in or out. Every other vertex then learns its
+    first ancestor and first descendant in a random order (Slota, Rajamanickam and Madduri, 2014).
+    Where the two are the same vertex, that is its component. The rest can share a component only
+    if they agree on both, so only the edges between such vertices go into the next pass.
     """
-    scope, kind = (edges.schema[name].dataType.simpleString() for name in ("scope", "a"))
-    schema = f"scope {scope}, vertex {kind}, component {kind}"
-    limit = _EDGES_PER_ROW * max_group_rows(edges.sparkSession)
-    piece = ["scope", "piece"]
-    edges, found = edges.select("scope", "a", "b", F.lit(0).alias("piece")), []
+    remaining, found = Saved(edges.select("scope", "a", "b")), []
+    is_closed = F.col("ancestor") == F.col("descendant")
     for seed in count():
-        edges = materialize(edges)
-        oversized = Saved(edges.groupBy(*piece).count().where(F.col("count") > limit))
-        small = lookup(edges, oversized.rows, piece, "left_anti").groupBy(*piece)
-        found.append(small.applyInArrow(graph_tasks.label_circuits, schema))
-        if not oversized.count:
-            return union_all(found)
-
-        large = lookup(edges, oversized.rows, piece, "left_semi").select("scope", "a", "b")
-        colours = _first_relatives(large, seed)
-        is_closed = F.col("ancestor") == F.col("descendant")
-        closed = colours.where(is_closed).withColumnRenamed("ancestor", "component")
-        found.append(closed.drop("descendant"))
-        colour = F.xxhash64("ancestor", "descendant")
-        pieces = colours.where(~is_closed).select("scope", "vertex", colour)
-        ends = [(pieces.toDF("scope", end, f"{end}_piece"), ["scope", end]) for end in "ab"]
-        within = lookup_each(large, ends).where("a_piece = b_piece")
-        edges = within.select(*large.columns, F.col("a_piece").alias("piece"))
+        with discarding_intermediates() as keep:
+            core = materialize(_within(remaining.rows, _passed_through(remaining.rows)))
+            remaining.discard()
+            colours = _first_relatives(core, seed)
+            closed = colours.where(is_closed).withColumnRenamed("ancestor", "component")
+            found.append(keep(Saved(closed.drop("descendant"))))
+            colour = F.xxhash64("ancestor", "descendant")
+            pieces = colours.where(~is_closed).select("scope", "vertex", colour)
+            remaining = keep(Saved(_within(core, pieces)))
+        if not remaining.count:
+            return read_together(found)
+
+
+def _passed_through(edges: DataFrame) -> DataFrame:
+    """The vertices with an edge in and an edge out, all as one piece."""
+    ends = edges.select("scope", F.posexplode(F.array("a", "b")).alias("end", "vertex"))
+    is_both = (F.min("end") < F.max("end")).alias("is_both")
+    return materialize(ends.groupBy("scope", "vertex").agg(is_both).where("is_both"))
+
+
+def _within(edges: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The edges whose ends have the same piece in a table of scope, vertex and piece."""
+    ends = [(pieces.toDF("scope", end, f"{end}_piece"), ["scope", end]) for end in "ab"]
+    return lookup_each(edges, ends).where("a_piece = b_piece").select(*edges.columns)
 
 
 def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:

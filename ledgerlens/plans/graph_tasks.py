@@ -27,21 +27,6 @@ def elect_leaders(batches: Iterable[pa.RecordBatch], max_edges: int) -> Iterator
         )
 
 
-def label_circuits(edges: pa.Table) -> pa.Table:
-    """Give each vertex of one `scope` a `component`, shared where each can reach the other."""
-    vertices, a, b = _encode(edges)
-    finished = [vertex for vertex, _ in _depth_first(a, b, range(len(vertices)))]
-    # Kosaraju: searched backward in reverse order of finishing, each tree is one component.
-    members, roots = zip(*_depth_first(b, a, finished[::-1]))
-    return pa.table(
-        {
-            "scope": pa.repeat(edges["scope"][0], len(vertices)),
-            "vertex": vertices.take(pa.array(members)),
-            "component": vertices.take(pa.array(roots)),
-        }
-    )
-
-
 def _in_portions(batches: Iterable[pa.RecordBatch], max_rows: int) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:
@@ -69,24 +54,3 @@ def smallest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
         while (root[root] != root).any():
             root = root[root]
     return root
-
-
-def _depth_first(tails: np.ndarray, heads: np.ndarray, starts) -> Iterator[tuple[int, int]]:
-    """Every vertex as its search finishes, with the start that found it; `starts` lists all."""
-    order = np.argsort(tails)
-    successors = heads[order].tolist()
-    bounds = np.searchsorted(tails[order], np.arange(len(starts) + 1)).tolist()
-    cursor, seen = bounds[:-1], [False] * len(starts)
-    for start in starts:
-        path = [] if seen[start] else [start]
-        seen[start] = True
-        while path:
-            vertex = path[-1]
-            if cursor[vertex] == bounds[vertex + 1]:
-                yield path.pop(), start
-                continue
-            successor = successors[cursor[vertex]]
-            cursor[vertex] += 1
-            if not seen[successor]:
-                seen[successor] = True
-                path.append(successor)

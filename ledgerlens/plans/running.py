@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import MINUTE, bucket_of, moment
-from ledgerlens.plans.skew import find_heavy_groups
+from ledgerlens.plans.skew import HeavyGroups, find_heavy_groups
 
 SLICE_ROWS = 1 << 16
 
@@ -80,10 +81,21 @@ def running(
     A heavy group is cut into the order's slices. Each slice is reduced to one row, the aggregate
     runs over those rows, and every slice then starts from what the slices before it carry in.
     """
-    heavy = find_heavy_groups(rows, keys)
-    if heavy is None:
-        return running_unsplit(rows, keys, order, **accumulators)
+    return running_around(find_heavy_groups(rows, keys))(rows, keys, order, **accumulators)
 
+
+def running_around(heavy: HeavyGroups | None) -> Callable[..., DataFrame]:
+    """`running` for heavy groups that are known already, so that several passes look only once."""
+    return partial(_running_sliced, heavy) if heavy else running_unsplit
+
+
+def _running_sliced(
+    heavy: HeavyGroups,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    **accumulators: Accumulator,
+) -> DataFrame:
     aggregates = {name: combine(F.col(name)) for name, (combine, _) in accumulators.items()}
     values = {name: value for name, (_, value) in accumulators.items()}
     rows = rows.withColumns({**values, "_slice": F.when(heavy.test, order.slice_key)})

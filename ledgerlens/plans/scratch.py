@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from ledgerlens.sources.folders import Folder
 _CHOOSING_ROOT = threading.Lock()
 _MAX_LEVEL_FOLDERS = 16
 _MADE_IN_BLOCK: ContextVar[list[Saved]] = ContextVar("made_in_block")
+_ROW_COUNTS: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -79,7 +81,7 @@ class Saved:
         frame.observe(observation, F.count("*").alias("count"), *named).write.parquet(self.path)
         self._folder.remove_at_exit()
         self.rows = spark.read.schema(frame.schema).parquet(self.path)
-        self._observation = observation
+        self._observation = _ROW_COUNTS[self.rows] = observation
         _MADE_IN_BLOCK.get([]).append(self)
 
     @property
@@ -150,3 +152,8 @@ class Levels:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once and return its stored copy."""
     return Saved(frame).rows
+
+
+def is_counted_within(frame: DataFrame, limit: int) -> bool:
+    """Whether this is a saved table that was counted to have `limit` rows or fewer."""
+    return frame in _ROW_COUNTS and _ROW_COUNTS[frame].get["count"] <= limit

@@ -55,9 +55,10 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     This reads `rows` once more, so pass a scan or a stored table. A stream isn't sampled: its
     micro-batches have a bounded size.
     """
-    if rows.isStreaming:
+    allowed = max_group_rows(rows.sparkSession)
+    if rows.isStreaming or is_counted_within(rows, allowed):
         return None
-    fraction = min(1.0, _SAMPLE_HITS / max_group_rows(rows.sparkSession))
+    fraction = min(1.0, _SAMPLE_HITS / allowed)
     sample = rows.select(*keys).sample(fraction=fraction, seed=0)
     return heavy_among(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count")), keys)
 
