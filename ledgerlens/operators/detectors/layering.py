@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import bucket_of, moment, span_of, time_at, week_start
+from ledgerlens.functions.clock import (
+    SPANS_PER_WIDE_BUCKET,
+    bucket_of,
+    each_bucket,
+    moment,
+    span_of,
+    time_at,
+    week_start,
+)
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.operators.flows import ACCOUNT_PAIR, movements, sides
 from ledgerlens.plans import overlap
@@ -139,16 +147,19 @@ def scatter_gather(transfers: DataFrame, hours: float = 72, min_go_betweens: int
 def _routes(moves: DataFrame, span: int, at_least: int) -> DataFrame:
     """Origin, go-between and target, for the pairs that could have enough go-betweens.
 
-    Go-betweens are what an origin's set of recipients shares with a target's set of senders.
+    Go-betweens are what an origin's set of recipients shares with a target's set of senders. The
+    two meet only in a period in which one paid the go-between and the other was paid soon after.
     """
-    links = moves.groupBy(*ACCOUNT_PAIR).agg(
-        F.min("tick").alias("first"), F.max("tick").alias("last")
-    )
+    periods = each_bucket(F.col("tick") - span, F.col("tick"), SPANS_PER_WIDE_BUCKET * span)
+    times = F.min("tick").alias("first"), F.max("tick").alias("last")
+    by_pair = moves.withColumn("period", periods).groupBy(*ACCOUNT_PAIR)
+    links = by_pair.agg(*times, F.collect_set("period").alias("periods"))
     dealings = sides(links).select(
         F.struct("is_sent", "account_id").alias("owner"),
         F.col("counterparty").alias("item"),
         "first",
         "last",
+        "periods",
     )
     members = overlap.rank_items(dealings, [], at_least)
     rare = members.where(F.col("rank") >= at_least)
@@ -159,10 +170,11 @@ def _routes(moves: DataFrame, span: int, at_least: int) -> DataFrame:
             "holders",
             overlap.set_key().alias(name),
             F.struct("first", "last").alias(f"{name}_times"),
+            F.explode("periods").alias("period"),
         )
 
     pairs = (
-        overlap.meet_at_items(end("origin", True), end("target", False), ["item"])
+        overlap.meet_at_items(end("origin", True), end("target", False), ["item", "period"])
         .where(F.col("origin.owner.account_id") != F.col("target.owner.account_id"))
         .where(F.col("origin_times.first") <= F.col("target_times.last"))
         .where(F.col("target_times.first") - F.col("origin_times.last") <= span)
