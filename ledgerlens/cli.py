@@ -9,11 +9,22 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.jobs import loading, publishing, relabelling, screening
+from ledgerlens.jobs import (
+    archiving,
+    compaction,
+    loading,
+    publishing,
+    relabelling,
+    repairing,
+    requests,
+    screening,
+)
+from ledgerlens.jobs.register import FileRegister
 from ledgerlens.operators.casework import queries as casework
 from ledgerlens.operators.detectors import queries as detectors
 from ledgerlens.operators.detectors.risk import DEFAULT_POLICY, RiskPolicy
@@ -70,6 +81,35 @@ def _relabel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return relabelling.relabel(LedgerStore(spark, args.ledger))
 
 
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List what each delivered file held and added."""
+    return FileRegister(LedgerStore(spark, args.ledger)).read()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge small batches of transfers, and print the folders that are no longer needed."""
+    for folder in compaction.compact(LedgerStore(spark, args.ledger), args.target_rows):
+        print(folder)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Remove repeated transfers and mend every foreign key."""
+    return repairing.repair(LedgerStore(spark, args.ledger))
+
+
+def _close(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move the transfers before a day to an archive and carry their balances forward."""
+    store = LedgerStore(spark, args.ledger)
+    archiving.close_period(store, args.archive, args.day)
+    return archiving.balances(store)
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a CSV file of requests: report, request_id, account_id, first_day, last_day."""
+    asked = spark.read.csv(args.requests, requests.REQUEST_SCHEMA, header=True, mode="FAILFAST")
+    requests.answer_requests(open_ledger(spark, args.ledger), asked, args.output)
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the ten standard reports."""
     published = publishing.publish_reports(open_ledger(spark, args.ledger), args.output)
@@ -143,6 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--label", help="a name for this load, to load the same files again")
     command(_import, "tables", "ledger")
     command(_relabel, "ledger")
+    command(_files, "ledger")
+    compact = command(_compact, "ledger")
+    compact.add_argument("--target-rows", type=int, default=compaction.DEFAULT_TARGET_ROWS)
+    command(_repair, "ledger")
+    command(_close, "ledger", "archive").add_argument("day", type=date.fromisoformat)
+    command(_requests, "ledger", "requests", "output")
     command(_reports, "ledger", "output")
     command(_role_reports, "ledger", "output")
     detect = command(_detect, "ledger", "output")

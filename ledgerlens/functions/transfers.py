@@ -30,8 +30,9 @@ def type_of_transaction() -> Column:
 
 
 def transaction_status() -> Column:
-    """The status that the sender sees."""
-    return F.when(is_illicit(), "Under Review").otherwise("Completed")
+    """The status that the sender sees. It ignores the label, which would warn a suspect."""
+    is_booked = F.col("txn_time").isNotNull() & F.col("amount_received").isNotNull()
+    return F.when(is_booked, "Completed").otherwise("Pending")
 
 
 def legal_status() -> Column:

@@ -1,6 +1,7 @@
 """What the jobs return, in DuckDB SQL."""
 
 from ledgerlens.operators.detectors.duckdb_sql import ACCOUNTS_BY_DETECTOR, RISK_SCORES
+from ledgerlens.operators.duckdb_sql import SIDES
 from ledgerlens.operators.ingest.duckdb_sql import (
     ACCEPTED_LINES,
     DELIVERED_BANK_IDS,
@@ -10,6 +11,7 @@ from ledgerlens.operators.ingest.duckdb_sql import (
     PATTERN_LINKS,
     VALUES,
 )
+from ledgerlens.operators.quality.duckdb_sql import REPEATED_TRANSFERS
 from ledgerlens.operators.reports import duckdb_sql as reports
 from ledgerlens.operators.views import duckdb_sql as views
 
@@ -164,3 +166,41 @@ SELECT account_id, b.risk_score IS NULL AS is_new, coalesce(b.risk_score, 0) AS
        a.risk_score AS score_after
 FROM rescored a LEFT JOIN ({RISK_SCORES}) b USING (account_id) WHERE score_before <> score_after
 """
+
+REPAIR_LOG = f"""
+WITH copies AS ({REPEATED_TRANSFERS}),
+links AS (
+    SELECT DISTINCT transaction_id || '>' || pattern_id AS row_key, original_id,
+           transaction_id IN (SELECT transaction_id FROM transfers)
+           AND pattern_id IN (SELECT pattern_id FROM laundering_patterns) AS holds
+    FROM transfer_patterns LEFT JOIN copies USING (transaction_id)
+),
+ends AS (
+    SELECT source_account AS account_id, source_bank AS bank_id FROM transfers
+    UNION SELECT dest_account, dest_bank FROM transfers
+)
+SELECT 'drop_copy' AS action, transaction_id::VARCHAR AS row_key, original_id::VARCHAR AS new_value
+FROM copies
+UNION ALL
+SELECT 'clear_label', transaction_id::VARCHAR, NULL
+FROM transfers ANTI JOIN copies USING (transaction_id)
+ANTI JOIN laundering_patterns USING (pattern_id) WHERE pattern_id <> 10
+UNION ALL SELECT 'drop_link', row_key, NULL FROM links WHERE NOT holds
+UNION ALL
+SELECT 'move_link', row_key, original_id::VARCHAR FROM links WHERE holds AND original_id IS NOT NULL
+UNION ALL
+SELECT 'add_account', account_id, min(bank_id) FROM ends ANTI JOIN bank_accounts USING (account_id)
+WHERE account_id IS NOT NULL GROUP BY account_id
+UNION ALL
+SELECT 'add_bank', bank_id, NULL
+FROM (SELECT bank_id FROM ends UNION SELECT bank_id FROM bank_accounts)
+ANTI JOIN banks USING (bank_id) WHERE bank_id IS NOT NULL
+"""
+
+BALANCES_AFTER_CLOSING = f"""
+SELECT account_id, currency, count(*) FILTER (txn_time < DATE '2022-09-01') AS archived_sides,
+       count(*) - archived_sides AS live_sides,
+       sum(if(txn_time < DATE '2022-09-01', if(is_sent, -amount, amount), 0)) AS opening_balance,
+       sum(if(is_sent, -amount, amount)) AS current_balance
+FROM {SIDES} WHERE amount IS NOT NULL AND currency IS NOT NULL GROUP BY account_id, currency
+"""

@@ -7,26 +7,40 @@ folders under the shared checkpoint folder, and what a job stored is read back a
 from __future__ import annotations
 
 import logging
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.jobs import loading, publishing, relabelling, screening
-from ledgerlens.model import PRIMARY_KEYS, TRANSFER_VALUES
+from ledgerlens.jobs import (
+    archiving,
+    compaction,
+    loading,
+    publishing,
+    relabelling,
+    repairing,
+    screening,
+)
+from ledgerlens.model import PRIMARY_KEYS, TRANSFER_VALUES, Ledger
 from ledgerlens.operators import search
+from ledgerlens.operators.casework import grouping
 from ledgerlens.operators.ingest import lines
-from ledgerlens.operators.ingest.archive import archived_lines, restored_delivery
+from ledgerlens.operators.ingest.archive import archived_lines, archived_members, restored_delivery
+from ledgerlens.operators.network.attempts import rebuild_attempts
 from ledgerlens.operators.reports.standard import VOLUME_FIRST_DAY, VOLUME_LAST_DAY
 from ledgerlens.operators.views.role_reports import ACTIVITY_ACCOUNTS
 from ledgerlens.plans.frames import concurrently, union_all
-from ledgerlens.plans.scratch import fresh_path
+from ledgerlens.plans.numbering import number_in_order
+from ledgerlens.plans.scratch import Saved, fresh_path, materialize
 from ledgerlens.sources.ledger_store import LedgerStore
 from ledgerlens.sources.tables import open_ledger
 
 logger = logging.getLogger(__name__)
 
 _LOADED_TABLES = ("banks", "bank_accounts", "laundering_patterns", "transfers")
+_SMALL_BATCHES = 16
+_CLOSING_DAYS = (date(2022, 8, 1), date(2022, 9, 1))
 
 
 def _new_store(spark: SparkSession, folder: str, *copied: str) -> LedgerStore:
@@ -49,6 +63,14 @@ def _store_and_files(spark: SparkSession, folder: str, *copied: str) -> tuple[Le
     return ready["store"], ready["files"]
 
 
+def _labelled_ledger(spark: SparkSession, folder: str) -> Ledger:
+    """A new ledger, loaded from the folder's transfer and pattern files."""
+    store, files = _store_and_files(spark, folder)
+    pattern_files = restored_delivery(spark, folder, "pattern_lines")
+    loading.load_delivery(spark, files, store.folder, pattern_files)
+    return store.snapshot()
+
+
 def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Load the transfer files into a new ledger; returns its transfers."""
     store, files = _store_and_files(spark, folder)
@@ -60,10 +82,7 @@ def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_ledger_with_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """Load transfer and pattern files into a new ledger; returns its labelled transfers."""
-    store, files = _store_and_files(spark, folder)
-    pattern_files = restored_delivery(spark, folder, "pattern_lines")
-    loading.load_delivery(spark, files, store.folder, pattern_files)
-    ledger = store.snapshot()
+    ledger = _labelled_ledger(spark, folder)
     links = ledger.transfer_patterns.groupBy("transaction_id").count()
     return ledger.transfers.join(links, "transaction_id", "left").select(
         "transaction_id",
@@ -190,3 +209,49 @@ def screen_new_delivery(spark: SparkSession, folder: str) -> DataFrame:
     files = restored_delivery(spark, folder, "transfer_lines")
     output = fresh_path(spark, "screening")
     return screening.screen_delivery(open_ledger(spark, folder), files, output)
+
+
+def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the transfers in small batches and compact them; returns each with both its batches."""
+    store = _new_store(spark, folder)
+    table, transfers = store.transfers, open_ledger(spark, folder).transfers
+    numbered = Saved(number_in_order(transfers.orderBy("transaction_id"), "position"))
+    n_batches = min(_SMALL_BATCHES, numbered.count)
+    for batch in range(n_batches):
+        after, last = (edge * numbered.count // n_batches for edge in (batch, batch + 1))
+        rows = numbered.rows.where(F.col("position").between(after + 1, last))
+        table.commit(f"part-{batch}", table.complete(rows))
+    numbered.discard()
+
+    def with_batch_number(name: str) -> DataFrame:
+        batches = F.lit(table.batches()).cast("array<string>")
+        return table.scan().withColumn(name, F.array_position(batches, F.col("batch")))
+
+    before = materialize(with_batch_number("batch_before").select("transaction_id", "batch_before"))
+    compaction.compact(store, target_rows=max(numbered.count // 2, 4))
+    stored = with_batch_number("batch_after").join(before, "transaction_id")
+    columns = ["transaction_id", *TRANSFER_VALUES, "pattern_id", "batch_before", "batch_after"]
+    return stored.select(*columns)
+
+
+def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair a copy of the ledger; returns the log of changes."""
+    return repairing.repair(_new_store(spark, folder, *PRIMARY_KEYS))
+
+
+def archive_closed_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Close July and then August in a copy of the ledger; returns opening and current balances."""
+    store = _new_store(spark, folder, "transfers", "transfer_patterns")
+    archive = fresh_path(spark, "archive")
+    for day in _CLOSING_DAYS:
+        archiving.close_period(store, archive, day)
+    return archiving.balances(store)
+
+
+def score_attempt_grouping(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files and rebuild their attempts; returns how each listed transfer was grouped."""
+    ledger = _labelled_ledger(spark, folder)
+    members = archived_members(spark, folder)
+    compared = grouping.compare_attempts(ledger.transfers, rebuild_attempts(ledger), members)
+    logger.info("rebuilt attempts: %s", grouping.agreement(compared).first().asDict())
+    return compared

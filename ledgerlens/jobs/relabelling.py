@@ -15,12 +15,18 @@ from ledgerlens.sources.ledger_store import LedgerStore
 def relabel(store: LedgerStore) -> DataFrame:
     """Correct every stale label in one commit, and return the old and the now stored labels.
 
-    Stale labels are found afresh on every run, so a second run changes nothing.
+    The days that hold a stale label are written anew, so later reads stay plain scans. Stale labels
+    are found afresh on every run, so a second run changes nothing.
     """
     stale = Saved(stale_labels(store.snapshot()))
+
+    def corrected(transfers: DataFrame) -> DataFrame:
+        joined = transfers.join(stale.rows, "transaction_id", "left")
+        return joined.withColumn("pattern_id", F.coalesce("new_pattern_id", "pattern_id"))
+
     if stale.count:
-        corrections = stale.rows.withColumnRenamed("new_pattern_id", "corrected_pattern_id")
-        store.label_corrections.upsert(f"links-{uuid.uuid4().hex}", corrections)
+        affected = store.transfers.read().join(stale.rows, "transaction_id", "left_semi")
+        store.transfers.rewrite_days(f"relabel-{uuid.uuid4().hex}", affected, corrected)
     stored = store.snapshot().transfers.select(
         "transaction_id", F.col("pattern_id").alias("new_pattern_id")
     )

@@ -30,6 +30,7 @@ from ledgerlens.plans.skew import lookup_each, per_group
 _CONTEXT = ("transaction_id", "txn_time", "pattern_id")
 _COUNTS = [f"{end}_{way}" for end in ("source", "dest") for way in ("sent", "received")]
 _HASHED_FEATURES = 1 << 12
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def illicit_features(ledger: Ledger) -> DataFrame:
@@ -143,7 +144,7 @@ def _fit(examples: DataFrame, label: Column, classes: int, penalty: float = 0.00
     prior = examples.sparkSession.range(classes, numPartitions=1).toDF("label")
     stages = [
         FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4),
+        LogisticRegression(regParam=penalty, maxIter=_UNTIL_CONVERGED, tol=1e-4),
     ]
     labelled = examples.select(*inputs, label.cast("bigint").alias("label"))
     return Pipeline(stages=stages).fit(union_all([labelled, prior]))

@@ -1,5 +1,6 @@
 """The ledger checks in DuckDB SQL."""
 
+from ledgerlens.model import PRIMARY_KEYS, SCHEMAS
 from ledgerlens.operators.ingest.duckdb_sql import VALUES
 
 
@@ -58,3 +59,25 @@ FROM (SELECT *, unnest([source_account, dest_account]) AS account_id,
              unnest([source_bank, dest_bank]) AS used_bank FROM transfers)
 JOIN bank_accounts USING (account_id) WHERE used_bank <> bank_id GROUP BY 1, 2, 3
 """
+
+
+def _column_profile(table: str, column: str, kind: str) -> str:
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = f"translate(trim({column}, ' '), '{letters}', '{letters.lower()}')"
+    variants = f"count(DISTINCT {column}) - count(DISTINCT {plain})" if kind == "string" else "NULL"
+    shown = f"strftime({column}, '%Y-%m-%d %H:%M:%S')" if kind == "timestamp_ntz" else column
+    top = f"""FROM {table} WHERE {column} IS NOT NULL
+              GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1"""
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+           count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+           (SELECT {shown}::VARCHAR {top}) AS top_value,
+           coalesce((SELECT count(*) {top}), 0) AS top_count, {variants} AS variant_count
+    FROM {table}"""
+
+
+COLUMN_PROFILES = " UNION ALL ".join(
+    _column_profile(table, *column.split())
+    for table in PRIMARY_KEYS
+    for column in SCHEMAS[table].split(", ")
+)

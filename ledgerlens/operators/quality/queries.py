@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.quality import checks
+from ledgerlens.operators.quality import checks, profile
 from ledgerlens.sources.tables import open_ledger, open_transfers
 
 
@@ -21,3 +21,8 @@ def find_repeated_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def find_foreign_bank_use(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that transfers place at a bank other than their home."""
     return checks.foreign_bank_use(open_ledger(spark, folder))
+
+
+def profile_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, skew and stray spellings in every column of the ledger."""
+    return profile.profile(open_ledger(spark, folder))

@@ -18,7 +18,7 @@ SOURCE_CUSTOMER = f"""
 SELECT transaction_id, txn_time, source_account AS your_account, account_type AS your_account_type,
        source_bank_name AS your_bank, type_of_transaction, amount_sent, currency_sent,
        form_of_payment, dest_account AS sent_to,
-       if(pattern_id BETWEEN 11 AND 18, 'Under Review', 'Completed') AS transaction_status
+       if(txn_time IS NULL OR amount_received IS NULL, 'Pending', 'Completed') AS transaction_status
 FROM {_WITH_BANKS} LEFT JOIN bank_accounts ON account_id = source_account
 """
 

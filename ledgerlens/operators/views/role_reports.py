@@ -17,6 +17,11 @@ from ledgerlens.plans.scratch import Saved
 DEPOSIT_ACCOUNTS = ("8000EBD30", "8016BBF90", "800128AC0")
 ACTIVITY_ACCOUNTS = ("8000EBD30", "80012FE00")
 
+ACTIVITY_ROWS = 10
+ACTIVITY_COLUMNS = (
+    *("transaction_id", "txn_time", "type_of_transaction", "amount_sent", "currency_sent"),
+    *("sent_to", "form_of_payment", "your_account_type", "your_bank", "transaction_status"),
+)
 STAFF_REPORT_ROWS = 50
 
 _LOOK_BACK_DAYS = 7
@@ -63,26 +68,11 @@ def deposit_history(statement: DataFrame, accounts: Sequence[str] = DEPOSIT_ACCO
 
 
 def recent_activity(
-    statement: DataFrame, accounts: Sequence[str] = ACTIVITY_ACCOUNTS, limit: int = 10
+    statement: DataFrame, accounts: Sequence[str] = ACTIVITY_ACCOUNTS, limit: int = ACTIVITY_ROWS
 ) -> DataFrame:
     """The latest transfers sent from the given accounts, taken together."""
-    return (
-        statement.where(F.col("your_account").isin(*accounts))
-        .orderBy(newest_first())
-        .limit(limit)
-        .select(
-            "transaction_id",
-            "txn_time",
-            "type_of_transaction",
-            "amount_sent",
-            "currency_sent",
-            "sent_to",
-            "form_of_payment",
-            "your_account_type",
-            "your_bank",
-            "transaction_status",
-        )
-    )
+    own = statement.where(F.col("your_account").isin(*accounts))
+    return own.orderBy(newest_first()).limit(limit).select(*ACTIVITY_COLUMNS)
 
 
 def fx_fees(teller_view: DataFrame, limit: int = STAFF_REPORT_ROWS) -> DataFrame:

@@ -101,7 +101,8 @@ def auditor(ledger: Ledger) -> DataFrame:
 def risk_analyst(ledger: Ledger, severity: Mapping[int, int] = DEFAULT_SEVERITY) -> DataFrame:
     """One row per link of a stored transfer to a known pattern, with that pattern's severity."""
     ranks = [F.when(F.col("pattern_id") == code, rank) for code, rank in severity.items()]
-    linked = ledger.transfer_patterns.join(ledger.transfers.drop("pattern_id"), "transaction_id")
+    links = ledger.transfer_patterns.distinct()
+    linked = links.join(ledger.transfers.drop("pattern_id"), "transaction_id")
     return lookup(linked, ledger.laundering_patterns, ["pattern_id"]).select(
         "transaction_id",
         "pattern_id",

@@ -2,13 +2,14 @@
 
 A batch is written under a hidden name and then renamed to `batch=<number>-<label>`. Readers see
 all of it or nothing, and a label that is already there isn't written twice. Nothing is ever
-overwritten or deleted. A table takes one writer at a time and needs a file system whose folder
-renames are atomic.
+overwritten: to change rows, a new batch names the folders that it replaces. A table takes one
+writer at a time and needs a file system whose folder renames are atomic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,48 +18,88 @@ from ledgerlens.sources.folders import Folder
 
 _PREFIX = "batch="
 _SNAPSHOT = "snapshot"
+# A batch that replaces folders has this mark after its number, and lists them in this file.
+_REPLACING, _NOTE = "r", "_replaces.json"
 
 
 def _label_of(batch: str) -> str:
     return batch.split("-", 1)[1]
 
 
+def is_replacing(batch: str) -> bool:
+    """Whether a batch was written to replace earlier folders."""
+    return batch.split("-", 1)[0].endswith(_REPLACING)
+
+
+class _OwnBatch(Folder):
+    """A batch folder that this run wrote, and therefore may remove."""
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+
 class BatchTable:
-    """An append-only table with a fixed schema."""
+    """A table with a fixed schema."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self._written: dict[str, _OwnBatch] = {}
 
     def batches(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        names = self.folder.names()
-        return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
+        """The names of the committed batches that aren't wholly replaced, oldest first."""
+        names, replaced = self._state()
+        return [name for name in names if name not in replaced]
+
+    def labels(self) -> list[str]:
+        """The labels of all batches ever committed, oldest first."""
+        names, replaced = self._state()
+        return [_label_of(name) for name in sorted({*names, *replaced}) if "/" not in name]
 
     def has(self, label: str) -> bool:
-        """Whether a batch with this label is committed."""
-        return any(_label_of(batch) == label for batch in self.batches())
+        """Whether a batch with this label was committed, even if it was replaced since."""
+        return label in self.labels()
 
     def read(self) -> DataFrame:
         """The rows that are committed now; later commits don't change the DataFrame."""
-        return self.scan(self.batches()).drop("batch")
+        return self.scan().drop("batch")
 
     def read_batch(self, label: str) -> DataFrame:
-        """The rows that were committed under one label."""
+        """The rows that were committed under one label and haven't been replaced."""
         return self.scan([b for b in self.batches() if _label_of(b) == label]).drop("batch")
 
-    def scan(self, batches: Sequence[str]) -> DataFrame:
-        """The rows of the named batches, each with the name of its `batch`."""
+    def scan(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of the named batches, or of all, each with the name of its `batch`."""
+        names, replaced = self._state()
+        divided = {part.split("/")[0] for part in replaced} - replaced
+        parts = [
+            part
+            for batch in (names if batches is None else batches)
+            for part in (self.partitions(batch) if batch in divided else [batch])
+            if part not in replaced
+        ]
         reader = self.spark.read.schema(f"{self.schema}, batch string")
-        if batches:
+        if parts:
             reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{_PREFIX}{batch}" for batch in batches))
+        return reader.parquet(*map(self._path_of, parts))
 
-    def commit(self, label: str, rows: DataFrame, check: Callable[[], None] | None = None) -> int:
-        """Append `rows`, unless `label` is committed already, and return the batch's row count.
+    def partitions(self, batch: str) -> list[str]:
+        """A batch's partition folders, as `<batch>/<column>=<value>`."""
+        names = Folder(self.spark, self._path_of(batch)).names()
+        return [f"{batch}/{name}" for name in names if "=" in name]
 
-        `check` runs between writing and publishing; if it raises, readers never see the rows.
+    def commit(
+        self,
+        label: str,
+        rows: DataFrame,
+        check: Callable[[], None] | None = None,
+        replacing: Iterable[str] | None = None,
+    ) -> int:
+        """Add `rows`, unless `label` is committed already, and return the batch's row count.
+
+        The batches or `partitions` in `replacing` leave the table in the same instant. `check` runs
+        between writing and publishing; if it raises, readers see no change.
         """
         if not label.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a batch label takes letters, digits, '-' and '_', not {label!r}")
@@ -66,15 +107,48 @@ class BatchTable:
             return self.read_batch(label).count()
         fields = self.scan([]).drop("batch").schema
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-        written = Observation()
-        final = self.folder / f"{_PREFIX}{len(self.batches()):09d}-{label}"
+        names, replaced = self._state()
+        number = int(names[-1][:9]) + 1 if names else 0
+        name = f"{number:09d}{'' if replacing is None else _REPLACING}-{label}"
+        written, final = Observation(), _OwnBatch(self.spark, self._path_of(name))
         pending = final.pending_twin()
         self._write(self._arrange(typed).observe(written, F.count("*").alias("rows")), pending.path)
+        if replacing is not None:
+            note = {"replaced": sorted(replaced.union(replacing)), **self._facts_to_keep()}
+            pending.write_text(_NOTE, json.dumps(note))
         if check:
             check()
         pending.publish_as(final)
+        self._written[name] = final
         return written.get["rows"]
 
+    def release_replaced(self) -> list[str]:
+        """Delete the replaced batches that this object wrote; return the other replaced folders.
+
+        Those are no part of the table, and their owner can remove them once no reader is running.
+        """
+        _, replaced = self._state()
+        for name in replaced.intersection(self._written):
+            self._written.pop(name).remove()
+        paths = map(self._path_of, sorted(replaced))
+        return [path for path in paths if Folder(self.spark, path).exists()]
+
+    def _state(self) -> tuple[list[str], set[str]]:
+        """The batch folders, and everything replaced so far, which the newest note repeats."""
+        inside = self.folder.names()
+        names = [name.removeprefix(_PREFIX) for name in inside if name.startswith(_PREFIX)]
+        newest = max(filter(is_replacing, names), default=None)
+        return names, set(self._note(newest)["replaced"] if newest else ())
+
+    def _note(self, batch: str) -> dict:
+        return json.loads(Folder(self.spark, self._path_of(batch)).read_text(_NOTE))
+
+    def _path_of(self, part: str) -> str:
+        return f"{self.folder.path}/{_PREFIX}{part}"
+
+    def _facts_to_keep(self) -> dict:
+        return {}
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -82,6 +156,13 @@ class BatchTable:
         rows.write.parquet(path)
 
 
+class _SortedLog(BatchTable):
+    """Batches whose files are sorted by their first column, so that filters on it skip pages."""
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(rows.columns[0])
+
+
 class KeyedTable:
     """A table whose rows can be replaced and withdrawn by key.
 
@@ -97,7 +178,7 @@ class KeyedTable:
         keys: Sequence[str],
         max_changes: int = 24,
     ) -> None:
-        self._log = BatchTable(spark, path, f"{schema}, withdrawn boolean")
+        self._log = _SortedLog(spark, path, f"{schema}, withdrawn boolean")
         self._keys = list(keys)
         self._max_changes = max_changes
 

@@ -3,21 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True, order=True)
-class FileInfo:
-    """One data file."""
-
-    path: str
-    size: int
-    modified: int
-
-
 class Folder:
     """A path, reached through the session's Hadoop configuration."""
 
@@ -52,18 +41,19 @@ class Folder:
         entries = self._system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def files(self) -> Iterator[FileInfo]:
-        """The data files at any depth. As in Spark, names that start with `_` or `.` are hidden."""
-        pending = [self._location]
-        while pending:
-            for entry in self._system.listStatus(pending.pop()):
-                location = entry.getPath()
-                if location.getName().startswith(("_", ".")):
-                    continue
-                if entry.isDirectory():
-                    pending.append(location)
-                else:
-                    yield FileInfo(location.toString(), entry.getLen(), entry.getModificationTime())
+    def write_text(self, name: str, text: str) -> None:
+        """Put a small new file inside."""
+        stream = self._system.create((self / name)._location, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file inside."""
+        stream = self._system.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
 
     def publish_as(self, target: Folder) -> None:
         """Give a finished folder its final name, which must still be free."""

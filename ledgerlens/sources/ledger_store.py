@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.model import LINE_SCHEMA, PRIMARY_KEYS, SCHEMAS, Ledger
+from ledgerlens.model import LINE_SCHEMA, PRIMARY_KEYS, SCHEMAS, TOTAL_TYPE, Ledger
 from ledgerlens.plans.frames import concurrently
-from ledgerlens.sources.batches import BatchTable, KeyedTable
+from ledgerlens.sources.batches import BatchTable, KeyedTable, is_replacing
 
 # What a loaded transfer keeps beyond the common schema: its flag and the line it came from.
 _ORIGIN = {"is_laundering": "boolean", "file_name": "string", "line_no": "bigint"}
 
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 # Up to 4 MB per row group, which for three million recipients lets one miss in a hundred through.
 _RECIPIENT_FILTER = {
     "parquet.bloom.filter.enabled#dest_account": "true",
@@ -38,13 +42,30 @@ class TransferTable(BatchTable):
         super().__init__(spark, path, f"{SCHEMAS['transfers']}, {origin}, txn_date date")
 
     def last_id(self) -> int:
-        """The largest stored id, or 0. Ids grow from batch to batch, so one batch is read."""
+        """The largest id ever stored, or 0. Ids grow from batch to batch, so one batch is read."""
         for batch in reversed(self.batches()):
+            if is_replacing(batch):
+                return self._note(batch)["last_id"]
             largest = self.scan([batch]).agg(F.max("transaction_id")).first()[0]
             if largest is not None:
                 return largest
         return 0
 
+    def rewrite_days(
+        self, label: str, affected: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the days on which `affected` transfers lie by `change` of those days' rows."""
+        if self.has(label):
+            return
+        day = F.coalesce(F.col("txn_date").cast("string"), F.lit(_NO_DAY))
+        days = set(affected.agg(F.collect_set(day)).first()[0])
+        folders = [part for batch in self.batches() for part in self.partitions(batch)]
+        replaced = [part for part in folders if unquote(part.rpartition("=")[2]) in days]
+        self.commit(label, change(self.read().where(day.isin(sorted(days)))), replacing=replaced)
+
+    def _facts_to_keep(self) -> dict:
+        return {"last_id": self.last_id()}
+
     @staticmethod
     def complete(transfers: DataFrame) -> DataFrame:
         """Add the columns that only stored transfers have."""
@@ -77,12 +98,11 @@ class LedgerStore:
             "transfers": self.transfers,
         }
         self.quarantine = quarantine_table(spark, folder)
-        # Labels change long after loading. They are kept apart so that no transfer is rewritten.
-        self.label_corrections = KeyedTable(
+        self.opening_balances = KeyedTable(
             spark,
-            f"{folder}/label_corrections",
-            "transaction_id bigint, corrected_pattern_id bigint",
-            keys=["transaction_id"],
+            f"{folder}/opening_balances",
+            f"account_id string, currency string, sides bigint, balance {TOTAL_TYPE}",
+            keys=["account_id", "currency"],
         )
 
     def create(self) -> None:
@@ -103,15 +123,5 @@ class LedgerStore:
         concurrently(self.spark, {name: partial(copy, name) for name in names or PRIMARY_KEYS})
 
     def snapshot(self) -> Ledger:
-        """The committed ledger, with label corrections applied."""
-        return Ledger(self._read)
-
-    def _read(self, name: str) -> DataFrame:
-        rows = self.tables[name].read()
-        if name != "transfers" or self.label_corrections.is_untouched():
-            return rows
-        return (
-            rows.join(self.label_corrections.read(), "transaction_id", "left")
-            .withColumn("pattern_id", F.coalesce("corrected_pattern_id", "pattern_id"))
-            .drop("corrected_pattern_id")
-        )
+        """The committed ledger."""
+        return Ledger(lambda name: self.tables[name].read())
