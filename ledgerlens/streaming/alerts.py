@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.clock import DAY, bucket_of, each_bucket, span_of, time_at
+from ledgerlens.functions.clock import DAY, bucket_of, each_bucket, time_at
 from ledgerlens.model import TOTAL_TYPE
 from ledgerlens.operators.detectors import amounts, timing
 from ledgerlens.operators.flows import movements, sides
@@ -120,7 +120,7 @@ class RapidMovementAlerts(RecomputedAlerts):
     def __init__(
         self, spark: SparkSession, folder: str, hours: float = 24, min_ratio: float = 0.8
     ) -> None:
-        self.span, self._hours, self._min_ratio = span_of(hours), hours, min_ratio
+        self._hours, self._min_ratio = hours, min_ratio
         super().__init__(spark, folder)
 
     def entries(self, transfers: DataFrame) -> DataFrame:

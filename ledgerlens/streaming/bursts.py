@@ -9,7 +9,7 @@ from ledgerlens.functions.clock import bucket_of, span_of, time_at
 from ledgerlens.operators.flows import activity
 from ledgerlens.plans.scratch import materialize
 from ledgerlens.sources.batches import KeyedTable
-from ledgerlens.streaming.jobs import TableJob
+from ledgerlens.streaming.jobs import TableJob, is_among, shard_of_account
 
 _SCHEMA = "account_id string, first bigint, last bigint, transfer_count bigint, silence bigint"
 
@@ -19,7 +19,8 @@ class ActivityBursts(TableJob):
 
     The stored bursts, small ones too, are all the state there is: a micro-batch is merged into
     them as intervals, so a late transfer can join two. An account has at most one burst per
-    `gap_hours` of calendar time, however many transfers it makes.
+    `gap_hours` of calendar time, however many transfers it makes. A micro-batch reads only the
+    shards of its own accounts.
     """
 
     def __init__(
@@ -33,7 +34,8 @@ class ActivityBursts(TableJob):
         super().__init__(spark, folder)
         self._gap, self._dormant = span_of(gap_hours), span_of(dormant_hours)
         self._min_burst = min_burst
-        self._bursts = KeyedTable(spark, f"{folder}/bursts", _SCHEMA, keys=["account_id", "first"])
+        keys = ["shard", "account_id", "first"]
+        self._bursts = KeyedTable(spark, f"{folder}/bursts", f"shard bigint, {_SCHEMA}", keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return activity(stream).select("account_id", "tick")
@@ -48,8 +50,11 @@ class ActivityBursts(TableJob):
                 F.count("*").alias("transfer_count"),
             )
         ).drop("bucket")
-        stale = self._bursts.read().join(arrived.select("account_id"), "account_id", "left_semi")
-        self._bursts.replace(label, stale, self._merge(stale.drop("silence").unionByName(arrived)))
+        shards = arrived.agg(F.collect_set(shard_of_account())).first()[0]
+        nearby = self._bursts.read().where(is_among("shard", shards))
+        stale = nearby.join(arrived.select("account_id"), "account_id", "left_semi")
+        merged = self._merge(stale.drop("shard", "silence").unionByName(arrived))
+        self._bursts.replace(label, stale, merged.withColumn("shard", shard_of_account()))
 
     def read(self) -> DataFrame:
         after_dormancy = F.coalesce(F.col("silence") >= self._dormant, F.lit(False))

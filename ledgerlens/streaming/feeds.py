@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.functions.transfers import switches_currency
@@ -15,8 +14,6 @@ from ledgerlens.operators.views.roles import auditor
 from ledgerlens.sources.batches import BatchTable
 from ledgerlens.streaming.jobs import Feed, schema_of
 
-_COPY_SHARDS = 256
-
 
 class AuditorAlerts(Feed):
     """Illicit currency switches, without account ids, and once however often they are delivered.
@@ -29,14 +26,8 @@ class AuditorAlerts(Feed):
         self._ledger = ledger
 
     def alerts(self, transfers: DataFrame) -> DataFrame:
-        content = [*TRANSFER_VALUES, "pattern_id"]
-        # A flood of copies is thinned in many tasks first, so only a few meet in the last one.
-        first_seen = (
-            transfers.where(is_illicit() & switches_currency())
-            .withColumn("shard", F.pmod(F.xxhash64("transaction_id"), F.lit(_COPY_SHARDS)))
-            .dropDuplicates([*content, "shard"])
-            .dropDuplicates(content)
-        )
+        wanted = transfers.where(is_illicit() & switches_currency())
+        first_seen = wanted.dropDuplicates([*TRANSFER_VALUES, "pattern_id"])
         view = auditor(self._ledger.replace(transfers=first_seen))
         return illicit_switches(view).drop("legal_status")
 

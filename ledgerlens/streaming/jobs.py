@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerlens.functions.clock import DAY, bucket_of, tick_of
+from ledgerlens.functions.clock import bucket_of
 from ledgerlens.model import SCHEMAS
 from ledgerlens.operators.flows import movements
 from ledgerlens.plans.scratch import discarding_intermediates, materialize
@@ -20,6 +20,7 @@ from ledgerlens.sources.folders import Folder
 from ledgerlens.streaming.inbox import read_inbox, replay
 
 _BUCKETS_PER_FOLDER = 16
+_SHARDS = 128
 
 
 def schema_of(frame: DataFrame) -> str:
@@ -123,26 +124,33 @@ class RunningTotals(TableJob):
         return self._totals.read()
 
 
+def shard_of_account() -> Column:
+    """A number that stored state is sorted by, so that reading a few accounts skips the others."""
+    return F.pmod(F.xxhash64("account_id"), F.lit(_SHARDS))
+
+
 class _History(BatchTable):
-    """Past transfers, laid out so that reading some time buckets skips the others."""
+    """Past entries, in small row groups that each hold few cells.
+
+    Parquet skips a row group whose dictionary has none of the cells that a filter lists.
+    """
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("era", "time_bucket")
+        return rows.hint("rebalance", "cell").sortWithinPartitions("era", "cell")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.partitionBy("era").parquet(path)
+        rows.write.option("parquet.block.size", 4 << 20).partitionBy("era").parquet(path)
 
 
 class RecomputedAlerts(TableJob):
     """Alerts that a late transfer can add, change or withdraw.
 
-    An alert depends only on the `entries` of one `group`, which includes a time `bucket` of
-    `span` ticks. Transfers are kept in Parquet rather than in streaming state, which would grow
-    for ever. Each micro-batch reads back the buckets near its own, evaluates the groups that it
-    touches again, and stores their alerts.
+    An alert depends only on the `entries` of one `group`, which includes an `account_id` and a
+    time `bucket`. Entries are kept in Parquet rather than in streaming state, which would grow for
+    ever. They are laid out by `cell`: a bucket and a shard of the accounts. Each micro-batch reads
+    back just the cells that it touches, evaluates its own groups again, and stores their alerts.
     """
 
-    span = DAY
     columns: Sequence[str]
     group: Sequence[str]
     key_within_group: Sequence[str] = ()
@@ -151,7 +159,7 @@ class RecomputedAlerts(TableJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         kept = self.prepare(self._no_input())
-        self._history = _History(spark, f"{folder}/history", schema_of(kept))
+        self._history = _History(spark, f"{folder}/history", schema_of(self._located(kept)))
         self._alerts = KeyedTable(
             spark,
             f"{folder}/alerts",
@@ -161,40 +169,34 @@ class RecomputedAlerts(TableJob):
 
     @abstractmethod
     def entries(self, transfers: DataFrame) -> DataFrame:
-        """Rows with the `group` columns. A group draws on at most two adjacent time buckets."""
+        """What each transfer adds to its groups, as rows with the `group` columns."""
 
     @abstractmethod
     def evaluate(self, entries: DataFrame) -> DataFrame:
         """The alerts of whole groups, with the `group` columns."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        time_bucket = bucket_of(tick_of("txn_time"), self.span)
-        return movements(stream).select(
-            "transaction_id",
-            "txn_time",
-            "source_account",
-            "dest_account",
-            *self.columns,
-            time_bucket.alias("time_bucket"),
-            bucket_of(time_bucket, _BUCKETS_PER_FOLDER).alias("era"),
-        )
+        kept = ["transaction_id", "txn_time", "source_account", "dest_account", *self.columns]
+        return movements(stream).select(*kept)
+
+    def history_around(self, label: str) -> tuple[DataFrame, set[int]]:
+        """The stored entries in the cells that one micro-batch touched, and their time buckets."""
+        # At most one number per shard and day: bounded by the calendar, not by the data.
+        cells = set(self._history.read_batch(label).agg(F.collect_set("cell")).first()[0])
+        buckets = {cell // _SHARDS for cell in cells}
+        eras = {bucket // _BUCKETS_PER_FOLDER for bucket in buckets}
+        stored = self._history.read().where(is_among("era", eras) & is_among("cell", cells))
+        return stored.drop("era", "cell"), buckets
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        self._history.commit(label, batch)
-        arrived = self._history.read_batch(label)
-        # One number per day or so that the batch touches: bounded by the calendar, not the data.
-        own = arrived.agg(F.collect_set("time_bucket")).first()[0]
-        if not own or self._alerts.has(label):
+        if not self._history.commit(label, self._located(batch)) or self._alerts.has(label):
             return
-        near = {bucket + offset for bucket in own for offset in (-1, 0, 1)}
-        eras = {bucket // _BUCKETS_PER_FOLDER for bucket in near}
-        nearby = self._history.read().where(_is_among("era", eras) & _is_among("time_bucket", near))
-
-        touched = materialize(self.entries(arrived).select(*self.group).distinct())
-        affected = lookup(self.entries(nearby), touched, self.group, "left_semi")
+        nearby, buckets = self.history_around(label)
+        touched = materialize(self._history.read_batch(label).select(*self.group).distinct())
+        affected = lookup(nearby, touched, self.group, "left_semi")
         fresh = self.evaluate(affected if fits_broadcast(touched) else materialize(affected))
         if self.can_withdraw:
-            stored = self._alerts.read().where(_is_among("bucket", near))
+            stored = self._alerts.read().where(is_among("bucket", buckets))
             self._alerts.replace(label, stored.join(touched, list(self.group), "left_semi"), fresh)
         else:
             self._alerts.upsert(label, fresh)
@@ -202,6 +204,13 @@ class RecomputedAlerts(TableJob):
     def read(self) -> DataFrame:
         return self._alerts.read().drop("bucket")
 
+    def _located(self, transfers: DataFrame) -> DataFrame:
+        cell = F.col("bucket") * _SHARDS + shard_of_account()
+        era = bucket_of("bucket", _BUCKETS_PER_FOLDER)
+        return self.entries(transfers).withColumns({"cell": cell, "era": era})
+
 
-def _is_among(column: str, numbers: set[int]) -> Column:
-    return F.expr(f"{column} IN ({', '.join(f'{number}L' for number in sorted(numbers))})")
+def is_among(column: str, numbers: Collection[int]) -> Column:
+    """A filter on a list of numbers that is quick to build even when the list is long."""
+    listed = ", ".join(f"{number}L" for number in sorted(numbers))
+    return F.expr(f"{column} IN ({listed})" if numbers else "false")
