@@ -72,6 +72,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan."""
+    explainer = frame.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(frame._jdf.queryExecution(), "formatted")
+
+
 def assert_same(actual: Iterable[Sequence], expected: Iterable[Sequence], ordered=False) -> None:
     """Compare rows exactly, apart from the last digits of floats."""
 

@@ -8,11 +8,13 @@ import pytest
 
 from ledgerlens import LedgerStore, cli, open_ledger
 from ledgerlens.jobs import loading, publishing, relabelling, screening
+from ledgerlens.jobs.register import FileRegister
 from ledgerlens.model import PRIMARY_KEYS
 from ledgerlens.operators.quality.checks import key_violations
+from ledgerlens.operators.reports import standard
 from ledgerlens.sources.delivery import DeliveryError
 from tests.awkward import HEADER, line_of
-from tests.support import AWKWARD, rows_of, transfer, write_table
+from tests.support import AWKWARD, plan_of, rows_of, transfer, write_table, write_tables
 
 CYCLE = [
     line_of(transfer(0, hours, source, dest, "9000"), flag=1)
@@ -58,7 +60,7 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, files, store):
 
     report = loading.load_delivery(spark, files, store.folder, options=loading.LoadOptions(seed=1))
     resumed = contents(store)
-    assert astuple(report)[1:] == (2, 4, 4, 1, 0)
+    assert astuple(report)[1:] == (2, 4, 4, 1, 0, 2)
     assert {**resumed, "transfers": []} == stopped
     assert rows_of(store.quarantine.read()) == [("t.csv", 5, REJECTED, "bad_timestamp")]
 
@@ -76,6 +78,37 @@ def test_the_same_lines_load_again_only_on_request(spark, files, store):
     assert rows_of(key_violations(open_ledger(spark, store.folder)).where("violations > 0")) == []
 
 
+def test_a_file_fetched_again_adds_nothing_even_among_new_ones(spark, files, store, tmp_path):
+    loading.load_delivery(spark, files, store.folder)
+    again = tmp_path / "again"
+    again.mkdir()
+    (again / "t.csv").write_bytes(Path(files).read_bytes())
+    write_file(again / "u.csv", HEADER, line_of(transfer(0, 9, "A", "NEW")))
+    assert loading.load_delivery(spark, str(again), store.folder).transfers == 1
+    assert sorted(rows_of(FileRegister(store).read())) == [
+        ("t.csv", 2, 5, 1, 4, 2, 4, 2, 2, 4, 1, 4),
+        ("u.csv", 1, 1, 0, 1, 1, 2, 1, 0, 1, 5, 5),
+    ]
+    assert store.quarantine.read().count() == 1
+
+
+def test_the_command_line_answers_overlapping_requests(spark, tmp_path):
+    paid = [transfer(1, 0, "A", "A", "1"), transfer(2, 24, "B", "B", "2"), transfer(3, 1, "A", "B")]
+    asked = ["deposit_history,one,A,,", "deposit_history,both,A,,", "deposit_history,both,B,,"]
+    asked += ["customer_recent_activity,one,A,,", "currency_volume,day,,2022-09-03,2022-09-03"]
+    requests = write_file(tmp_path / "r.csv", "report,request_id,account_id,first,last", *asked)
+    ledger, output = write_tables(tmp_path / "tables", transfers=paid), tmp_path / "answers"
+    assert cli.main(["requests", ledger, requests, str(output)]) == 0
+
+    def answer(report: str, column: str = "transaction_id") -> list[tuple]:
+        rows = spark.read.parquet(str(output / report))
+        return sorted(rows_of(rows, "request_id", "position", column))
+
+    assert answer("deposit_history") == [("both", 1, 2), ("both", 2, 1), ("one", 1, 1)]
+    assert answer("customer_recent_activity") == [("one", 1, 3), ("one", 2, 1)]
+    assert answer("currency_volume", "total_currency_value") == [("day", 1, 101)]
+
+
 def test_an_imported_ledger_holds_every_row_and_relabels_once(spark, folders, store):
     source = open_ledger(spark, folders[AWKWARD])
     store.import_tables(source)
@@ -84,6 +117,8 @@ def test_an_imported_ledger_holds_every_row_and_relabels_once(spark, folders, st
     stored = rows_of(open_ledger(spark, store.folder).transfers, *source.transfers.columns)
     assert changed and len(stored) == len(expected) and set(stored) == expected
     assert rows_of(relabelling.relabel(store)) == []
+    plan = plan_of(standard.top_payment_forms(store.snapshot()))
+    assert "IsNotNull(pattern_id)" in plan and "Join" not in plan
 
     compacted = LedgerStore(spark, f"{store.folder}-compacted")
     compacted.import_tables(store.snapshot(), "transfers")

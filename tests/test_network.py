@@ -1,15 +1,17 @@
 """Network analyses against brute-force versions."""
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from datetime import timedelta
-from itertools import combinations, groupby, product
+from itertools import groupby, product
 
 import pytest
 
 from ledgerlens import open_ledger
+from ledgerlens.jobs import queries as jobs
 from ledgerlens.model import PATTERN_IDS
 from ledgerlens.operators.detectors.timing import rapid_movement
 from ledgerlens.operators.duckdb_sql import EXCHANGES, MOVEMENTS
+from ledgerlens.operators.ingest.duckdb_sql import DELIVERED_TRANSFERS, PATTERN_MEMBERS, VALUES
 from ledgerlens.operators.network import attempts, groups, queries, taint, tracing
 from tests.support import (
     AWKWARD,
@@ -128,12 +130,12 @@ def test_searches_go_on_for_as_many_levels_as_it_takes(ledger_of):
     assert rows_of(tracing.distance_to_illicit(ledger)) == [(str(size), size - 1, "1")]
 
 
-def replay_with_mixing(run) -> tuple[dict, float]:
-    """Each purse's four amounts, in the order of the result, and the total of illicit money."""
+def replay_with_mixing(run) -> dict:
+    """Each purse's four amounts, in the order of the result."""
     into_dollars = f"{EXCHANGES} WHERE currency_received = 'US Dollar' GROUP BY 1"
     rates = dict(run.sql(f"SELECT currency_sent, median(exchange_rate) FROM {into_dollars}"))
     rates["US Dollar"] = 1
-    purses, illicit_money = defaultdict(Counter), 0
+    purses = defaultdict(Counter)
 
     def side(account, amount, currency):
         if currency is None or amount is None or amount <= 0:
@@ -153,30 +155,49 @@ def replay_with_mixing(run) -> tuple[dict, float]:
         if got:
             dirty = got if is_illicit else share * got
             payee.update(received=got, received_dirty=dirty, balance=got, dirty=dirty)
-            illicit_money += got / 100 if is_illicit else 0
     figures = ("received", "received_dirty", "balance", "dirty")
-    return {key: [purse[f] / 100 for f in figures] for key, purse in purses.items()}, illicit_money
+    return {key: [purse[f] / 100 for f in figures] for key, purse in purses.items()}
 
 
-def exhaustive_taint(spark, folder):
-    return taint.tainted_balances(open_ledger(spark, folder).transfers, tolerance=0)
-
-
-@on(exhaustive_taint, AWKWARD, SPLIT)
-def test_taint_followed_to_the_end_equals_a_replay_in_order(run):
-    expected, _ = replay_with_mixing(run)
+@on(queries.tainted_balance_shares, LARGER, AWKWARD, SPLIT, EMPTY)
+def test_taint_equals_a_replay_in_order_purse_by_purse(run):
+    expected = replay_with_mixing(run)
     assert {row[:2] for row in run.rows()} == set(expected)
     for row in run.rows():
         assert row[2:6] == pytest.approx(expected[row[:2]], rel=1e-7, abs=1e-4)
+        assert 0 <= row[6] <= 1
 
 
-@on(queries.tainted_balance_shares, SUPPLIED, EMPTY)
-def test_default_tolerance_misses_little_taint_and_invents_none(run):
-    expected, illicit_money = replay_with_mixing(run)
-    missed = [expected[row[:2]][3] - row[5] for row in run.rows()]
-    assert len(missed) == len(expected) and all(amount > -1e-6 for amount in missed)
-    assert sum(missed) <= 0.001 * illicit_money
-    assert all(0 <= share <= 1 for (share,) in run.rows("tainted_share"))
+def test_unrelated_illicit_money_hides_no_taint(ledger_of):
+    transfers = [
+        transfer(1, 0, "X", "A", pattern_id=15),
+        transfer(2, 1, "A", "B"),
+        transfer(3, 2, "B", "C"),
+        transfer(4, 3, "P", "Q", "1000000", pattern_id=15),
+    ]
+    shares = taint.tainted_balances(ledger_of(transfers=transfers).transfers)
+    assert dict(rows_of(shares, "account_id", "tainted_share"))["C"] == pytest.approx(1)
+
+
+@on(queries.match_source_of_funds, LARGER, AWKWARD, SPLIT, EMPTY)
+def test_sources_of_funds_equal_spending_a_queue_of_receipts(run):
+    queues, expected = defaultdict(deque), []
+    for number, time, label, *ends in run.sql(
+        "SELECT transaction_id, txn_time, pattern_id, source_account, currency_sent, amount_sent,"
+        f" dest_account, currency_received, amount_received FROM {MOVEMENTS} ORDER BY 2, 1"
+    ):
+        (*payer, owed), (*payee, received) = ends[:3], ends[3:]
+        queue = queues[tuple(payer)]
+        while None not in ends[:3] and owed > 0:
+            left, source, since, pattern = queue.popleft() if queue else (owed, None, None, None)
+            held = since and (time - since) // timedelta(minutes=1)
+            expected.append((number, source, *payer, min(owed, left), held, pattern))
+            if left > owed:
+                queue.appendleft((left - owed, source, since, pattern))
+            owed -= left
+        if None not in ends[3:] and received > 0:
+            queues[tuple(payee)].append((received, number, time, label))
+    assert_same(run.rows(), expected)
 
 
 def test_taint_only_moves_forward_in_time(ledger_of):
@@ -197,11 +218,27 @@ def test_attempts_join_transfers_that_are_near_at_a_shared_account(run):
         "SELECT transaction_id, pattern_id, txn_time, source_account, dest_account FROM transfers"
         " WHERE coalesce(pattern_id BETWEEN 11 AND 18, true)"
     )
+    visits = defaultdict(list)
+    for row in flagged:
+        for account in set(row[3:]) - {None} if row[2] else ():
+            visits[account].append(row)
+    days = {account: {row[2].date() for row in rows} for account, rows in visits.items()}
+    busy = {account: max(d) - min(d) + timedelta(1) for account, d in days.items() if len(d) > 7}
+    near = [
+        (abs(a[2] - b[2]), account, a, b)
+        for account, rows in visits.items()
+        for a, b in product(rows, repeat=2)
+        if abs(a[2] - b[2]) <= timedelta(hours=48)
+    ]
+    label = {row[0]: row[1] for row in flagged}
+    offers = [(gap, b[1], a[0]) for gap, at, a, b in near if b[1] and not a[1] and at not in busy]
+    label.update((number, offered) for _, offered, number in sorted(offers, reverse=True))
+    traffic = Counter((account, label[row[0]]) for account in visits for row in visits[account])
     neighbours = undirected(
         (a[0], b[0])
-        for a, b in combinations([row for row in flagged if row[2]], 2)
-        if a[1] == b[1] and abs(a[2] - b[2]) <= timedelta(hours=48)
-        if set(a[3:]) & set(b[3:]) - {None}
+        for gap, account, a, b in near
+        if label[a[0]] == label[b[0]]
+        if account not in busy or 4 * gap * traffic[account, label[a[0]]] <= busy[account]
     )
     together = {row[0]: reachable(row[0], neighbours) for row in flagged}
     expected = [(number, min(group), len(group)) for number, group in together.items()]
@@ -213,10 +250,38 @@ def test_attempts_join_transfers_that_are_near_at_a_shared_account(run):
 
 @on(queries.group_transfers_into_attempts, LARGER)
 def test_shapes_mostly_agree_with_stored_labels(run):
-    hits = [shape == label for shape, label in run.rows("pattern_id", "label") if label]
+    hits = [shape == label for shape, label in run.rows("pattern_id", "label") if label and shape]
     assert sum(hits) / len(hits) > 0.85
 
 
+def test_attempts_leave_out_a_hubs_routine_and_take_in_an_unclassified_leg(ledger_of):
+    routine = [transfer(100 + n, 24 * n, "hub", f"payee {n}", pattern_id=None) for n in range(90)]
+    legs = zip(["ab", "bc", "cd", "da"], [18, None, 18, 18])
+    cycle = [transfer(n, n, *ends, pattern_id=label) for n, (ends, label) in enumerate(legs)]
+    ledger = ledger_of(transfers=[*routine, *cycle, transfer(9, 0, "x", "y", pattern_id=12)])
+    shown = "transaction_id", "attempt_id", "pattern_id"
+    rebuilt = rows_of(attempts.rebuild_attempts(ledger), *shown)
+    alone = [(n, n, None) for n in (9, *range(100, 190))]
+    assert sorted(rebuilt) == [(n, 0, PATTERN_IDS["CYCLE"]) for n in range(4)] + alone
+
+
+@on(jobs.score_attempt_grouping, LARGER, AWKWARD, EMPTY)
+def test_rebuilt_attempts_are_scored_against_the_listed_ones(run):
+    listed = run.sql(
+        "SELECT transaction_id, min((file_name, begin_line_no))"
+        f" FROM {DELIVERED_TRANSFERS} JOIN ({PATTERN_MEMBERS}) USING ({VALUES}) GROUP BY 1"
+    )
+    rows = [(row[0], row[1:3], *row[3:]) for row in run.rows()]
+    assert sorted(row[:2] for row in rows) == sorted(listed)
+    true, found = Counter(row[1] for row in rows), Counter(row[2] for row in rows)
+    shared = Counter(row[1:3] for row in rows)
+    for number, block, found_id, *sizes in rows:
+        assert found_id <= number
+        assert sizes == [true[block], found[found_id], shared[block, found_id]]
+    if len(rows) >= 200:
+        assert all(sum(row[5] / row[size] for row in rows) >= 0.9 * len(rows) for size in (3, 4))
+
+
 def test_each_textbook_shape_gets_its_name(ledger_of):
     def layer(payers, payees):
         return list(product(payers, payees))

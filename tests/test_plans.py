@@ -1,9 +1,7 @@
 """The shape of plans: what is scanned, what is broadcast, and how heavy keys are spread."""
 
-import io
 import random
 import statistics
-from contextlib import redirect_stdout
 from datetime import date
 
 import duckdb
@@ -12,26 +10,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import Ledger, LedgerStore, open_ledger
+from ledgerlens.functions.clock import DAY
 from ledgerlens.operators import search
 from ledgerlens.operators.casework import work_list
+from ledgerlens.operators.detectors import cycles
 from ledgerlens.operators.detectors import queries as detectors
 from ledgerlens.operators.reports import queries as reports
 from ledgerlens.operators.views import queries as views
+from ledgerlens.operators.views import role_reports
 from ledgerlens.plans import running, skew
 from ledgerlens.plans.medians import exact_medians
 from ledgerlens.plans.numbering import number_in_order
 from ledgerlens.plans.sizing import GROUP_ROWS_SETTING
-from tests.support import AWKWARD, LARGER, SUPPLIED, assert_same, rows_of, transfer
+from tests.support import AWKWARD, SUPPLIED, assert_same, plan_of, rows_of, transfer
 
 ROWS = 8 * running.SLICE_ROWS
 
 
-def plan_of(frame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
-
-
 def largest_task_share(frame) -> float:
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).agg(F.count("x")).collect()]
     return max(sizes) / sum(sizes)
@@ -124,13 +119,42 @@ def test_filters_and_columns_reach_the_scan(spark, folders):
     assert "Equal(pattern_id,11)" in plan_of(views.auditor_illicit_fx(spark, folders[SUPPLIED]))
 
 
-@pytest.mark.parametrize("query", [views.teller_fx_fees, views.auditor_illicit_fx])
-def test_looking_at_the_latest_days_first_changes_no_report(spark, split_spark, folders, query):
-    assert rows_of(query(split_spark, folders[LARGER])) == rows_of(query(spark, folders[LARGER]))
+def test_the_last_days_fill_a_report_in_spite_of_a_stray_future_date(spark, ledger_of, tmp_path):
+    daily = [transfer(n, 24 * n, "A", "B") for n in [*range(12), 99_999]]
+    store, runs = LedgerStore(spark, str(tmp_path)), []
+    store.import_tables(ledger_of(transfers=daily), "transfers")
+
+    def newest(size: int) -> list[int]:
+        def report(ledger):
+            runs.append(size)
+            return ledger.transfers.orderBy(role_reports.newest_first()).limit(size)
+
+        found = role_reports.from_latest_days(store.snapshot(), report, size)
+        return [number for (number,) in rows_of(found, "transaction_id")]
+
+    assert newest(3) == [99_999, 11, 10] and newest(10) == [99_999, *range(11, 2, -1)]
+    assert runs == [3, 10, 10]
+
+
+def test_any_number_of_heavy_keys_is_split_each_by_its_own_size(flood):
+    size = "CASE WHEN id = 0 THEN 1e9 WHEN id <= 12000 THEN 2e4 ELSE 1 END AS count"
+    sizes = flood.sparkSession.range(13_000).selectExpr("id", size)
+    pieces = dict(rows_of(sizes.select("id", skew.heavy_among(sizes, ["id"]).pieces)))
+    assert pieces[0] >= 16 and {pieces[key] for key in range(1, 12_001)} == {2}
+    assert sum(pieces[key] == 1 for key in range(12_001, 13_000)) > 900
+
 
+def test_cycle_candidates_grow_in_proportion_to_the_history(spark):
+    def candidates(months: int) -> int:
+        """Fifty accounts each have a new payer and a new payee every month, both far busier."""
+        moves = spark.range(50 * months).selectExpr(
+            f"(1 + id div 50) * {48 * DAY} + {9 * DAY} AS tick",
+            "stack(2, concat('in', id div 50), string(id % 50), string(id % 50),"
+            " concat('out', id div 50)) AS (source_account, dest_account)",
+        )
+        return cycles.open_triangles(cycles.links_by_period(moves, 3 * DAY)).count()
 
-def test_a_report_that_the_latest_days_fill_reads_no_others(split_spark, folders):
-    assert "transfers.parquet" not in plan_of(views.teller_fx_fees(split_spark, folders[LARGER]))
+    assert (candidates(2), candidates(8)) == (100, 400)
 
 
 def test_lookup_tables_are_broadcast_only_within_the_size_limit(spark, split_spark, folders):

@@ -9,7 +9,7 @@ from ledgerlens.streaming import alerts, bursts, feeds, totals
 from ledgerlens.streaming.inbox import read_inbox
 from ledgerlens.streaming.loading import ContinuousLoad
 from tests.awkward import line_of
-from tests.support import rows_of, transfer, write_table
+from tests.support import plan_of, rows_of, transfer, write_table
 
 
 class Rig:
@@ -55,6 +55,15 @@ def test_a_late_inflow_adds_replaces_and_withdraws_an_alert(spark, tmp_path):
     assert rig.read(*match) == []
 
 
+def test_a_few_late_rows_read_back_little_of_the_history(spark, tmp_path):
+    rig = Rig(spark, tmp_path, alerts.StructuringAlerts, min_count=2)
+    rig.deliver(*(transfer(n, 24 * (n % 20), f"{n // 20}", "Z", "6000") for n in range(6000)))
+    rig.deliver(*(transfer(9000 + day, 24 * day, f"{day}", "Z", "6000") for day in range(20)))
+    assert len(rig.read("account_id")) == 20
+    read_back, _ = rig.job.history_around("stream-1")
+    assert "In(cell" in plan_of(read_back) and read_back.count() < 6000 / 40
+
+
 def test_a_late_transfer_merges_bursts_and_ends_a_dormancy(spark, tmp_path):
     rig = Rig(spark, tmp_path, bursts.ActivityBursts, min_burst=2)
     burst = ("transfer_count", "after_dormancy")
