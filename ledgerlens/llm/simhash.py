@@ -33,7 +33,7 @@ from ledgerlens.llm.arrays import (
     whole_groups,
 )
 from ledgerlens.llm.corpus import one_per_id, store
-from ledgerlens.plans.components import connected_components, relabel
+from ledgerlens.plans.components import connected_components
 from ledgerlens.plans.graph_tasks import smallest_connected
 from ledgerlens.plans.skew import lookup
 
@@ -68,8 +68,9 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 3, block: int = 51
     in_order = tiles.repartition("tile").sortWithinPartitions("tile")
     link = partial(_links, max_distance=max_distance)
     links = store(in_order.mapInArrow(link, "a bigint, b bigint"))
-    alone = prints.withColumn("group", F.col("fingerprint"))
-    grouped = store(relabel(alone, connected_components(links.rows), "group")).rows
+    components = connected_components(links.rows).toDF("fingerprint", "group")
+    labelled = lookup(prints, components, ["fingerprint"], "left")
+    grouped = store(labelled.withColumn("group", F.coalesce("group", "fingerprint"))).rows
     links.discard()
     leaders = store(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))).rows
     return lookup(grouped, leaders, ["group"]).select("doc_id", "fingerprint", "component_id")
