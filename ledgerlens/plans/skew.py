@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.scratch import materialize
+from ledgerlens.plans.scratch import is_counted_within, materialize
 from ledgerlens.plans.sizing import (
     fits_broadcast,
     max_group_rows,
