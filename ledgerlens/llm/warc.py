@@ -10,25 +10,36 @@ from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.pandas.types import from_arrow_schema
+
+# The columns that are taken from a record's own fields.
+_FIELDS = {
+    "record_id": "warc-record-id",
+    "record_type": "warc-type",
+    "url": "warc-target-uri",
+    "fetched_at": "warc-date",
+    "profile": "warc-profile",
+    "payload_digest": "warc-payload-digest",
+}
 _FRAMES = pa.schema(
     {
         "path": pa.string(),
         "offset": pa.int64(),
-        "warc_head": pa.string(),
-        "http_head": pa.string(),
+        **dict.fromkeys(_FIELDS, pa.string()),
+        "is_truncated": pa.bool_(),
+        "status": pa.int32(),
+        "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
         "payload": pa.binary(),
         "problem": pa.string(),
     }
 )
-_FRAMES_DDL = (
-    "path string, offset bigint, warc_head string, http_head string, payload binary, problem string"
-)
-_CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})[ \t]*\r?$", re.I | re.M)
+_FOLD = re.compile(r"\r?\n[ \t]+")
+_NAMED_LINE = re.compile(r"\n([^\s:]+):([^\r\n]*)")
+_STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES, _BATCH_RECORDS = 8 << 20, 1000
 _READ_BYTES = 1 << 24
 
 
@@ -46,57 +57,29 @@ def parse_archives(files: DataFrame) -> DataFrame:
     has no records, and a field that is missing or unreadable is null. `headers` are the HTTP ones,
     in order, with names in lower case.
     """
-    frames = files.select("path", "content").mapInArrow(_frames, _FRAMES_DDL)
-
-    def field(name: str) -> Column:
-        value = F.regexp_extract("warc_head", rf"(?im)^WARC-{name}:[ \t]*(.*)$", 1)
-        return F.nullif(F.btrim(value, F.lit("<> \t")), F.lit(""))
-
-    return frames.select(
-        "path",
-        "offset",
-        field("Record-ID").alias("record_id"),
-        F.lower(field("Type")).alias("record_type"),
-        field("Target-URI").alias("url"),
-        field("Date").try_cast("timestamp").alias("fetched_at"),
-        field("Profile").alias("profile"),
-        field("Payload-Digest").alias("payload_digest"),
-        field("Truncated").isNotNull().alias("is_truncated"),
-        F.regexp_extract("http_head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
-        _http_headers(F.col("http_head")).alias("headers"),
-        "payload",
-        "problem",
-    )
-
-
-def _http_headers(head: Column) -> Column:
-    def header(line: Column) -> Column:
-        name = F.substring_index(line, ":", 1)
-        value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t"))
-        return F.struct(F.lower(name).alias("name"), value.alias("value"))
-
-    unfolded = F.regexp_replace(head, r"\r?\n[ \t]+", " ")
-    return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^\s:]+:[^\r\n]*)"), 1), header)
+    records = files.select("path", "content").mapInArrow(_frames, from_arrow_schema(_FRAMES))
+    moment = F.col("fetched_at").try_cast("timestamp")
+    return records.withColumns({"fetched_at": moment, "record_type": F.lower("record_type")})
 
 
 def _frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"].fill_null(b"")):
-            for frame in _records(content.as_buffer()):
+            for frame in _records(content.as_py()):
                 held.append({"path": path, **frame})
-                size += len(frame.get("payload", b"")) + len(frame.get("warc_head", ""))
-                if size >= _BATCH_BYTES:
+                size += len(frame.get("payload", b""))
+                if size >= _BATCH_BYTES or len(held) >= _BATCH_RECORDS:
                     yield pa.RecordBatch.from_pylist(held, _FRAMES)
                     held, size = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, _FRAMES)
 
 
-def _records(content: pa.Buffer) -> Iterator[dict]:
+def _records(content: bytes) -> Iterator[dict]:
     """The records of one file. Offsets count uncompressed bytes."""
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(b"\x1f\x8b"):
+    stream = io.BytesIO(content)
+    if content.startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     offset = 0
     try:
@@ -111,20 +94,29 @@ def _records(content: pa.Buffer) -> Iterator[dict]:
 def _record(version: bytes, stream: BinaryIO) -> dict:
     if not version.startswith(b"WARC/"):
         raise ValueError("no record starts here")
-    lines = []
+    lines = [version]
     while (line := stream.readline()).strip():
         lines.append(line)
-    head = b"".join(lines)
-    if not (declared := _CONTENT_LENGTH.search(head)):
+    fields = dict(_named_values(b"".join(lines).decode(errors="replace")))
+    if not fields.get("content-length", "").isdecimal():
         raise ValueError("the record has no Content-Length")
-    block = _read_exactly(stream, int(declared[1]))
-    record = {"warc_head": head.decode(errors="replace"), "payload": block}
-    if block.startswith(b"HTTP/"):
+    block = _read_exactly(stream, int(fields["content-length"]))
+    record = {column: fields.get(name, "").strip("<>") or None for column, name in _FIELDS.items()}
+    record.update(is_truncated="warc-truncated" in fields, payload=block)
+    if status := _STATUS_LINE.match(block):
         gap = _END_OF_HEAD.search(block)
-        record.update(http_head=block[: gap.start()].decode("latin-1"), payload=block[gap.end() :])
+        headers = _named_values(block[: gap.start()].decode("latin-1"))
+        record.update(status=int(status[1]), headers=headers, payload=block[gap.end() :])
     return record
 
 
+def _named_values(head: str) -> list[tuple[str, str]]:
+    """The `name: value` lines that follow the first line of a head, with names in lower case."""
+    if "\n " in head or "\n\t" in head:
+        head = _FOLD.sub(" ", head)
+    return [(name.lower(), value.strip(" \t")) for name, value in _NAMED_LINE.findall(head)]
+
+
 def _read_exactly(stream: BinaryIO, size: int) -> bytes:
     """Read in parts, so that a corrupt length can't claim more memory than the file holds."""
     parts = []
