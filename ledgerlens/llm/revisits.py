@@ -49,7 +49,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
             "fetched_at",
             "payload_digest",
             F.coalesce("headers", F.array()).alias("headers"),
-            F.unhex(F.sha2(payload, 256)).alias("content_id"),
+            F.when(is_full, F.monotonically_increasing_id()).alias("content_id"),
             payload.alias("payload"),
         )
     ).rows
@@ -71,7 +71,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
     ).rows
     originals.discard()
-    contents = captures.select("content_id", "payload").dropna().dropDuplicates(["content_id"])
+    contents = captures.select("content_id", "payload").dropna()
     filled = lookup(judged.where(is_resolved), contents, ["content_id"])
     everything = filled.unionByName(judged.where(~is_resolved), allowMissingColumns=True)
     return everything.drop("content_id")
