@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import (
-    as_lists,
     bounds_of,
     is_run_start,
     owners_of,

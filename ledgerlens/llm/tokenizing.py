@@ -69,7 +69,8 @@ class Encoder:
         heads = pc.utf8_lower(letters).dictionary_encode()
         rests = pc.coalesce(marks, words).dictionary_encode()
         encoded = [self._encode(rests.dictionary), self._encode_letters(heads.dictionary)]
-        places = pa.concat_arrays([pc.add(heads.indices, len(encoded[0])), rests.indices.cast("i8")])
+        head_places = pc.add(heads.indices, len(encoded[0])).cast(pa.int32())
+        places = pa.concat_arrays([head_places, rests.indices])
         in_turn = np.arange(len(places)).reshape(2, -1).T.ravel()
         parts = pa.concat_arrays(encoded).take(places.take(in_turn))
         return as_lists(parts.flatten(), np.diff(parts.offsets.to_numpy()[::2]))
