@@ -17,13 +17,14 @@ First ranks are 64-bit fingerprints. A collision matters only between strings th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import let, one_per_id, store, text_or_empty
-from ledgerlens.llm.suffix_sample import EDGES, SPANS, SUFFIXES, SuffixSample
-from ledgerlens.plans.scratch import Saved
+from ledgerlens.llm.suffix_sample import EDGES, PAIRS, SPANS, SUFFIXES, SuffixSample, rank_pairs
+from ledgerlens.plans.scratch import Saved, discarding_intermediates
 from ledgerlens.plans.sizing import max_group_rows
 from ledgerlens.plans.skew import heavy_among, lookup
 
@@ -67,9 +68,10 @@ def _repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
     shared = store(_join_counts(suffixes, first_ranks, ["rank"]))
     first_ranks.discard()
 
-    proven = _double(shared.rows, sample).where(F.col("span") >= min_length)
-    evidence = shared.rows.unionByName(proven, allowMissingColumns=True).fillna(0)
-    edges = store(_by_document(evidence, "start").mapInArrow(sample.edges, EDGES))
+    with discarding_intermediates() as keep:
+        proven = _double(shared.rows, sample).where(F.col("span") >= min_length).drop("rank")
+        evidence = shared.rows.unionByName(proven, allowMissingColumns=True).fillna(0)
+        edges = keep(store(_by_document(evidence).mapInArrow(sample.edges, EDGES)))
     shared.discard()
 
     votes = _vote_on_windows(docs, edges.rows, min_length)
@@ -79,25 +81,11 @@ def _repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
 
 
 def _double(suffixes: DataFrame, sample: SuffixSample) -> DataFrame:
-    """The suffixes whose first `span` bytes are another's too, once spans pass the threshold.
-
-    The second half of a pair is the last remaining suffix within the round's offset. It overlaps
-    the first half, and its distance is part of the pair, so equal ranks always mean equal bytes.
-    """
-    start, span = F.col("start"), F.col("span")
+    """The suffixes whose first `span` bytes are another's too, once spans pass the threshold."""
     ranked = suffixes.select("doc_id", "start", "rank", F.lit(sample.prefix).alias("span"))
     used: list[Saved] = []
     for offset in sample.offsets():
-        ahead = Window.partitionBy("doc_id").orderBy("start").rangeBetween(0, offset)
-        second_halves = ranked.select(
-            "*",
-            (F.last("start").over(ahead) - start).alias("offset"),
-            F.last("rank").over(ahead).alias("next_rank"),
-            F.last("span").over(ahead).alias("next_span"),
-        )
-        joined_span = (F.col("offset") + F.col("next_span")).alias("span")
-        overlapping = second_halves.where(F.col("offset") <= span)
-        pairs = store(overlapping.select("doc_id", "start", *_PAIR, joined_span))
+        pairs = store(_by_document(ranked).mapInArrow(partial(rank_pairs, offset=offset), PAIRS))
         for table in used:
             table.discard()
         in_order = _shared_keys(pairs.rows, _PAIR).orderBy(*_PAIR)
@@ -129,13 +117,20 @@ def _vote_on_windows(docs: DataFrame, edges: DataFrame, min_length: int) -> Data
 
         return F.transform("ranges", excerpt)
 
-    window = F.col("excerpt").substr(F.col("at") - F.col("first") + 1, F.lit(min_length))
-    alone = (
+    # A place matters only where the count is 1, and then the minimum is that place.
+    distinct = store(
         docs.join(compared.groupBy("doc_id").agg(listed), "doc_id")
         .select("doc_id", F.inline(let(F.col("text").cast("binary"), excerpts)))
-        .withColumn("at", F.explode(F.sequence("first", "last")))
+        .groupBy("rank", "excerpt")
+        .agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in bounds[:2]))
+    ).rows
+    skipped = F.explode(F.sequence(F.lit(0), F.length("excerpt") - min_length))
+    window = F.col("excerpt").substr(F.col("skipped") + 1, F.lit(min_length))
+    at = F.min(F.col("first") + F.col("skipped")).alias("at")
+    alone = (
+        distinct.withColumn("skipped", skipped)
         .groupBy("rank", F.xxhash64(window))
-        .agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id"), F.min("at").alias("at"))
+        .agg(F.sum("count").alias("count"), F.min("doc_id").alias("doc_id"), at)
         .where("count = 1")
     )
     in_favour = edges.where(F.col("rank").isNull()).select(*bounds).union(compared.select(*bounds))
@@ -160,5 +155,5 @@ def _join_counts(rows: DataFrame, counts: Saved, keys: Sequence[str]) -> DataFra
     return heavy.scatter(rows).join(heavy.replicate(table), [*keys, "_salt"]).drop("_salt")
 
 
-def _by_document(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartition("doc_id").sortWithinPartitions("doc_id", *order)
+def _by_document(rows: DataFrame) -> DataFrame:
+    return rows.repartition("doc_id").sortWithinPartitions("doc_id")

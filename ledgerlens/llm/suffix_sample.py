@@ -18,6 +18,7 @@ from ledgerlens.llm.arrays import (
 )
 
 SUFFIXES = "doc_id bigint, start int, first int, last int, rank bigint"
+PAIRS = "doc_id bigint, start int, rank bigint, offset int, next_rank bigint, span int"
 EDGES = "doc_id bigint, first int, last int, rank bigint, is_open boolean"
 SPANS = "doc_id bigint, start int, end int"
 
@@ -100,12 +101,12 @@ class SuffixSample:
         return state.view(np.int64)
 
     def edges(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Ranges of windows, from shared suffixes (`span` 0) and proven spans in text order.
+        """Ranges of windows, from shared suffixes (`span` 0) and proven spans, by document.
 
         A range without a `rank` covers proven bytes. The others hold the windows that may repeat,
         as all their sampled suffixes are shared; they are open unless their bytes are all proven.
         """
-        for rows in whole_groups(batches, "doc_id"):
+        for rows in _in_text_order(batches):
             axis = _Axis(rows)
             span = rows["span"].to_numpy()
             is_proof = span > 0
@@ -142,13 +143,38 @@ class SuffixSample:
             yield pa.record_batch(axis.columns(start=start, end=end))
 
 
+def rank_pairs(batches: Iterable[pa.RecordBatch], offset: int) -> Iterator[pa.RecordBatch]:
+    """Pair each suffix's rank with that of the last remaining suffix within `offset` bytes.
+
+    The two spans touch, and their distance is part of the pair, so equal pairs mean equal bytes.
+    """
+    for rows in _in_text_order(batches):
+        start, span = _Axis(rows).places("start"), rows["span"].to_numpy()
+        partner = np.searchsorted(start, start + np.minimum(span, offset), "right") - 1
+        distance = (start[partner] - start).astype(np.int32)
+        yield pa.record_batch(
+            {
+                **{name: rows[name] for name in ("doc_id", "start", "rank")},
+                "offset": distance,
+                "next_rank": rows["rank"].take(partner),
+                "span": distance + span[partner],
+            }
+        )
+
+
+def _in_text_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, "doc_id"):
+        yield rows.take(np.argsort(_Axis(rows).places("start")))
+
+
 class _Axis:
     """Lays the documents of a sorted batch along one line, too far apart for ranges to touch."""
 
     def __init__(self, rows: pa.RecordBatch) -> None:
         self._rows = rows
-        self._ids, number = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
-        self._origins = number << 32
+        ids = rows["doc_id"].to_numpy()
+        is_first = is_run_start(ids)
+        self._ids, self._origins = ids[is_first], (np.cumsum(is_first) - 1) << 32
 
     def places(self, column: str) -> np.ndarray:
         return self._origins + self._rows[column].to_numpy()
