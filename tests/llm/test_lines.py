@@ -4,7 +4,9 @@ import random
 from fractions import Fraction
 
 from ledgerlens.llm import lines, queries
+from ledgerlens.llm.corpus import store
 from tests.llm.corpora import EMPTY, ODD, SUPPLIED, after, documents_of, on, words_in
+from tests.support import plan_of
 
 
 def without_later_matches(texts: dict[int, str], least: Fraction) -> dict[int, tuple]:
@@ -49,3 +51,9 @@ CHAIN = ["a b c d\n\nx y", "a b c d e\n\nX y", None, "a b c d e f\ny  x\na b c"]
 @after(lambda spark: lines.dedup_lines(documents_of(spark, CHAIN)))
 def test_a_removed_line_still_removes_its_own_later_matches(outcome):
     assert outcome.by_id("text") == {0: CHAIN[0], 1: "\nX y", 2: None, 3: "a b c"}
+
+
+def test_the_rarity_table_is_looked_up_in_place_and_never_becomes_a_column(spark):
+    hashed = spark.range(3).selectExpr("id AS doc_id", "0 AS line_no", "array(int(id)) AS hashes")
+    plan = plan_of(lines._signatures(store(hashed).rows, 3, Fraction(4, 5)))
+    assert "Subquery" in plan and "AS levels" not in plan and "Python" not in plan
