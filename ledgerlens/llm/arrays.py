@@ -24,7 +24,9 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Ranges of whole texts of about `limit` bytes, which bounds a task's working arrays."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    yield from slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
+    # Python workers outlive their tasks, and would otherwise keep the most they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def portions(

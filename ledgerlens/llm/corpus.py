@@ -26,6 +26,7 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 _CHANGING_SETTINGS = threading.Lock()
 _RUNNING_STEPS: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -40,7 +41,10 @@ def one_per_id(docs: DataFrame, *others: str) -> DataFrame:
     """`doc_id`, `text` and the named columns, with one row for each id that isn't null.
 
     The ids alone are checked first, so that texts are shuffled only if an id does repeat.
+    Unless the session has its own limit, Arrow batches are also limited to a size that suits texts.
     """
+    if docs.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     docs = docs.select("doc_id", "text", *others).where(F.col("doc_id").isNotNull())
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
