@@ -25,6 +25,8 @@ SCHEMAS = {
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Steps hold hashes and texts, for which building a dictionary is wasted work.
+    "parquet.enable.dictionary": "false",
 }
 _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 _CHANGING_SETTINGS = threading.Lock()
