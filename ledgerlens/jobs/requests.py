@@ -70,7 +70,8 @@ def _recent_activities(ledger: Ledger, requests: DataFrame) -> DataFrame:
 def _currency_volumes(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """Transfers are summed once per day; requests then meet the sums of the years they span."""
     periods = requests.select("request_id", "first_day", "last_day").distinct()
-    first, last = periods.agg(F.min("first_day"), F.max("last_day")).first()
+    extent = periods.agg(F.unix_date(F.min("first_day")), F.unix_date(F.max("last_day"))).first()
+    first, last = (F.date_from_unix_date(F.lit(number).cast("int")) for number in extent)
     daily = (
         between_days(ledger.transfers, first, last)
         .dropna(subset=["amount_sent", "currency_sent"])

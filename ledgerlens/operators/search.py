@@ -23,7 +23,7 @@ def last_days(transfers: DataFrame, count: int) -> DataFrame:
     return transfers.where(_day(transfers).isin(latest))
 
 
-def between_days(transfers: DataFrame, first: date, last: date) -> DataFrame:
+def between_days(transfers: DataFrame, first: date | Column, last: date | Column) -> DataFrame:
     """Transfers on the days from `first` through `last`."""
     return transfers.where(_day(transfers).between(first, last))
 
