@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import fold, one_per_id, store
 from ledgerlens.llm.pii.candidates import propose
+from ledgerlens.llm.pii.examples import made_up_examples
 
 _THRESHOLD_STEPS = 200
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
@@ -70,6 +72,12 @@ def train(
     return SpanModel(unbounded.margin_sql, thresholds)
 
 
+@cache
+def default_model(spark: SparkSession) -> SpanModel:
+    """The model of the made-up examples. No corpus affects it, so a session fits it once."""
+    return train(made_up_examples(spark))
+
+
 def _as_sql(ensemble: GBTClassificationModel) -> str:
     def subtree(lines: Iterator[str]) -> str:
         line = next(lines)

@@ -20,7 +20,7 @@ from ledgerlens.llm import (
     unigrams,
 )
 from ledgerlens.llm.corpus import fold, one_per_id, read_table
-from ledgerlens.llm.pii import candidates, examples, model, redaction
+from ledgerlens.llm.pii import candidates, model, redaction
 
 TOXICITY_THRESHOLD = 0.3
 
@@ -121,7 +121,7 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
     docs = read_table(spark, folder, "documents")
-    spans = redaction.find_spans(docs, model.train(examples.made_up_examples(spark)))
+    spans = redaction.find_spans(docs, model.default_model(spark))
     is_certain, counted = F.col("is_certain"), candidates.KINDS[:4]
 
     def listed(condition: Column) -> Column:
