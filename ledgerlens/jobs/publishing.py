@@ -136,7 +136,9 @@ def publish_findings(
     def find(name: str) -> DataFrame:
         return in_full_files(policy.findings(name, transfers))
 
-    findings = output.write_each({f"detect_{name}": partial(find, name) for name in risk.DETECTORS})
+    with risk.sharing_heavy_accounts(transfers):
+        searches = {f"detect_{name}": partial(find, name) for name in risk.DETECTORS}
+        findings = output.write_each(searches)
     strengths = work_list.strengths({name: findings[f"detect_{name}"] for name in risk.DETECTORS})
     scores = output.write(_SCORES, risk.score_flags(ledger.bank_accounts, strengths, policy))
 

@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,8 @@ _SLOTS = 1 << 18
 # Rows that a group of just the allowed size is expected to have in the sample.
 _SAMPLE_HITS = 20
 
+_SHARED_SAMPLE: ContextVar[tuple[str, HeavyGroups | None]] = ContextVar("shared_sample")
+
 
 @dataclass(frozen=True)
 class HeavyGroups:
@@ -58,11 +61,27 @@ def find_heavy_groups(rows: DataFrame, keys: Sequence[str]) -> HeavyGroups | Non
     allowed = max_group_rows(rows.sparkSession)
     if rows.isStreaming or is_counted_within(rows, allowed):
         return None
+    sampled_key, heavy = _SHARED_SAMPLE.get((None, None))
+    if sampled_key in keys:
+        return heavy
     fraction = min(1.0, _SAMPLE_HITS / allowed)
     sample = rows.select(*keys).sample(fraction=fraction, seed=0)
     return heavy_among(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count")), keys)
 
 
+@contextmanager
+def sharing_sample(rows: DataFrame, key: str) -> Iterator[None]:
+    """Find the heavy values of `key` once, for every grouping in the block that includes it.
+
+    Those groupings must be of rows drawn from `rows`, so that none has a larger group.
+    """
+    outer = _SHARED_SAMPLE.set((key, find_heavy_groups(rows, [key])))
+    try:
+        yield
+    finally:
+        _SHARED_SAMPLE.reset(outer)
+
+
 def heavy_among(sizes: DataFrame, keys: Sequence[str]) -> HeavyGroups | None:
     """The heavy groups, from a table with each group's keys and its `count` of rows."""
     spark = sizes.sparkSession

@@ -3,7 +3,8 @@
 from datetime import date, timedelta
 from itertools import product
 
-from ledgerlens.operators.detectors import amounts, fans, layering, long_cycles
+from ledgerlens.operators.casework.evaluation import coverage_by_pattern
+from ledgerlens.operators.detectors import amounts, fans, layering, long_cycles, risk
 from ledgerlens.operators.quality.checks import foreign_bank_use
 from tests.support import START, rows_of, transfer
 
@@ -56,3 +57,17 @@ def test_only_banks_other_than_the_home_bank_are_foreign(ledger_of):
         bank_accounts=[("a", None, "1"), ("b", None, "001")],
     )
     assert rows_of(foreign_bank_use(ledger)) == [("a", "1", "001", 2, 1, at(0), at(5))]
+
+
+def test_coverage_counts_each_account_of_a_pattern_once(ledger_of):
+    paid = [(1, 3, "a", "b"), (2, 4, "a", "c"), (3, 12, "b", "d", "5000")]
+    ledger = ledger_of(
+        transfers=[*(transfer(*each, pattern_id=11) for each in paid), transfer(4, 3, "e", "a")],
+        bank_accounts=[(name, None, None) for name in "abcde"],
+        laundering_patterns=[(11, "FAN-IN")],
+    )
+    flags = risk.raise_flags(ledger.transfers, risk.DEFAULT_POLICY, ["odd_hours", "round_amounts"])
+    scores = risk.score_flags(ledger.bank_accounts, flags, risk.DEFAULT_POLICY)
+    recall = dict(rows_of(coverage_by_pattern(ledger, scores), "detector", "recall_rate"))
+    flagging = {"odd_hours": 0.25, "round_amounts": 0.25, "any": 0.5}
+    assert recall == dict.fromkeys(risk.DETECTORS, 0) | flagging

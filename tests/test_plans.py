@@ -144,6 +144,15 @@ def test_any_number_of_heavy_keys_is_split_each_by_its_own_size(flood):
     assert sum(pieces[key] == 1 for key in range(12_001, 13_000)) > 900
 
 
+def test_groupings_that_include_a_sampled_key_share_its_sample(flood):
+    unreadable = flood.withColumn("key", F.raise_error("sampled again").cast("long"))
+    with skew.sharing_sample(flood, "key"):
+        heavy = skew.find_heavy_groups(unreadable, ["key", "tick"])
+        assert skew.find_heavy_groups(flood, ["transaction_id"]) is None
+    assert rows_of(flood.where("key < 99").where(heavy.test).select("key").distinct()) == [(0,)]
+    assert skew.find_heavy_groups(flood.where("key > 0"), ["key"]) is None
+
+
 def test_cycle_candidates_grow_in_proportion_to_the_history(spark):
     def candidates(months: int) -> int:
         """Fifty accounts each have a new payer and a new payee every month, both far busier."""
