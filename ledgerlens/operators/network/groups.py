@@ -11,7 +11,7 @@ from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.operators.flows import ACCOUNT_PAIR, movements
 from ledgerlens.plans import components
 from ledgerlens.plans.frames import record
-from ledgerlens.plans.scratch import Saved, materialize
+from ledgerlens.plans.scratch import Saved, discarding_intermediates, materialize
 from ledgerlens.plans.skew import lookup_each, with_group_totals
 
 
@@ -56,38 +56,44 @@ def communities(transfers: DataFrame, min_gain: float = 0.0) -> DataFrame:
     raises it by no more than `min_gain` is the last.
     """
     dealings = transfers.where(changes_hands()).groupBy(*_unordered(*ACCOUNT_PAIR))
-    ties = materialize(
+    ties = Saved(
         dealings.agg(F.count("*").alias("weight"), F.max(is_illicit()).alias("is_illicit"))
     )
-    members = (
-        components.both_ways(ties)
+    members = Saved(
+        components.both_ways(ties.rows)
         .groupBy(F.col("a").alias("account_id"))
         .agg(F.max("is_illicit").alias("is_implicated"))
         .withColumn("community", F.col("account_id"))
     )
     graph = _CommunityGraph(ties)
     while graph.total_volume:
-        merged = components.connected_components(graph.best_mergers())
-        coarser = graph.contracted(merged)
-        gain = coarser.modularity - graph.modularity
-        if gain > 0:
-            members, graph = components.relabel(materialize(members), merged, "community"), coarser
-        if gain <= max(min_gain, 0):
+        with discarding_intermediates() as keep:
+            merged = components.connected_components(graph.best_mergers())
+            coarser = graph.contracted(merged)
+            gain = coarser.modularity - graph.modularity
+            if gain <= 0:
+                break
+            moved = Saved(components.relabel(members.rows, merged, "community"))
+            for outdated, current in zip((members, *graph.tables), (moved, *coarser.tables)):
+                outdated.discard()
+                keep(current)
+        members, graph = moved, coarser
+        if gain <= min_gain:
             break
     totals = {
         "community_id": F.min("account_id"),
         "community_size": F.count("*"),
         "implicated_accounts": F.count_if("is_implicated"),
     }
-    described = with_group_totals(materialize(members), ["community"], **totals)
+    described = with_group_totals(members.rows, ["community"], **totals)
     return described.select("account_id", *totals)
 
 
 class _CommunityGraph:
     """Communities `a` and `b` with the `weight` of transfers between them, or within one."""
 
-    def __init__(self, ties: DataFrame) -> None:
-        self._ties = ties.select("a", "b", "weight")
+    def __init__(self, ties: Saved) -> None:
+        self._ties = ties.rows.select("a", "b", "weight")
         inner = F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)
         volumes = Saved(
             components.both_ways(self._ties)
@@ -97,6 +103,7 @@ class _CommunityGraph:
             modularity=F.sum("inner") / F.sum("volume")
             - F.sum(F.col("volume") ** 2) / F.sum("volume") ** 2,
         )
+        self.tables = ties, volumes
         self._volumes = volumes.rows.drop("inner")
         self.total_volume, self.modularity = volumes.metrics["total"], volumes.metrics["modularity"]
 
@@ -114,4 +121,4 @@ class _CommunityGraph:
         """The graph in which communities with the same label are one."""
         relabelled = components.relabel(self._ties, labels, "a", "b")
         merged = relabelled.groupBy(*_unordered("a", "b")).agg(F.sum("weight").alias("weight"))
-        return _CommunityGraph(materialize(merged))
+        return _CommunityGraph(Saved(merged))
