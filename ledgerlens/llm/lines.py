@@ -50,9 +50,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 20)
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     docs = one_per_id(docs)
-    hashed = store(_distinct_lines(docs))
-    firsts = store(_signatures(hashed.rows, (1 << counter_bits) - 1, least))
-    hashed.discard()
+    # Rarity and signatures read the same shuffle of distinct lines, so these needn't be stored.
+    firsts = store(_signatures(_distinct_lines(docs), (1 << counter_bits) - 1, least))
     similar = _similar_to_earlier(docs, firsts.rows, least)
     staying = firsts.rows.select(*_LINE).join(similar, list(_LINE), "left_anti")
     per_doc = store(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying")))

@@ -57,3 +57,11 @@ def test_the_rarity_table_is_looked_up_in_place_and_never_becomes_a_column(spark
     hashed = spark.range(3).selectExpr("id AS doc_id", "0 AS line_no", "array(int(id)) AS hashes")
     plan = plan_of(lines._signatures(store(hashed).rows, 3, Fraction(4, 5)))
     assert "Subquery" in plan and "AS levels" not in plan and "Python" not in plan
+
+
+def test_rarity_and_signatures_share_one_shuffle_of_the_lines(spark):
+    docs = store(documents_of(spark, CHAIN)).rows
+    signatures = lines._signatures(lines._distinct_lines(docs), 3, Fraction(4, 5))
+    assert len(signatures.collect()) == 7
+    plan = plan_of(signatures)
+    assert "ReusedExchange" in plan and "AS levels" not in plan
