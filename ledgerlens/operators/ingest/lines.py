@@ -81,9 +81,14 @@ def without_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1)
 
 
+def is_accepted() -> Column:
+    """Whether a parsed line can be loaded."""
+    return F.col("reject_reason").isNull()
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed lines that can be loaded."""
-    return parsed.where(F.col("reject_reason").isNull())
+    return parsed.where(is_accepted())
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
