@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.scratch import Saved
 
 # In Java's patterns, white space is just the space and the characters from tab to carriage return.
-WHITE_SPACE, WORD_CHARACTER = r"\s", r"\S"
+WORD_CHARACTER = r"\S"
+_OTHER_BLANKS = "\t\n\v\f\r"
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -66,7 +67,26 @@ def text_or_empty() -> Column:
 
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.array_remove(F.split(text, WHITE_SPACE), "")
+    return F.array_remove(_split_at_blanks(text), "")
+
+
+def distinct_words_of(text: Column) -> Column:
+    """`words_of` without repeats."""
+    return F.array_except(_split_at_blanks(text), F.array(F.lit("")))
+
+
+def _split_at_blanks(text: Column) -> Column:
+    """Splitting at a plain space bypasses the pattern matcher, which is several times slower."""
+    spaced, has_others = text, F.lit(False)
+    for blank in _OTHER_BLANKS:
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+        has_others |= text.contains(blank)
+    return F.split(F.when(has_others, spaced).otherwise(text), " ")
+
+
+def has_words(text: Column) -> Column:
+    """Whether a text is more than white space. Its first byte nearly always tells."""
+    return (text >= "!") | text.rlike(WORD_CHARACTER)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -13,18 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import (
-    WORD_CHARACTER,
+    distinct_words_of,
+    has_words,
     indexes,
     let,
     one_per_id,
     store,
     text_or_empty,
-    words_of,
 )
 from ledgerlens.plans.scratch import Saved, read_together
 from ledgerlens.plans.skew import HeavyGroups, find_heavy_groups, lookup_each
@@ -75,16 +77,16 @@ def _rewrite(lines: Column, staying: Column) -> Column:
         )
 
     numbers = indexes(F.size(lines))
-    return let(F.filter(numbers, lambda number: ~lines[number].rlike(WORD_CHARACTER)), outcome)
+    return let(F.filter(numbers, lambda number: ~has_words(lines[number])), outcome)
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """The earliest copy of each line, with one of its `hashes` for each distinct word."""
     line = F.col("line")
-    hashes = F.transform(F.array_distinct(words_of(line)), lambda word: F.hash(word))
+    hashes = F.transform(distinct_words_of(line), lambda word: F.hash(word))
     return (
         docs.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
-        .where(line.rlike(WORD_CHARACTER))
+        .where(has_words(line))
         .select(
             F.xxhash64(line).alias("digest"),
             F.xxhash64(F.lit(1), line).alias("second_digest"),
@@ -98,10 +100,11 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 
 def _rarity_levels(lines: DataFrame, mask: int) -> DataFrame:
     """One row with an array: for each counter, the logarithm of how many lines' words hit it."""
-    hits = lines.select(F.explode("hashes").alias("word")).select(F.col("word").bitwiseAND(mask))
-    once_each = lines.sparkSession.range(mask + 1).select(F.col("id").cast("int"))
-    counted = hits.union(once_each).toDF("counter").groupBy("counter").count()
-    packed = F.col("counter").cast("long") * 256 + F.floor(3 * F.log2("count"))
+    words = lines.select(F.explode("hashes").alias("word"))
+    hits = words.groupBy(F.col("word").bitwiseAND(mask).cast("long").alias("counter")).count()
+    counters = lines.sparkSession.range(mask + 1).toDF("counter")
+    counted = counters.join(hits.hint("merge"), "counter", "left").fillna(0)
+    packed = F.col("counter") * 256 + F.floor(3 * F.log2(F.col("count") + 1))
     in_order = F.sort_array(F.collect_list(packed))
     return counted.agg(F.transform(in_order, lambda each: F.shiftleft(each % 256, 32)))
 
@@ -151,10 +154,10 @@ def _similar_to_earlier(docs: DataFrame, lines: DataFrame, least: Fraction) -> D
     entries = suspects.rows.drop("_salt")
     words = _words_of_lines(docs, entries)
 
-    longest_list = entries.groupBy("token").count().agg(F.max("count")).first()[0] or 0
     probes, witnesses, found = entries, _FIRST_WITNESSES, []
     while True:
-        is_complete = witnesses >= longest_list
+        # So few probes under each token make no more pairs with all lines than witnesses would.
+        is_complete = probes.groupBy("token").count().where(F.col("count") > witnesses).isEmpty()
         index = entries if is_complete else _earliest(entries, witnesses)
         pairs = _join(probes, index, heavy, may_match & _precedes("y", "x"), "inner")
         pairs = pairs.select(*(f"{side}.{name}" for side in "xy" for name in _LINE))
@@ -199,19 +202,21 @@ def _join(
 
 
 def _passes_filters(least: Fraction) -> Column:
-    """Whether lines `x` and `y` can be similar, if the joined token is the first they share."""
-    x_size, y_size = F.col("x.size"), F.col("y.size")
+    """Whether lines `x` and `y` can be similar, if the joined token is the first they share.
+
+    Nearly all pairs fail the first test. Doubles hold these counts exactly, without the overflow
+    checks that whole numbers would cost for every pair.
+    """
+    x_size, y_size = (F.col(f"{side}.size").cast("double") for side in "xy")
     sizes = x_size + y_size
     unequal, in_half = (F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}")) for name in _PARITIES)
     in_half = F.coalesce(in_half, F.lit(0))
-    unshared_words = F.bit_count(in_half) + F.bit_count(unequal.bitwiseXOR(in_half))
+    by_parity = (sizes - F.bit_count(unequal)) * 0.5
     by_length = F.least(x_size, y_size)
     by_position = F.least(x_size - F.col("x.place"), y_size - F.col("y.place"))
-    by_parity = F.shiftright(sizes - unshared_words, 1)
-    length, position, parity = (
-        _is_enough(overlap, sizes, least) for overlap in (by_length, by_position, by_parity)
-    )
-    return length & position & parity
+    by_halves = (sizes - F.bit_count(in_half) - F.bit_count(unequal.bitwiseXOR(in_half))) * 0.5
+    overlaps = by_parity, by_length, by_position, by_halves
+    return reduce(and_, (_is_enough(overlap, sizes, least) for overlap in overlaps))
 
 
 def _is_enough(overlap: Column, sizes: Column, least: Fraction) -> Column:
@@ -225,7 +230,7 @@ def _words_of_lines(docs: DataFrame, lines: DataFrame) -> Saved:
 
     def spelled_out(texts: Column) -> Column:
         def with_words(number: Column) -> Column:
-            words = F.array_distinct(words_of(texts[number]))
+            words = distinct_words_of(texts[number])
             return F.struct(number.alias("line_no"), words.alias("words"))
 
         return F.transform("wanted", with_words)

@@ -53,6 +53,15 @@ def test_a_removed_line_still_removes_its_own_later_matches(outcome):
     assert outcome.by_id("text") == {0: CHAIN[0], 1: "\nX y", 2: None, 3: "a b c"}
 
 
+BLANKS = ["a b c", "\ta\vb\fc\r", " \t\v\f\r", "\x01", " \x01", "a\xa0b\x1cc"]
+
+
+@after(lambda spark: lines.dedup_lines(documents_of(spark, BLANKS)))
+def test_every_ascii_blank_and_nothing_else_separates_words(outcome):
+    counts = list(outcome.by_id("n_lines", "n_removed").values())
+    assert counts == [(1, 0), (1, 1), (0, 0), (1, 0), (1, 1), (1, 0)]
+
+
 def test_the_rarity_table_is_looked_up_in_place_and_never_becomes_a_column(spark):
     hashed = spark.range(3).selectExpr("id AS doc_id", "0 AS line_no", "array(int(id)) AS hashes")
     plan = plan_of(lines._signatures(store(hashed).rows, 3, Fraction(4, 5)))
