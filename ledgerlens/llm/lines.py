@@ -6,12 +6,11 @@ PPJoin (Xiao, Wang, Lin and Yu, 2008): tokens are ordered by rarity, two similar
 token of their prefixes, and length and positional filters discard most pairs that do. Parity maps
 (Sandes, Teodoro and Melo, 2020) discard nearly all the rest before the words are compared.
 
-Everything here is DataFrame code.
+The join, its filters and the comparison are DataFrame code; `line_signatures` prepares the lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from operator import and_
@@ -20,14 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import (
-    distinct_words_of,
     has_words,
     indexes,
     let,
     one_per_id,
     store,
     text_or_empty,
+    words_of,
 )
+from ledgerlens.llm.line_signatures import rarity_levels, signatures
 from ledgerlens.plans.scratch import Saved, read_together
 from ledgerlens.plans.skew import HeavyGroups, find_heavy_groups, lookup_each
 
@@ -37,8 +37,6 @@ _PARITIES = ("parity", "half_parity")
 
 _FIRST_WITNESSES = 8
 _WITNESS_GROWTH = 256
-# Beyond so many words, one parity map no longer tells unrelated lines from similar ones.
-_WORDS_PER_MAP = 56
 
 
 def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 20) -> DataFrame:
@@ -52,8 +50,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 20)
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     docs = one_per_id(docs)
-    # Rarity and signatures read the same shuffle of distinct lines, so these needn't be stored.
-    firsts = store(_signatures(_distinct_lines(docs), (1 << counter_bits) - 1, least))
+    firsts = store(_earliest_copies(signatures(docs, rarity_levels(docs, counter_bits), least)))
     similar = _similar_to_earlier(docs, firsts.rows, least)
     staying = firsts.rows.select(*_LINE).join(similar, list(_LINE), "left_anti")
     per_doc = store(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying")))
@@ -80,64 +77,10 @@ def _rewrite(lines: Column, staying: Column) -> Column:
     return let(F.filter(numbers, lambda number: ~has_words(lines[number])), outcome)
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """The earliest copy of each line, with one of its `hashes` for each distinct word."""
-    line = F.col("line")
-    hashes = F.transform(distinct_words_of(line), lambda word: F.hash(word))
-    return (
-        docs.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
-        .where(has_words(line))
-        .select(
-            F.xxhash64(line).alias("digest"),
-            F.xxhash64(F.lit(1), line).alias("second_digest"),
-            F.struct(*_LINE, hashes.alias("hashes")).alias("copy"),
-        )
-        .groupBy("digest", "second_digest")
-        .agg(F.min("copy").alias("first"))
-        .select("first.*")
-    )
-
-
-def _rarity_levels(lines: DataFrame, mask: int) -> DataFrame:
-    """One row with an array: for each counter, the logarithm of how many lines' words hit it."""
-    words = lines.select(F.explode("hashes").alias("word"))
-    hits = words.groupBy(F.col("word").bitwiseAND(mask).cast("long").alias("counter")).count()
-    counters = lines.sparkSession.range(mask + 1).toDF("counter")
-    counted = counters.join(hits.hint("merge"), "counter", "left").fillna(0)
-    packed = F.col("counter") * 256 + F.floor(3 * F.log2(F.col("count") + 1))
-    in_order = F.sort_array(F.collect_list(packed))
-    return counted.agg(F.transform(in_order, lambda each: F.shiftleft(each % 256, 32)))
-
-
-def _signatures(lines: DataFrame, mask: int, least: Fraction) -> DataFrame:
-    """Each line's `size`, `prefix` and parity maps.
-
-    A word's token is its level above its hash, so tokens sort from rare to common. Words that share
-    a token only add candidates. Each word flips one bit of `parity`, and in longer lines half of
-    the words flip one of `half_parity` as well.
-    """
-    size, zero = F.size("hashes").cast("long"), F.lit(0).cast("long")
-
-    def parity(flips: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", flips(word).cast("long"), word))
-
-        return F.aggregate("hashes", zero, flip)
-
-    def token(word: Column) -> Column:
-        return F.coalesce(F.get("levels", word.bitwiseAND(mask)), zero) + word
-
-    tokens = F.sort_array(F.transform("hashes", token))
-    may_differ = F.floor(size * (1 - least).numerator / (1 - least).denominator)
-    half_parity = parity(lambda word: F.shiftrightunsigned(word, 31))
-    # Used just once, the subquery moves into the lookup instead of being copied into every row.
-    return lines.withColumn("levels", _rarity_levels(lines, mask).scalar()).select(
-        *_LINE,
-        size.alias("size"),
-        parity(lambda word: F.lit(1)).alias("parity"),
-        F.when(size > _WORDS_PER_MAP, half_parity).alias("half_parity"),
-        F.slice(tokens, 1, may_differ.cast("int") + 1).alias("prefix"),
-    )
+def _earliest_copies(lines: DataFrame) -> DataFrame:
+    copy = F.struct(*_LINE, "size", *_PARITIES, "prefix")
+    earliest = lines.groupBy("digest", "second_digest").agg(F.min(copy).alias("first"))
+    return earliest.select("first.*")
 
 
 def _similar_to_earlier(docs: DataFrame, lines: DataFrame, least: Fraction) -> DataFrame:
@@ -152,7 +95,7 @@ def _similar_to_earlier(docs: DataFrame, lines: DataFrame, least: Fraction) -> D
     is_another = _precedes("x", "y") | _precedes("y", "x")
     suspects = store(_join(entries, entries, heavy, may_match & is_another, "left_semi"))
     entries = suspects.rows.drop("_salt")
-    words = _words_of_lines(docs, entries)
+    texts = _texts_of_lines(docs, entries)
 
     probes, witnesses, found = entries, _FIRST_WITNESSES, []
     while True:
@@ -160,16 +103,17 @@ def _similar_to_earlier(docs: DataFrame, lines: DataFrame, least: Fraction) -> D
         is_complete = probes.groupBy("token").count().where(F.col("count") > witnesses).isEmpty()
         index = entries if is_complete else _earliest(entries, witnesses)
         pairs = _join(probes, index, heavy, may_match & _precedes("y", "x"), "inner")
-        pairs = pairs.select(*(f"{side}.{name}" for side in "xy" for name in _LINE))
-        candidates = store(pairs.toDF(*_LINE, *_EARLIER).distinct())
-        found.append(store(_verified(candidates.rows, words.rows, least)))
+        places = (f"{side}.{name}" for side in "xy" for name in _LINE)
+        pairs = pairs.select(*places, F.col("x.size") + F.col("y.size"))
+        candidates = store(pairs.toDF(*_LINE, *_EARLIER, "sizes").distinct())
+        found.append(store(_verified(candidates.rows, texts.rows, least)))
         candidates.discard()
         if is_complete:
             break
         probes = entries.join(read_together(found), list(_LINE), "left_anti")
         witnesses *= _WITNESS_GROWTH
     suspects.discard()
-    words.discard()
+    texts.discard()
     return read_together(found)
 
 
@@ -224,23 +168,21 @@ def _is_enough(overlap: Column, sizes: Column, least: Fraction) -> Column:
     return overlap * (least.numerator + least.denominator) >= sizes * least.numerator
 
 
-def _words_of_lines(docs: DataFrame, lines: DataFrame) -> Saved:
-    """The distinct `words` of each of the given lines."""
+def _texts_of_lines(docs: DataFrame, lines: DataFrame) -> Saved:
+    """The text of each of the given lines, as `line`."""
     wanted = lines.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
 
-    def spelled_out(texts: Column) -> Column:
-        def with_words(number: Column) -> Column:
-            words = distinct_words_of(texts[number])
-            return F.struct(number.alias("line_no"), words.alias("words"))
+    def picked(texts: Column) -> Column:
+        def with_text(number: Column) -> Column:
+            return F.struct(number.alias("line_no"), texts[number].alias("line"))
 
-        return F.transform("wanted", with_words)
+        return F.transform("wanted", with_text)
 
-    return store(docs.join(wanted, "doc_id").select("doc_id", F.inline(let(_lines(), spelled_out))))
+    return store(docs.join(wanted, "doc_id").select("doc_id", F.inline(let(_lines(), picked))))
 
 
-def _verified(candidates: DataFrame, words: DataFrame, least: Fraction) -> DataFrame:
-    sides = [(words, _LINE), (words.toDF(*_EARLIER, "earlier_words"), _EARLIER)]
-    overlap = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    sizes = F.size("words").cast("long") + F.size("earlier_words")
-    matches = lookup_each(candidates, sides).where(_is_enough(overlap, sizes, least))
-    return matches.select(*_LINE).distinct()
+def _verified(candidates: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:
+    sides = [(texts, _LINE), (texts.toDF(*_EARLIER, "earlier_line"), _EARLIER)]
+    shared = F.array_intersect(words_of(F.col("line")), words_of(F.col("earlier_line")))
+    is_similar = _is_enough(F.size(shared).cast("long"), F.col("sizes"), least)
+    return lookup_each(candidates, sides).where(is_similar).select(*_LINE).distinct()

@@ -4,9 +4,9 @@ import random
 from fractions import Fraction
 
 from ledgerlens.llm import lines, queries
-from ledgerlens.llm.corpus import store
+from ledgerlens.llm.corpus import one_per_id
+from ledgerlens.llm.line_signatures import rarity_levels, signatures
 from tests.llm.corpora import EMPTY, ODD, SUPPLIED, after, documents_of, on, words_in
-from tests.support import plan_of
 
 
 def without_later_matches(texts: dict[int, str], least: Fraction) -> dict[int, tuple]:
@@ -62,15 +62,15 @@ def test_every_ascii_blank_and_nothing_else_separates_words(outcome):
     assert counts == [(1, 0), (1, 1), (0, 0), (1, 0), (1, 1), (1, 0)]
 
 
-def test_the_rarity_table_is_looked_up_in_place_and_never_becomes_a_column(spark):
-    hashed = spark.range(3).selectExpr("id AS doc_id", "0 AS line_no", "array(int(id)) AS hashes")
-    plan = plan_of(lines._signatures(store(hashed).rows, 3, Fraction(4, 5)))
-    assert "Subquery" in plan and "AS levels" not in plan and "Python" not in plan
+def test_a_prefix_holds_the_rarest_of_a_lines_distinct_words(spark):
+    texts = ["of the rare the a", "\nrare", *["a of the"] * 9, None]
+    docs = one_per_id(documents_of(spark, texts))
+    signed = signatures(docs, rarity_levels(docs, 16), Fraction(4, 5)).orderBy("doc_id").collect()
+    first, second, *others = signed
+    assert (first.line_no, first.size, second.line_no, second.size) == (0, 4, 1, 1)
+    assert len(others) == 9 and first.prefix == second.prefix < others[0].prefix
 
 
-def test_rarity_and_signatures_share_one_shuffle_of_the_lines(spark):
-    docs = store(documents_of(spark, CHAIN)).rows
-    signatures = lines._signatures(lines._distinct_lines(docs), 3, Fraction(4, 5))
-    assert len(signatures.collect()) == 7
-    plan = plan_of(signatures)
-    assert "ReusedExchange" in plan and "AS levels" not in plan
+@after(lambda spark: lines.dedup_lines(documents_of(spark, [None, "", " \n"])))
+def test_a_corpus_without_words_stays_as_it_is(outcome):
+    assert outcome.by_id("text", "n_lines") == {0: (None, 0), 1: ("", 0), 2: (" \n", 0)}
