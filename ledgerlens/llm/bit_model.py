@@ -1,21 +1,28 @@
 """The arithmetic of context mixing, on many texts at once.
 
-A context owns a slot of 16 cells, one for each value of the half byte that follows it. A cell first
-holds a count and later the log odds that the context gives each of those four bits, so that one
-lookup predicts four bits. All log odds are those of the bit that was in fact read.
+Three predictors count which bytes follow a context: the last two bytes, the last four, and the word
+so far (its last eight bytes at most). A context's bytes are its key, so no two share their counts.
+All log odds are those of the bit that was in fact read.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerlens.llm.arrays import HASH_MULTIPLIER, as_lists, eight_bytes, flat_bytes, split_words
-
-# Bits of a slot number for each context: the last two bytes, the last four, the word so far.
-_SLOT_BITS = (14, 17, 19)
-CELLS = sum(16 << bits for bits in _SLOT_BITS)
+from ledgerlens.llm.arrays import (
+    HASH_MULTIPLIER,
+    as_lists,
+    bounds_of,
+    eight_bytes,
+    flat_bytes,
+    ranges,
+    split_words,
+)
 
 # Every text is read after eight spaces, so that no context reaches into another text.
 _LEAD_IN = " " * 8
@@ -44,69 +51,133 @@ def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, bounds[:-1] + len(_LEAD_IN), np.diff(bounds) - len(_LEAD_IN)
 
 
-def count_nibbles(
-    counts: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-) -> None:
-    """Add each half byte of the texts to its cell under every context."""
-    is_text = np.ones(starts[-1] + lengths[-1], bool)
-    is_text[starts[:, None] - np.arange(1, len(_LEAD_IN) + 1)] = False
-    for base in range(0, len(data), 1 << 15):
-        places = base + np.flatnonzero(is_text[base : base + (1 << 15)])
-        for halves in _cells(_history(data, places), data[places]):
-            for cell in halves:
-                np.add.at(counts, cell, np.uint32(1))
+def count_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
+    """How often each `byte` of the texts was `seen` after each `context` of each `predictor`."""
+    lead_ins = ranges((starts + lengths)[:-1], np.full(len(starts) - 1, len(_LEAD_IN)))
+    tables = []
+    for predictor, pairs in enumerate(_pairs(data)):
+        seen = np.bincount(pairs.numbers)
+        seen -= np.bincount(pairs.at(lead_ins), minlength=len(seen))
+        table = _table(predictor, pairs.context, byte=pairs.byte.astype(np.int16), seen=seen)
+        tables.append(table.filter(seen > 0))
+    return pa.concat_tables(tables)
 
 
-def stretched_odds(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the scaled log odds of its four bits in turn, as four signed bytes."""
-    odds = np.empty((len(counts), 4), np.int8)
-    for bit, width in enumerate((8, 4, 2, 1)):
-        sides = np.log(counts.reshape(-1, 2, width).sum(2) + _PSEUDO_COUNT)
-        scaled = np.rint(_ODDS_SCALE * (sides - sides[:, ::-1])).clip(-127, 127)
-        odds[:, bit] = np.repeat(scaled.ravel(), width)
-    return odds.view(np.uint32).ravel()
+def missing_contexts(counts: pa.Table, data: np.ndarray) -> pa.Table:
+    """Each `predictor` and `context` that the texts use and `counts` has no row for."""
+    tables = []
+    for predictor, pairs in enumerate(_pairs(data)):
+        contexts, _ = _distinct(pairs.context)
+        found, _ = _rows_of(counts, predictor, contexts)
+        tables.append(_table(predictor, np.delete(contexts, found)))
+    return pa.concat_tables(tables)
 
 
 def total_bits(
-    odds: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    counts: pa.Table, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """The bits that an arithmetic coder would need for each text."""
+    predictors = [(pairs, _odds(counts, each, pairs)) for each, pairs in enumerate(_pairs(data))]
     bits = np.zeros(len(starts))
     longest_first = np.argsort(-lengths)
     for group in range(0, len(starts), _LANES):
         texts = longest_first[group : group + _LANES]
-        reader = _Reader(odds, len(texts))
+        reader = _Reader(len(texts))
         for done in range(0, lengths[texts[0]], STEP_BYTES):
             texts = texts[lengths[texts] > done]
             step = done + np.arange(STEP_BYTES)
             is_text = step < lengths[texts, None]
             places = starts[texts, None] + step * is_text
-            bits[texts] += reader.read(_history(data, places), data[places], is_text)
+            learned = [odds.take(pairs.at(places)) for pairs, odds in predictors]
+            bits[texts] += reader.read(learned, _history(data, places), data[places], is_text)
     return bits
 
 
-def _history(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The eight bytes before each place, with the latest as the lowest."""
-    return eight_bytes(data)[places - 8].byteswap(inplace=True)
+class _Pairs(NamedTuple):
+    """One predictor's distinct pairs of context and next byte, and which of them each place has."""
+
+    context: np.ndarray
+    byte: np.ndarray
+    numbers: np.ndarray
 
+    def at(self, places: np.ndarray) -> np.ndarray:
+        return self.numbers.take(places - len(_LEAD_IN))
 
-def _cells(history: np.ndarray, byte: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each context, the cells of the byte's high and low half."""
+
+def _pairs(data: np.ndarray) -> Iterator[_Pairs]:
+    """The pairs of each predictor in turn."""
+    fives, five_at = _distinct(eight_bytes(data)[1:] >> 24)
+    fives = (fives << 24).byteswap()
+    threes, three_of_five = _distinct(fives & 0xFFFFFF)
+    yield _Pairs(threes >> 8, threes & 255, three_of_five[five_at])
+    yield _Pairs(fives >> 8, fives & 255, five_at)
+    yield _word_pairs(data)
+
+
+def _word_pairs(data: np.ndarray) -> _Pairs:
+    """These contexts begin anew after every space, so each distinct word is read only once."""
+    lead_in, text = np.split(data, [len(_LEAD_IN)])
+    cuts = np.concatenate([[0], np.flatnonzero(text[:-1] == _SPACE) + 1, [len(text)]])
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    letters, bounds = flat_bytes(words.dictionary)
+    history = eight_bytes(np.concatenate([lead_in, letters]))[:-1].byteswap()
     unlike_space = history ^ (_EVERY_BYTE * _SPACE)
     spaces = (unlike_space - _EVERY_BYTE) & ~unlike_space & (_EVERY_BYTE << 7)
     back_to_space = spaces ^ (spaces - 1)
-    high, low_after_high = (byte >> 4).astype(np.int64), byte.astype(np.int64) + 16
-    cells, base = [], 0
-    for mask, bits in zip((0xFFFF, 0xFFFFFFFF, back_to_space), _SLOT_BITS):
-        hashed = history & mask
-        hashed *= HASH_MULTIPLIER
-        hashed >>= 60 - bits
-        slot = hashed.view(np.int64)
-        slot &= -16
-        slot += base
-        cells.append((slot | high, slot ^ low_after_high))
-        base += 16 << bits
-    return cells
+    contexts, context_of_letter = _distinct(history & back_to_space)
+    pairs, pair_of_letter = _distinct(context_of_letter.astype(np.int64) << 8 | letters)
+    letter_at = ranges(bounds[words.indices.to_numpy()], np.diff(cuts))
+    return _Pairs(contexts[pairs >> 8], pairs & 255, pair_of_letter[letter_at])
+
+
+def _odds(counts: pa.Table, predictor: int, pairs: _Pairs) -> np.ndarray:
+    """For each pair, the scaled log odds of its byte's bits in turn, as eight signed bytes."""
+    contexts, context_of_pair = _distinct(pairs.context)
+    context_of_row, rows = _rows_of(counts, predictor, contexts)
+    known, row_order = _in_order(context_of_row, rows["byte"].to_numpy())
+    wanted, pair_order = _in_order(context_of_pair, pairs.byte)
+    before = bounds_of(rows["seen"].to_numpy()[row_order])
+    odds = np.empty((len(wanted), 8), np.int8)
+    # Each bit narrows the range of the context's rows whose bytes begin with the bits read so far.
+    low, high = known.searchsorted(wanted & -256), known.searchsorted(wanted | 255, "right")
+    for bit in range(8):
+        width = 128 >> bit
+        middle, is_one = known.searchsorted(wanted & -width | width), wanted & width > 0
+        zeros, ones = before[middle] - before[low], before[high] - before[middle]
+        for_one = _ODDS_SCALE * np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
+        odds[pair_order, bit] = np.rint(np.where(is_one, for_one, -for_one)).clip(-127, 127)
+        low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+    return odds.view(np.uint64).ravel()
+
+
+def _rows_of(counts: pa.Table, predictor: int, contexts: np.ndarray) -> tuple[np.ndarray, pa.Table]:
+    """For the rows that count any of the contexts: which one that is, and the rows themselves."""
+    rows = counts.filter(pc.equal(counts["predictor"], pa.scalar(predictor, pa.int8())))
+    found = pc.index_in(rows["context"], pa.array(contexts))
+    return found.drop_null().to_numpy(), rows.filter(found.is_valid())
+
+
+def _in_order(context_number: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = context_number.astype(np.int64) << 8 | byte
+    order = np.argsort(keys)
+    return keys[order], order
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit values, as signed integers, and each value's place among them."""
+    encoded = pa.array(values.view(np.int64)).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _table(predictor: int, context: np.ndarray, **others: np.ndarray) -> pa.Table:
+    predictors = np.full(len(context), predictor, np.int8)
+    return pa.table({"predictor": predictors, "context": context, **others})
+
+
+def _history(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The eight bytes before each place, with the latest as the lowest."""
+    return eight_bytes(data)[places - 8].byteswap(inplace=True)
 
 
 def _agreements() -> np.ndarray:
@@ -119,8 +190,7 @@ def _agreements() -> np.ndarray:
 class _Reader:
     """What each of several texts has taught the model so far."""
 
-    def __init__(self, odds: np.ndarray, lanes: int) -> None:
-        self._odds = odds
+    def __init__(self, lanes: int) -> None:
         self._agreements = _agreements()
         self._lane = np.arange(lanes)[:, None]
         self._recent = np.zeros(lanes << _RECENT_SLOT_BITS, np.uint64)
@@ -128,17 +198,17 @@ class _Reader:
         self._weights = np.tile(np.float32(_FIRST_WEIGHTS) / _ODDS_SCALE, (lanes, 8, 2, 1))
         self._trust = np.ones(lanes * _REFINER_LEVELS, np.float32)
 
-    def read(self, history: np.ndarray, byte: np.ndarray, is_text: np.ndarray) -> np.ndarray:
+    def read(
+        self, learned: list[np.ndarray], history: np.ndarray, byte: np.ndarray, is_text: np.ndarray
+    ) -> np.ndarray:
         """The cost in bits of the next step of each text, which is then learned from."""
-        costs = self._refine(self._mix(self._predictions(history, byte, is_text))).sum(1)
+        inputs = self._predictions([*learned, self._recall(history, byte)], is_text)
+        costs = self._refine(self._mix(inputs)).sum(1)
         return (costs * is_text).sum(1, dtype=np.float64)
 
-    def _predictions(self, history: np.ndarray, byte: np.ndarray, is_text: np.ndarray):
+    def _predictions(self, odds: list[np.ndarray], is_text: np.ndarray):
         """Scaled log odds, by text, bit of the byte, predictor and byte of the step."""
-        packed = np.empty((len(_FIRST_WEIGHTS), *byte.shape, 1), np.uint64)
-        for halves, cells in zip(packed.view(np.uint32), _cells(history, byte)):
-            halves[..., 0], halves[..., 1] = (self._odds.take(cell) for cell in cells)
-        packed[-1, ..., 0] = self._recall(history, byte)
+        packed = np.stack(odds)[..., None]
         packed[:, ~is_text] = 0
         return packed.view(np.int8).transpose(1, 3, 0, 2).astype(np.float32, order="C")
 

@@ -1,6 +1,6 @@
 """Language-model scores by online logistic context mixing (Mahoney, 2005).
 
-Spark counts, over the whole training corpus, which bits follow each hashed context. A text is then
+Spark counts, over the whole training corpus, which bytes follow each context. A text is then
 read bit by bit: the contexts' predictions and one from the text's own past are mixed by gated
 weights and refined, and both stages learn as they read. Every text starts from the same weights, so
 its score doesn't depend on partitioning or on the texts read before it.
@@ -9,44 +9,69 @@ its score doesn't depend on partitioning or on the texts read before it.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import portions
-from ledgerlens.llm.bit_model import CELLS, count_nibbles, spell, stretched_odds, total_bits
-from ledgerlens.llm.corpus import one_per_id
+from ledgerlens.llm.arrays import PORTION_BYTES, portions
+from ledgerlens.llm.bit_model import count_bytes, missing_contexts, spell, total_bits
+from ledgerlens.llm.corpus import one_per_id, store, text_or_empty
 
-_PAGE_CELLS = 1 << 12
+_CONTEXT = ["predictor", "context"]
+_COUNTS = [*_CONTEXT, "byte", "seen"]
+_CONTEXT_SCHEMA = "predictor tinyint, context bigint"
+# What a document adds to the size of its group besides its text.
+_ROW_BYTES = 16
 
 
 def train(docs: DataFrame) -> DataFrame:
-    """The predictors' tables, learned from every byte of the documents, as `page` and `odds`.
+    """How often each `byte` of the documents was `seen` after each `context` of each `predictor`.
 
-    The result can be stored like any table, and has 42 MB at most. Without documents it is empty,
-    and the predictors then hold both values of every bit equally likely.
+    `uses` is the total of the row's context. The result can be stored like any table, and grows
+    with the variety of the texts. After a context without rows, its predictor holds both values of
+    every bit equally likely.
     """
-    counts = one_per_id(docs).select("text").mapInArrow(_count, "page int, counts binary")
-    return counts.repartition("page").mapInArrow(_add_up, "page int, odds binary")
+    schema = f"{_CONTEXT_SCHEMA}, byte smallint, seen bigint"
+    tallies = one_per_id(docs).select("text").mapInArrow(_count, schema)
+    counts = tallies.groupBy(*_CONTEXT, "byte").agg(F.sum("seen").alias("seen"))
+    return counts.withColumn("uses", F.sum("seen").over(Window.partitionBy(*_CONTEXT)))
 
 
-def score(docs: DataFrame, model: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: DataFrame, frequent_rows: int = 1 << 21) -> DataFrame:
     """Each document's log10 probability `score` and its `bits_per_byte` over `n_bytes`.
 
     The model reads a text's words, with A to Z in lower case and single spaces between them, and
     then one byte that ends it. An empty text is that byte alone.
+
+    The commonest contexts are broadcast, in `frequent_rows` rows of the model at most, and each
+    group of texts gets the others that it uses by a join. That number affects speed only.
     """
-    odds = np.zeros((CELLS // _PAGE_CELLS, _PAGE_CELLS), np.uint32)
-    for page, content in model.collect():
-        odds[page] = np.frombuffer(content, np.uint32)
-    read = partial(_read, odds=docs.sparkSession.sparkContext.broadcast(odds.ravel()))
-    measured = one_per_id(docs).mapInArrow(read, "doc_id bigint, n_bytes bigint, bits double")
+    spark_context, model = docs.sparkSession.sparkContext, store(model).rows
+    common, rare = _split_by_use(model, frequent_rows)
+    frequent = spark_context.broadcast(common.toArrow().combine_chunks())
+    groups = _in_groups(one_per_id(docs)).groupBy("group")
+
+    def ask(texts: pa.Table) -> pa.Table:
+        data, _, _ = spell(texts["text"].combine_chunks())
+        missing = missing_contexts(frequent.value, data)
+        return missing.append_column("group", pa.repeat(texts["group"][0], len(missing)))
+
+    def read(texts: pa.Table, fetched: pa.Table) -> pa.Table:
+        data, starts, lengths = spell(texts["text"].combine_chunks())
+        own = fetched.select(_COUNTS).cast(frequent.value.schema)
+        bits = total_bits(pa.concat_tables([frequent.value, own]), data, starts, lengths)
+        # Python workers outlive their tasks, and would otherwise keep the most they ever needed.
+        pa.default_memory_pool().release_unused()
+        doc_id = texts["doc_id"].cast(pa.int64())
+        return pa.table({"doc_id": doc_id, "n_bytes": lengths, "bits": bits})
+
+    asked = groups.applyInArrow(ask, f"{_CONTEXT_SCHEMA}, group bigint")
+    # Stored counts are so compact that Spark would misjudge what broadcasting them takes.
+    answers = asked.join(rare.hint("merge"), _CONTEXT).groupBy("group")
+    schema = "doc_id bigint, n_bytes bigint, bits double"
+    measured = groups.cogroup(answers).applyInArrow(read, schema)
     return measured.select(
         "doc_id",
         "n_bytes",
@@ -56,32 +81,24 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(CELLS, np.uint32)
-    for docs in portions(batches):
-        count_nibbles(counts, *spell(docs["text"]))
-    pages = counts.reshape(-1, _PAGE_CELLS)
-    yield from _as_batches({page: pages[page] for page in np.flatnonzero(pages.any(1))}, "counts")
-
-
-def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(partial(np.zeros, _PAGE_CELLS, np.int64))
-    for batch in batches:
-        for page, counts in zip(batch["page"].to_pylist(), batch["counts"]):
-            totals[page] += np.frombuffer(counts.as_buffer(), np.uint32)
-    yield from _as_batches({page: stretched_odds(total) for page, total in totals.items()}, "odds")
-
-
-def _as_batches(pages: dict[int, np.ndarray], name: str) -> Iterator[pa.RecordBatch]:
-    numbers = list(pages)
-    for start in range(0, len(numbers), 256):
-        some = numbers[start : start + 256]
-        contents = [pages[number].tobytes() for number in some]
-        yield pa.record_batch({"page": pa.array(some, pa.int32()), name: contents})
-
-
-def _read(batches: Iterable[pa.RecordBatch], odds: Broadcast) -> Iterator[pa.RecordBatch]:
     for docs in portions(batches):
-        data, starts, lengths = spell(docs["text"])
-        bits = total_bits(odds.value, data, starts, lengths)
-        doc_id = docs["doc_id"].cast(pa.int64())
-        yield pa.record_batch({"doc_id": doc_id, "n_bytes": lengths, "bits": bits})
+        yield from count_bytes(*spell(docs["text"])).to_batches()
+
+
+def _split_by_use(model: DataFrame, room: int) -> tuple[DataFrame, DataFrame]:
+    """The counts of the commonest contexts, in `room` rows at most, and those of all others."""
+    level = F.floor(4 * F.log2("uses"))
+    is_common = F.lit(True)
+    for reached, rows in sorted(model.groupBy(level).count().collect(), reverse=True):
+        room -= rows
+        if room < 0:
+            is_common = level > reached
+            break
+    return model.where(is_common).select(_COUNTS), model.where(~is_common).select(_COUNTS)
+
+
+def _in_groups(docs: DataFrame) -> DataFrame:
+    """Give the documents a `group`, of which there are enough for each to be about a portion."""
+    size = docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
+    groups = max(math.ceil(size / PORTION_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    return docs.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))

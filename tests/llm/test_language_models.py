@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -53,35 +54,89 @@ def test_an_untrained_model_needs_eight_bits_a_byte(outcome):
 
 
 @pytest.fixture(scope="module")
-def odds():
-    counts = np.zeros(bit_model.CELLS, np.uint32)
-    training = pa.array([" ".join(prose(random.Random(1), 20_000))])
-    bit_model.count_nibbles(counts, *bit_model.spell(training))
-    return bit_model.stretched_odds(counts)
+def counts():
+    return counts_of(" ".join(prose(random.Random(1), 20_000)))
 
 
-def bits_of(odds, *texts: str) -> np.ndarray:
-    return bit_model.total_bits(odds, *bit_model.spell(pa.array(texts)))
+def counts_of(*texts: str) -> pa.Table:
+    return bit_model.count_bytes(*bit_model.spell(pa.array(texts)))
 
 
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(odds):
+def bits_of(counts, *texts: str) -> np.ndarray:
+    return bit_model.total_bits(counts, *bit_model.spell(pa.array(texts)))
+
+
+def test_the_probabilities_of_all_next_bytes_add_up_to_one(counts):
     past = (" " * 8 + " ".join(prose(random.Random(2), 20) * 3)).encode()[:-3]
     data = np.frombuffer(b"".join(past + bytes([byte]) for byte in range(256)), np.uint8)
     starts = np.arange(256) * (len(past) + 1) + 8
     before, including = (
-        bit_model.total_bits(odds, data, starts, np.full(256, len(past) - 8 + extra))
+        bit_model.total_bits(counts, data, starts, np.full(256, len(past) - 8 + extra))
         for extra in (0, 1)
     )
     assert np.exp2(before - including).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_a_text_scores_the_same_in_any_company(odds):
+def test_a_text_scores_the_same_in_any_company(counts):
     chance = random.Random(3)
     texts = [" ".join(prose(chance, chance.randrange(200))) for _ in range(120)]
-    assert bits_of(odds, *texts)[::9] == pytest.approx([bits_of(odds, t)[0] for t in texts[::9]])
+    alone = [bits_of(counts, text)[0] for text in texts[::9]]
+    assert bits_of(counts, *texts)[::9] == pytest.approx(alone)
 
 
-def test_the_model_learns_while_it_reads(odds):
+def test_the_model_learns_while_it_reads(counts):
     passage = " ".join(prose(random.Random(4), 100)) + " "
-    once, often = bits_of(odds, passage, passage * 20)
+    once, often = bits_of(counts, passage, passage * 20)
     assert often < 0.4 * 20 * once
+
+
+def score_in_another_alphabet(spark):
+    chance = random.Random(5)
+    # Random letters, made up for the test: they hold about a million different contexts.
+    words = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(100_000)]
+    docs, scores = documents_of(spark, ["0123456789" * 3]), []
+    for training in (words, ["a"] * len(words)):
+        model = context_mixing.train(documents_of(spark, [" ".join(training)]))
+        scores.append(context_mixing.score(docs, model).select("doc_id", "score"))
+    return scores[0].join(scores[1].withColumnRenamed("score", "plain_score"), "doc_id")
+
+
+@after(score_in_another_alphabet)
+def test_unseen_contexts_take_nothing_from_however_many_others(outcome):
+    [(after_many, after_few)] = outcome.by_id("score", "plain_score").values()
+    assert after_many == pytest.approx(after_few)
+
+
+def test_every_context_has_exactly_its_own_counts():
+    texts = [" ".join(prose(random.Random(6), 300)).lower(), "", "ééééééé a\0\0b ééééééé"]
+    expected = Counter()
+    for text in texts:
+        data = f"{' ' * 8}{text}\n".encode()
+        for place in range(8, len(data)):
+            past = data[place - 8 : place]
+            word = past[max(past.rfind(b" "), 0) :]
+            for predictor, context in enumerate((past[-2:], past[-4:], word)):
+                key = int.from_bytes(context.rjust(8, b"\0"), signed=True)
+                expected[predictor, key, data[place]] += 1
+    found = [tuple(row.values()) for row in counts_of(*texts).to_pylist()]
+    assert sorted(found) == sorted((*key, seen) for key, seen in expected.items())
+
+
+TEXTS = [" ".join(prose(random.Random(seed), 3 * seed)) for seed in range(40)]
+
+
+def score_with_few_frequent_contexts(spark):
+    docs = documents_of(spark, TEXTS)
+    model = context_mixing.train(docs.where("doc_id < 30"))
+    none, some = (
+        context_mixing.score(docs, model, rows).selectExpr("doc_id", f"score AS with_{rows}")
+        for rows in (0, 500)
+    )
+    return none.join(some, "doc_id")
+
+
+@after(score_with_few_frequent_contexts)
+def test_contexts_beyond_the_broadcast_ones_get_their_counts_too(outcome):
+    expected = bits_of(counts_of(*TEXTS[:30]), *TEXTS) * -math.log10(2)
+    for name in ("with_0", "with_500"):
+        assert list(outcome.by_id(name).values()) == pytest.approx(expected)
