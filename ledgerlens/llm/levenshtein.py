@@ -24,12 +24,12 @@ _LETTER_BITS = 21
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms lie too close to innocent words to be given any."""
-    return 0 if term.endswith(STEM_MARK) or len(term) < 5 else 1 if len(term) < 9 else 2
+    """Most of a term's letters must remain. An edited stem would begin too many innocent words."""
+    return 0 if term.endswith(STEM_MARK) or len(term) < 3 else 1 if len(term) < 9 else 2
 
 
 class LexiconAutomaton:
-    """Accepts the words within `allowed_edits` of a term that have the term's first letter."""
+    """Accepts the words within `allowed_edits` of a term, wherever in the word the edits lie."""
 
     def __init__(self, terms: Iterable[str]) -> None:
         self._children: list[dict[str, int]] = [{}]
@@ -42,7 +42,7 @@ class LexiconAutomaton:
         self._distance: list[int] = []
         self._moves: dict[int, int] = {}
         self._number_of({})
-        self._number_of({0: 0})
+        self._number_of(self._with_omissions([(0, 0)]))
 
     def distances(self, words: pa.Array) -> np.ndarray:
         """Each word's edits to its nearest term, or `NO_MATCH`. All words advance together."""
@@ -60,6 +60,7 @@ class LexiconAutomaton:
 
     def _insert(self, term: str) -> None:
         node, edits = 0, allowed_edits(term)
+        self._edits_below[node] = max(self._edits_below[node], edits)
         for letter in term:
             if letter not in self._children[node]:
                 self._children[node][letter] = len(self._children)
@@ -80,18 +81,24 @@ class LexiconAutomaton:
     def _read(self, state: Iterable[tuple[int, int]], letter: str) -> dict[int, int]:
         pending = []
         for node, edits in state:
-            pending.append((node, edits + 1))
-            for expected, child in self._children[node].items():
-                pending.append((child, edits + (expected not in (letter, STEM_MARK))))
-        if (0, 0) in state:
-            pending = [(node, edits) for node, edits in pending if not edits]
+            children = self._children[node]
+            pending += [(children[key], edits) for key in (letter, STEM_MARK) if key in children]
+            if edits < self._edits_below[node]:
+                pending += [(other, edits + 1) for other in (node, *children.values())]
+        return self._with_omissions(pending)
+
+    def _with_omissions(self, pending: list[tuple[int, int]]) -> dict[int, int]:
+        """The fewest edits to these nodes, and to those reached by leaving out further letters."""
         reached: dict[int, int] = {}
         while pending:
             node, edits = pending.pop()
             if edits < reached.get(node, self._edits_below[node] + 1):
                 reached[node] = edits
-                skipping = self._children[node].items()
-                pending += [(child, edits + (skipped != STEM_MARK)) for skipped, child in skipping]
+                children = self._children[node]
+                if STEM_MARK in children:
+                    pending.append((children[STEM_MARK], edits))
+                if edits < self._edits_below[node]:
+                    pending += [(child, edits + 1) for child in children.values()]
         return reached
 
     def _number_of(self, reached: dict[int, int]) -> int:

@@ -30,7 +30,7 @@ def test_the_automaton_accepts_exactly_the_words_within_reach():
     terms = [word for word in words[:40] if word]
 
     def nearest(word: str) -> int:
-        edits = {term: edit_distance(word[1:], term[1:]) for term in terms if term[0] == word[:1]}
+        edits = {term: edit_distance(word, term) for term in terms}
         within = [count for term, count in edits.items() if count <= allowed_edits(term)]
         return 0 if word.startswith("abéa") else min(within, default=NO_MATCH)
 
@@ -62,6 +62,13 @@ def test_spelling_and_context_weigh_a_hit(text, evidence):
     assert meter.evidence(pa.array([text], pa.string())).tolist() == pytest.approx([evidence])
 
 
+# These misspellings are made up for the test.
+@pytest.mark.parametrize("word", ["ydiot", "*diot", "!diot", "xidiot", "ztupid", "skum", "sc*m"])
+def test_an_edit_is_allowed_at_the_first_letter_and_in_a_short_term(word):
+    meter = AbuseMeter(["idiot", "stupid", "scum"], ["sum"], window=8)
+    assert meter.evidence(pa.array([f"such {word}", "a sum"])).tolist() == pytest.approx([0.6, 0])
+
+
 @on(queries.toxicity_scores, LARGER, ODD, EMPTY)
 def test_every_document_gets_a_probability(outcome):
     found = outcome.by_id("held_out", "score", "predicted")
