@@ -68,8 +68,11 @@ GENERATORS = (
     Generator("secret", r"(?<![\w+-])(?=[A-Za-z_+-]*+\d)[\w+-]{20,}+"),
 )
 
-# A text without a digit, an at sign or a spelled-out one holds nothing that is looked for.
-_WORTH_SEARCHING = r"[0-9@]|[\[(](?i:at)[\])]|(?i:dot)[\]) ]"
+# Every match of a generator holds one of these: a digit, an at sign, "at" in brackets or before a
+# dotted name, or a hexadecimal group between colons. A new generator may need another.
+_WORTH_SEARCHING = (
+    rf"[0-9@]|(?i:[\[(]at[\])]| at [\w-]++(?:{_DOT}|\.)[\w-])|:\p{{XDigit}}{{1,4}}:"
+)
 
 # Words that announce each kind of data, and words that announce harmless numbers and codes.
 CUES = {

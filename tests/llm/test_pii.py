@@ -5,9 +5,10 @@ All addresses, numbers and keys here are made up for the tests.
 
 import hashlib
 import re
+from itertools import product
 
 from ledgerlens.llm import queries
-from ledgerlens.llm.pii import examples, model, redaction
+from ledgerlens.llm.pii import candidates, examples, model, redaction
 from tests.llm.corpora import EMPTY, LARGER, ODD, after, documents_of, on
 
 
@@ -76,6 +77,21 @@ def test_format_and_context_decide_what_is_masked(outcome):
     assert list(outcome.by_id("text").values()) == [*MASKED.values(), *UNTOUCHED]
 
 
+def test_skipping_texts_loses_no_candidate(spark, monkeypatch):
+    ats = (" at ", " AT ", "[at]", " (At) ", " @ ")
+    dots = (".", " dot ", " DOT ", "[dot]", " (dot) ")
+    addresses = [f"email: jo.doe{at}example{dot}com" for at, dot in product(ats, dots)]
+    texts = [*addresses, "host dead:beef::cafe", "FE::AB::C", "a:b:c:d:e:f:a:b", *MASKED]
+    docs = documents_of(spark, [*texts, *UNTOUCHED, "We met at noon. Note: bad"])
+    filtered = candidates.propose(docs)
+    with monkeypatch.context() as patch:
+        patch.setattr(candidates, "_WORTH_SEARCHING", "")
+        unfiltered = candidates.propose(docs)
+    found = sorted(filtered.collect())
+    assert found == sorted(unfiltered.collect())
+    assert {row.doc_id for row in found} >= set(range(len(texts)))
+
+
 def redact_overlaps(spark):
     spans = [(0, "card", 1, 5), (0, "card", 1, 5), (0, "ip", 2, 3), (0, "phone", 4, 7)]
     frame = spark.createDataFrame(spans, "doc_id long, kind string, start long, end long")
