@@ -87,8 +87,10 @@ def trace_illicit_funds(transfers: DataFrame, hours: float = 24) -> DataFrame:
     with repeated_lookup(clean, ["source_account", "bucket"]) as payments_of:
         reached = Levels(continuations(illicit))
         while reached.newest.count:
-            further = continuations(reached.newest.rows)
-            reached.add(further.join(reached.rows, "transaction_id", "left_anti"))
+            # Spark would move an anti join ahead of the lookup, and shuffle all payments for it.
+            known = reached.rows.select("transaction_id", F.lit(True).alias("known"))
+            further = continuations(reached.newest.rows).join(known, "transaction_id", "left")
+            reached.add(further.where(F.col("known").isNull()).drop("known"))
     txn_time = time_at(tick).alias("txn_time")
     return reached.rows.select("transaction_id", txn_time, *ACCOUNT_PAIR, "hops")
 
