@@ -45,26 +45,39 @@ def answer_requests(ledger: Ledger, requests: DataFrame, folder: str) -> dict[st
     return output.publish()
 
 
-def _statements(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    asked = requests.select("request_id", F.col("account_id").alias("your_account")).distinct()
+def _accounts_asked(requests: DataFrame) -> DataFrame:
+    asked = requests.select("request_id", F.col("account_id").alias("your_account"))
+    return materialize(asked.distinct())
+
+
+def _statements(ledger: Ledger, asked: DataFrame) -> DataFrame:
     statement = source_customer(ledger)
-    found = lookup(statement, materialize(asked), ["your_account"])
-    return found.select("request_id", *statement.columns)
+    return lookup(statement, asked, ["your_account"]).select("request_id", *statement.columns)
 
 
 def _deposit_histories(ledger: Ledger, requests: DataFrame) -> DataFrame:
     deposits = ledger.replace(transfers=ledger.transfers.where(~changes_hands()))
-    rows = materialize(_statements(deposits, requests)).withColumn("tick", tick_of("txn_time"))
+    rows = materialize(_statements(deposits, _accounts_asked(requests)))
+    rows = rows.withColumn("tick", tick_of("txn_time"))
     numbered = running(rows, ["request_id"], ledger_order().reversed(), position=(F.sum, F.lit(1)))
     return numbered.drop("tick")
 
 
 def _recent_activities(ledger: Ledger, requests: DataFrame) -> DataFrame:
+    """Each request's newest transfers are picked by time and id, and only those are described."""
+    asked, transfers = _accounts_asked(requests), ledger.transfers
+    sent = transfers.select("transaction_id", "txn_time", "source_account")
+    candidates = lookup(sent, asked.toDF("request_id", "source_account"), ["source_account"])
+    picked = materialize(_newest(candidates).select(F.col("transaction_id").alias("picked")))
+    shown = transfers.join(picked, F.col("transaction_id").eqNullSafe(F.col("picked")), "left_semi")
+    newest = _newest(_statements(ledger.replace(transfers=materialize(shown)), asked))
+    return newest.select("request_id", *ACTIVITY_COLUMNS, F.col("position").cast("bigint"))
+
+
+def _newest(rows: DataFrame) -> DataFrame:
     """Spark cuts each request down to its newest rows before they are shuffled."""
     place = F.row_number().over(Window.partitionBy("request_id").orderBy(newest_first()))
-    ranked = _statements(ledger, requests).withColumn("position", place)
-    newest = ranked.where(F.col("position") <= ACTIVITY_ROWS)
-    return newest.select("request_id", *ACTIVITY_COLUMNS, F.col("position").cast("bigint"))
+    return rows.withColumn("position", place).where(F.col("position") <= ACTIVITY_ROWS)
 
 
 def _currency_volumes(ledger: Ledger, requests: DataFrame) -> DataFrame:

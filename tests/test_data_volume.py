@@ -6,6 +6,7 @@ from collections import namedtuple
 import pytest
 
 from ledgerlens import open_ledger
+from ledgerlens.jobs import requests
 from ledgerlens.operators.network import tracing
 from ledgerlens.plans.scratch import Saved
 from tests.support import rows_of, transfer, write_tables
@@ -54,3 +55,11 @@ def test_tracing_looks_up_cached_payments_before_any_other_join(opened, stored):
     above_cache = [level.plan.partition("InMemoryRelation")[0] for level in stored("hops")]
     nearest_joins = [re.findall("Join .*", plan)[-1] for plan in above_cache]
     assert len(nearest_joins) == 4 and all("source_account" in join for join in nearest_joins)
+
+
+def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
+    ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
+    asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
+    answer = requests._recent_activities(ledger, asked)
+    assert dict(rows_of(answer, "position", "transaction_id")) == {n: 40 - n for n in range(1, 11)}
+    assert [described.count for described in stored("form_of_payment")] == [10]
