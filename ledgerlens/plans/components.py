@@ -1,6 +1,6 @@
 """Connected and strongly connected components of graphs whose edges are columns `a` and `b`.
 
-A component is labelled by one of its vertices; which one is not defined.
+A component is labelled by one of its vertices, or by a number for it; which one is not defined.
 """
 
 from __future__ import annotations
@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import graph_tasks
 from ledgerlens.plans.frames import one_row_each, record, union_all
-from ledgerlens.plans.scratch import Saved, discarding_intermediates, materialize, read_together
+from ledgerlens.plans.scratch import (
+    Saved,
+    discarding_intermediates,
+    materialize,
+    read_together,
+    whittle,
+)
 from ledgerlens.plans.sizing import max_group_rows
 from ledgerlens.plans.skew import lookup, lookup_each, repeated_lookup
 
 # An edge is two ids, so a task can hold several times as many edges as ordinary rows.
 _EDGES_PER_ROW = 4
 
+# Spark's serial numbers take 33 bits for the row and, after a shuffle, up to 24 for the partition.
+_SERIAL_BITS = 57
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge as it is and reversed, with its other columns."""
@@ -76,71 +85,94 @@ def strong_components(edges: DataFrame) -> DataFrame:
     first ancestor and first descendant in a random order (Slota, Rajamanickam and Madduri, 2014).
     Where the two are the same vertex, that is its component. The rest can share a component only
     if they agree on both, so only the edges between such vertices go into the next pass.
+
+    The vertices that the first trimming leaves are numbered, so the passes move only numbers.
     """
-    remaining, found = Saved(edges.select("scope", "a", "b")), []
-    is_closed = F.col("ancestor") == F.col("descendant")
-    for seed in count():
+    whole = Saved(edges.select("scope", "a", "b"))
+    core = _trimmed(whole.rows, "scope")
+    numbers = _numbered(core.rows)
+    ends = [(numbers.toDF("scope", end, f"{end}_number"), ["scope", end]) for end in "ab"]
+    remaining = Saved(lookup_each(core.rows, ends).select("a_number", "b_number").toDF("a", "b"))
+    whole.discard()
+    core.discard()
+
+    found, is_closed = [], F.col("ancestor") == F.col("descendant")
+    while remaining.count or not found:
         with discarding_intermediates() as keep:
-            core = materialize(_within(remaining.rows, _passed_through(remaining.rows)))
-            remaining.discard()
-            colours = _first_relatives(core, seed)
-            closed = colours.where(is_closed).withColumnRenamed("ancestor", "component")
-            found.append(keep(Saved(closed.drop("descendant"))))
+            colours = _first_relatives(remaining.rows)
+            found.append(keep(Saved(colours.where(is_closed).select("vertex", "ancestor"))))
             colour = F.xxhash64("ancestor", "descendant")
-            pieces = colours.where(~is_closed).select("scope", "vertex", colour)
-            remaining = keep(Saved(_within(core, pieces)))
-        if not remaining.count:
-            return read_together(found)
+            pieces = colours.where(~is_closed).select("vertex", colour)
+            undecided = materialize(_within(remaining.rows, pieces))
+            remaining.discard()
+            remaining = keep(_trimmed(undecided))
+    return numbers.join(read_together(found).toDF("number", "component"), "number").drop("number")
+
+
+def _trimmed(edges: DataFrame, *scope: str) -> Saved:
+    """Drop edges that no edge leads to or on from, for as long as that shrinks the graph much."""
 
+    def continued_at(end: str, other: str, rows: DataFrame) -> DataFrame:
+        met = rows.select(*scope, F.col(other).alias(end)).distinct()
+        return lookup(rows, met, [*scope, end], "left_semi").select(*rows.columns)
 
-def _passed_through(edges: DataFrame) -> DataFrame:
-    """The vertices with an edge in and an edge out, all as one piece."""
-    ends = edges.select("scope", F.posexplode(F.array("a", "b")).alias("end", "vertex"))
-    is_both = (F.min("end") < F.max("end")).alias("is_both")
-    return materialize(ends.groupBy("scope", "vertex").agg(is_both).where("is_both"))
+    return whittle(edges, partial(continued_at, "a", "b"), partial(continued_at, "b", "a"))
+
+
+def _numbered(edges: DataFrame) -> DataFrame:
+    """Each `scope` and `vertex` with a `number` of its own: hubs first, and otherwise at random.
+
+    A hub is near all of its component, and that is usually the largest, so it closes soonest.
+    """
+    magnitude = F.shiftleft(F.floor(F.log2("count")), _SERIAL_BITS)
+    return materialize(
+        edges.select("scope", F.explode(F.array("a", "b")).alias("vertex"))
+        .groupBy("scope", "vertex")
+        .count()
+        .sortWithinPartitions(F.xxhash64("scope", "vertex"))
+        .select("scope", "vertex", (F.monotonically_increasing_id() - magnitude).alias("number"))
+    )
 
 
 def _within(edges: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The edges whose ends have the same piece in a table of scope, vertex and piece."""
-    ends = [(pieces.toDF("scope", end, f"{end}_piece"), ["scope", end]) for end in "ab"]
+    """The edges whose ends have the same piece in a table of vertex and piece."""
+    ends = [(pieces.toDF(end, f"{end}_piece"), [end]) for end in "ab"]
     return lookup_each(edges, ends).where("a_piece = b_piece").select(*edges.columns)
 
 
-def _first_relatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Each vertex's first `ancestor` and `descendant`, itself included, in a random order."""
-    graph = ["scope", "backward"]
-    node = [*graph, "vertex"]
+def _first_relatives(edges: DataFrame) -> DataFrame:
+    """Each vertex's smallest `ancestor` and `descendant`, itself included."""
+    node = ["backward", "vertex"]
 
     def arc(backward: bool, vertex: str, successor: str) -> Column:
         return record(backward=F.lit(backward), vertex=vertex, successor=successor)
 
-    arcs = edges.select("scope", one_row_each(arc(False, "a", "b"), arc(True, "b", "a")))
-    own_label = record(priority=F.xxhash64(F.lit(str(seed)), "vertex"), vertex="vertex")
+    arcs = edges.select(one_row_each(arc(False, "a", "b"), arc(True, "b", "a")))
     state = Saved(
-        edges.select("scope", F.explode(F.array("a", "b")).alias("vertex"))
+        edges.select(F.explode(F.array("a", "b")).alias("vertex"))
         .distinct()
         .withColumn("backward", F.explode(F.array(F.lit(False), F.lit(True))))
-        .select(*node, own_label.alias("label"), F.lit(True).alias("changed")),
+        .select(*node, F.col("vertex").alias("label"), F.lit(True).alias("changed")),
         changed=F.count_if("changed"),
     )
     with repeated_lookup(arcs, node) as along_arcs:
         while state.metrics["changed"]:
-            labels = state.rows.drop("changed")
-            passed_on = along_arcs(state.rows.where("changed")).select(*graph, "successor", "label")
+            labels, news = state.rows.drop("changed"), state.rows.where("changed")
+            passed_on = along_arcs(news).select("backward", "successor", "label")
             # A relative's relative is a relative too, which shortens long paths geometrically.
-            asking = labels.select(*graph, F.col("vertex").alias("asker"), "label.vertex")
-            inherited = lookup(asking, labels, node).select(*graph, "asker", "label")
-            offers = passed_on.union(inherited).toDF(*node, "label")
+            asking = labels.where("label < vertex").toDF("backward", "asker", "vertex")
+            inherited = lookup(asking, labels, node).where("label < vertex")
+            offers = passed_on.union(inherited.select("backward", "asker", "label"))
             improved = (
-                union_all([labels.withColumn("old", F.col("label")), offers])
+                union_all([labels.withColumn("old", F.col("label")), offers.toDF(*node, "label")])
                 .groupBy(*node)
                 .agg(F.min("label").alias("label"), F.expr("min(label) < min(old) AS changed"))
             )
             previous, state = state, Saved(improved, changed=F.count_if("changed"))
             previous.discard()
-    relative, backward = F.col("label.vertex"), F.col("backward")
+    relative, backward = F.col("label"), F.col("backward")
     return materialize(
-        state.rows.groupBy("scope", "vertex").agg(
+        state.rows.groupBy("vertex").agg(
             F.max(F.when(~backward, relative)).alias("ancestor"),
             F.max(F.when(backward, relative)).alias("descendant"),
         )

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from itertools import cycle
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,6 +25,7 @@ from ledgerlens.sources.folders import Folder
 
 _CHOOSING_ROOT = threading.Lock()
 _MAX_LEVEL_FOLDERS = 16
+_WORTHWHILE_CUT = 0.2
 _MADE_IN_BLOCK: ContextVar[list[Saved]] = ContextVar("made_in_block")
 _ROW_COUNTS: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
@@ -154,6 +156,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return Saved(frame).rows
 
 
+def whittle(rows: DataFrame, *filters: Callable[[DataFrame], DataFrame]) -> Saved:
+    """Apply filters in turn, over and over, until one of them removes little.
+
+    Each pass that leads to another shrinks the rows by a fixed share, so all passes together cost
+    a bounded multiple of the first.
+    """
+    turns = cycle(filters)
+    kept = Saved(next(turns)(rows))
+    while kept.count:
+        previous, kept = kept, Saved(next(turns)(kept.rows))
+        previous.discard()
+        if kept.count > (1 - _WORTHWHILE_CUT) * previous.count:
+            break
+    return kept
+
+
 def is_counted_within(frame: DataFrame, limit: int) -> bool:
     """Whether this is a saved table that was counted to have `limit` rows or fewer."""
     return frame in _ROW_COUNTS and _ROW_COUNTS[frame].get["count"] <= limit

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerlens import open_ledger
 from ledgerlens.jobs import requests
-from ledgerlens.operators.network import tracing
+from ledgerlens.operators.network import groups, tracing
 from ledgerlens.plans.scratch import Saved
 from tests.support import rows_of, transfer, write_tables
 
@@ -57,6 +57,13 @@ def test_tracing_looks_up_cached_payments_before_any_other_join(opened, stored):
     assert len(nearest_joins) == 4 and all("source_account" in join for join in nearest_joins)
 
 
+def test_circular_groups_pass_on_numbers_among_the_trimmed_accounts_only(opened, stored):
+    tails = [row for n in range(1, 30) for row in path(10 * n, [f"p{n}", f"q{n}", f"r{n}", "Z"])]
+    found = groups.circular_flow_groups(opened([*path(0, "ABCA"), *tails]).transfers)
+    assert dict(rows_of(found, "account_id", "group_id")) == dict.fromkeys("ABC", "A")
+    assert {(state.types["label"], state.count) for state in stored("label")} == {("bigint", 6)}
+
+
 def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
     ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
     asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
