@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import bucket_of, each_bucket, mirror, moment, span_of, time_at
-from ledgerlens.operators.flows import ACCOUNT_PAIR, in_both_directions, movements
+from ledgerlens.operators.flows import in_both_directions
+from ledgerlens.operators.transit import in_transit
 from ledgerlens.plans.degrees import with_ranks
 from ledgerlens.plans.frames import record, union_all
 from ledgerlens.plans.running import ledger_order, running
 from ledgerlens.plans.scratch import Saved, materialize, read_together
-from ledgerlens.plans.skew import lookup_each, repeated_lookup
+from ledgerlens.plans.skew import repeated_lookup
 
 _PLACE = ("account", "bucket", "mirrored")
 
@@ -59,35 +60,13 @@ def long_cycles(transfers: DataFrame, hours: float = 72, max_hops: int = 8) -> D
     )
 
 
-def _in_transit(transfers: DataFrame, span: int) -> DataFrame:
-    """The transfers whose two accounts both receive and pay at about that time.
-
-    A chain lies within two adjacent buckets, its frame, so no other transfer can be in one.
-    Accounts are matched by hash: a collision lets a transfer through and changes no result.
-    """
-    moves = movements(transfers).select(*ACCOUNT_PAIR, "tick", "transaction_id")
-    own = bucket_of("tick", span)
-    framed = moves.withColumn("frame", F.explode(F.array(own - 1, own)))
-    framed = framed.withColumns({f"{end}_stay": F.xxhash64(end, "frame") for end in ACCOUNT_PAIR})
-    stays = [f"{end}_stay" for end in ACCOUNT_PAIR]
-    two_way = materialize(
-        framed.select(F.posexplode(F.array(*stays)).alias("end", "stay"))
-        .groupBy("stay")
-        .agg((F.min("end") < F.max("end")).alias("is_two_way"))
-        .where("is_two_way")
-        .select("stay")
-    )
-    kept = lookup_each(framed, [(two_way.toDF(stay), [stay]) for stay in stays], "left_semi")
-    return materialize(kept.select(*moves.columns).distinct())
-
-
 def _steps(transfers: DataFrame, span: int) -> DataFrame:
     """Every transfer as a step from an `account` to a `next_account`, forward and mirrored."""
 
     def end(forward: str, backward: str) -> Column:
         return F.when(F.col("mirrored"), F.col(backward)).otherwise(F.col(forward))
 
-    return in_both_directions(materialize(with_ranks(_in_transit(transfers, span)))).select(
+    return in_both_directions(materialize(with_ranks(in_transit(transfers, span)))).select(
         "mirrored",
         "tick",
         "transaction_id",

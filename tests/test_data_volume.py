@@ -7,6 +7,8 @@ import pytest
 
 from ledgerlens import open_ledger
 from ledgerlens.jobs import requests
+from ledgerlens.operators import transit
+from ledgerlens.operators.detectors import long_cycles
 from ledgerlens.operators.network import groups, tracing
 from ledgerlens.plans.scratch import Saved
 from tests.support import rows_of, transfer, write_tables
@@ -64,6 +66,28 @@ def test_circular_groups_pass_on_numbers_among_the_trimmed_accounts_only(opened,
     assert {(state.types["label"], state.count) for state in stored("label")} == {("bigint", 6)}
 
 
+def dead_ends() -> list[dict]:
+    return [row for n in range(1, 30) for row in path(10 * n, [f"{end}{n}" for end in "pqrs"])]
+
+
+def test_long_cycles_are_not_sought_along_dead_ends(opened, stored):
+    found = long_cycles.long_cycles(opened([*path(0, "ABA"), *dead_ends()]).transfers)
+    assert rows_of(found, "transaction_id", "hops") == [(0, 2)]
+    assert [steps.count for steps in stored("source_rank")] == [2]
+
+
+@pytest.mark.parametrize("before, after", [(0, 9), (9, 0), (9, 9)])
+def test_a_calendar_of_receipts_loses_no_payment_at_any_edge(session, before, after):
+    receipts = session.range(420).selectExpr("string(id) AS dest_account", "id AS tick")
+    payments = receipts.selectExpr("*", "explode(sequence(-20, 20)) AS gap").selectExpr(
+        "dest_account AS source_account", "tick + gap AS tick", "gap"
+    )
+    payments = payments.where("tick >= 0")
+    kept = set(rows_of(transit.near_receipt(payments, receipts, before, after)))
+    assert kept >= {row for row in rows_of(payments) if -after <= row[2] <= before}
+    assert all(-after - 4 <= gap <= before + 4 for *_, gap in kept)
+
+
 def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
     ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
     asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
