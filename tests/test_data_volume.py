@@ -8,7 +8,7 @@ import pytest
 from ledgerlens import open_ledger
 from ledgerlens.jobs import requests
 from ledgerlens.operators import transit
-from ledgerlens.operators.detectors import long_cycles
+from ledgerlens.operators.detectors import incremental, long_cycles, risk
 from ledgerlens.operators.network import groups, tracing
 from ledgerlens.plans.scratch import Saved
 from tests.support import rows_of, transfer, write_tables
@@ -88,6 +88,16 @@ def test_a_calendar_of_receipts_loses_no_payment_at_any_edge(session, before, af
     assert all(-after - 4 <= gap <= before + 4 for *_, gap in kept)
 
 
+def test_screening_neither_copies_the_ledger_nor_ranks_its_dead_ends(session, opened, stored):
+    transfers = opened([*path(0, "ABCA"), *dead_ends()]).transfers
+    old, added = transfers.where("transaction_id <> 2"), transfers.where("transaction_id = 2")
+    no_flags = session.read.schema(risk.FLAG_SCHEMA).parquet()
+    flags = incremental.update_flags(no_flags, old, added, risk.DEFAULT_POLICY)
+    in_cycles = rows_of(flags.where("detector = 'cycles'"), "account_id")
+    assert sorted(in_cycles) == [("A",), ("B",), ("C",)]
+    assert not stored("form_of_payment") and max(links.count for links in stored("period")) <= 6
+
+
 def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
     ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
     asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
