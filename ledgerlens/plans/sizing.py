@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 GROUP_ROWS_SETTING = "spark.ledgerlens.maxGroupRows"
@@ -10,6 +12,7 @@ DEFAULT_GROUP_ROWS = 250_000
 _STORED_BYTES_PER_ROW = 32
 _MIN_BLOCK_ROWS = 12_000
 _MIN_TASK_BYTES = 1 << 20
+_GROUPING_TASK_BYTES = 8 << 20
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -35,6 +38,20 @@ def partitions_for(frame: DataFrame) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def in_bounded_tasks(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys`, so that a task's share of the input stays the same as the input grows.
+
+    Spark sizes tasks by their compressed shuffle bytes, of which narrow rows have very few. A chain
+    of aggregates and windows holds such rows at some thirty times that size.
+    """
+    spark, size = frame.sparkSession, _input_bytes(frame)
+    is_known = size < spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tasks = size // _GROUPING_TASK_BYTES + 1
+    if is_known and tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return frame.repartition(tasks, *keys)
+    return frame.repartition(*keys)
+
+
 def block_rows(frame: DataFrame) -> int:
     """A length for blocks of consecutive lines that gives every shuffle partition several."""
     spark = frame.sparkSession

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans.scratch import is_counted_within, materialize
 from ledgerlens.plans.sizing import (
     fits_broadcast,
+    in_bounded_tasks,
     max_group_rows,
     partitions_for,
     shuffle_partitions,
@@ -119,7 +120,7 @@ def per_group(
     pre-aggregates them and shuffles on its own, finer key.
     """
     heavy = find_heavy_groups(rows, keys)
-    ordinary = plan(prune((rows.where(~heavy.test) if heavy else rows).repartition(*keys)))
+    ordinary = plan(prune(in_bounded_tasks(rows.where(~heavy.test) if heavy else rows, keys)))
     return ordinary.unionByName(plan(rows.where(heavy.test))) if heavy else ordinary
 
 

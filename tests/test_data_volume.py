@@ -10,8 +10,9 @@ from ledgerlens.jobs import requests
 from ledgerlens.operators import transit
 from ledgerlens.operators.detectors import incremental, long_cycles, risk
 from ledgerlens.operators.network import groups, tracing
+from ledgerlens.plans import skew
 from ledgerlens.plans.scratch import Saved
-from tests.support import rows_of, transfer, write_tables
+from tests.support import plan_of, rows_of, transfer, write_tables
 
 Stored = namedtuple("Stored", "types count plan")
 
@@ -98,6 +99,27 @@ def test_screening_neither_copies_the_ledger_nor_ranks_its_dead_ends(session, op
     assert not stored("form_of_payment") and max(links.count for links in stored("period")) <= 6
 
 
+def grouping_tasks(session, size: int, detect) -> int:
+    """Into how many tasks a detector plans to group a ledger of this size."""
+    transfers = session.range(size).selectExpr(
+        "id AS transaction_id",
+        "cast(timestamp_seconds(id) AS timestamp_ntz) AS txn_time",
+        "string(id) AS source_account",
+        "string(id + 1) AS dest_account",
+        "cast(id AS decimal(20,2)) AS amount_sent",
+        "string(id % 9) AS currency_sent",
+    )
+    with skew.sharing_sample(session.range(1).toDF("account_id"), "account_id"):
+        plan = plan_of(detect(transfers))
+    return int(re.search(r"(\d+)\), REPARTITION", plan)[1])
+
+
+@pytest.mark.parametrize("name", ["dormancy", "fan_out", "smurfing", "structuring"])
+def test_a_detectors_tasks_grow_in_number_and_not_in_size(session, name):
+    few, many = (grouping_tasks(session, n, risk.DETECTORS[name].find) for n in (10**8, 10**9))
+    assert many == pytest.approx(10 * few, rel=0.02)
+
+
 def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
     ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
     asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
