@@ -11,28 +11,33 @@ The model:
   other currency has a purse of its own.
 
 Balances don't depend on taint, so they are worked out once. Taint is linear, so it is then pushed
-forward one hop per pass, through just the purses that the hop before reached. A running sum does
-the mixing within each purse.
+forward one hop per pass. It can't outlast the emptying of a purse, so a pass visits just the
+*pools* that the hop before reached: the entries of a purse from one emptying to the next. Payments
+stay where they are, only tainted receipts move, and a running sum does the mixing within each pool.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.clock import mirror
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.operators.exchange import BASE_CURRENCY, conversion_rates
 from ledgerlens.operators.flows import movements, sides
-from ledgerlens.plans.frames import union_all
+from ledgerlens.plans.frames import record, union_all
 from ledgerlens.plans.running import ledger_order, running, running_around, running_unsplit
-from ledgerlens.plans.scratch import Saved, materialize, read_together
+from ledgerlens.plans.scratch import SavedCompactly, materialize, read_together
+from ledgerlens.plans.sizing import in_bounded_tasks, partitions_for
 from ledgerlens.plans.skew import find_heavy_groups, lookup, repeated_lookup
 
 _PURSE = ("account_id", "currency")
 _ORDER = ("tick", "transaction_id")
-_RECEIPT = (*_PURSE, "era", "decay", "remains")
+_RECEIPT = (*_PURSE, "pool", "decay", "remains")
+_MIXED = (*_ORDER, "decay", "taint", "portion", "receipt")
 
 # Decay is handled in bands, which keeps its exponential within the range of a double. Money that
 # arrived two bands earlier has shrunk to less than e**-200 of itself.
@@ -41,6 +46,9 @@ _BAND = 200.0
 # Taint that a single payment would carry is dropped below a millionth of a cent.
 _LEAST_CENTS = 1e-6
 
+# More than the relative error of adding an amount to a double and taking it off again.
+_ROUNDING = 1e-12
+
 
 def tainted_balances(transfers: DataFrame, base: str = BASE_CURRENCY) -> DataFrame:
     """Per account and purse: what it received and still holds, and how much of each is tainted.
@@ -48,23 +56,21 @@ def tainted_balances(transfers: DataFrame, base: str = BASE_CURRENCY) -> DataFra
     Only positive amounts that move between two accounts at a known time count. Taint is followed
     until no purse gains any, so the figures are those of replaying the ledger in order.
     """
-    entries = materialize(_entries(transfers, base))
+    entries = SavedCompactly(_entries(transfers, base)).rows
     receipts = entries.where(~F.col("is_sent"))
-    onward = receipts.select("transaction_id", F.struct(*_RECEIPT, "cents").alias("receipt"))
-    payments = materialize(
-        entries.where(F.col("is_sent") & ~F.col("is_illicit"))
-        .select(*_PURSE, *_ORDER, "era", "decay", "portion")
+    receipt = F.struct(*_RECEIPT, "cents").alias("receipt")
+    onward = receipts.where(~F.col("is_illicit")).select("transaction_id", receipt)
+    payments = SavedCompactly(
+        entries.where(F.col("portion").isNotNull())
+        .select("pool", *_ORDER, "decay", "portion")
         .join(onward, "transaction_id")
-    )
+    ).rows
 
     seeds = receipts.where("is_illicit").select(*_RECEIPT, *_ORDER, F.col("cents").alias("taint"))
-    hops = [Saved(seeds)]
-    accumulate = running_around(find_heavy_groups(entries, _PURSE))
-    with repeated_lookup(payments, _PURSE) as payments_of:
+    hops = [SavedCompactly(seeds)]
+    with _spreading(entries, payments) as spread:
         while hops[-1].count:
-            reached = hops[-1].rows.groupBy(*_PURSE).agg(F.min("tick").alias("since"))
-            later = payments_of(reached).where("tick >= since").select(*payments.columns)
-            hops.append(Saved(_pass_on(hops[-1].rows, later, accumulate)))
+            hops.append(SavedCompactly(spread(hops[-1].rows)))
 
     def money(cents: Column) -> Column:
         return F.coalesce(cents / 100, F.lit(0.0))
@@ -105,7 +111,8 @@ def _entries(transfers: DataFrame, base: str) -> DataFrame:
 
     # Ordinary purses go through all the running aggregates with a single shuffle.
     heavy = find_heavy_groups(entries, _PURSE)
-    states = _with_state(entries.where(~heavy.test) if heavy else entries, running_unsplit)
+    ordinary = in_bounded_tasks(entries.where(~heavy.test) if heavy else entries, _PURSE)
+    states = _with_state(ordinary, running_unsplit)
     return states.union(_with_state(entries.where(heavy.test), sliced)) if heavy else states
 
 
@@ -115,6 +122,10 @@ def _with_state(entries: DataFrame, accumulate: Callable[..., DataFrame]) -> Dat
     An `era` ends when the purse is emptied. Within one, money shrinks by the factor `exp(-d)`
     while `decay` grows by `d`. `portion` is the share of the purse that each cent of a payment
     takes, and `remains` the share of a receipt that is still there at the end.
+
+    `pool` is the id of the era's last clean payment, and null for entries after that one. Only
+    clean payments from a purse that may hold something have a `portion`. The others are left out,
+    unless one is its purse's last entry.
     """
     is_sent, cents, balance = F.col("is_sent"), F.col("cents"), F.col("balance")
     change = F.when(is_sent, -cents).otherwise(cents)
@@ -126,39 +137,88 @@ def _with_state(entries: DataFrame, accumulate: Callable[..., DataFrame]) -> Dat
     entries = accumulate(entries, _PURSE, order, net=(F.sum, change))
     entries = accumulate(entries, _PURSE, order, overdraft=(F.min, F.least("net", F.lit(0.0))))
     entries = entries.withColumn("balance", F.col("net") - F.col("overdraft"))
-    entries = accumulate(entries, _PURSE, order, era=(F.sum, empties), decay=(F.sum, thins))
-    entries = accumulate(entries, _PURSE, order.reversed(), closing=(F.max, state))
+    entries = accumulate(
+        entries,
+        _PURSE,
+        order,
+        era=(F.sum, empties),
+        decay=(F.sum, thins),
+        overdraft_at_receipt=(F.min, F.when(~is_sent, F.col("overdraft"))),
+    )
+    own_era, is_clean_payment = F.col("era") - empties, is_sent & ~F.col("is_illicit")
+    latest_first = F.struct(*mirror(*map(F.col, _ORDER)))
+    outlet = F.when(is_clean_payment, record(era=own_era, place=latest_first, id="transaction_id"))
+    entries = accumulate(
+        entries, _PURSE, order.reversed(), closing=(F.max, state), outlet=(F.min, outlet)
+    )
 
+    net = F.col("net")
+    may_hold = net + cents + _ROUNDING * (F.abs(net) + cents) >= F.col("overdraft_at_receipt")
+    carries = is_clean_payment & may_hold
+    is_last = F.col("transaction_id").eqNullSafe(F.col("closing.transaction_id"))
     left = F.exp(F.col("decay") - F.col("closing.decay"))
-    return entries.select(
+    return entries.where(~is_sent | carries | is_last).select(
         *_PURSE,
         *_ORDER,
         is_sent,
         "is_illicit",
-        cents,
-        (F.col("era") - empties).alias("era"),
+        F.when(~is_sent, cents).alias("cents"),
+        F.when(own_era == F.col("outlet.era"), F.col("outlet.id")).alias("pool"),
         (F.col("decay") - thins).alias("decay"),
-        (1 / (balance + cents)).alias("portion"),
-        F.when(F.col("era") == F.col("closing.era"), left).otherwise(0.0).alias("remains"),
+        F.when(carries, 1 / (balance + cents)).alias("portion"),
+        F.when(~is_sent & (own_era == F.col("closing.era")), left).otherwise(0.0).alias("remains"),
         F.col("closing.balance").alias("closing_balance"),
     )
 
 
-def _pass_on(
-    tainted: DataFrame, payments: DataFrame, accumulate: Callable[..., DataFrame]
-) -> DataFrame:
-    """The taint that later clean payments carry from these receipts to their own recipients."""
+@contextmanager
+def _spreading(
+    entries: DataFrame, payments: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that takes tainted receipts one hop further.
+
+    An ordinary pool's payments are cached as one row, and its receipts are brought there. Only the
+    payments of heavy pools are shuffled again, into slices.
+    """
+    heavy = find_heavy_groups(entries.dropna(subset="pool"), ["pool"])
+    is_ordinary = F.col("pool").isNotNull() & (~heavy.test if heavy else F.lit(True))
+    kinds = {**dict(payments.dtypes), "taint": "double"}
+
+    def by_pool(rows: DataFrame, name: str) -> DataFrame:
+        unset = {c: F.lit(None).cast(kinds[c]) for c in _MIXED if c not in rows.columns}
+        placed = rows.where(is_ordinary).repartition(partitions_for(payments), "pool")
+        listed = F.collect_list(F.struct(*_MIXED)).alias(name)
+        return placed.withColumns(unset).groupBy("pool").agg(listed)
+
+    def spread(tainted: DataFrame) -> DataFrame:
+        met = pools.join(by_pool(tainted, "receipts").hint("merge"), "pool")
+        timeline = met.select("pool", F.inline(F.concat("receipts", "payments")))
+        further = _pass_on(timeline, running_unsplit)
+        if not heavy:
+            return further
+        arrived = tainted.where(heavy.test).dropna(subset="pool")
+        reached = materialize(arrived.groupBy("pool").agg(F.min("tick").alias("since")))
+        later = lookup(payments.where(heavy.test), reached, ["pool"]).where("tick >= since")
+        crowded = union_all([arrived, later]).select("pool", *_MIXED)
+        return further.union(_pass_on(crowded, running_around(heavy)))
+
+    pools = by_pool(payments, "payments").sortWithinPartitions("pool").persist()
+    try:
+        # The optimizer only trusts the partitioning of a cache that is already filled.
+        pools.count()
+        yield spread
+    finally:
+        pools.unpersist()
+
+
+def _pass_on(timeline: DataFrame, accumulate: Callable[..., DataFrame]) -> DataFrame:
+    """The taint that payments carry from the receipts before them to their own recipients."""
     own_band = F.floor(F.col("decay") / _BAND)
+    last_band = own_band + F.col("taint").isNotNull().cast("int")
     growth = F.exp(F.col("decay") - F.col("band") * _BAND)
-    timeline = union_all(
-        [
-            tainted.withColumn("band", F.explode(F.array(own_band, own_band + 1))),
-            payments.withColumn("band", own_band),
-        ]
-    )
-    mixed = accumulate(
-        timeline, [*_PURSE, "era", "band"], ledger_order(), held=(F.sum, F.col("taint") * growth)
-    )
+    banded = timeline.withColumn("band", F.explode(F.sequence(own_band, last_band)))
+    held = (F.sum, F.col("taint") * growth)
+    mixed = accumulate(banded, ["pool", "band"], ledger_order(), held=held)
     carried = F.col("held") / growth * F.col("portion") * F.col("receipt.cents")
     return mixed.where(carried >= _LEAST_CENTS).select(
         *(f"receipt.{name}" for name in _RECEIPT), *_ORDER, carried.alias("taint")

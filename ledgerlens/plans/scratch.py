@@ -74,13 +74,16 @@ class Saved:
     `rows` reads it back. `count` and the aggregates in `metrics` are gathered during the write.
     """
 
+    _codec: str | None = None
+
     def __init__(self, frame: DataFrame, **metrics: Column) -> None:
         spark = frame.sparkSession
         self._folder = _OwnFolder(spark)
         self.path = self._folder.path
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
-        frame.observe(observation, F.count("*").alias("count"), *named).write.parquet(self.path)
+        observed = frame.observe(observation, F.count("*").alias("count"), *named)
+        observed.write.parquet(self.path, compression=self._codec)
         self._folder.remove_at_exit()
         self.rows = spark.read.schema(frame.schema).parquet(self.path)
         self._observation = _ROW_COUNTS[self.rows] = observation
@@ -99,6 +102,12 @@ class Saved:
         self._folder.remove()
 
 
+class SavedCompactly(Saved):
+    """A `Saved` table so large that space matters more than the time taken to compress it."""
+
+    _codec = "zstd"
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[Callable[[Saved], Saved]]:
     """Discard at the end what was saved on the way, unless the yielded function keeps it."""

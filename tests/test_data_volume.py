@@ -9,7 +9,7 @@ from ledgerlens import open_ledger
 from ledgerlens.jobs import requests
 from ledgerlens.operators import transit
 from ledgerlens.operators.detectors import incremental, long_cycles, risk
-from ledgerlens.operators.network import groups, tracing
+from ledgerlens.operators.network import groups, taint, tracing
 from ledgerlens.plans import skew
 from ledgerlens.plans.scratch import Saved
 from tests.support import plan_of, rows_of, transfer, write_tables
@@ -120,6 +120,15 @@ def test_a_detectors_tasks_grow_in_number_and_not_in_size(session, name):
     assert many == pytest.approx(10 * few, rel=0.02)
 
 
+def test_taint_is_not_traced_through_payments_from_an_empty_purse(opened, stored):
+    overdrawn = [transfer(n, n, "A", "Z") for n in range(10, 60)]
+    chain = [*path(0, "XA", pattern_id=15), transfer(1, 1, "A", "B", "200")]
+    shares = taint.tainted_balances(opened([*chain, *overdrawn]).transfers)
+    expected = {"X": 0, "A": 1, "B": 0.5, "Z": 0}
+    assert dict(rows_of(shares, "account_id", "tainted_received_share")) == pytest.approx(expected)
+    assert [payments.count for payments in stored("receipt")] == [1]
+
+
 def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
     ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
     asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
