@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.model import SCHEMAS
+from ledgerlens.plans.frames import concurrently
 from ledgerlens.plans.sizing import across_all_cores
 from ledgerlens.sources.folders import Folder
 
+# Files of moderate size let all cores share a wave, however few tasks wrote it.
+_WAVE_FILES = {"compression": "zstd", "maxRecordsPerFile": 250_000}
+
 
 def read_inbox(
     spark: SparkSession, folder: str, table: str = "transfers", max_batch_bytes: int = 1 << 38
@@ -28,10 +33,19 @@ def replay(rows: DataFrame, order: str, folder: str, waves: int = 3) -> Iterator
     spark = rows.sparkSession
     waiting, inbox = Folder(spark, f"{folder}-waiting"), Folder(spark, folder)
     cuts = rows.approxQuantile(order, [index / waves for index in range(1, waves)], 0.01)
-    wave = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-    across_all_cores(rows).withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
+    bounds = [F.lit(cut).cast(rows.schema[order].dataType) for cut in cuts]
+    is_past = [F.lit(True), *(F.col(order) > bound for bound in bounds), F.lit(False)]
+
+    # One write into several folders would have every task sort all of its rows first.
+    def write(number: int) -> int:
+        wave, written = rows.where(is_past[number] & ~is_past[number + 1]), Observation()
+        counted = across_all_cores(wave).observe(written, F.count("*").alias("rows"))
+        counted.write.options(**_WAVE_FILES).parquet((waiting / f"wave-{number}").path)
+        return written.get["rows"]
+
+    sizes = concurrently(spark, {number: partial(write, number) for number in range(len(cuts) + 1)})
     inbox.create()
-    for number in range(waves):
-        if (waiting / f"wave={number}").exists():
-            (waiting / f"wave={number}").publish_as(inbox / f"wave-{number}")
+    for number, size in sizes.items():
+        if size:
+            (waiting / f"wave-{number}").publish_as(inbox / f"wave-{number}")
             yield inbox.path

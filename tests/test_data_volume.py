@@ -4,6 +4,7 @@ import re
 from collections import namedtuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerlens import open_ledger
 from ledgerlens.jobs import requests
@@ -12,6 +13,7 @@ from ledgerlens.operators.detectors import incremental, long_cycles, risk
 from ledgerlens.operators.network import groups, taint, tracing
 from ledgerlens.plans import skew
 from ledgerlens.plans.scratch import Saved
+from ledgerlens.streaming import inbox
 from tests.support import plan_of, rows_of, transfer, write_tables
 
 Stored = namedtuple("Stored", "types count plan")
@@ -129,6 +131,20 @@ def test_taint_is_not_traced_through_payments_from_an_empty_purse(opened, stored
     assert [payments.count for payments in stored("receipt")] == [1]
 
 
+def test_waves_are_written_without_sorting_rows_into_folders(session, tmp_path, monkeypatch):
+    into_folders = DataFrameWriter.partitionBy
+
+    def refuse_own(writer, *columns):
+        assert writer._df.sparkSession is not session
+        return into_folders(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", refuse_own)
+    reader = session.read.option("recursiveFileLookup", True)
+    waves = inbox.replay(session.range(9), "id", str(tmp_path / "inbox"))
+    arrived = [sorted(number for (number,) in rows_of(reader.parquet(wave))) for wave in waves]
+    assert arrived == [list(range(size)) for size in (3, 6, 9)]
+
+
 def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
     ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
     asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
