@@ -86,7 +86,14 @@ def running(
 
 def running_around(heavy: HeavyGroups | None) -> Callable[..., DataFrame]:
     """`running` for heavy groups that are known already, so that several passes look only once."""
-    return partial(_running_sliced, heavy) if heavy else running_unsplit
+    return partial(_running_sliced, heavy) if heavy else _running_whole
+
+
+def _running_whole(
+    rows: DataFrame, keys: Sequence[str], order: Order, **accumulators: Accumulator
+) -> DataFrame:
+    """The values to accumulate repeat the rows' columns, so they are derived after the shuffle."""
+    return running_unsplit(rows.repartition(*keys), keys, order, **accumulators)
 
 
 def _running_sliced(
@@ -98,21 +105,26 @@ def _running_sliced(
 ) -> DataFrame:
     aggregates = {name: combine(F.col(name)) for name, (combine, _) in accumulators.items()}
     values = {name: value for name, (_, value) in accumulators.items()}
-    rows = rows.withColumns({**values, "_slice": F.when(heavy.test, order.slice_key)})
+    rows = rows.withColumn("_slice", F.when(heavy.test, order.slice_key))
     slices_before = _up_to(-1, keys, order.directed(F.col("_slice")))
     carried = (
         rows.where(heavy.test)
+        .withColumns(values)
         .groupBy(*keys, "_slice")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
         .withColumns({name: agg.over(slices_before) for name, agg in aggregates.items()})
+        .select(*keys, "_slice", F.struct(*aggregates).alias("_carried"))
     )
+    carry, is_row = F.col("_carried"), F.col("_carried").isNull()
     in_slice = _up_to(0, [*keys, "_slice"], [F.col("_is_row"), *order.directed(*order.columns)])
     return (
-        rows.withColumn("_is_row", F.lit(True))
-        .unionByName(carried.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        rows.unionByName(carried, allowMissingColumns=True)
+        .repartition(*keys, "_slice")
+        .withColumns({name: F.when(is_row, v).otherwise(carry[name]) for name, v in values.items()})
+        .withColumn("_is_row", is_row)
         .withColumns({name: agg.over(in_slice) for name, agg in aggregates.items()})
         .where("_is_row")
-        .drop("_slice", "_is_row")
+        .drop("_slice", "_carried", "_is_row")
     )
 
 

@@ -13,8 +13,7 @@ from ledgerlens.functions.clock import bucket_of
 from ledgerlens.model import SCHEMAS
 from ledgerlens.operators.flows import movements
 from ledgerlens.plans.scratch import discarding_intermediates, materialize
-from ledgerlens.plans.sizing import fits_broadcast
-from ledgerlens.plans.skew import lookup
+from ledgerlens.plans.sieve import few_among
 from ledgerlens.sources.batches import BatchTable, KeyedTable
 from ledgerlens.sources.folders import Folder
 from ledgerlens.streaming.inbox import read_inbox, replay
@@ -135,11 +134,16 @@ class _History(BatchTable):
     Parquet skips a row group whose dictionary has none of the cells that a filter lists.
     """
 
+    def read_except(self, label: str) -> DataFrame:
+        """The entries of all batches but one."""
+        return self.scan().where(~F.col("batch").endswith(f"-{label}")).drop("batch")
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", "cell").sortWithinPartitions("era", "cell")
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        rows.write.option("parquet.block.size", 4 << 20).partitionBy("era").parquet(path)
+        writer = rows.write.option("parquet.block.size", 4 << 20)
+        writer.parquet(path, partitionBy="era", compression="zstd")
 
 
 class RecomputedAlerts(TableJob):
@@ -180,24 +184,23 @@ class RecomputedAlerts(TableJob):
         return movements(stream).select(*kept)
 
     def history_around(self, label: str) -> tuple[DataFrame, set[int]]:
-        """The stored entries in the cells that one micro-batch touched, and their time buckets."""
-        # At most one number per shard and day: bounded by the calendar, not by the data.
-        cells = set(self._history.read_batch(label).agg(F.collect_set("cell")).first()[0])
-        buckets = {cell // _SHARDS for cell in cells}
-        eras = {bucket // _BUCKETS_PER_FOLDER for bucket in buckets}
-        stored = self._history.read().where(is_among("era", eras) & is_among("cell", cells))
-        return stored.drop("era", "cell"), buckets
+        """The earlier entries in the cells that one micro-batch touched, and those cells."""
+        cells = _cells_of(self._history.read_batch(label))
+        return _in_cells(self._history.read_except(label), cells), cells
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         if not self._history.commit(label, self._located(batch)) or self._alerts.has(label):
             return
-        nearby, buckets = self.history_around(label)
-        touched = materialize(self._history.read_batch(label).select(*self.group).distinct())
-        affected = lookup(nearby, touched, self.group, "left_semi")
-        fresh = self.evaluate(affected if fits_broadcast(touched) else materialize(affected))
-        if self.can_withdraw:
-            stored = self._alerts.read().where(is_among("bucket", buckets))
-            self._alerts.replace(label, stored.join(touched, list(self.group), "left_semi"), fresh)
+        entries, (earlier, _) = self._history.read_batch(label), self.history_around(label)
+        # Only where a batch meets earlier ones can its groups have other entries, or alerts.
+        if shared := _cells_of(earlier):
+            revisited = materialize(_in_cells(entries, shared).select(*self.group).distinct())
+            entries = entries.unionByName(materialize(few_among(earlier, revisited)))
+        fresh = self.evaluate(entries.drop("era", "cell"))
+        if self.can_withdraw and shared:
+            stored = self._alerts.read().where(is_among("bucket", {c // _SHARDS for c in shared}))
+            stale = stored.join(revisited, list(self.group), "left_semi")
+            self._alerts.replace(label, stale, fresh)
         else:
             self._alerts.upsert(label, fresh)
 
@@ -210,6 +213,16 @@ class RecomputedAlerts(TableJob):
         return self.entries(transfers).withColumns({"cell": cell, "era": era})
 
 
+def _cells_of(entries: DataFrame) -> set[int]:
+    """At most one number per shard and day: bounded by the calendar, not by the data."""
+    return set(entries.agg(F.collect_set("cell")).first()[0])
+
+
+def _in_cells(entries: DataFrame, cells: Collection[int]) -> DataFrame:
+    eras = {cell // _SHARDS // _BUCKETS_PER_FOLDER for cell in cells}
+    return entries.where(is_among("era", eras) & is_among("cell", cells))
+
+
 def is_among(column: str, numbers: Collection[int]) -> Column:
     """A filter on a list of numbers that is quick to build even when the list is long."""
     listed = ", ".join(f"{number}L" for number in sorted(numbers))

@@ -11,9 +11,9 @@ from ledgerlens.jobs import requests
 from ledgerlens.operators import transit
 from ledgerlens.operators.detectors import incremental, long_cycles, risk
 from ledgerlens.operators.network import groups, taint, tracing
-from ledgerlens.plans import skew
+from ledgerlens.plans import sieve, skew
 from ledgerlens.plans.scratch import Saved
-from ledgerlens.streaming import inbox
+from ledgerlens.streaming import alerts, inbox
 from tests.support import plan_of, rows_of, transfer, write_tables
 
 Stored = namedtuple("Stored", "types count plan")
@@ -145,6 +145,24 @@ def test_waves_are_written_without_sorting_rows_into_folders(session, tmp_path,
     assert arrived == [list(range(size)) for size in (3, 6, 9)]
 
 
+def test_a_micro_batch_copies_only_the_earlier_entries_of_its_groups(opened, stored, tmp_path):
+    first = [transfer(n, 2, f"m{n}", f"z{n}", "900") for n in range(50)]
+    second = [transfer(n, 240, f"m{n}", f"z{n}") for n in range(50, 99)]
+    transfers = opened([*first, *second, transfer(99, 1, "A", "m7", "1000")]).transfers
+    job = alerts.RapidMovementAlerts(transfers.sparkSession, str(tmp_path / "job"))
+    job.absorb(job.prepare(transfers.where("transaction_id < 50")), "stream-0")
+    job.absorb(job.prepare(transfers.where("transaction_id >= 50")), "stream-1")
+    assert rows_of(job.read(), "in_transaction_id", "out_transaction_id") == [(99, 7)]
+    assert [entries.count for entries in stored("amount")] == [1]
+
+
+def test_a_sieve_keeps_every_match_and_little_else(session):
+    rows, keys = session.range(100_000), session.range(0, 100_000, 100)
+    passed = set(rows_of(sieve.sift(rows, keys)))
+    assert passed >= set(rows_of(keys)) and len(passed) < 1100
+    assert sorted(rows_of(sieve.few_among(rows, keys))) == rows_of(keys)
+
+
 def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
     ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
     asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
