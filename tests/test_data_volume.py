@@ -163,6 +163,16 @@ def test_a_sieve_keeps_every_match_and_little_else(session):
     assert sorted(rows_of(sieve.few_among(rows, keys))) == rows_of(keys)
 
 
+def test_the_tasks_of_fan_alerts_grow_in_number_and_not_in_size(session, tmp_path):
+    job = alerts.FanAlerts(session, str(tmp_path))
+
+    def detect(transfers):
+        return job.evaluate(job.entries(transfers))
+
+    few, many = (grouping_tasks(session, size, detect) for size in (10**8, 10**9))
+    assert many == pytest.approx(10 * few, rel=0.02)
+
+
 def test_recent_activity_describes_only_the_transfers_that_it_shows(session, opened, stored):
     ledger = opened([transfer(n, n, "AB"[n % 2], "Z") for n in range(40)])
     asked = session.sql("SELECT 'both' AS request_id, explode(array('A', 'B')) AS account_id")
