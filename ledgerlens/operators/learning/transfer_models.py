@@ -37,9 +37,8 @@ def illicit_features(ledger: Ledger) -> DataFrame:
     """For each transfer with a time: how it was paid, by whom, and how busy both accounts were."""
     periods = {"days": (-1, 0), "month": (-27, 0)}
     transfers = with_banks(across_all_cores(ledger.transfers), ledger.banks, "source", "dest")
-    transfers = materialize(with_sender_type(transfers, ledger.bank_accounts))
     amount = F.col("amount_sent")
-    described = _with_account_activity(transfers, periods).select(
+    described = _with_account_activity(transfers, periods, ledger.bank_accounts).select(
         *_CONTEXT,
         "form_of_payment",
         "currency_sent",
@@ -105,9 +104,12 @@ def predict_patterns(features: DataFrame, model_path: str, since: date = HISTORY
 
 
 def _with_account_activity(
-    transfers: DataFrame, periods: Mapping[str, tuple[int, int]]
+    transfers: DataFrame, periods: Mapping[str, tuple[int, int]], accounts: DataFrame | None = None
 ) -> DataFrame:
-    """Add `<source or dest>_<sent or received>_<period>`, counts over days near the transfer's."""
+    """Add `<source or dest>_<sent or received>_<period>`, counts over days near the transfer's.
+
+    With `accounts`, the sender's type comes along, which spares the wide transfers a shuffle.
+    """
     dated = transfers.dropna(subset="txn_time").withColumn(
         "day", F.unix_date(F.col("txn_time").cast("date"))
     )
@@ -127,11 +129,12 @@ def _with_account_activity(
     ends = sides(dated).select("account_id", "day", "is_sent")
     activity = materialize(per_group(ends, ["account_id"], count_by_day))
     keys = {end: [f"{end}_account", "day"] for end in ("source", "dest")}
-    tables = [
-        (activity.toDF(*key, *(f"{end}_{name}" for name in counts)), key)
-        for end, key in keys.items()
-    ]
-    return lookup_each(dated, tables, "left")
+    senders, recipients = (
+        activity.toDF(*key, *(f"{end}_{name}" for name in counts)) for end, key in keys.items()
+    )
+    if accounts is not None:
+        senders = with_sender_type(senders, accounts)
+    return lookup_each(dated, zip((senders, recipients), keys.values()), "left")
 
 
 def _fit(examples: DataFrame, label: Column, classes: int, penalty: float = 0.001) -> PipelineModel:

@@ -10,6 +10,7 @@ from ledgerlens import open_ledger
 from ledgerlens.jobs import requests
 from ledgerlens.operators import transit
 from ledgerlens.operators.detectors import incremental, long_cycles, risk
+from ledgerlens.operators.learning import transfer_models
 from ledgerlens.operators.network import groups, taint, tracing
 from ledgerlens.plans import sieve, skew
 from ledgerlens.plans.scratch import Saved
@@ -179,3 +180,10 @@ def test_recent_activity_describes_only_the_transfers_that_it_shows(session, ope
     answer = requests._recent_activities(ledger, asked)
     assert dict(rows_of(answer, "position", "transaction_id")) == {n: 40 - n for n in range(1, 11)}
     assert [described.count for described in stored("form_of_payment")] == [10]
+
+
+def test_features_are_built_without_carrying_bank_names(opened, stored):
+    ledger = opened(path(0, "AB"), banks=[("001", "First", "USA")])
+    features = transfer_models.illicit_features(ledger)
+    assert rows_of(features, "source_bank_country", "dest_bank_country") == [("USA", "USA")]
+    assert not stored("source_bank_name") and not stored("dest_bank_name")
