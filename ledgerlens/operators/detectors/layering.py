@@ -16,8 +16,8 @@ from ledgerlens.functions.clock import (
 )
 from ledgerlens.functions.transfers import changes_hands
 from ledgerlens.operators.flows import ACCOUNT_PAIR, movements, sides
+from ledgerlens.operators.transit import near_payment, near_receipt
 from ledgerlens.plans import overlap
-from ledgerlens.plans.frames import one_row_each, record
 from ledgerlens.plans.running import with_next
 from ledgerlens.plans.scratch import materialize
 from ledgerlens.plans.sizing import in_full_files
@@ -117,23 +117,27 @@ def scatter_gather(transfers: DataFrame, hours: float = 72, min_go_betweens: int
     """
     span = span_of(hours)
     moves = movements(transfers).select(*ACCOUNT_PAIR, "tick", "transaction_id")
-    routes = materialize(_routes(moves, span, min_go_betweens))
+    paid_in = materialize(near_payment(moves, moves, before=0, after=span))
+    paid_on = materialize(near_receipt(moves, paid_in, before=span, after=0))
+    routes = materialize(_routes(paid_in, paid_on, span, min_go_betweens))
     inward, onward = ["origin_account", "go_between"], ["go_between", "target_account"]
-    legs = one_row_each(*(record(source_account=a, dest_account=b) for a, b in (inward, onward)))
-    on_routes = lookup(moves, routes.select(legs).distinct(), ACCOUNT_PAIR, "left_semi")
-    moves = materialize(in_full_files(on_routes))
+
+    def along(leg: list[str], payments: DataFrame) -> DataFrame:
+        named = payments.toDF(*leg, "tick", "transaction_id")
+        return lookup(named, routes.select(*leg).distinct(), leg, "left_semi")
 
     # The onward payments in one bucket follow exactly those payments made from `hours` before the
     # first of them until the last. An as-of join by leg finds the earliest, so a busy leg costs no
     # more for being on many routes.
     chances = (
-        moves.groupBy(*ACCOUNT_PAIR, bucket_of("tick", span))
+        along(onward, paid_on)
+        .groupBy(*onward, bucket_of("tick", span))
         .agg(F.min("tick") - span, F.max(moment()))
         .toDF(*onward, "bucket", "tick", "last_onward")
     )
     probes = materialize(lookup(routes, chances, onward))
     return (
-        with_next(probes, moves.toDF(*inward, "tick", "transaction_id"), inward)
+        with_next(probes, materialize(in_full_files(along(inward, paid_in))), inward)
         .where(F.col("next") < F.col("last_onward"))
         .groupBy("origin_account", "target_account")
         .agg(
@@ -144,7 +148,7 @@ def scatter_gather(transfers: DataFrame, hours: float = 72, min_go_betweens: int
     )
 
 
-def _routes(moves: DataFrame, span: int, at_least: int) -> DataFrame:
+def _routes(paid_in: DataFrame, paid_on: DataFrame, span: int, at_least: int) -> DataFrame:
     """Origin, go-between and target, for the pairs that could have enough go-betweens.
 
     Go-betweens are what an origin's set of recipients shares with a target's set of senders. The
@@ -152,9 +156,13 @@ def _routes(moves: DataFrame, span: int, at_least: int) -> DataFrame:
     """
     periods = each_bucket(F.col("tick") - span, F.col("tick"), SPANS_PER_WIDE_BUCKET * span)
     times = F.min("tick").alias("first"), F.max("tick").alias("last")
-    by_pair = moves.withColumn("period", periods).groupBy(*ACCOUNT_PAIR)
-    links = by_pair.agg(*times, F.collect_set("period").alias("periods"))
-    dealings = sides(links).select(
+
+    def links(payments: DataFrame) -> DataFrame:
+        by_pair = payments.withColumn("period", periods).groupBy(*ACCOUNT_PAIR)
+        return sides(by_pair.agg(*times, F.collect_set("period").alias("periods")))
+
+    ends = links(paid_in).where("is_sent").union(links(paid_on).where("NOT is_sent"))
+    dealings = ends.select(
         F.struct("is_sent", "account_id").alias("owner"),
         F.col("counterparty").alias("item"),
         "first",

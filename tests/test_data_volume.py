@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from ledgerlens import open_ledger
 from ledgerlens.jobs import requests
 from ledgerlens.operators import transit
-from ledgerlens.operators.detectors import incremental, long_cycles, risk
+from ledgerlens.operators.detectors import incremental, layering, long_cycles, risk
 from ledgerlens.operators.learning import transfer_models
 from ledgerlens.operators.network import groups, taint, tracing
 from ledgerlens.plans import sieve, skew
@@ -187,3 +187,11 @@ def test_features_are_built_without_carrying_bank_names(opened, stored):
     features = transfer_models.illicit_features(ledger)
     assert rows_of(features, "source_bank_country", "dest_bank_country") == [("USA", "USA")]
     assert not stored("source_bank_name") and not stored("dest_bank_name")
+
+
+def test_scatter_gather_ranks_only_payments_that_are_passed_on(opened, stored):
+    scheme = [row for n in range(4) for row in path(2 * n, ["A", f"m{n}", "C"])]
+    kept = [transfer(n, 0, "A", f"z{n}") for n in range(10, 60)]
+    found = layering.scatter_gather(opened([*scheme, *kept]).transfers)
+    assert [row[:3] for row in rows_of(found)] == [("A", "C", 4)]
+    assert {members.count for members in stored("periods")} == {8}
