@@ -7,10 +7,12 @@ folders under the shared checkpoint folder, and what a job stored is read back a
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.jobs import (
@@ -32,7 +34,7 @@ from ledgerlens.operators.reports.standard import VOLUME_FIRST_DAY, VOLUME_LAST_
 from ledgerlens.operators.views.role_reports import ACTIVITY_ACCOUNTS
 from ledgerlens.plans.frames import concurrently, union_all
 from ledgerlens.plans.numbering import number_in_order
-from ledgerlens.plans.scratch import Saved, fresh_path, materialize
+from ledgerlens.plans.scratch import fresh_path
 from ledgerlens.sources.ledger_store import LedgerStore
 from ledgerlens.sources.tables import open_ledger
 
@@ -215,23 +217,32 @@ def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Store the transfers in small batches and compact them; returns each with both its batches."""
     store = _new_store(spark, folder)
     table, transfers = store.transfers, open_ledger(spark, folder).transfers
-    numbered = Saved(number_in_order(transfers.orderBy("transaction_id"), "position"))
-    n_batches = min(_SMALL_BATCHES, numbered.count)
-    for batch in range(n_batches):
-        after, last = (edge * numbered.count // n_batches for edge in (batch, batch + 1))
-        rows = numbered.rows.where(F.col("position").between(after + 1, last))
-        table.commit(f"part-{batch}", table.complete(rows))
-    numbered.discard()
-
-    def with_batch_number(name: str) -> DataFrame:
-        batches = F.lit(table.batches()).cast("array<string>")
-        return table.scan().withColumn(name, F.array_position(batches, F.col("batch")))
-
-    before = materialize(with_batch_number("batch_before").select("transaction_id", "batch_before"))
-    compaction.compact(store, target_rows=max(numbered.count // 2, 4))
-    stored = with_batch_number("batch_after").join(before, "transaction_id")
-    columns = ["transaction_id", *TRANSFER_VALUES, "pattern_id", "batch_before", "batch_after"]
-    return stored.select(*columns)
+    number, position = F.col("transaction_id"), F.col("position")
+    ids = number_in_order(transfers.select(number).orderBy(number), "position")
+    size = transfers.count()
+    n_batches = min(_SMALL_BATCHES, size)
+    starts = [batch * size // n_batches + 1 for batch in range(1, n_batches)]
+    cuts = ids.where(position.isin(starts)).agg(F.collect_set(number)).first()[0]
+    for batch, is_within in enumerate(_id_ranges(cuts) if size else []):
+        table.commit(f"part-{batch}", table.complete(transfers.where(is_within)))
+
+    # Batches hold ranges of ids, so the first id of each tells which one held a transfer.
+    first_ids = dict(table.scan().groupBy("batch").agg(F.min(number)).collect())
+    held = _id_ranges(first_ids[batch] for batch in table.batches()[1:])
+    before = F.array_position(F.array(*held), True)
+    compaction.compact(store, target_rows=max(size // 2, 4))
+    after = F.array_position(F.lit(table.batches()).cast("array<string>"), F.col("batch"))
+    columns = ["transaction_id", *TRANSFER_VALUES, "pattern_id"]
+    return table.scan().select(*columns, before.alias("batch_before"), after.alias("batch_after"))
+
+
+def _id_ranges(cuts: Iterable[int]) -> list[Column]:
+    """Filters that share out all transfers, with a new range starting at each of these ids."""
+    number, cuts = F.col("transaction_id"), sorted(cuts)
+    if not cuts:
+        return [F.lit(True)]
+    inner = [(number >= first) & (number < end) for first, end in pairwise(cuts)]
+    return [number.isNull() | (number < cuts[0]), *inner, number >= cuts[-1]]
 
 
 def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:

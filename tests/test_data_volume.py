@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerlens import open_ledger
+from ledgerlens.jobs import queries as jobs
 from ledgerlens.jobs import requests
 from ledgerlens.operators import transit
 from ledgerlens.operators.detectors import incremental, layering, long_cycles, risk
@@ -195,3 +196,11 @@ def test_scatter_gather_ranks_only_payments_that_are_passed_on(opened, stored):
     found = layering.scatter_gather(opened([*scheme, *kept]).transfers)
     assert [row[:3] for row in rows_of(found)] == [("A", "C", 4)]
     assert {members.count for members in stored("periods")} == {8}
+
+
+def test_batches_are_cut_and_told_apart_by_ids_alone(session, stored, tmp_path):
+    rows = [transfer(n, 0, "A", "B") for n in (2**40, -5, 7, 0, 9)]
+    compacted = jobs.compact_ledger(session, write_tables(tmp_path, transfers=rows))
+    batches = sorted(rows_of(compacted, "transaction_id", "batch_before"))
+    assert batches == [(-5, 1), (0, 2), (7, 3), (9, 4), (2**40, 5)]
+    assert not stored("amount_sent") and "Join" not in plan_of(compacted)
