@@ -1,134 +1,77 @@
-"""What the similarity join needs to know of each line, worked out for many lines at once.
+"""What the similarity join needs to know of each line.
 
 These are the only steps of line deduplication that touch every word. Spark interprets functions
-over array elements one value at a time, so they run on Arrow batches instead.
+over array elements one value at a time, so there are few of them, and they work on hashes.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from fractions import Fraction
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-
-from ledgerlens.llm.arrays import (
-    as_lists,
-    bounds_of,
-    is_run_start,
-    owners_of,
-    portions,
-    ranges,
-    split_words,
-)
-
-_SIGNATURES = (
-    "digest bigint, second_digest bigint, doc_id bigint, line_no int, size bigint, "
-    "parity bigint, half_parity bigint, prefix array<bigint>"
-)
-_PAGES = "page int, content binary"
-_PAGE_COUNTERS = 1 << 11
-_PORTION_BYTES = 4 << 20
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.llm.corpus import distinct_words_of, has_words, split_at_blanks
+
 # Beyond so many words, one parity map no longer tells unrelated lines from similar ones.
 _WORDS_PER_MAP = 56
 
 
-def rarity_levels(docs: DataFrame, counter_bits: int) -> np.ndarray:
-    """One byte for each hashed counter: the logarithm of how many words of the corpus hit it."""
-    counts = docs.select("text").mapInArrow(partial(_count, counters=1 << counter_bits), _PAGES)
-    levels = np.zeros(1 << counter_bits, np.uint8)
-    for page, content in counts.repartition("page").mapInArrow(_levels, _PAGES).collect():
-        levels[page * _PAGE_COUNTERS :][: len(content)] = np.frombuffer(content, np.uint8)
-    return levels
+def rarity_levels(docs: DataFrame, counter_bits: int) -> DataFrame:
+    """One row with an array: for each hashed counter, the logarithm of how many words hit it."""
+    counters = docs.sparkSession.range(1 << counter_bits).toDF("counter")
+    counter = F.hash("word").bitwiseAND((1 << counter_bits) - 1).cast("long")
+    words = _lines(docs).select(F.explode(split_at_blanks(F.col("line"))).alias("word"))
+    hits = words.groupBy(counter.alias("counter")).count()
+    counted = counters.join(hits.hint("merge"), "counter", "left").fillna(0)
+    packed = F.col("counter") * 256 + F.floor(3 * F.log2(F.col("count") + 1))
+    in_order = F.sort_array(F.collect_list(packed))
+    levels = F.transform(in_order, lambda each: F.shiftleft(each % 256, 32))
+    return counted.agg(levels.alias("levels", metadata={"counter_bits": counter_bits}))
 
 
-def signatures(docs: DataFrame, levels: np.ndarray, least: Fraction) -> DataFrame:
+def signatures(docs: DataFrame, levels: DataFrame, least: Fraction) -> DataFrame:
     """For each line with words: its digests, its `size` in distinct words, `prefix` and parities.
 
     A word's token is its level above its hash, so tokens sort from rare to common. Words that share
     a token only add candidates. Each word flips one bit of `parity`, and in longer lines half of
     the words flip one of `half_parity` as well.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
-    return docs.mapInArrow(partial(_sign, levels=shared, least=least), _SIGNATURES)
-
-
-def _digests(texts: pa.Array, digest: Callable[[bytes], bytes], dtype: str) -> np.ndarray:
-    contents = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.frombuffer(b"".join(map(digest, contents)), dtype).astype(np.int64)
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    return _digests(words, xxhash.xxh32_digest, ">u4")
-
-
-def _count(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(counters, np.int64)
-    for docs in portions(batches, _PORTION_BYTES):
-        words, seen = split_words(docs["text"])[0].value_counts().flatten()
-        np.add.at(counts, _hashes(words) & (counters - 1), seen.to_numpy())
-    pages = counts.reshape(-1, min(counters, _PAGE_COUNTERS))
-    yield _as_batch({page: pages[page] for page in np.flatnonzero(pages.any(1))})
-
-
-def _levels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(int)
-    for batch in batches:
-        for page, counts in zip(batch["page"].to_pylist(), batch["content"]):
-            totals[page] += np.frombuffer(counts.as_buffer(), np.int64)
-    yield _as_batch({page: (3 * np.log2(n + 1)).astype(np.uint8) for page, n in totals.items()})
-
-
-def _as_batch(pages: dict[int, np.ndarray]) -> pa.RecordBatch:
-    contents = pa.array([page.tobytes() for page in pages.values()], pa.binary())
-    return pa.record_batch({"page": pa.array(list(pages), pa.int32()), "content": contents})
-
-
-def _sign(
-    batches: Iterable[pa.RecordBatch], levels: Broadcast, least: Fraction
-) -> Iterator[pa.RecordBatch]:
-    for docs in portions(batches, _PORTION_BYTES):
-        split = pc.split_pattern(docs["text"].fill_null(""), "\n")
-        lines, n_lines = split.flatten(), split.value_lengths().to_numpy()
-        tokens, line = _tokens_by_rarity(lines, levels.value)
-        starts = np.flatnonzero(is_run_start(line))
-        filled, size = line[starts], np.diff(starts, append=len(line))
-        doc = owners_of(n_lines)[filled]
-        digests = _digests(lines, xxhash.xxh3_128_digest, ">i8").reshape(-1, 2)
-        flips = np.int64(1) << (tokens & 63)
-        half_parity = np.bitwise_xor.reduceat(flips * ((tokens >> 31) & 1), starts)
-        n_prefix = size * (1 - least).numerator // (1 - least).denominator + 1
-        yield pa.record_batch(
-            {
-                "digest": digests[filled, 0],
-                "second_digest": digests[filled, 1],
-                "doc_id": docs["doc_id"].cast(pa.int64()).take(doc),
-                "line_no": (filled - bounds_of(n_lines)[doc]).astype(np.int32),
-                "size": size,
-                "parity": np.bitwise_xor.reduceat(flips, starts),
-                "half_parity": pa.array(half_parity, mask=size <= _WORDS_PER_MAP),
-                "prefix": as_lists(pa.array(tokens[ranges(starts, n_prefix)]), n_prefix),
-            }
+    mask = (1 << levels.schema["levels"].metadata["counter_bits"]) - 1
+    line, size, zero = F.col("line"), F.size("hashes").cast("long"), F.lit(0).cast("long")
+
+    def parity(flips: Callable[[Column], Column]) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            return bits.bitwiseXOR(F.call_function("shiftleft", flips(word).cast("long"), word))
+
+        return F.aggregate("hashes", zero, flip)
+
+    def token(word: Column) -> Column:
+        return F.coalesce(F.get("levels", word.bitwiseAND(mask)), zero) + word
+
+    tokens = F.sort_array(F.transform("hashes", token))
+    may_differ = F.floor(size * (1 - least).numerator / (1 - least).denominator)
+    half_parity = parity(lambda word: F.shiftrightunsigned(word, 31))
+    hashes = F.transform(distinct_words_of(line), lambda word: F.hash(word))
+    # Used just once, the subquery moves into the lookup instead of being copied into every row.
+    return (
+        _lines(docs)
+        .withColumn("hashes", hashes)
+        .withColumn("levels", levels.scalar())
+        .select(
+            F.xxhash64(line).alias("digest"),
+            F.xxhash64(F.lit(1), line).alias("second_digest"),
+            F.col("doc_id").cast("long"),
+            "line_no",
+            size.alias("size"),
+            parity(lambda word: F.lit(1)).alias("parity"),
+            F.when(size > _WORDS_PER_MAP, half_parity).alias("half_parity"),
+            F.slice(tokens, 1, may_differ.cast("int") + 1).alias("prefix"),
         )
+    )
 
 
-def _tokens_by_rarity(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A token for each distinct word of each line, rarest first, and the line it belongs to."""
-    words, n_words = split_words(lines)
-    words = words.dictionary_encode()
-    hashes = _hashes(words.dictionary)
-    tokens = levels[hashes & (len(levels) - 1)].astype(np.int64) << 32 | hashes
-    order = np.argsort(tokens)
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    keys = np.repeat(np.arange(len(lines)) << 32, n_words)
-    keys |= rank.take(words.indices.to_numpy())
-    keys.sort()
-    keys = keys[is_run_start(keys)]
-    return tokens[order].take(keys & 0xFFFF_FFFF), keys >> 32
+def _lines(docs: DataFrame) -> DataFrame:
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(has_words(F.col("line")))

@@ -6,7 +6,7 @@ PPJoin (Xiao, Wang, Lin and Yu, 2008): tokens are ordered by rarity, two similar
 token of their prefixes, and length and positional filters discard most pairs that do. Parity maps
 (Sandes, Teodoro and Melo, 2020) discard nearly all the rest before the words are compared.
 
-The join, its filters and the comparison are DataFrame code; `line_signatures` prepares the lines.
+Everything is DataFrame code, also `line_signatures`, which prepares the lines.
 """
 
 from __future__ import annotations

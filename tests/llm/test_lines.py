@@ -4,9 +4,10 @@ import random
 from fractions import Fraction
 
 from ledgerlens.llm import lines, queries
-from ledgerlens.llm.corpus import one_per_id
+from ledgerlens.llm.corpus import one_per_id, store
 from ledgerlens.llm.line_signatures import rarity_levels, signatures
 from tests.llm.corpora import EMPTY, ODD, SUPPLIED, after, documents_of, on, words_in
+from tests.support import plan_of
 
 
 def without_later_matches(texts: dict[int, str], least: Fraction) -> dict[int, tuple]:
@@ -74,3 +75,9 @@ def test_a_prefix_holds_the_rarest_of_a_lines_distinct_words(spark):
 @after(lambda spark: lines.dedup_lines(documents_of(spark, [None, "", " \n"])))
 def test_a_corpus_without_words_stays_as_it_is(outcome):
     assert outcome.by_id("text", "n_lines") == {0: (None, 0), 1: ("", 0), 2: (" \n", 0)}
+
+
+def test_words_are_counted_and_signed_without_python(spark):
+    docs = store(documents_of(spark, CHAIN)).rows
+    plan = plan_of(signatures(docs, rarity_levels(docs, 4), Fraction(4, 5)))
+    assert "Subquery" in plan and "Arrow" not in plan and "Python" not in plan
