@@ -5,6 +5,7 @@ The output folder must be new, and appears only when every result is in it.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -69,6 +70,7 @@ ROLE_REPORTS = {
 }
 
 _SCORES = "account_risk_score"
+_NAMING_VIEWS = threading.Lock()
 
 
 @discarding_intermediates()
@@ -107,12 +109,15 @@ def publish_role_reports(ledger: Ledger, output_folder: str) -> dict[str, DataFr
     """Register the customer, teller and auditor views, and write the report of each."""
     spark = ledger.transfers.sparkSession
     output = Publication(spark, output_folder)
-    catalog.publish(ledger, [view for view, _ in ROLE_REPORTS.values()])
+    # Another job in the session may give the same names to the views of its own ledger.
+    with _NAMING_VIEWS:
+        catalog.publish(ledger, [view for view, _ in ROLE_REPORTS.values()])
+        views = {view: spark.table(view) for view, _ in ROLE_REPORTS.values()}
     # The window sees only the few rows that the report's own limit leaves.
     position = F.row_number().over(Window.orderBy(role_reports.newest_first())).cast("bigint")
 
     def through_view(view: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return report(spark.table(view).drop(*catalog.SQL_ALIASES)).withColumn("position", position)
+        return report(views[view].drop(*catalog.SQL_ALIASES)).withColumn("position", position)
 
     output.write_each({role: partial(through_view, *own) for role, own in ROLE_REPORTS.items()})
     return output.publish()
