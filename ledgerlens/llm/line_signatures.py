@@ -53,22 +53,22 @@ def signatures(docs: DataFrame, levels: DataFrame, least: Fraction) -> DataFrame
     tokens = F.sort_array(F.transform("hashes", token))
     may_differ = F.floor(size * (1 - least).numerator / (1 - least).denominator)
     half_parity = parity(lambda word: F.shiftrightunsigned(word, 31))
-    hashes = F.transform(distinct_words_of(line), lambda word: F.hash(word))
-    # Used just once, the subquery moves into the lookup instead of being copied into every row.
-    return (
-        _lines(docs)
-        .withColumn("hashes", hashes)
-        .withColumn("levels", levels.scalar())
-        .select(
-            F.xxhash64(line).alias("digest"),
-            F.xxhash64(F.lit(1), line).alias("second_digest"),
-            F.col("doc_id").cast("long"),
-            "line_no",
-            size.alias("size"),
-            parity(lambda word: F.lit(1)).alias("parity"),
-            F.when(size > _WORDS_PER_MAP, half_parity).alias("half_parity"),
-            F.slice(tokens, 1, may_differ.cast("int") + 1).alias("prefix"),
-        )
+    split = _lines(docs).select(
+        F.xxhash64(line).alias("digest"),
+        F.xxhash64(F.lit(1), line).alias("second_digest"),
+        F.col("doc_id").cast("long"),
+        "line_no",
+        distinct_words_of(line).alias("words"),
+    )
+    # The generator parts this step from the next. Merged, they would copy `levels` into every row.
+    hashes = F.explode(F.array(F.transform("words", lambda word: F.hash(word))))
+    hashed = split.select("*", hashes.alias("hashes")).drop("words")
+    return hashed.withColumn("levels", levels.scalar()).select(
+        *split.drop("words").columns,
+        size.alias("size"),
+        parity(lambda word: F.lit(1)).alias("parity"),
+        F.when(size > _WORDS_PER_MAP, half_parity).alias("half_parity"),
+        F.slice(tokens, 1, may_differ.cast("int") + 1).alias("prefix"),
     )
 
 

@@ -81,3 +81,12 @@ def test_words_are_counted_and_signed_without_python(spark):
     docs = store(documents_of(spark, CHAIN)).rows
     plan = plan_of(signatures(docs, rarity_levels(docs, 4), Fraction(4, 5)))
     assert "Subquery" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_the_rarity_table_is_not_copied_into_every_line(spark):
+    docs = store(documents_of(spark, CHAIN)).rows
+    signed = signatures(docs, rarity_levels(docs, 4), Fraction(4, 5))
+    step = signed._jdf.queryExecution().optimizedPlan()
+    while step.children().nonEmpty():
+        step = step.children().head()
+        assert "levels" not in list(step.schema().fieldNames())
