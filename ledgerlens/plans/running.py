@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.clock import MINUTE, bucket_of, moment
+from ledgerlens.plans.sizing import in_bounded_tasks
 from ledgerlens.plans.skew import HeavyGroups, find_heavy_groups
 
 SLICE_ROWS = 1 << 16
@@ -93,7 +94,7 @@ def _running_whole(
     rows: DataFrame, keys: Sequence[str], order: Order, **accumulators: Accumulator
 ) -> DataFrame:
     """The values to accumulate repeat the rows' columns, so they are derived after the shuffle."""
-    return running_unsplit(rows.repartition(*keys), keys, order, **accumulators)
+    return running_unsplit(in_bounded_tasks(rows, keys), keys, order, **accumulators)
 
 
 def _running_sliced(
@@ -118,8 +119,7 @@ def _running_sliced(
     carry, is_row = F.col("_carried"), F.col("_carried").isNull()
     in_slice = _up_to(0, [*keys, "_slice"], [F.col("_is_row"), *order.directed(*order.columns)])
     return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .repartition(*keys, "_slice")
+        in_bounded_tasks(rows.unionByName(carried, allowMissingColumns=True), [*keys, "_slice"])
         .withColumns({name: F.when(is_row, v).otherwise(carry[name]) for name, v in values.items()})
         .withColumn("_is_row", is_row)
         .withColumns({name: agg.over(in_slice) for name, agg in aggregates.items()})

@@ -15,6 +15,7 @@ from ledgerlens.operators.learning import transfer_models
 from ledgerlens.operators.network import groups, taint, tracing
 from ledgerlens.plans import sieve, skew
 from ledgerlens.plans.scratch import Saved
+from ledgerlens.plans.sizing import GROUP_ROWS_SETTING
 from ledgerlens.streaming import alerts, inbox
 from tests.support import plan_of, rows_of, transfer, write_tables
 
@@ -204,3 +205,17 @@ def test_batches_are_cut_and_told_apart_by_ids_alone(session, stored, tmp_path):
     batches = sorted(rows_of(compacted, "transaction_id", "batch_before"))
     assert batches == [(-5, 1), (0, 2), (7, 3), (9, 4), (2**40, 5)]
     assert not stored("amount_sent") and "Join" not in plan_of(compacted)
+
+
+@pytest.mark.parametrize("has_hub", [False, True])
+def test_the_tasks_of_rapid_movement_grow_in_number_and_not_in_size(session, has_hub):
+    session.conf.set(GROUP_ROWS_SETTING, 10)
+    hub = session.range(100 if has_hub else 1).selectExpr("'7' AS account_id")
+
+    def detect(transfers):
+        received = "amount_sent AS amount_received", "currency_sent AS currency_received"
+        with skew.sharing_sample(hub, "account_id"):
+            return risk.DETECTORS["rapid_movement"].find(transfers.selectExpr("*", *received))
+
+    few, many = (grouping_tasks(session, size, detect) for size in (10**8, 10**9))
+    assert many == pytest.approx(10 * few, rel=0.02)
