@@ -13,6 +13,7 @@ _STORED_BYTES_PER_ROW = 32
 _MIN_BLOCK_ROWS = 12_000
 _MIN_TASK_BYTES = 1 << 20
 _GROUPING_TASK_BYTES = 8 << 20
+_JOINING_TASK_BYTES = 16 << 20
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -38,20 +39,35 @@ def partitions_for(frame: DataFrame) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
+def _tasks_for(frame: DataFrame, task_bytes: int) -> int:
+    """How many tasks get `task_bytes` of the input each; 0 where its size is unknown."""
+    size = _input_bytes(frame)
+    unknown = frame.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return size // task_bytes + 1 if size < unknown else 0
+
+
 def in_bounded_tasks(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by `keys`, so that a task's share of the input stays the same as the input grows.
 
     Spark sizes tasks by their compressed shuffle bytes, of which narrow rows have very few. A chain
     of aggregates and windows holds such rows at some thirty times that size.
     """
-    spark, size = frame.sparkSession, _input_bytes(frame)
-    is_known = size < spark._jsparkSession.sessionState().conf().defaultSizeInBytes()
-    tasks = size // _GROUPING_TASK_BYTES + 1
-    if is_known and tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+    spark, tasks = frame.sparkSession, _tasks_for(frame, _GROUPING_TASK_BYTES)
+    if tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
         return frame.repartition(tasks, *keys)
     return frame.repartition(*keys)
 
 
+def join_in_bounded_tasks(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """Join by `keys`, in more tasks than a shuffle starts with once the input outgrows those."""
+    tasks = 0 if rows.isStreaming else _tasks_for(rows, _JOINING_TASK_BYTES)
+    if tasks > shuffle_partitions(rows.sparkSession):
+        rows, table = rows.repartition(tasks, *keys), table.repartition(tasks, *keys)
+    return rows.join(table, list(keys), how)
+
+
 def block_rows(frame: DataFrame) -> int:
     """A length for blocks of consecutive lines that gives every shuffle partition several."""
     spark = frame.sparkSession

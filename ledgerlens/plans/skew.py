@@ -21,6 +21,7 @@ from ledgerlens.plans.scratch import is_counted_within, materialize
 from ledgerlens.plans.sizing import (
     fits_broadcast,
     in_bounded_tasks,
+    join_in_bounded_tasks,
     max_group_rows,
     partitions_for,
     shuffle_partitions,
@@ -160,10 +161,10 @@ def lookup_each(
             joined = joined.join(F.broadcast(table), list(keys), how)
         elif heavy := find_heavy_groups(rows, keys):
             # Without the hint Spark may take well-compressed `rows` for small and broadcast them.
-            replicated = heavy.replicate(table).hint("merge")
-            joined = heavy.scatter(joined).join(replicated, [*keys, "_salt"], how).drop("_salt")
+            salted = heavy.scatter(joined), heavy.replicate(table).hint("merge")
+            joined = join_in_bounded_tasks(*salted, [*keys, "_salt"], how).drop("_salt")
         else:
-            joined = joined.join(table, list(keys), how)
+            joined = join_in_bounded_tasks(joined, table, keys, how)
     return joined
 
 

@@ -1,7 +1,7 @@
 """How much the larger jobs store, shuffle and hold in one task on the way to their results."""
 
 import re
-from collections import namedtuple
+from collections import Counter, namedtuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -219,3 +219,15 @@ def test_the_tasks_of_rapid_movement_grow_in_number_and_not_in_size(session, has
 
     few, many = (grouping_tasks(session, size, detect) for size in (10**8, 10**9))
     assert many == pytest.approx(10 * few, rel=0.02)
+
+
+@pytest.mark.parametrize("has_hub", [False, True])
+def test_a_lookup_gets_more_tasks_once_it_outgrows_the_sessions(session, has_hub):
+    session.conf.set(GROUP_ROWS_SETTING, 10)
+    table = session.range(5).selectExpr("id AS key", "id * 2 AS value")
+    rows = session.range(10**7).where("id % 1000000 < 7").selectExpr("id % 1000000 AS key")
+    with skew.sharing_sample(session.range(100 if has_hub else 1).selectExpr("3L AS key"), "key"):
+        joined = skew.lookup(rows, table, ["key"], "left")
+    assert re.findall(r"hashpartitioning\(.*?(\d+)\), ", plan_of(joined)) == ["5", "5"]
+    expected = [(key, 2 * key if key < 5 else None) for key in range(7)]
+    assert Counter(rows_of(joined)) == dict.fromkeys(expected, 10)
