@@ -14,6 +14,7 @@ from ledgerlens.model import SCHEMAS
 from ledgerlens.operators.flows import movements
 from ledgerlens.plans.scratch import discarding_intermediates, materialize
 from ledgerlens.plans.sieve import few_among
+from ledgerlens.plans.skew import per_group
 from ledgerlens.sources.batches import BatchTable, KeyedTable
 from ledgerlens.sources.folders import Folder
 from ledgerlens.streaming.inbox import read_inbox, replay
@@ -194,7 +195,9 @@ class RecomputedAlerts(TableJob):
         entries, (earlier, _) = self._history.read_batch(label), self.history_around(label)
         # Only where a batch meets earlier ones can its groups have other entries, or alerts.
         if shared := _cells_of(earlier):
-            revisited = materialize(_in_cells(entries, shared).select(*self.group).distinct())
+            # A plain `distinct` would hold all groups of a file split in the task that reads it.
+            touched = _in_cells(entries, shared).select(*self.group)
+            revisited = materialize(per_group(touched, self.group, lambda rows: rows.distinct()))
             entries = entries.unionByName(materialize(few_among(earlier, revisited)))
         fresh = self.evaluate(entries.drop("era", "cell"))
         if self.can_withdraw and shared:

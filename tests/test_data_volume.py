@@ -231,3 +231,13 @@ def test_a_lookup_gets_more_tasks_once_it_outgrows_the_sessions(session, has_hub
     assert re.findall(r"hashpartitioning\(.*?(\d+)\), ", plan_of(joined)) == ["5", "5"]
     expected = [(key, 2 * key if key < 5 else None) for key in range(7)]
     assert Counter(rows_of(joined)) == dict.fromkeys(expected, 10)
+
+
+def test_revisited_groups_are_partitioned_before_they_are_gathered(opened, stored, tmp_path):
+    transfers = opened([transfer(n, 12, "A", f"z{n}") for n in range(8)]).transfers
+    job = alerts.FanAlerts(transfers.sparkSession, str(tmp_path / "job"))
+    job.absorb(job.prepare(transfers.where("transaction_id < 4")), "stream-0")
+    job.absorb(job.prepare(transfers.where("transaction_id >= 4")), "stream-1")
+    assert rows_of(job.read(), "account_id", "direction", "counterparties") == [("A", "out", 8)] * 4
+    [revisited] = [table for table in stored("direction") if tuple(table.types) == job.group]
+    assert "RepartitionByExpression" in revisited.plan.partition("Aggregate")[2]
