@@ -7,7 +7,8 @@ All log odds are those of the bit that was in fact read.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +44,9 @@ _REFINER_LEVELS = 12
 STEP_BYTES = 64
 _LANES = 96
 
+# Gives the `log_odds` of a predictor for arrays of contexts and of the bytes that follow them.
+Odds = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
 
 def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes that the model reads, and the start and length of each text among them."""
@@ -56,28 +60,44 @@ def count_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
     lead_ins = ranges((starts + lengths)[:-1], np.full(len(starts) - 1, len(_LEAD_IN)))
     tables = []
     for predictor, pairs in enumerate(_pairs(data)):
-        seen = np.bincount(pairs.numbers)
-        seen -= np.bincount(pairs.at(lead_ins), minlength=len(seen))
+        numbers = pairs.numbers()
+        seen = np.bincount(numbers)
+        seen -= np.bincount(numbers[lead_ins - len(_LEAD_IN)], minlength=len(seen))
         table = _table(predictor, pairs.context, byte=pairs.byte.astype(np.int16), seen=seen)
         tables.append(table.filter(seen > 0))
     return pa.concat_tables(tables)
 
 
-def missing_contexts(counts: pa.Table, data: np.ndarray) -> pa.Table:
-    """Each `predictor` and `context` that the texts use and `counts` has no row for."""
-    tables = []
-    for predictor, pairs in enumerate(_pairs(data)):
-        contexts, _ = _distinct(pairs.context)
-        found, _ = _rows_of(counts, predictor, contexts)
-        tables.append(_table(predictor, np.delete(contexts, found)))
-    return pa.concat_tables(tables)
+def add_up(predictor: int, context: np.ndarray, byte: np.ndarray, seen: np.ndarray) -> pa.Table:
+    """One count for each context and byte that several list, with the `uses` of its context."""
+    contexts, context_of_row = _distinct(context)
+    keys, key_of_row = _distinct(_keys(context_of_row, byte))
+    totals = np.bincount(key_of_row, seen).astype(np.int64)
+    uses = np.bincount(context_of_row, seen).astype(np.int64)
+    number, byte = keys >> 8, (keys & 255).astype(np.int16)
+    return _table(predictor, contexts[number], byte=byte, seen=totals, uses=uses[number])
+
+
+def used_pairs(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each predictor with the contexts and bytes whose odds `mixed_bits` will ask for."""
+    return ((predictor, pairs.context, pairs.byte) for predictor, pairs in enumerate(_pairs(data)))
 
 
 def total_bits(
     counts: pa.Table, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """The bits that an arithmetic coder would need for each text."""
-    predictors = [(pairs, _odds(counts, each, pairs)) for each, pairs in enumerate(_pairs(data))]
+    return mixed_bits(partial(log_odds, counts), data, starts, lengths)
+
+
+def mixed_bits(
+    odds_of: Odds, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """`total_bits`, where the predictors' odds are at hand in place of their counts."""
+    predictors = [
+        (pairs.numbers(), odds_of(predictor, pairs.context, pairs.byte))
+        for predictor, pairs in enumerate(_pairs(data))
+    ]
     bits = np.zeros(len(starts))
     longest_first = np.argsort(-lengths)
     for group in range(0, len(starts), _LANES):
@@ -88,20 +108,21 @@ def total_bits(
             step = done + np.arange(STEP_BYTES)
             is_text = step < lengths[texts, None]
             places = starts[texts, None] + step * is_text
-            learned = [odds.take(pairs.at(places)) for pairs, odds in predictors]
+            past_lead_in = places - len(_LEAD_IN)
+            learned = [odds.take(numbers.take(past_lead_in)) for numbers, odds in predictors]
             bits[texts] += reader.read(learned, _history(data, places), data[places], is_text)
     return bits
 
 
 class _Pairs(NamedTuple):
-    """One predictor's distinct pairs of context and next byte, and which of them each place has."""
+    """One predictor's distinct pairs of context and next byte.
+
+    `numbers` works out which of them each place after the first lead-in has.
+    """
 
     context: np.ndarray
     byte: np.ndarray
-    numbers: np.ndarray
-
-    def at(self, places: np.ndarray) -> np.ndarray:
-        return self.numbers.take(places - len(_LEAD_IN))
+    numbers: Callable[[], np.ndarray]
 
 
 def _pairs(data: np.ndarray) -> Iterator[_Pairs]:
@@ -109,8 +130,8 @@ def _pairs(data: np.ndarray) -> Iterator[_Pairs]:
     fives, five_at = _distinct(eight_bytes(data)[1:] >> 24)
     fives = (fives << 24).byteswap()
     threes, three_of_five = _distinct(fives & 0xFFFFFF)
-    yield _Pairs(threes >> 8, threes & 255, three_of_five[five_at])
-    yield _Pairs(fives >> 8, fives & 255, five_at)
+    yield _Pairs(threes >> 8, threes & 255, lambda: three_of_five[five_at])
+    yield _Pairs(fives >> 8, fives & 255, lambda: five_at)
     yield _word_pairs(data)
 
 
@@ -126,17 +147,21 @@ def _word_pairs(data: np.ndarray) -> _Pairs:
     spaces = (unlike_space - _EVERY_BYTE) & ~unlike_space & (_EVERY_BYTE << 7)
     back_to_space = spaces ^ (spaces - 1)
     contexts, context_of_letter = _distinct(history & back_to_space)
-    pairs, pair_of_letter = _distinct(context_of_letter.astype(np.int64) << 8 | letters)
-    letter_at = ranges(bounds[words.indices.to_numpy()], np.diff(cuts))
-    return _Pairs(contexts[pairs >> 8], pairs & 255, pair_of_letter[letter_at])
+    pairs, pair_of_letter = _distinct(_keys(context_of_letter, letters))
+
+    def numbers() -> np.ndarray:
+        return pair_of_letter[ranges(bounds[words.indices.to_numpy()], np.diff(cuts))]
 
+    return _Pairs(contexts[pairs >> 8], pairs & 255, numbers)
 
-def _odds(counts: pa.Table, predictor: int, pairs: _Pairs) -> np.ndarray:
+
+def log_odds(counts: pa.Table, predictor: int, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
     """For each pair, the scaled log odds of its byte's bits in turn, as eight signed bytes."""
-    contexts, context_of_pair = _distinct(pairs.context)
+    contexts, context_of_pair = _distinct(context)
+    keys, key_of_pair = _distinct(_keys(context_of_pair, byte))
     context_of_row, rows = _rows_of(counts, predictor, contexts)
-    known, row_order = _in_order(context_of_row, rows["byte"].to_numpy())
-    wanted, pair_order = _in_order(context_of_pair, pairs.byte)
+    known, row_order = _in_order(_keys(context_of_row, rows["byte"].to_numpy()))
+    wanted, key_order = _in_order(keys)
     before = bounds_of(rows["seen"].to_numpy()[row_order])
     odds = np.empty((len(wanted), 8), np.int8)
     # Each bit narrows the range of the context's rows whose bytes begin with the bits read so far.
@@ -146,9 +171,9 @@ def _odds(counts: pa.Table, predictor: int, pairs: _Pairs) -> np.ndarray:
         middle, is_one = known.searchsorted(wanted & -width | width), wanted & width > 0
         zeros, ones = before[middle] - before[low], before[high] - before[middle]
         for_one = _ODDS_SCALE * np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
-        odds[pair_order, bit] = np.rint(np.where(is_one, for_one, -for_one)).clip(-127, 127)
+        odds[key_order, bit] = np.rint(np.where(is_one, for_one, -for_one)).clip(-127, 127)
         low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-    return odds.view(np.uint64).ravel()
+    return odds.view(np.uint64).ravel()[key_of_pair]
 
 
 def _rows_of(counts: pa.Table, predictor: int, contexts: np.ndarray) -> tuple[np.ndarray, pa.Table]:
@@ -158,8 +183,11 @@ def _rows_of(counts: pa.Table, predictor: int, contexts: np.ndarray) -> tuple[np
     return found.drop_null().to_numpy(), rows.filter(found.is_valid())
 
 
-def _in_order(context_number: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = context_number.astype(np.int64) << 8 | byte
+def _keys(context_number: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    return context_number.astype(np.int64) << 8 | byte
+
+
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     return keys[order], order
 

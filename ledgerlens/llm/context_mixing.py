@@ -4,26 +4,40 @@ Spark counts, over the whole training corpus, which bytes follow each context. A
 read bit by bit: the contexts' predictions and one from the text's own past are mixed by gated
 weights and refined, and both stages learn as they read. Every text starts from the same weights, so
 its score doesn't depend on partitioning or on the texts read before it.
+
+Contexts are dealt into shards. What a portion of text has for one shard is shuffled as a single
+row, a *block*, because a row for each context would cost more than the arithmetic on it.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.arrays import PORTION_BYTES, portions
-from ledgerlens.llm.bit_model import count_bytes, missing_contexts, spell, total_bits
+from ledgerlens.llm import bit_model
+from ledgerlens.llm.arrays import PORTION_BYTES, bounds_of, is_run_start, portions
 from ledgerlens.llm.corpus import one_per_id, store, text_or_empty
 
-_CONTEXT = ["predictor", "context"]
-_COUNTS = [*_CONTEXT, "byte", "seen"]
-_CONTEXT_SCHEMA = "predictor tinyint, context bigint"
+_COUNTS = ["predictor", "context", "byte", "seen"]
+_SHARD = ["predictor", "shard"]
+_BLOCK_SCHEMA = "predictor tinyint, shard bigint, size bigint"
+_PAIRS_SCHEMA = f"{_BLOCK_SCHEMA}, context binary, byte binary"
+_BITS_SCHEMA = "doc_id bigint, n_bytes bigint, bits double"
+_PACKED_TYPES = {"context": np.int64, "byte": np.uint8, "seen": np.uint32, "odds": np.uint64}
+
 # What a document adds to the size of its group besides its text.
 _ROW_BYTES = 16
+_MIN_SHARDS = 64
+_SHARD_ROWS = 1 << 19
+# The remainder by this prime depends on every byte of a context.
+_SHARD_PRIME = 9_999_991
 
 
 def train(docs: DataFrame) -> DataFrame:
@@ -33,45 +47,43 @@ def train(docs: DataFrame) -> DataFrame:
     with the variety of the texts. After a context without rows, its predictor holds both values of
     every bit equally likely.
     """
-    schema = f"{_CONTEXT_SCHEMA}, byte smallint, seen bigint"
-    tallies = one_per_id(docs).select("text").mapInArrow(_count, schema)
-    counts = tallies.groupBy(*_CONTEXT, "byte").agg(F.sum("seen").alias("seen"))
-    return counts.withColumn("uses", F.sum("seen").over(Window.partitionBy(*_CONTEXT)))
+    texts = one_per_id(docs).select("text")
+    shards = max(_count_portions(texts), _MIN_SHARDS)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            counts = bit_model.count_bytes(*bit_model.spell(portion["text"]))
+            for predictor in counts["predictor"].unique():
+                own = counts.filter(pc.equal(counts["predictor"], predictor))
+                values = {name: own[name].to_numpy() for name in _COUNTS[1:]}
+                yield from _blocks(predictor.as_py(), shards, **values).to_batches()
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        values = (_unpacked(blocks, name) for name in _COUNTS[1:])
+        return bit_model.add_up(blocks["predictor"][0].as_py(), *values)
+
+    tallies = texts.mapInArrow(count, f"{_PAIRS_SCHEMA}, seen binary")
+    schema = "predictor tinyint, context bigint, byte smallint, seen bigint, uses bigint"
+    return tallies.groupBy(*_SHARD).applyInArrow(add_up, schema)
 
 
-def score(docs: DataFrame, model: DataFrame, frequent_rows: int = 1 << 21) -> DataFrame:
+def score(docs: DataFrame, model: DataFrame, broadcast_rows: int = 1 << 21) -> DataFrame:
     """Each document's log10 probability `score` and its `bits_per_byte` over `n_bytes`.
 
     The model reads a text's words, with A to Z in lower case and single spaces between them, and
     then one byte that ends it. An empty text is that byte alone.
 
-    The commonest contexts are broadcast, in `frequent_rows` rows of the model at most, and each
-    group of texts gets the others that it uses by a join. That number affects speed only.
+    A model of `broadcast_rows` rows at most is broadcast. Otherwise each group of texts asks the
+    model's shards for the odds that it needs. That number affects speed only.
     """
-    spark_context, model = docs.sparkSession.sparkContext, store(model).rows
-    common, rare = _split_by_use(model, frequent_rows)
-    frequent = spark_context.broadcast(common.toArrow().combine_chunks())
-    groups = _in_groups(one_per_id(docs)).groupBy("group")
-
-    def ask(texts: pa.Table) -> pa.Table:
-        data, _, _ = spell(texts["text"].combine_chunks())
-        missing = missing_contexts(frequent.value, data)
-        return missing.append_column("group", pa.repeat(texts["group"][0], len(missing)))
-
-    def read(texts: pa.Table, fetched: pa.Table) -> pa.Table:
-        data, starts, lengths = spell(texts["text"].combine_chunks())
-        own = fetched.select(_COUNTS).cast(frequent.value.schema)
-        bits = total_bits(pa.concat_tables([frequent.value, own]), data, starts, lengths)
-        # Python workers outlive their tasks, and would otherwise keep the most they ever needed.
-        pa.default_memory_pool().release_unused()
-        doc_id = texts["doc_id"].cast(pa.int64())
-        return pa.table({"doc_id": doc_id, "n_bytes": lengths, "bits": bits})
-
-    asked = groups.applyInArrow(ask, f"{_CONTEXT_SCHEMA}, group bigint")
-    # Stored counts are so compact that Spark would misjudge what broadcasting them takes.
-    answers = asked.join(rare.hint("merge"), _CONTEXT).groupBy("group")
-    schema = "doc_id bigint, n_bytes bigint, bits double"
-    measured = groups.cogroup(answers).applyInArrow(read, schema)
+    docs, stored = one_per_id(docs), store(model.select(_COUNTS))
+    n_groups = max(_count_portions(docs), docs.sparkSession.sparkContext.defaultParallelism)
+    grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)))
+    if stored.count <= broadcast_rows:
+        measured = _read_with_broadcast(grouped.groupBy("group"), stored.rows)
+    else:
+        shards = max(n_groups, math.ceil(stored.count / _SHARD_ROWS), _MIN_SHARDS)
+        measured = _read_with_shards(grouped.groupBy("group"), stored.rows, shards)
     return measured.select(
         "doc_id",
         "n_bytes",
@@ -80,25 +92,96 @@ def score(docs: DataFrame, model: DataFrame, frequent_rows: int = 1 << 21) -> Da
     )
 
 
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for docs in portions(batches):
-        yield from count_bytes(*spell(docs["text"])).to_batches()
+def _read_with_broadcast(groups: GroupedData, model: DataFrame) -> DataFrame:
+    counts = model.sparkSession.sparkContext.broadcast(model.toArrow().combine_chunks())
 
+    def read(texts: pa.Table) -> pa.Table:
+        return _read(texts, lambda *pairs: bit_model.log_odds(counts.value, *pairs))
 
-def _split_by_use(model: DataFrame, room: int) -> tuple[DataFrame, DataFrame]:
-    """The counts of the commonest contexts, in `room` rows at most, and those of all others."""
-    level = F.floor(4 * F.log2("uses"))
-    is_common = F.lit(True)
-    for reached, rows in sorted(model.groupBy(level).count().collect(), reverse=True):
-        room -= rows
-        if room < 0:
-            is_common = level > reached
-            break
-    return model.where(is_common).select(_COUNTS), model.where(~is_common).select(_COUNTS)
+    return groups.applyInArrow(read, _BITS_SCHEMA)
 
 
-def _in_groups(docs: DataFrame) -> DataFrame:
-    """Give the documents a `group`, of which there are enough for each to be about a portion."""
+def _read_with_shards(groups: GroupedData, model: DataFrame, shards: int) -> DataFrame:
+    """A group gets one answer for each context and byte it uses, however large the model is."""
+
+    def ask(texts: pa.Table) -> pa.Table:
+        data, _, _ = bit_model.spell(_in_id_order(texts)["text"])
+        blocks = pa.concat_tables(
+            _blocks(predictor, shards, context=context, byte=byte)
+            for predictor, context, byte in bit_model.used_pairs(data)
+        )
+        return blocks.append_column("group", pa.repeat(texts["group"][0], len(blocks)))
+
+    def answer(key: tuple[pa.Scalar, ...], blocks: pa.Table, counts: pa.Table) -> pa.Table:
+        context, byte = _unpacked(blocks, "context"), _unpacked(blocks, "byte")
+        odds = bit_model.log_odds(counts, key[0].as_py(), context, byte)
+        packed = _packed(odds, blocks["size"].to_numpy())
+        return blocks.select([*_SHARD, "size", "group"]).append_column("odds", packed)
+
+    def read(texts: pa.Table, blocks: pa.Table) -> pa.Table:
+        def odds_of(predictor: int, context: np.ndarray, _: np.ndarray) -> np.ndarray:
+            own = blocks.filter(pc.equal(blocks["predictor"], predictor)).sort_by("shard")
+            odds = np.empty(len(context), np.uint64)
+            odds[_by_shard(context, shards)[1]] = _unpacked(own, "odds")
+            return odds
+
+        return _read(texts, odds_of)
+
+    shard = F.pmod("context", F.lit(_SHARD_PRIME)) % shards
+    sharded = model.withColumn("shard", shard).groupBy(*_SHARD)
+    asked = groups.applyInArrow(ask, f"{_PAIRS_SCHEMA}, group bigint").groupBy(*_SHARD)
+    schema = f"{_BLOCK_SCHEMA}, group bigint, odds binary"
+    answers = asked.cogroup(sharded).applyInArrow(answer, schema)
+    return groups.cogroup(answers.groupBy("group")).applyInArrow(read, _BITS_SCHEMA)
+
+
+def _read(group: pa.Table, odds_of: bit_model.Odds) -> pa.Table:
+    texts = _in_id_order(group)
+    data, starts, lengths = bit_model.spell(texts["text"])
+    bits = bit_model.mixed_bits(odds_of, data, starts, lengths)
+    # Python workers outlive their tasks, and would otherwise keep the most they ever needed.
+    pa.default_memory_pool().release_unused()
+    return pa.table({"doc_id": texts["doc_id"].cast(pa.int64()), "n_bytes": lengths, "bits": bits})
+
+
+def _in_id_order(texts: pa.Table) -> pa.RecordBatch:
+    """Answers are matched to pairs by position, so a group must always list its pairs alike."""
+    return pa.concat_batches(texts.sort_by("doc_id").to_batches())
+
+
+def _by_shard(context: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts' shards in rising order, and the stable order of contexts that gives them."""
+    shard = (context % _SHARD_PRIME % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    return shard[order], order
+
+
+def _blocks(predictor: int, shards: int, **values: np.ndarray) -> pa.Table:
+    """A row for each shard of the `context` values, with its part of every array as bytes."""
+    shard, order = _by_shard(values["context"], shards)
+    starts = np.flatnonzero(is_run_start(shard))
+    sizes = np.diff(starts, append=len(order))
+    packed = {
+        name: _packed(array.astype(_PACKED_TYPES[name], copy=False)[order], sizes)
+        for name, array in values.items()
+    }
+    predictors, numbers = np.full(len(starts), predictor, np.int8), shard[starts].astype(np.int64)
+    return pa.table({"predictor": predictors, "shard": numbers, "size": sizes, **packed})
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive parts, compressed here because they have no repeats that a shuffle would find."""
+    parts = (values[start:stop] for start, stop in pairwise(bounds_of(sizes)))
+    return pa.array([pa.compress(part, "zstd", asbytes=True) for part in parts], pa.binary())
+
+
+def _unpacked(blocks: pa.Table, name: str) -> np.ndarray:
+    kind = np.dtype(_PACKED_TYPES[name])
+    parts = zip(blocks[name].to_pylist(), blocks["size"].to_pylist())
+    data = b"".join(pa.decompress(part, size * kind.itemsize, "zstd") for part, size in parts)
+    return np.frombuffer(data, kind)
+
+
+def _count_portions(docs: DataFrame) -> int:
     size = docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
-    groups = max(math.ceil(size / PORTION_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
-    return docs.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    return math.ceil(size / PORTION_BYTES)

@@ -75,6 +75,15 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(tokens.value_counts().flatten(), names=["word", "seen"])
 
 
+def _places(tokens: pa.Array, words: pa.ChunkedArray) -> np.ndarray:
+    """Each token's place among the words, or -1. The few distinct tokens are the ones indexed."""
+    encoded = tokens.dictionary_encode()
+    found = pc.index_in(words, encoded.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(encoded.dictionary), -1, np.int32)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places[encoded.indices.to_numpy()]
+
+
 def _score_frequent(
     batches: Iterable[pa.RecordBatch], frequent: Broadcast, smoothing: float
 ) -> Iterator[pa.RecordBatch]:
@@ -82,7 +91,7 @@ def _score_frequent(
     for docs in portions(batches):
         gains = np.append(np.log10(frequent.value["seen"].to_numpy() / smoothing + 1), 0)
         tokens, owner = _tokens(docs["text"])
-        place = pc.index_in(tokens, frequent.value["word"]).fill_null(-1).to_numpy()
+        place = _places(tokens, frequent.value["word"])
         rare = np.flatnonzero(place < 0)
         rare = rare[np.argsort(owner[rare], kind="stable")]
         n_tokens, n_rare = np.bincount(owner), np.bincount(owner[rare], minlength=len(docs))

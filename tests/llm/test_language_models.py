@@ -11,7 +11,7 @@ import pytest
 
 from ledgerlens.llm import bit_model, context_mixing, duckdb_sql, queries, unigrams
 from tests.llm.corpora import EMPTY, LARGER, ODD, after, documents_of, on, prose
-from tests.support import assert_same
+from tests.support import assert_same, plan_of, rows_of
 
 
 @on(queries.language_model_scores, LARGER, ODD, EMPTY)
@@ -140,3 +140,24 @@ def test_contexts_beyond_the_broadcast_ones_get_their_counts_too(outcome):
     expected = bits_of(counts_of(*TEXTS[:30]), *TEXTS) * -math.log10(2)
     for name in ("with_0", "with_500"):
         assert list(outcome.by_id(name).values()) == pytest.approx(expected)
+
+
+def test_tallies_from_several_tasks_add_up_to_the_counts_of_the_whole(spark):
+    texts = [*TEXTS, "ééééééé a\0\0b ééééééé", ""]
+    counted = [tuple(row.values()) for row in counts_of(*texts).to_pylist()]
+    uses = Counter()
+    for predictor, context, _, seen in counted:
+        uses[predictor, context] += seen
+    model = context_mixing.train(documents_of(spark, texts).repartition(3))
+    assert sorted(rows_of(model)) == sorted((*row, uses[row[:2]]) for row in counted)
+
+
+@pytest.mark.parametrize("texts", [[*TEXTS[25:], "ééééééé unseen", ""], ["a"], []])
+def test_shards_answer_with_odds_and_no_counts_are_joined_to_texts(spark, texts):
+    training = [*TEXTS[:30], "ééééééé ééééééè"]
+    model = context_mixing.train(documents_of(spark, training))
+    scores = context_mixing.score(documents_of(spark, texts), model, 0)
+    counts = counts_of(*training)
+    expected = [bits_of(counts, text)[0] * -math.log10(2) for text in texts]
+    assert dict(rows_of(scores, "doc_id", "score")) == pytest.approx(dict(enumerate(expected)))
+    assert "Join" not in plan_of(scores)
