@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.labels import is_illicit
 from ledgerlens.model import Ledger
 from ledgerlens.operators.detectors import fans
-from ledgerlens.operators.detectors.risk import DETECTORS
+from ledgerlens.operators.detectors.risk import ACCOUNT, DETECTORS
 from ledgerlens.operators.flows import implicated_accounts, sides
 from ledgerlens.plans.frames import one_row_each, record, union_all
+from ledgerlens.plans.sizing import join_in_bounded_tasks
 
 _FAN_DETECTORS = {"fan_out": fans.fan_out, "smurfing": fans.smurfing}
 
@@ -21,7 +22,9 @@ _FAN_DETECTORS = {"fan_out": fans.fan_out, "smurfing": fans.smurfing}
 def with_outcome(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """Add `is_implicated` to rows that have an `account_id`."""
     implicated = implicated_accounts(transfers).withColumn("is_implicated", F.lit(True))
-    return accounts.join(implicated, "account_id", "left").fillna(False, subset="is_implicated")
+    # The left side sets the number of tasks, which thus follows the ledger and not its narrow ids.
+    joined = join_in_bounded_tasks(implicated, accounts, ACCOUNT, "right")
+    return joined.select(*accounts.columns, "is_implicated").fillna(False, subset="is_implicated")
 
 
 def backtest(

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrameWriter
 from ledgerlens import open_ledger
 from ledgerlens.jobs import queries as jobs
 from ledgerlens.jobs import requests
+from ledgerlens.model import Ledger
 from ledgerlens.operators import transit
+from ledgerlens.operators.casework import evaluation
 from ledgerlens.operators.detectors import incremental, layering, long_cycles, risk
 from ledgerlens.operators.learning import transfer_models
 from ledgerlens.operators.network import groups, taint, tracing
@@ -241,3 +243,19 @@ def test_revisited_groups_are_partitioned_before_they_are_gathered(opened, store
     assert rows_of(job.read(), "account_id", "direction", "counterparties") == [("A", "out", 8)] * 4
     [revisited] = [table for table in stored("direction") if tuple(table.types) == job.group]
     assert "RepartitionByExpression" in revisited.plan.partition("Aggregate")[2]
+
+
+def labelled(transfers):
+    return transfers.selectExpr("*", "transaction_id % 20 AS pattern_id")
+
+
+def account_ids(session, size: int):
+    return session.range(size).selectExpr("string(id) AS account_id")
+
+
+def test_outcomes_are_joined_in_more_tasks_as_the_ledger_grows(session):
+    def judge(transfers):
+        return evaluation.with_outcome(account_ids(session, 5), labelled(transfers))
+
+    few, many = (grouping_tasks(session, size, judge) for size in (10**8, 10**9))
+    assert many == pytest.approx(10 * few, rel=0.02)
