@@ -61,11 +61,9 @@ def coverage_by_pattern(ledger: Ledger, scores: DataFrame) -> DataFrame:
         record(detector=F.lit(name), accounts=F.count("*"), flagged_accounts=F.sum(flag))
         for name, flag in flags.items()
     ]
+    members = sides(ledger.transfers.where(is_illicit())).select("pattern_id", "account_id")
     per_pattern = (
-        sides(ledger.transfers.where(is_illicit()))
-        .select("pattern_id", "account_id")
-        .distinct()
-        .join(scores, "account_id")
+        join_in_bounded_tasks(members.distinct(), scores, ACCOUNT, "inner")
         .groupBy("pattern_id")
         .agg(one_row_each(*counts))
         .withColumn("recall_rate", F.col("flagged_accounts") / F.col("accounts"))

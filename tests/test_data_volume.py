@@ -259,3 +259,15 @@ def test_outcomes_are_joined_in_more_tasks_as_the_ledger_grows(session):
 
     few, many = (grouping_tasks(session, size, judge) for size in (10**8, 10**9))
     assert many == pytest.approx(10 * few, rel=0.02)
+
+
+def test_patterns_meet_scores_in_more_tasks_as_the_ledger_grows(session):
+    scores = account_ids(session, 5).selectExpr("*", *(f"1 AS {name}" for name in risk.DETECTORS))
+    patterns = session.range(20).toDF("pattern_id")
+
+    def cover(transfers):
+        ledger = Ledger.of(transfers=labelled(transfers), laundering_patterns=patterns)
+        return evaluation.coverage_by_pattern(ledger, scores)
+
+    few, many = (grouping_tasks(session, size, cover) for size in (10**8, 10**9))
+    assert many == pytest.approx(10 * few, rel=0.02)
