@@ -271,3 +271,12 @@ def test_patterns_meet_scores_in_more_tasks_as_the_ledger_grows(session):
 
     few, many = (grouping_tasks(session, size, cover) for size in (10**8, 10**9))
     assert many == pytest.approx(10 * few, rel=0.02)
+
+
+def test_flags_are_gathered_in_more_tasks_as_they_grow(session):
+    def score(transfers):
+        flags = transfers.selectExpr("source_account AS account_id", "'cycles' AS detector")
+        return risk.score_flags(account_ids(session, 5), flags, risk.DEFAULT_POLICY)
+
+    few, many = (grouping_tasks(session, size, score) for size in (10**8, 10**9))
+    assert many == pytest.approx(10 * few, rel=0.02)
