@@ -280,3 +280,16 @@ def test_flags_are_gathered_in_more_tasks_as_they_grow(session):
 
     few, many = (grouping_tasks(session, size, score) for size in (10**8, 10**9))
     assert many == pytest.approx(10 * few, rel=0.02)
+
+
+def test_accounts_are_scored_in_more_tasks_as_they_grow(session):
+    flags = account_ids(session, 2).selectExpr("*", "'cycles' AS detector")
+
+    def score(transfers):
+        accounts = transfers.selectExpr("source_account AS account_id")
+        return risk.score_flags(accounts, flags, risk.DEFAULT_POLICY)
+
+    few, many = (grouping_tasks(session, size, score) for size in (10**7, 10**8))
+    assert few > 100 and many == pytest.approx(10 * few, rel=0.02)
+    scores = risk.score_flags(account_ids(session, 300_000), flags, risk.DEFAULT_POLICY)
+    assert dict(rows_of(scores.groupBy("risk_score").count())) == {20: 2, 0: 299_998}
