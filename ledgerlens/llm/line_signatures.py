@@ -6,40 +6,66 @@ over array elements one value at a time, so there are few of them, and they work
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.corpus import distinct_words_of, has_words, split_at_blanks
+from ledgerlens.llm.corpus import distinct_words_of, has_words
 
 # Beyond so many words, one parity map no longer tells unrelated lines from similar ones.
 _WORDS_PER_MAP = 56
+_HASH_BITS = 32
+
+
+@contextmanager
+def splitting_once(docs: DataFrame) -> Iterator[None]:
+    """A block in which `rarity_levels` and `signatures` share one pass over these texts.
+
+    The hashes of the words wait on the executors' disks, and are computed again if those are lost.
+    """
+    hashed = _hashed_lines(docs).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        hashed.unpersist(blocking=True)
 
 
 def rarity_levels(docs: DataFrame, counter_bits: int) -> DataFrame:
-    """One row with an array: for each hashed counter, the logarithm of how many words hit it."""
-    counters = docs.sparkSession.range(1 << counter_bits).toDF("counter")
-    counter = F.hash("word").bitwiseAND((1 << counter_bits) - 1).cast("long")
-    words = _lines(docs).select(F.explode(split_at_blanks(F.col("line"))).alias("word"))
-    hits = words.groupBy(counter.alias("counter")).count()
-    counted = counters.join(hits.hint("merge"), "counter", "left").fillna(0)
-    packed = F.col("counter") * 256 + F.floor(3 * F.log2(F.col("count") + 1))
-    in_order = F.sort_array(F.collect_list(packed))
-    levels = F.transform(in_order, lambda each: F.shiftleft(each % 256, 32))
-    return counted.agg(levels.alias("levels", metadata={"counter_bits": counter_bits}))
+    """One row with an array that gives each hashed counter its level, or rank from rare to common.
+
+    A word's counter is the leading bits of its hash, and it counts once for each line that has it.
+    The array holds the bits to flip in a hash so that the level takes the counter's place.
+    """
+    counters = docs.sparkSession.range(1 << counter_bits).select(F.col("id").cast("int"))
+    words = _hashed_lines(docs).select(F.explode("hashes").alias("word"))
+    hits = words.groupBy(_counter(F.col("word"), counter_bits).alias("id")).count()
+    counted = counters.join(hits.hint("merge"), "id", "left")
+    # Tokens are signed, so the rarer half of the levels is negative.
+    level = F.row_number().over(Window.orderBy("count", "id")) - ((1 << counter_bits) // 2 + 1)
+    flips = F.shiftleft(level.bitwiseXOR(F.col("id")), _HASH_BITS - counter_bits)
+    packed = F.shiftleft(F.col("id").cast("long"), _HASH_BITS) + flips
+
+    def unpacked(each: Column, counter: Column) -> Column:
+        return (each - F.shiftleft(counter.cast("long"), _HASH_BITS)).cast("int")
+
+    levels = F.transform(F.sort_array(F.collect_list("packed")), unpacked)
+    described = levels.alias("levels", metadata={"counter_bits": counter_bits})
+    return counted.select(packed.alias("packed")).agg(described)
 
 
 def signatures(docs: DataFrame, levels: DataFrame, least: Fraction) -> DataFrame:
     """For each line with words: its digests, its `size` in distinct words, `prefix` and parities.
 
-    A word's token is its level above its hash, so tokens sort from rare to common. Words that share
-    a token only add candidates. Each word flips one bit of `parity`, and in longer lines half of
-    the words flip one of `half_parity` as well.
+    A word's token is its level above the rest of its hash, so tokens sort from rare to common.
+    Words that share a token only add candidates. Each word flips one bit of `parity`, and in longer
+    lines half of the words flip one of `half_parity` as well.
     """
-    mask = (1 << levels.schema["levels"].metadata["counter_bits"]) - 1
-    line, size, zero = F.col("line"), F.size("hashes").cast("long"), F.lit(0).cast("long")
+    counter_bits = levels.schema["levels"].metadata["counter_bits"]
+    size, zero = F.size("hashes").cast("long"), F.lit(0).cast("long")
 
     def parity(flips: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, word: Column) -> Column:
@@ -48,23 +74,15 @@ def signatures(docs: DataFrame, levels: DataFrame, least: Fraction) -> DataFrame
         return F.aggregate("hashes", zero, flip)
 
     def token(word: Column) -> Column:
-        return F.coalesce(F.get("levels", word.bitwiseAND(mask)), zero) + word
+        return F.coalesce(F.get("levels", _counter(word, counter_bits)), F.lit(0)).bitwiseXOR(word)
 
     tokens = F.sort_array(F.transform("hashes", token))
     may_differ = F.floor(size * (1 - least).numerator / (1 - least).denominator)
     half_parity = parity(lambda word: F.shiftrightunsigned(word, 31))
-    split = _lines(docs).select(
-        F.xxhash64(line).alias("digest"),
-        F.xxhash64(F.lit(1), line).alias("second_digest"),
-        F.col("doc_id").cast("long"),
-        "line_no",
-        distinct_words_of(line).alias("words"),
-    )
     # The generator parts this step from the next. Merged, they would copy `levels` into every row.
-    hashes = F.explode(F.array(F.transform("words", lambda word: F.hash(word))))
-    hashed = split.select("*", hashes.alias("hashes")).drop("words")
+    hashed = _hashed_lines(docs).withColumn("hashes", F.explode(F.array("hashes")))
     return hashed.withColumn("levels", levels.scalar()).select(
-        *split.drop("words").columns,
+        *hashed.drop("hashes").columns,
         size.alias("size"),
         parity(lambda word: F.lit(1)).alias("parity"),
         F.when(size > _WORDS_PER_MAP, half_parity).alias("half_parity"),
@@ -72,6 +90,18 @@ def signatures(docs: DataFrame, levels: DataFrame, least: Fraction) -> DataFrame
     )
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _counter(word: Column, counter_bits: int) -> Column:
+    return F.shiftrightunsigned(word, _HASH_BITS - counter_bits)
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """For each line with words: its digests, its place and the `hashes` of its distinct words."""
+    line = F.col("line")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(has_words(F.col("line")))
+    return lines.where(has_words(line)).select(
+        F.xxhash64(line).alias("digest"),
+        F.xxhash64(F.lit(1), line).alias("second_digest"),
+        F.col("doc_id").cast("long"),
+        "line_no",
+        F.transform(distinct_words_of(line), lambda word: F.hash(word)).alias("hashes"),
+    )

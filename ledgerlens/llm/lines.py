@@ -27,8 +27,9 @@ from ledgerlens.llm.corpus import (
     text_or_empty,
     words_of,
 )
-from ledgerlens.llm.line_signatures import rarity_levels, signatures
+from ledgerlens.llm.line_signatures import rarity_levels, signatures, splitting_once
 from ledgerlens.plans.scratch import Saved, read_together
+from ledgerlens.plans.sieve import sift
 from ledgerlens.plans.skew import HeavyGroups, find_heavy_groups, lookup_each
 
 _LINE = ("doc_id", "line_no")
@@ -50,7 +51,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, counter_bits: int = 20)
         raise ValueError("threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10_000)
     docs = one_per_id(docs)
-    firsts = store(_earliest_copies(signatures(docs, rarity_levels(docs, counter_bits), least)))
+    with splitting_once(docs):
+        firsts = store(_earliest_copies(signatures(docs, rarity_levels(docs, counter_bits), least)))
     similar = _similar_to_earlier(docs, firsts.rows, least)
     staying = firsts.rows.select(*_LINE).join(similar, list(_LINE), "left_anti")
     per_doc = store(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying")))
@@ -90,6 +92,8 @@ def _similar_to_earlier(docs: DataFrame, lines: DataFrame, least: Fraction) -> D
     more of them only if none matched. A family of near copies thus never pairs up in full.
     """
     entries = lines.select("*", F.posexplode("prefix").alias("place", "token")).drop("prefix")
+    # Without a sign to extend, the radix sort of the joins has half as many bytes to go through.
+    entries = entries.withColumn("token", F.col("token").cast("long").bitwiseAND(0xFFFF_FFFF))
     heavy = find_heavy_groups(entries, ["token"])
     may_match = _passes_filters(least)
     is_another = _precedes("x", "y") | _precedes("y", "x")
@@ -178,7 +182,8 @@ def _texts_of_lines(docs: DataFrame, lines: DataFrame) -> Saved:
 
         return F.transform("wanted", with_text)
 
-    return store(docs.join(wanted, "doc_id").select("doc_id", F.inline(let(_lines(), picked))))
+    likely = sift(docs.select(F.col("doc_id").cast("long"), "text"), lines.select("doc_id"))
+    return store(likely.join(wanted, "doc_id").select("doc_id", F.inline(let(_lines(), picked))))
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, least: Fraction) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from ledgerlens.llm import lines, queries
 from ledgerlens.llm.corpus import one_per_id, store
-from ledgerlens.llm.line_signatures import rarity_levels, signatures
+from ledgerlens.llm.line_signatures import rarity_levels, signatures, splitting_once
 from tests.llm.corpora import EMPTY, ODD, SUPPLIED, after, documents_of, on, words_in
 from tests.support import plan_of
 
@@ -90,3 +90,25 @@ def test_the_rarity_table_is_not_copied_into_every_line(spark):
     while step.children().nonEmpty():
         step = step.children().head()
         assert "levels" not in list(step.schema().fieldNames())
+
+
+def test_words_are_counted_and_signed_from_one_split_of_the_texts(spark):
+    docs = store(documents_of(spark, CHAIN)).rows
+    levels = store(rarity_levels(docs, 4)).rows
+
+    def read_from_cache() -> list[bool]:
+        steps = rarity_levels(docs, 4), signatures(docs, levels, Fraction(4, 5))
+        return ["InMemoryRelation" in plan_of(step) for step in steps]
+
+    with splitting_once(docs):
+        assert read_from_cache() == [True, True]
+    assert read_from_cache() == [False, False]
+
+
+def test_tokens_take_four_bytes_and_sort_from_rare_to_common(spark):
+    counts = range(20, 30)
+    docs = store(documents_of(spark, ["\n".join([f"w{count}"] * count) for count in counts])).rows
+    signed = signatures(docs, rarity_levels(docs, 16), Fraction(4, 5))
+    tokens = [row.prefix[0] for row in signed.where("line_no = 0").orderBy("doc_id").collect()]
+    assert dict(signed.dtypes)["prefix"] == "array<int>"
+    assert len(tokens) == len(counts) and tokens == sorted(set(tokens))
