@@ -7,28 +7,24 @@ All log odds are those of the bit that was in fact read.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import as_strided
 
-from ledgerlens.llm.arrays import (
-    HASH_MULTIPLIER,
-    as_lists,
-    bounds_of,
-    eight_bytes,
-    flat_bytes,
-    ranges,
-    split_words,
-)
+from ledgerlens.llm.arrays import HASH_MULTIPLIER, bounds_of, eight_bytes, flat_bytes, translated
 
 # Every text is read after eight spaces, so that no context reaches into another text.
 _LEAD_IN = " " * 8
 _SPACE = ord(" ")
-_EVERY_BYTE = np.uint64(0x0101010101010101)
+_LOWER_AND_SPACED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
+
+# Long arrays are worked on in pieces, so that intermediate results stay in the processor's cache.
+_PIECE = 1 << 15
 
 _PSEUDO_COUNT = 0.3
 _ODDS_SCALE = 14
@@ -43,6 +39,8 @@ _REFINER_LEVELS = 12
 # Texts are read side by side in steps of some bytes, and weights are updated after each step.
 STEP_BYTES = 64
 _LANES = 96
+# Odds are looked up for this many steps at once, which affects speed only.
+_STRETCH_STEPS = 16
 
 # Gives the `log_odds` of a predictor for arrays of contexts and of the bytes that follow them.
 Odds = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
@@ -50,37 +48,46 @@ Odds = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes that the model reads, and the start and length of each text among them."""
-    joined = pc.binary_join(as_lists(*split_words(pc.ascii_lower(texts))), " ")
-    data, bounds = flat_bytes(pc.binary_join_element_wise(_LEAD_IN, joined, "\n", ""))
-    return data, bounds[:-1] + len(_LEAD_IN), np.diff(bounds) - len(_LEAD_IN)
+    trimmed = pc.ascii_trim_whitespace(translated(texts, _LOWER_AND_SPACED))
+    data, bounds = flat_bytes(pc.binary_join_element_wise(_LEAD_IN, trimmed, "\n", ""))
+    is_surplus = data == _SPACE
+    is_surplus[1:] &= data[:-1] == _SPACE
+    is_surplus[bounds[:-1, None] + np.arange(len(_LEAD_IN))] = False
+    bounds = bounds - np.flatnonzero(is_surplus).searchsorted(bounds)
+    return data[~is_surplus], bounds[:-1] + len(_LEAD_IN), np.diff(bounds) - len(_LEAD_IN)
 
 
 def count_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
     """How often each `byte` of the texts was `seen` after each `context` of each `predictor`."""
-    lead_ins = ranges((starts + lengths)[:-1], np.full(len(starts) - 1, len(_LEAD_IN)))
-    tables = []
-    for predictor, pairs in enumerate(_pairs(data)):
-        numbers = pairs.numbers()
-        seen = np.bincount(numbers)
-        seen -= np.bincount(numbers[lead_ins - len(_LEAD_IN)], minlength=len(seen))
-        table = _table(predictor, pairs.context, byte=pairs.byte.astype(np.int16), seen=seen)
-        tables.append(table.filter(seen > 0))
-    return pa.concat_tables(tables)
+    pairs, ends = _pairs(data), (starts + lengths)[:-1] - len(_LEAD_IN)
+    long, deep = _tally(pairs.long), _tally(pairs.deep)
+    # Lead-ins aren't text. Only the first place of one can be deep in a word.
+    np.subtract.at(long, pairs.long.numbers[ends[:, None] + np.arange(len(_LEAD_IN))], 1)
+    deep_before = bounds_of([np.count_nonzero(own) for own in np.split(pairs.is_deep, ends)])[1:-1]
+    np.subtract.at(deep, pairs.deep.numbers[deep_before[pairs.is_deep[ends]]], 1)
+    short = np.bincount(pairs.short.numbers, long)
+    shallow = np.bincount(pairs.shallow.numbers, long[pairs.has_space])
+    tallies = zip(pairs.by_predictor(), (short, long, np.concatenate([shallow, deep])))
+    table = pa.concat_tables(
+        _table(predictor, context, byte=byte.astype(np.int16), seen=seen.astype(np.int64))
+        for (predictor, context, byte), seen in tallies
+    )
+    return table.filter(pc.greater(table["seen"], 0))
 
 
 def add_up(predictor: int, context: np.ndarray, byte: np.ndarray, seen: np.ndarray) -> pa.Table:
     """One count for each context and byte that several list, with the `uses` of its context."""
-    contexts, context_of_row = _distinct(context)
-    keys, key_of_row = _distinct(_keys(context_of_row, byte))
-    totals = np.bincount(key_of_row, seen).astype(np.int64)
-    uses = np.bincount(context_of_row, seen).astype(np.int64)
-    number, byte = keys >> 8, (keys & 255).astype(np.int16)
-    return _table(predictor, contexts[number], byte=byte, seen=totals, uses=uses[number])
+    pairs = _distinct_pairs(context, byte)
+    totals = np.bincount(pairs.numbers, seen).astype(np.int64)
+    _, context_of_pair = _distinct(pairs.context)
+    uses = np.bincount(context_of_pair, totals).astype(np.int64)[context_of_pair]
+    byte = pairs.byte.astype(np.int16)
+    return _table(predictor, pairs.context, byte=byte, seen=totals, uses=uses)
 
 
 def used_pairs(data: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each predictor with the contexts and bytes whose odds `mixed_bits` will ask for."""
-    return ((predictor, pairs.context, pairs.byte) for predictor, pairs in enumerate(_pairs(data)))
+    return _pairs(data).by_predictor()
 
 
 def total_bits(
@@ -94,74 +101,192 @@ def mixed_bits(
     odds_of: Odds, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """`total_bits`, where the predictors' odds are at hand in place of their counts."""
-    predictors = [
-        (pairs.numbers(), odds_of(predictor, pairs.context, pairs.byte))
-        for predictor, pairs in enumerate(_pairs(data))
-    ]
-    bits = np.zeros(len(starts))
+    pairs = _pairs(data)
+    short, long, word = (odds_of(*asked) for asked in pairs.by_predictor())
+    by_long = np.column_stack([short.take(pairs.short.numbers), long])
+    by_word = pairs.by_number_in_word(word)
+    long_at, word_at = pairs.long.numbers, pairs.in_word()
+    del pairs
+    bits = 8.0 * lengths
     longest_first = np.argsort(-lengths)
     for group in range(0, len(starts), _LANES):
-        texts = longest_first[group : group + _LANES]
-        reader = _Reader(len(texts))
-        for done in range(0, lengths[texts[0]], STEP_BYTES):
-            texts = texts[lengths[texts] > done]
-            step = done + np.arange(STEP_BYTES)
-            is_text = step < lengths[texts, None]
-            places = starts[texts, None] + step * is_text
-            past_lead_in = places - len(_LEAD_IN)
-            learned = [odds.take(numbers.take(past_lead_in)) for numbers, odds in predictors]
-            bits[texts] += reader.read(learned, _history(data, places), data[places], is_text)
+        lanes = longest_first[group : group + _LANES]
+        reader = _Reader(len(lanes))
+        for n_texts, done, size in _stretches(lengths[lanes]):
+            texts = lanes[:n_texts]
+            first = starts[texts] + done - len(_LEAD_IN)
+            longs, words = (_columns(at, first, size, np.intp) for at in (long_at, word_at))
+            # Each byte as the lowest of eight, below the seven that came before it.
+            latest = _columns(eight_bytes(data)[1:].view(">u8"), first, size, np.uint64)
+            learned = [*by_long.take(longs, 0).transpose(2, 0, 1).copy(), by_word.take(words)]
+            bits[texts] -= reader.read(learned, latest, lengths[texts] - done)
     return bits
 
 
-class _Pairs(NamedTuple):
-    """One predictor's distinct pairs of context and next byte.
+def _stretches(lengths: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Runs of steps over texts of falling lengths: how many take part, from where, and how far."""
+    done = 0
+    while n_texts := np.count_nonzero(lengths > done):
+        steps = min(-((done - lengths[n_texts - 1]) // STEP_BYTES), _STRETCH_STEPS)
+        yield n_texts, done, steps * STEP_BYTES
+        done += steps * STEP_BYTES
 
-    `numbers` works out which of them each place after the first lead-in has.
-    """
+
+def _columns(values: np.ndarray, first: np.ndarray, size: int, kind: type) -> np.ndarray:
+    """A column of `size` values from each `first` on. Zeros follow the last value."""
+    if first.max() + size <= len(values):
+        rows = as_strided(values, (len(values) - size + 1, size), 2 * values.strides)[first]
+    else:
+        rows = np.zeros((len(first), size), values.dtype)
+        for row, start in zip(rows, first):
+            row[: len(values) - start] = values[start : start + size]
+    return rows.T.astype(kind, order="C")
+
+
+class _Pairs(NamedTuple):
+    """Distinct pairs of context and next byte, and the `numbers` of those they were drawn from."""
 
     context: np.ndarray
     byte: np.ndarray
-    numbers: Callable[[], np.ndarray]
+    numbers: np.ndarray
 
 
-def _pairs(data: np.ndarray) -> Iterator[_Pairs]:
-    """The pairs of each predictor in turn."""
-    fives, five_at = _distinct(eight_bytes(data)[1:] >> 24)
-    fives = (fives << 24).byteswap()
-    threes, three_of_five = _distinct(fives & 0xFFFFFF)
-    yield _Pairs(threes >> 8, threes & 255, lambda: three_of_five[five_at])
-    yield _Pairs(fives >> 8, fives & 255, lambda: five_at)
-    yield _word_pairs(data)
+class _TextPairs(NamedTuple):
+    """The pairs at the places after the first lead-in.
 
+    `long` ones, with contexts of four bytes, are drawn from all places. They hold the `short` ones
+    and, where the context `has_space`, the `shallow` ones of the word predictor. So only that
+    predictor's `deep` pairs need another look at the text, wherever a place `is_deep` in its word.
+    """
 
-def _word_pairs(data: np.ndarray) -> _Pairs:
-    """These contexts begin anew after every space, so each distinct word is read only once."""
-    lead_in, text = np.split(data, [len(_LEAD_IN)])
-    cuts = np.concatenate([[0], np.flatnonzero(text[:-1] == _SPACE) + 1, [len(text)]])
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(text)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    letters, bounds = flat_bytes(words.dictionary)
-    history = eight_bytes(np.concatenate([lead_in, letters]))[:-1].byteswap()
-    unlike_space = history ^ (_EVERY_BYTE * _SPACE)
-    spaces = (unlike_space - _EVERY_BYTE) & ~unlike_space & (_EVERY_BYTE << 7)
-    back_to_space = spaces ^ (spaces - 1)
-    contexts, context_of_letter = _distinct(history & back_to_space)
-    pairs, pair_of_letter = _distinct(_keys(context_of_letter, letters))
+    long: _Pairs
+    short: _Pairs
+    has_space: np.ndarray
+    shallow: _Pairs
+    is_deep: np.ndarray
+    deep: _Pairs
+
+    def by_predictor(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each predictor with its contexts and bytes."""
+        for predictor, parts in enumerate([[self.short], [self.long], [self.shallow, self.deep]]):
+            contexts, next_bytes, _ = zip(*parts)
+            yield predictor, np.concatenate(contexts), np.concatenate(next_bytes)
+
+    def in_word(self) -> np.ndarray:
+        """Each place's long pair or, if it has one, its deep pair, numbered after the long ones."""
+        numbers, done = self.long.numbers.copy(), 0
+        for piece in _pieces(len(numbers)):
+            places = np.flatnonzero(self.is_deep[piece])
+            deep = self.deep.numbers[done : done + len(places)]
+            numbers[piece][places] = deep + len(self.long.byte)
+            done += len(places)
+        return numbers
+
+    def by_number_in_word(self, values: np.ndarray) -> np.ndarray:
+        """Rearrange a value for each pair of the word predictor, to be looked up by `in_word`."""
+        by_long = np.zeros(len(self.long.byte), values.dtype)
+        by_long[self.has_space] = values.take(self.shallow.numbers)
+        return np.concatenate([by_long, values[len(self.shallow.byte) :]])
+
+
+def _pairs(data: np.ndarray) -> _TextPairs:
+    byte, history = data[len(_LEAD_IN) :], eight_bytes(data)[:-1].view(">u8")
+    recent = data[len(_LEAD_IN) - 4 : -1]
+    last_four = np.ndarray(len(byte), ">u4", recent, strides=(1,))
+    is_letter = recent != _SPACE
+    is_deep = is_letter[:-3] & is_letter[1:-2] & is_letter[2:-1] & is_letter[3:]
+
+    def long_pairs(piece: slice) -> tuple[np.ndarray, np.ndarray]:
+        return last_four[piece].astype(np.uint32), byte[piece]
+
+    def deep_pairs(piece: slice) -> tuple[np.ndarray, np.ndarray]:
+        places = np.flatnonzero(is_deep[piece])
+        return _word_so_far(history[piece].astype(np.uint64).take(places)), byte[piece].take(places)
+
+    size, n_deep = len(byte), np.count_nonzero(is_deep)
+    long = _number_pairs(map(long_pairs, _pieces(size)), np.uint32, size, size // 24)
+    deep = _number_pairs(map(deep_pairs, _pieces(size)), np.uint64, n_deep, n_deep // 2)
+    short = _distinct_pairs(long.context & 0xFFFF, long.byte)
+    has_space = _spaces(long.context) != 0
+    shallow = _distinct_pairs(_word_so_far(long.context[has_space]), long.byte[has_space])
+    return _TextPairs(long, short, has_space, shallow, is_deep, deep)
+
+
+def _tally(pairs: _Pairs) -> np.ndarray:
+    seen = np.zeros(len(pairs.byte), np.int32)
+    np.add.at(seen, pairs.numbers, np.int32(1))
+    return seen
+
+
+def _spaces(history: np.ndarray) -> np.ndarray:
+    """Values of eight bytes with 1 for each space and 0 for every other byte."""
+    return (history.view(np.uint8) == _SPACE).view(np.uint64)
+
+
+def _word_so_far(history: np.ndarray) -> np.ndarray:
+    """Of eight bytes with the latest as the lowest, those from the last space on."""
+    spaces = _spaces(history)
+    return history.view(np.uint64) & ((spaces ^ (spaces - 1)) << 7 | 127)
+
+
+def _distinct_pairs(context: np.ndarray, byte: np.ndarray) -> _Pairs:
+    context, byte = context.view(np.uint64), byte.astype(np.uint8, copy=False)
+    pieces = ((context[piece], byte[piece]) for piece in _pieces(len(byte)))
+    return _number_pairs(pieces, np.uint64, len(byte), len(byte))
+
+
+def _number_pairs(
+    pieces: Iterable[tuple[np.ndarray, np.ndarray]], kind: type, size: int, room: int
+) -> _Pairs:
+    """Number `size` pairs exactly, given in pieces of contexts of an unsigned `kind` and bytes.
+
+    Most are found in a table of at least `room` slots for one pair each, which is several times
+    faster than dictionary encoding. That is left for the pairs whose slot another one has taken.
+    """
+    width, slot_bits = np.iinfo(kind).bits, max(int(room).bit_length(), 8)
+    multiplier = kind(HASH_MULTIPLIER >> (64 - width))
+    slots = np.full(1 << slot_bits, -1, np.int32)
+    contexts, next_bytes = np.empty(len(slots), kind), np.empty(len(slots), np.uint8)
+    numbers, found, done = np.empty(size, np.int32), 0, 0
+    left = [(np.empty(0, np.intp), contexts[:0], next_bytes[:0])]
+    for context, byte in pieces:
+        # The bytes after one context all have different slots, so the context tells pairs apart.
+        slot = ((context * multiplier >> (width - slot_bits)) ^ byte).astype(np.intp)
+        number = slots.take(slot)
+        unplaced = np.flatnonzero(number < 0)
+        free = slot.take(unplaced)
+        slots[free] = unplaced.astype(np.int32)
+        placed = unplaced.compress(slots.take(free) == unplaced)
+        new = slice(found, found + len(placed))
+        slots[slot.take(placed)] = np.arange(new.start, new.stop, dtype=np.int32)
+        contexts[new], next_bytes[new] = context.take(placed), byte.take(placed)
+        number[unplaced] = slots.take(free)
+        numbers[done : done + len(number)] = number
+        others = np.flatnonzero(contexts.take(number) != context)
+        left.append((done + others, context.take(others), byte.take(others)))
+        found, done = new.stop, done + len(number)
+    rows, context, byte = map(np.concatenate, zip(*left))
+    other_contexts, context_of_row = _distinct(context.astype(np.int64))
+    keys, key_of_row = _distinct(_keys(context_of_row, byte))
+    numbers[rows] = found + key_of_row
+    return _Pairs(
+        np.concatenate([contexts[:found].astype(np.int64), other_contexts[keys >> 8]]),
+        np.concatenate([next_bytes[:found], keys.astype(np.uint8)]),
+        numbers,
+    )
 
-    def numbers() -> np.ndarray:
-        return pair_of_letter[ranges(bounds[words.indices.to_numpy()], np.diff(cuts))]
 
-    return _Pairs(contexts[pairs >> 8], pairs & 255, numbers)
+def _pieces(length: int) -> Iterator[slice]:
+    return (slice(start, start + _PIECE) for start in range(0, length, _PIECE))
 
 
 def log_odds(counts: pa.Table, predictor: int, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
     """For each pair, the scaled log odds of its byte's bits in turn, as eight signed bytes."""
-    contexts, context_of_pair = _distinct(context)
-    keys, key_of_pair = _distinct(_keys(context_of_pair, byte))
+    pairs = _distinct_pairs(context, byte)
+    contexts, context_of_pair = _distinct(pairs.context)
     context_of_row, rows = _rows_of(counts, predictor, contexts)
     known, row_order = _in_order(_keys(context_of_row, rows["byte"].to_numpy()))
-    wanted, key_order = _in_order(keys)
+    wanted, key_order = _in_order(_keys(context_of_pair, pairs.byte))
     before = bounds_of(rows["seen"].to_numpy()[row_order])
     odds = np.empty((len(wanted), 8), np.int8)
     # Each bit narrows the range of the context's rows whose bytes begin with the bits read so far.
@@ -173,7 +298,7 @@ def log_odds(counts: pa.Table, predictor: int, context: np.ndarray, byte: np.nda
         for_one = _ODDS_SCALE * np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
         odds[key_order, bit] = np.rint(np.where(is_one, for_one, -for_one)).clip(-127, 127)
         low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-    return odds.view(np.uint64).ravel()[key_of_pair]
+    return odds.view(np.uint64).ravel().take(pairs.numbers)
 
 
 def _rows_of(counts: pa.Table, predictor: int, contexts: np.ndarray) -> tuple[np.ndarray, pa.Table]:
@@ -203,9 +328,8 @@ def _table(predictor: int, context: np.ndarray, **others: np.ndarray) -> pa.Tabl
     return pa.table({"predictor": predictors, "context": context, **others})
 
 
-def _history(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The eight bytes before each place, with the latest as the lowest."""
-    return eight_bytes(data)[places - 8].byteswap(inplace=True)
+def _in_steps(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(-1, STEP_BYTES, rows.shape[1])
 
 
 def _agreements() -> np.ndarray:
@@ -216,58 +340,82 @@ def _agreements() -> np.ndarray:
 
 
 class _Reader:
-    """What each of several texts has taught the model so far."""
+    """What each of several texts has taught the model so far.
+
+    Arrays have a row for each byte of the step and a column for each text and bit of the byte.
+    That is how packed odds lie in memory, and each column has weights of its own.
+    """
 
     def __init__(self, lanes: int) -> None:
-        self._agreements = _agreements()
-        self._lane = np.arange(lanes)[:, None]
+        self._agreements = np.append(_agreements(), np.uint64(0))
+        self._first_slot = np.arange(lanes) << _RECENT_SLOT_BITS
         self._recent = np.zeros(lanes << _RECENT_SLOT_BITS, np.uint64)
         # The gate picks a set of weights by the bit's place and by whether the past has a guess.
-        self._weights = np.tile(np.float32(_FIRST_WEIGHTS) / _ODDS_SCALE, (lanes, 8, 2, 1))
+        first = np.float32(_FIRST_WEIGHTS)[:, None] / _ODDS_SCALE
+        self._with_guess = np.tile(first, 8 * lanes)
+        self._without_guess = np.tile(first[:-1], 8 * lanes)
+        self._first_level = np.repeat(np.arange(lanes, dtype=np.int16) * _REFINER_LEVELS, 8)
         self._trust = np.ones(lanes * _REFINER_LEVELS, np.float32)
 
-    def read(
-        self, learned: list[np.ndarray], history: np.ndarray, byte: np.ndarray, is_text: np.ndarray
-    ) -> np.ndarray:
-        """The cost in bits of the next step of each text, which is then learned from."""
-        inputs = self._predictions([*learned, self._recall(history, byte)], is_text)
-        costs = self._refine(self._mix(inputs)).sum(1)
-        return (costs * is_text).sum(1, dtype=np.float64)
-
-    def _predictions(self, odds: list[np.ndarray], is_text: np.ndarray):
-        """Scaled log odds, by text, bit of the byte, predictor and byte of the step."""
-        packed = np.stack(odds)[..., None]
-        packed[:, ~is_text] = 0
-        return packed.view(np.int8).transpose(1, 3, 0, 2).astype(np.float32, order="C")
-
-    def _recall(self, history: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    def read(self, learned: list[np.ndarray], latest: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The bits saved, of eight a byte, on the next steps of texts that have `left` bytes to go.
+
+        Each step is learned from once it is read. A text may end only in the last of them.
+        """
+        packed = [*learned, self._recall(latest)]
+        is_text = np.arange(len(latest) - STEP_BYTES, len(latest))[:, None] < left
+        for odds in packed:
+            odds[-STEP_BYTES:] *= is_text
+        # Past its end a text has even odds, which save nothing.
+        saved = np.full(len(left), 8.0 * len(latest))
+        for step in zip(*(_in_steps(odds.view(np.int8)) for odds in packed)):
+            by_byte = reduce(np.add, self._refine(self._mix(step)).reshape(-1, 8).T)
+            saved -= by_byte.reshape(STEP_BYTES, -1).sum(0, dtype=np.float64)
+        return saved
+
+    def _recall(self, latest: np.ndarray) -> np.ndarray:
         """Expect the byte that followed the same six bytes in an earlier step of the text."""
-        context = history << 16
-        slot = (((context >> 16) * HASH_MULTIPLIER) >> (64 - _RECENT_SLOT_BITS)).view(np.int64)
-        slot += self._lane[: len(byte)] << _RECENT_SLOT_BITS
-        seen = context | 256 | byte
-        difference = self._recent[slot] ^ seen
-        self._recent[slot] = seen
-        return self._agreements.take(difference.astype(np.uint8)) * (difference < 256)
-
-    def _mix(self, inputs: np.ndarray) -> np.ndarray:
-        weights, is_recalled = self._weights[: len(inputs)], inputs[:, :, -1] != 0
-        gate = np.stack([~is_recalled, is_recalled], axis=2).astype(np.float32)
-        gated = weights @ inputs
-        gated *= gate
-        mixed = gated[:, :, 0] + gated[:, :, 1]
+        context = latest << 8 >> 16
+        slots = (context * HASH_MULTIPLIER >> (64 - _RECENT_SLOT_BITS)).view(np.int64)
+        slots += self._first_slot[: slots.shape[1]]
+        # In place of the seventh byte back stands a mark that no empty slot has.
+        difference = latest | np.uint64(255 << 56)
+        for slot, seen in zip(_in_steps(slots), _in_steps(difference)):
+            expected = self._recent.take(slot)
+            self._recent[slot.ravel()] = seen.ravel()
+            seen ^= expected
+        return self._agreements.take(np.minimum(difference, 256).view(np.int64))
+
+    def _mix(self, odds: tuple[np.ndarray, ...]) -> np.ndarray:
+        inputs, columns = np.array(odds, np.float32), odds[0].shape[1]
+        with_guess, without_guess = self._with_guess[:, :columns], self._without_guess[:, :columns]
+        gate = (odds[-1] != 0).view(np.int8).astype(np.float32)
+        mixed = np.einsum("prc,pc->rc", inputs[:-1], without_guess)
+        mixed *= 1 - gate
+        guessed = np.einsum("prc,pc->rc", inputs, with_guess)
+        guessed *= gate
+        mixed += guessed
         mixed.clip(-20, 20, out=mixed)
-        error = np.float32(_MIXER_RATE / _ODDS_SCALE**2) / (1 + np.exp(mixed))
-        weights += (error[:, :, None] * gate) @ inputs.swapaxes(2, 3)
+        error = np.exp(mixed, out=guessed)
+        error += 1
+        np.divide(np.float32(_MIXER_RATE / _ODDS_SCALE**2), error, out=error)
+        gate *= error
+        error -= gate
+        with_guess += np.einsum("prc,rc->pc", inputs, gate)
+        without_guess += np.einsum("prc,rc->pc", inputs[:-1], error)
         return mixed
 
     def _refine(self, mixed: np.ndarray) -> np.ndarray:
         """Each bit's cost, with the odds scaled by how well that level of confidence has done."""
-        level = np.minimum(np.abs(mixed), _REFINER_LEVELS - 1).astype(np.intp)
-        level += self._lane[: len(mixed), :, None] * _REFINER_LEVELS
-        against = np.exp(-mixed * self._trust.take(level))
-        surprise = 1 + against
-        push = (mixed * against / surprise).ravel()
-        self._trust += _REFINER_RATE * np.bincount(level.ravel(), push, len(self._trust))
+        level = np.abs(mixed.astype(np.int16))
+        level.clip(np.int16(0), np.int16(_REFINER_LEVELS - 1), out=level)
+        level += self._first_level[: mixed.shape[1]]
+        level = level.astype(np.intp)
+        against = (-self._trust).take(level)
+        against *= mixed
+        surprise = 1 + np.exp(against, out=against)
+        push = np.multiply(mixed, against, out=against)
+        push /= surprise
+        self._trust += _REFINER_RATE * np.bincount(level.ravel(), push.ravel(), len(self._trust))
         self._trust.clip(0.25, 2, out=self._trust)
-        return np.log2(surprise)
+        return np.log2(surprise, out=surprise)

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bit_model
-from ledgerlens.llm.arrays import PORTION_BYTES, bounds_of, is_run_start, portions
-from ledgerlens.llm.corpus import one_per_id, store, text_or_empty
+from ledgerlens.llm.arrays import bounds_of, is_run_start, portions
+from ledgerlens.llm.corpus import count_portions, one_per_id, store
 
 _COUNTS = ["predictor", "context", "byte", "seen"]
 _SHARD = ["predictor", "shard"]
@@ -32,8 +32,6 @@ _PAIRS_SCHEMA = f"{_BLOCK_SCHEMA}, context binary, byte binary"
 _BITS_SCHEMA = "doc_id bigint, n_bytes bigint, bits double"
 _PACKED_TYPES = {"context": np.int64, "byte": np.uint8, "seen": np.uint32, "odds": np.uint64}
 
-# What a document adds to the size of its group besides its text.
-_ROW_BYTES = 16
 _MIN_SHARDS = 64
 _SHARD_ROWS = 1 << 19
 # The remainder by this prime depends on every byte of a context.
@@ -48,7 +46,7 @@ def train(docs: DataFrame) -> DataFrame:
     every bit equally likely.
     """
     texts = one_per_id(docs).select("text")
-    shards = max(_count_portions(texts), _MIN_SHARDS)
+    shards = max(count_portions(texts), _MIN_SHARDS)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(batches):
@@ -77,7 +75,7 @@ def score(docs: DataFrame, model: DataFrame, broadcast_rows: int = 1 << 21) -> D
     model's shards for the odds that it needs. That number affects speed only.
     """
     docs, stored = one_per_id(docs), store(model.select(_COUNTS))
-    n_groups = max(_count_portions(docs), docs.sparkSession.sparkContext.defaultParallelism)
+    n_groups = max(count_portions(docs), docs.sparkSession.sparkContext.defaultParallelism)
     grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)))
     if stored.count <= broadcast_rows:
         measured = _read_with_broadcast(grouped.groupBy("group"), stored.rows)
@@ -180,8 +178,3 @@ def _unpacked(blocks: pa.Table, name: str) -> np.ndarray:
     parts = zip(blocks[name].to_pylist(), blocks["size"].to_pylist())
     data = b"".join(pa.decompress(part, size * kind.itemsize, "zstd") for part, size in parts)
     return np.frombuffer(data, kind)
-
-
-def _count_portions(docs: DataFrame) -> int:
-    size = docs.agg(F.sum(F.octet_length(text_or_empty()) + _ROW_BYTES)).first()[0] or 0
-    return math.ceil(size / PORTION_BYTES)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -14,15 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import as_lists, owners_of, portions, split_words
-from ledgerlens.llm.corpus import one_per_id, store
+from ledgerlens.llm.corpus import count_portions, one_per_id, store
 from ledgerlens.plans.skew import lookup
 
 # No word is empty, so the empty string can stand for the token that ends a text.
 _END = ""
 _MAX_FREQUENT_BYTES = 32
+_MIN_SHARDS = 64
+_PART_BITS = 26
 _PARTIAL_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, logs double, rare array<string>"
 
 
+def token_counts(docs: DataFrame) -> DataFrame:
+    """How often each token was `seen`, by its `word`; the end of a text is the empty word.
+
+    Words are dealt into shards, and what a portion of text has for one shard is shuffled as a
+    single row, because a row for each word would cost more than counting it.
+    """
+    texts = one_per_id(docs).select("text")
+    tally = partial(_tally, shards=max(count_portions(texts), _MIN_SHARDS))
+    tallies = texts.mapInArrow(tally, "shard bigint, word array<string>, seen array<bigint>")
+    return tallies.groupBy("shard").applyInArrow(_add_up, "word string, seen bigint")
+
+
 def unigram_scores(
     docs: DataFrame, training: DataFrame, smoothing: float = 0.1, frequent_words: int = 1 << 19
 ) -> DataFrame:
@@ -35,8 +50,7 @@ def unigram_scores(
     The counts of the `frequent_words` commonest short words are broadcast, and the remaining
     occurrences are joined with theirs. That number affects speed only.
     """
-    tallies = one_per_id(training).select("text").mapInArrow(_tally, "word string, seen bigint")
-    counts = store(tallies.groupBy("word").agg(F.sum("seen").alias("seen")), total=F.sum("seen"))
+    counts = store(token_counts(training), total=F.sum("seen"))
     total = counts.metrics["total"] or 0
     short = counts.rows.where(F.octet_length("word") <= _MAX_FREQUENT_BYTES)
     frequent = short.orderBy(F.desc("seen")).limit(frequent_words).toArrow()
@@ -48,11 +62,20 @@ def unigram_scores(
     partly = store(one_per_id(docs).mapInArrow(score_frequent, _PARTIAL_SCORES)).rows
 
     rare = lookup(partly.select("doc_id", F.explode("rare").alias("word")), counts.rows, ["word"])
-    # Decimals add up to the same total in any order.
-    gain = F.log10(F.col("seen") / smoothing + 1).cast("decimal(18,15)")
-    rest = rare.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(gain).alias("rare_logs"))
+    # Whole numbers add up to the same total in any order; two of them hold a gain's digits.
+    gain = F.log10(F.col("seen") / smoothing + 1) * (1 << 2 * _PART_BITS)
+    rest = (
+        rare.select("doc_id", gain.cast("long").alias("gain"))
+        .groupBy("doc_id")
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(F.shiftright("gain", _PART_BITS)).alias("high"),
+            F.sum(F.col("gain").bitwiseAND((1 << _PART_BITS) - 1)).alias("low"),
+        )
+    )
+    rare_logs = (F.col("high") + F.col("low") / (1 << _PART_BITS)) / (1 << _PART_BITS)
     unseen = math.log10(smoothing / (total + smoothing * (counts.count + 1)))
-    logs = F.col("logs") + F.coalesce(F.col("rare_logs").cast("double"), F.lit(0.0))
+    logs = F.col("logs") + F.coalesce(rare_logs, F.lit(0.0))
     return partly.join(rest, "doc_id", "left").select(
         "doc_id",
         "n_tokens",
@@ -69,10 +92,24 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return tokens, np.concatenate([owners_of(counts), np.arange(len(texts))])
 
 
-def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for docs in portions(batches):
         tokens, _ = _tokens(docs["text"])
-        yield pa.record_batch(tokens.value_counts().flatten(), names=["word", "seen"])
+        words, seen = tokens.value_counts().flatten()
+        spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        shard = np.fromiter(map(zlib.crc32, spellings), np.uint32, len(words)) % shards
+        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+        sizes = np.bincount(shard)
+        used = np.flatnonzero(sizes)
+        lists = (as_lists(values.take(order), sizes[used]) for values in (words, seen))
+        yield pa.record_batch([used, *lists], names=["shard", "word", "seen"])
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    words, seen = (pc.list_flatten(tallies[name]).combine_chunks() for name in ("word", "seen"))
+    encoded = words.dictionary_encode()
+    totals = np.bincount(encoded.indices.to_numpy(), seen.to_numpy()).astype(np.int64)
+    return pa.table({"word": encoded.dictionary, "seen": totals})
 
 
 def _places(tokens: pa.Array, words: pa.ChunkedArray) -> np.ndarray:

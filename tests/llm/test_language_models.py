@@ -3,7 +3,7 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -161,3 +161,93 @@ def test_shards_answer_with_odds_and_no_counts_are_joined_to_texts(spark, texts)
     expected = [bits_of(counts, text)[0] * -math.log10(2) for text in texts]
     assert dict(rows_of(scores, "doc_id", "score")) == pytest.approx(dict(enumerate(expected)))
     assert "Join" not in plan_of(scores)
+
+
+def plain_spelling(text: str | None) -> bytes:
+    return b" " * 8 + b" ".join((text or "").encode().lower().split()) + b"\n"
+
+
+def plain_contexts(data: bytes, place: int) -> list[tuple[int, int]]:
+    past = data[place - 8 : place]
+    contexts = past[-2:], past[-4:], past[max(past.rfind(b" "), 0) :]
+    return list(enumerate(int.from_bytes(own.rjust(8, b"\0"), signed=True) for own in contexts))
+
+
+def plain_bits(counts: pa.Table, text: str) -> float:
+    """The model, one bit at a time."""
+    seen = Counter()
+    for predictor, context, byte, times in zip(*counts.to_pydict().values()):
+        for shift in range(8):
+            seen[(predictor, context), (256 | byte) >> shift] += times
+    data, bits, recent, trust = plain_spelling(text), 0.0, {}, np.ones(12)
+    weights = defaultdict(lambda: np.array([0.15, 0.25, 0.6, 0.0]))
+    for step in range(8, len(data), 64):
+        moves, pushes, noted = defaultdict(float), np.zeros(12), {}
+        for place in range(step, min(step + 64, len(data))):
+            six, byte = data[place - 6 : place], 256 | data[place]
+            slot = int.from_bytes(six) * 0x9E3779B97F4A7C15 % 2**64 >> 52
+            earlier, guess = recent.get(slot, (None, 0))
+            noted[slot] = six, byte
+            for shift in range(8):
+                read, guessed = byte >> shift, guess >> shift
+                has_guess = earlier == six and read >> 1 == guessed >> 1
+                odds = [
+                    round(14 * math.log((seen[key, read] + 0.3) / (seen[key, read ^ 1] + 0.3)))
+                    for key in plain_contexts(data, place)
+                ]
+                odds.append(has_guess * (28 if read == guessed else -28))
+                inputs = np.clip(odds, -127, 127) / 14
+                mixed = np.clip(weights[shift, has_guess] @ inputs, -20, 20)
+                moves[shift, has_guess] += 0.008 * inputs / (1 + math.exp(mixed))
+                level = min(int(abs(mixed)), 11)
+                chance = 1 / (1 + math.exp(-mixed * trust[level]))
+                pushes[level] += 0.0005 * mixed * (1 - chance)
+                bits -= math.log2(chance)
+        for gate, move in moves.items():
+            weights[gate] += move
+        recent, trust = recent | noted, np.clip(trust + pushes, 0.25, 2)
+    return bits
+
+
+def test_texts_read_side_by_side_cost_what_they_do_bit_by_bit():
+    passage = " ".join(prose(random.Random(7), 150)) + " "
+    counts = counts_of(*TEXTS[:20], "abcabcabc " * 3000)
+    texts = [passage * 3, "", "x" * 63, "x" * 64, "abcabcabc abcabcab\x9c " * 9, passage[:1023]]
+    expected = [plain_bits(counts, text) for text in texts]
+    assert bits_of(counts, *texts) == pytest.approx(expected, rel=1e-5)
+
+
+def test_counts_stay_exact_where_pairs_outnumber_their_slots():
+    chance = random.Random(8)
+    # Random characters and blanks, made up for the test: few of their contexts repeat.
+    letters = "abcdefghijklmnopqrstuvwxyzAZÉé\0\x1f\x85\xa0😀  \t\n\v\f\r"
+    texts = [None, " \n ", *("".join(chance.choices(letters, k=size)) for size in (60_000, 1, 9))]
+    expected = Counter(
+        (*key, data[place])
+        for data in map(plain_spelling, texts)
+        for place in range(8, len(data))
+        for key in plain_contexts(data, place)
+    )
+    found = zip(*counts_of(*texts).to_pydict().values())
+    assert sorted(found) == sorted((*key, seen) for key, seen in expected.items())
+
+
+def test_few_places_of_a_text_need_dictionary_encoding(monkeypatch):
+    data, _, _ = bit_model.spell(pa.array([" ".join(prose(random.Random(9), 2000))] * 100))
+    encode, sizes = bit_model._distinct, []
+
+    def encode_and_note(values):
+        sizes.append(len(values))
+        return encode(values)
+
+    monkeypatch.setattr(bit_model, "_distinct", encode_and_note)
+    assert len(list(bit_model.used_pairs(data))) == 3
+    assert sum(sizes) < len(data) / 2
+
+
+def test_words_are_tallied_in_blocks_and_add_up_exactly(spark):
+    texts = [*TEXTS, "ÉÉ a\0b A\0B\t", None]
+    expected = Counter(word.decode() for text in texts for word in plain_spelling(text).split())
+    counted = unigrams.token_counts(documents_of(spark, texts).repartition(3))
+    assert sorted(rows_of(counted)) == sorted([*expected.items(), ("", len(texts))])
+    assert "Aggregate" not in plan_of(counted)
